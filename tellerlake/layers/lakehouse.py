@@ -17,7 +17,7 @@ StoredTable = AppendTable | VersionedTable | ChangeTable
 
 
 class Lakehouse:
-    """The twelve tables and the log of refused files. Without a `root` they go to a new scratch folder."""
+    """The twelve tables of the flow, and a few beside it. Without a `root` they go to a new scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -35,6 +35,9 @@ class Lakehouse:
     def quarantine(self, feed: Feed) -> AppendTable:
         return self.append_table(f"bronze/{feed.name}_quarantine", "Rejected records and the rules they broke")
 
+    def unrepaired_customers(self) -> VersionedTable:
+        return self.versioned_table("bronze/customers_unrepaired", "What the last replay left in quarantine")
+
     def enriched(self, feed: Feed) -> AppendTable:
         return self.append_table(f"silver/{feed.name}_enriched", "Valid records with their derived columns")
 
@@ -78,8 +81,8 @@ class Lakehouse:
         refused = self.refusals(feed).read().select("file_id").distinct()
         return landed.join(refused, "file_id", "left_anti").select(*landed.columns)
 
-    def append_table(self, location: str, comment: str) -> AppendTable:
+    def append_table(self, location: str, comment: str = "") -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{location}", comment)
 
-    def versioned_table(self, location: str, comment: str, keys: Sequence[str] = ()) -> VersionedTable:
+    def versioned_table(self, location: str, comment: str = "", keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.money import exact_sum
@@ -34,10 +33,16 @@ def behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, se
         )
     )
     customers = materialize(behaviour.join(books.customers(), "customer_id", "left_semi"))
-    if segments < 2 or customers.isEmpty():
+    standardized = _standardized(customers)
+    if segments < 2 or not standardized:
         return customers.withColumn("segment", F.lit(0))
 
-    points = customers.withColumn("raw", array_to_vector(F.array(*FEATURES)))
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points).transform(points)
+    scaled = customers.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select("customer_id", *FEATURES, "segment")
+
+
+def _standardized(customers: DataFrame) -> list[Column]:
+    """The features that vary at all, each with mean 0 and variance 1."""
+    moments = customers.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    return [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread]

@@ -11,9 +11,9 @@ ones. The `order` columns must tell the rows of a group apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerlake.operators.partitioning import piece_count
@@ -50,7 +50,45 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     )
 
 
-def _sum_before(window) -> Column:
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inside: Column,
+    measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
+) -> DataFrame:
+    """One row per longest stretch of a group's consecutive rows that are `inside`.
+
+    `start` is a struct of the `order` columns of its first row, and `end` of the row after its last,
+    or null. Each measure is an aggregate and the value it takes from the rows. The aggregate must
+    also merge its own results, as sum, min and max do.
+    """
+    sliced = _sliced(rows, keys, order).withColumn("_amount", F.when(inside, 0).otherwise(1))
+    ends_run, position = F.col("_amount") == 1, F.struct(*order)
+    # A run has as many ending rows before it as the row that ends it has.
+    numbered = sliced.withColumn("_run", _sum_before(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+    pieces = numbered.groupBy(*keys, "_slice", "_run").agg(
+        F.min(F.when(~ends_run, position)).alias("start"),
+        F.min(F.when(ends_run, position)).alias("end"),
+        *(merge(F.when(~ends_run, value)).alias(name) for name, (merge, value) in measures.items()),
+    )
+
+    # Only a slice's first and last pieces can belong to a longer run, so only those meet in one task.
+    at_cut = (F.col("_run") == 0) | F.isnull("end")
+    pieces = pieces.where(F.isnotnull("start") | at_cut).withColumns(
+        {"_alone": F.when(~at_cut, F.col("start")), "_amount": F.isnotnull("end").cast("int")}
+    )
+    in_order = Window.partitionBy(*keys, "_alone").orderBy("_slice", "_run")
+    joined = pieces.withColumn("_joined", _sum_before(in_order)).groupBy(*keys, "_alone", "_joined")
+    whole = joined.agg(
+        F.min("start").alias("start"),
+        F.min("end").alias("end"),
+        *(merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()),
+    )
+    return whole.where(F.isnotnull("start")).drop("_alone", "_joined")
+
+
+def _sum_before(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 

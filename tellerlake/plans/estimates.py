@@ -69,9 +69,10 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, share: float = 0.
     partial = valid.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"), F.count("*").alias("row_count")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("row_count").alias("total_rows")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("customer_id", "approx_rows")
-    candidates = merged.where("total_rows > 0").select(leaders, "total_rows")
+    candidates = merged.select(leaders, "total_rows")
     return candidates.where(F.col("approx_rows") / F.col("total_rows") >= share)

@@ -91,8 +91,7 @@ def quarantine_replay(
     if not current.store.version():
         changes = changes.unionByName(as_changes(books.valid(CUSTOMERS)))
     current.merge(CUSTOMERS.derive(changes, clock.as_of))
-    still_failing = lake.versioned_table("bronze/customers_unrepaired", "Quarantined rows that no repair could save")
-    still_failing.replace(CUSTOMERS.rules.quarantine(repaired))
+    lake.unrepaired_customers().replace(CUSTOMERS.rules.quarantine(repaired))
     return outcomes.select(*CUSTOMERS.fields.names, "exported_at", "outcome")
 
 

@@ -14,6 +14,11 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
+        # Local files are cheap to open, so small inputs can be split among all cores.
+        "spark.sql.files.openCostInBytes": "1m",
+        # Jobs share most of their generated code, and build large expressions from Python.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tellerlake")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -1,8 +1,15 @@
-"""A folder on any file system that Spark can reach: local, HDFS or an object store."""
+"""Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
 class Folder:

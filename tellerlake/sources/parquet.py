@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tellerlake.sources.folders import Folder
+from tellerlake.sources.folders import Folder, file_stream
 from tellerlake.sources.tables import VersionedTable
 
 
@@ -17,7 +17,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     """The table as a stream that takes everything new in one batch."""
     # A stream refuses the path of a single file, but accepts a pattern that matches it.
     entry = f"{{{name}}}.parquet" if _is_single_file(spark, data_dir, name) else f"{name}.parquet"
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{entry}")
+    return file_stream(spark, schema).parquet(f"{data_dir}/{entry}")
 
 
 def stream_input_in_batches(
@@ -35,7 +35,7 @@ def stream_input_in_batches(
         path = pieces.replace(rows, label="cut", rows_per_file=_share(rows.count(), batches)).path
         rows = pieces.read()
     files_per_batch = _share(len(rows.inputFiles()), batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _is_single_file(spark: SparkSession, data_dir: str, name: str) -> bool:

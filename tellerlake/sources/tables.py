@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tellerlake.sources.folders import Folder
+from tellerlake.sources.folders import Folder, file_stream
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -32,6 +32,7 @@ class Table:
         self.path = path
         self.comment = comment
         self._folder = Folder(spark, path)
+        self._schema: StructType | None = None
 
     @property
     def checkpoint_dir(self) -> str:
@@ -42,22 +43,26 @@ class Table:
         return self._folder.has(_DESCRIPTION)
 
     def schema(self) -> StructType:
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return StructType.fromJson(json.loads(self._folder.read_text(_DESCRIPTION))["schema"])
+        if self._schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            self._schema = StructType.fromJson(json.loads(self._folder.read_text(_DESCRIPTION))["schema"])
+        return self._schema
 
-    def declare(self, schema: StructType) -> None:
+    def declare(self, schema: StructType | str) -> None:
         """Create the table, empty, or check that it already has these columns."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.exists():
             draft = f"{_DESCRIPTION}.{uuid4().hex}"
-            self._folder.create(draft, json.dumps({"comment": self.comment, "schema": schema.jsonValue()}))
+            description = {"comment": self.comment, "schema": schema.toNullable().jsonValue()}
+            self._folder.create(draft, json.dumps(description))
             self._folder.rename(draft, _DESCRIPTION)
         elif _types(self.schema()) != _types(schema):
             raise ValueError(f"{self.path} holds {self.schema().simpleString()}, not {schema.simpleString()}")
 
     def _empty(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema()]
-        return self.spark.range(0).select(*columns).limit(0)
+        """No rows, in a form that the optimizer can see and prune."""
+        return self.spark.range(0).select(F.lit(None).cast(self.schema()).alias("row")).select("row.*").limit(0)
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -68,17 +73,19 @@ class AppendTable(Table):
     """A table that one stream appends to, exactly once, and that other streams can follow."""
 
     def append(self, stream: DataFrame) -> StreamingQuery:
-        """Start appending whatever `stream` has available now."""
+        """Append whatever `stream` has available now. Returns the finished query, for its metrics."""
         self.declare(stream.schema)
         writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-        return writer.start(self.path, checkpointLocation=self.checkpoint_dir)
+        query = writer.start(self.path, checkpointLocation=self.checkpoint_dir)
+        query.awaitTermination()
+        return query
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The rows appended since the reading stream last ran."""
-        return self.spark.readStream.schema(self.schema()).parquet(self.path)
+        return file_stream(self.spark, self.schema()).parquet(self.path)
 
 
 class Commit(NamedTuple):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tellerlake.functions.dates import utc_date
 from tellerlake.layers.feeds import for_both_feeds
@@ -30,9 +29,9 @@ def stream_awaiting_customer(
     """
     lake = Lakehouse(spark, lake_dir)
     waits = lake.versioned_table("monitors/awaiting_customer", "Transactions that came before their customer", _PAIR)
-    waits.declare(StructType.fromDDL(_WAITS_SCHEMA))
+    waits.declare(_WAITS_SCHEMA)
     releases = VersionedTable(spark, f"{waits.path}/releases", "Each customer's first valid export", ["customer_id"])
-    releases.declare(StructType.fromDDL(_RELEASES_SCHEMA))
+    releases.declare(_RELEASES_SCHEMA)
 
     def update(batch: DataFrame, label: str) -> None:
         earliest = materialize(batch.groupBy("feed", "key", "customer_id").agg(F.min("exported_at").alias("at")))
@@ -47,7 +46,7 @@ def stream_awaiting_customer(
             F.col(feed.key).alias("key"), "customer_id", "exported_at"
         )
     )
-    for_each_batch(sightings, waits, update).awaitTermination()
+    for_each_batch(sightings, waits, update)
     return waits.read().withColumn("wait_days", F.datediff(utc_date("released_at"), utc_date("first_seen_at")))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tellerlake.layers import transactions
 from tellerlake.layers.flows import added_flows, flows, with_rounded_flows
@@ -27,7 +26,7 @@ def stream_daily_flows(
     """
     lake = Lakehouse(spark, lake_dir)
     totals = lake.versioned_table("monitors/daily_flows", "Exact totals per booking day and channel type")
-    totals.declare(StructType.fromDDL(_SCHEMA))
+    totals.declare(_SCHEMA)
     ledger = Ledger(totals)
 
     def update(batch: DataFrame, label: str) -> None:
@@ -35,5 +34,5 @@ def stream_daily_flows(
         updated = totals.read().unionByName(effect).groupBy(*_GROUP).agg(*added_flows())
         totals.replace(updated.where("txn_count > 0"), label)
 
-    for_each_batch(valid_batches(lake, data_dir, transactions.TRANSACTIONS, batches), totals, update).awaitTermination()
+    for_each_batch(valid_batches(lake, data_dir, transactions.TRANSACTIONS, batches), totals, update)
     return with_rounded_flows(totals.read())

@@ -55,5 +55,5 @@ def stream_risky_debit_alerts(
 
 def _emit(stream: DataFrame, table: AppendTable) -> DataFrame:
     with disk_backed_state(table.spark):
-        table.append(stream).awaitTermination()
+        table.append(stream)
     return table.read()

@@ -16,7 +16,7 @@ from tellerlake.streaming.landed import landed_stream
 def streaming_table_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append newly landed customer rows to a lakehouse's landing table, each once, and return it."""
     table = Lakehouse(spark, lake_dir).landing(CUSTOMERS)
-    table.append(landed_stream(CUSTOMERS, spark, data_dir)).awaitTermination()
+    table.append(landed_stream(CUSTOMERS, spark, data_dir))
     return table.read()
 
 
@@ -26,7 +26,7 @@ def stream_table_scan(spark: SparkSession, data_dir: str, lake_dir: str | None =
     streaming_table_sink(spark, data_dir, lake.root)
     cleaned = CUSTOMERS.normalize(lake.landing(CUSTOMERS).stream())
     contacts = lake.append_table("extracts/contact_log", "Every email and phone number received, cleaned")
-    contacts.append(cleaned.select("customer_id", "email", "phone_number", "exported_at")).awaitTermination()
+    contacts.append(cleaned.select("customer_id", "email", "phone_number", "exported_at"))
     return contacts.read()
 
 

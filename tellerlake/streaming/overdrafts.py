@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import TRANSACTIONS
-from tellerlake.operators.ordered import with_running_total
+from tellerlake.operators.ordered import runs
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.tables import DELETED
 from tellerlake.streaming.landed import BATCHES, valid_batches
 from tellerlake.streaming.ledger import Ledger
 from tellerlake.streaming.runner import for_each_batch
 
+_ORDER = ("txn_date", "txn_id")
 _POSITION = "struct<txn_date: date, txn_id: bigint>"
-_SCHEMA = f"account_id bigint, start {_POSITION}, end {_POSITION}, txn_count bigint, lowest_balance double, start_txn_id bigint"
+_SCHEMA = f"""
+    account_id bigint, start_txn_id bigint, start {_POSITION}, end {_POSITION}, txn_count bigint, lowest_balance double
+"""
 
 
 def stream_overdraft_episodes(
@@ -30,14 +32,14 @@ def stream_overdraft_episodes(
     """
     lake = Lakehouse(spark, lake_dir)
     episodes = lake.versioned_table("monitors/overdraft_episodes", "Runs of negative balances", ["start_txn_id"])
-    episodes.declare(StructType.fromDDL(_SCHEMA))
+    episodes.declare(_SCHEMA)
     ledger = Ledger(episodes)
 
     def update(batch: DataFrame, label: str) -> None:
         effect = ledger.post(batch, label)
         episodes.upsert(_revisions(episodes.read(), effect, ledger.current.read()), label)
 
-    for_each_batch(valid_batches(lake, data_dir, TRANSACTIONS, batches), episodes, update).awaitTermination()
+    for_each_batch(valid_batches(lake, data_dir, TRANSACTIONS, batches), episodes, update)
     return episodes.read().select(
         "account_id",
         "start_txn_id",
@@ -49,33 +51,20 @@ def stream_overdraft_episodes(
 
 
 def find_episodes(transactions: DataFrame) -> DataFrame:
-    """The episodes in these transactions, with the positions at which they `start` and `end`.
-
-    A run shares its number of earlier non-negative balances with the transaction that ends it.
-    """
-    overdrawn = F.col("balance") < 0
-    numbered = with_running_total(transactions, ["account_id"], ["txn_date", "txn_id"], (~overdrawn).cast("int"))
-    runs = numbered.groupBy("account_id", "total_before").agg(
-        F.min(_position()).alias("start"),
-        F.min(F.when(~overdrawn, _position())).alias("end"),
-        F.count_if(overdrawn).alias("txn_count"),
-        F.min("balance").alias("lowest_balance"),
-    )
-    return runs.where("txn_count > 0").drop("total_before").withColumn("start_txn_id", F.col("start.txn_id"))
+    """The episodes in these transactions, with the positions at which they `start` and `end`."""
+    measures = {"txn_count": (F.sum, F.lit(1)), "lowest_balance": (F.min, F.col("balance"))}
+    episodes = runs(transactions, ["account_id"], _ORDER, F.col("balance") < 0, measures)
+    return episodes.withColumn("start_txn_id", F.col("start.txn_id"))
 
 
 def _revisions(stored: DataFrame, effect: DataFrame, current: DataFrame) -> DataFrame:
     """Deletions of the stored episodes that a batch's `effect` may have changed, and their successors."""
-    first_changes = effect.groupBy("account_id").agg(F.min(_position()).alias("first_change"))
+    first_changes = effect.groupBy("account_id").agg(F.min(F.struct(*_ORDER)).alias("first_change"))
     doubtful = stored.join(first_changes, "account_id").where("end IS NULL OR end >= first_change")
     restarts = first_changes.union(doubtful.select("account_id", "start"))
     # Stored, both sides of the next join are plain shuffles, which adaptive execution splits if skewed.
     restarts = materialize(restarts.groupBy("account_id").agg(F.min("first_change").alias("restart")))
-    tails = current.join(restarts, "account_id").where(_position() >= F.col("restart"))
-    found = find_episodes(materialize(tails.select("account_id", "txn_date", "txn_id", "balance")))
+    tails = current.join(restarts, "account_id").where(F.struct(*_ORDER) >= F.col("restart"))
+    found = find_episodes(materialize(tails.select("account_id", *_ORDER, "balance")))
     deletions = doubtful.select("start_txn_id", F.lit(True).alias(DELETED))
     return found.unionByName(deletions, allowMissingColumns=True)
-
-
-def _position() -> Column:
-    return F.struct("txn_date", "txn_id")

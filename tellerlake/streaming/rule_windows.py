@@ -32,7 +32,7 @@ def stream_rule_failure_windows(
         # Spark saves the batch's state only as its rows are read, so a replay must not be skipped.
         metrics.replace(_windows(all_days, window_days))
 
-    for_each_batch(daily, metrics, update, output_mode="complete").awaitTermination()
+    for_each_batch(daily, metrics, update, output_mode="complete")
     return metrics.read()
 
 

@@ -1,16 +1,21 @@
-"""Starting and awaiting streams that take what is available and then stop."""
+"""Running streams that take what is available and then stop."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.sources.change_tables import ChangeTable
 from tellerlake.sources.tables import Table
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,26 +26,25 @@ _DISK_BACKED_STATE = {
 
 def for_each_batch(
     stream: DataFrame, target: Table, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
-) -> StreamingQuery:
-    """Start passing each batch to `apply`, with a label that is the same when the batch is replayed."""
+) -> None:
+    """Pass each available batch to `apply`, with a label that is the same when the batch is replayed."""
     writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
-    return writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir)
+    query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir)
+    query.awaitTermination()
 
 
-def merge_stream(changes: DataFrame, target: ChangeTable) -> StreamingQuery:
-    """Start merging a stream of changes into a type 1 or type 2 table."""
+def merge_stream(changes: DataFrame, target: ChangeTable) -> None:
+    """Merge the available changes into a type 1 or type 2 table."""
     target.declare(changes)
-    return for_each_batch(changes, target.store, target.merge)
+    for_each_batch(changes, target.store, target.merge)
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> list[StreamingQuery]:
-    """Run streams side by side. A failure is raised only once all have ended, so none outlives the call."""
-    started = []
-    with ExitStack() as running:
-        for query in queries:
-            running.callback(query.awaitTermination)
-            started.append(query)
-    return started
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Do `work` for all items at once. A failure is raised only when all have ended, so none outlives the call."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Each thread needs its own copy of the caller's job group, pool and other local properties.
+        outcomes = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [outcome.result() for outcome in outcomes]
 
 
 @contextmanager

@@ -78,10 +78,10 @@ def scd2_customers(
 def _enriched(lake: Lakehouse, data_dir: str, feed: Feed, clock: Clock) -> DataFrame:
     valid = feed.rules.enforce(feed.clean(landed_stream(feed, lake.spark, data_dir), clock))
     table = lake.enriched(feed)
-    table.append(feed.enrich(valid, clock)).awaitTermination()
+    table.append(feed.enrich(valid, clock))
     return table.read()
 
 
 def _merged(rows: DataFrame, target: ChangeTable) -> DataFrame:
-    merge_stream(as_changes(rows), target).awaitTermination()
+    merge_stream(as_changes(rows), target)
     return target.read()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -11,13 +14,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tellerlake import sql_specs
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.plans.dashboard import FILTER_FIELDS
+from tellerlake.sources.tables import VersionedTable
 
 _LINES = pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "exported_at": pa.timestamp("us", "UTC"), "line": pa.string()})
 INPUT_SCHEMAS = {
@@ -110,12 +116,57 @@ def append_input(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow spares starting Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with timestamps in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces, if Spark plans as it would for large tables."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        rows.sparkSession.conf.set(key, value)
+    try:
+        tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    finally:
+        for key in settings:
+            rows.sparkSession.conf.unset(key)
+    return max(tasks.values()) / tasks.total()
+
+
+@contextmanager
+def stop_after_writing(table_name: str) -> Iterator[None]:
+    """Fail as soon as that table is written, before its stream can save its progress."""
+
+    def stopping(write):
+        def write_and_stop(table, *arguments, **options):
+            commit = write(table, *arguments, **options)
+            if table.path.endswith(table_name):
+                raise RuntimeError("stopped by the test")
+            return commit
+
+        return write_and_stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "upsert", stopping(VersionedTable.upsert))
+        patch.setattr(VersionedTable, "replace", stopping(VersionedTable.replace))
+        yield
+
+
 def spec_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of that name gives over the input tables in `data_dir`."""
     with duckdb.connect() as connection:
@@ -127,7 +178,10 @@ def spec_result(data_dir: str, name: str) -> pa.Table:
 
 
 def assert_matches_spec(rows: DataFrame, data_dir: str, name: str) -> None:
-    assert_same_rows(rows.toArrow(), spec_result(data_dir, name))
+    """Also insists on some rows, since two empty results would agree without showing anything."""
+    expected = spec_result(data_dir, name)
+    assert expected.num_rows > 0
+    assert_same_rows(rows.toArrow(), expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
