@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The two address formats. The first needs a real dot in the host and allows "+" and "%" before it.
 # In the second the bare dots match any character, so a host needs no dot.

@@ -21,7 +21,7 @@ NO_SEGMENT = "NONE"
 def open_books(spark: SparkSession, data_dir: str, clock: Clock = REPORTING_CLOCK) -> Books:
     """Open a refreshed lakehouse, or else a folder that holds the two landed input tables."""
     lake = Lakehouse(spark, data_dir)
-    return StoredBooks(lake, clock) if lake.customer_summary().exists() else Books(spark, data_dir, clock)
+    return StoredBooks(lake, clock) if lake.is_refreshed() else Books(spark, data_dir, clock)
 
 
 class Books:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.functions.dates import completed_years, months_until
 from tellerlake.functions.emails import LINEAR_ADMISSION_PATTERN
+from tellerlake.functions.evaluation import once
 from tellerlake.functions.text import default_if_blank, dial_characters, recode
 from tellerlake.layers.feed import UNKNOWN, Feed
 from tellerlake.operators.expectations import Action, Rule, RuleSet, matching, one_of, required
@@ -53,15 +54,14 @@ def normalize_case(rows: DataFrame) -> DataFrame:
 
 def normalize(rows: DataFrame) -> DataFrame:
     """Settle case, gender, status and phone number, and add `phone_number_length`."""
-    phone = dial_characters(F.col("phone_number"))
-    return normalize_case(rows).withColumns(
+    settled = normalize_case(rows).withColumns(
         {
             "gender": recode(F.col("gender"), GENDERS, otherwise=UNKNOWN),
             "status": default_if_blank(F.col("status"), UNKNOWN),
-            "phone_number": phone,
-            "phone_number_length": F.length(phone),
+            "phone_number": once(dial_characters(F.col("phone_number"))),
         }
     )
+    return settled.withColumn("phone_number_length", F.length("phone_number"))
 
 
 def customer_rules(

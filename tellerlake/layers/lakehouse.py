@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.clock import Clock
 from tellerlake.layers.feed import SEQUENCE, Feed
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.sources.change_tables import ChangeTable, CurrentTable, HistoryTable
+from tellerlake.sources.folders import Folder
 from tellerlake.sources.scratch import scratch_dir
 from tellerlake.sources.tables import AppendTable, VersionedTable
 
@@ -61,6 +65,10 @@ class Lakehouse:
         tables += [self.customers(), self.transaction_history(), self.customer_transactions(), self.customer_summary()]
         return {tuple(table.path.rsplit("/", 2)[1:]): table for table in tables}
 
+    def is_refreshed(self) -> bool:
+        """Whether the whole flow has run here, rather than only jobs that keep a single table."""
+        return self.customer_summary().exists() and all(self.refusals(feed).exists() for feed in FEEDS)
+
     def read(self, layer: str, name: str) -> DataFrame:
         tables = self.tables()
         if (layer, name) not in tables:
@@ -72,6 +80,16 @@ class Lakehouse:
         for (layer, name), table in self.tables().items():
             table.read().createOrReplaceTempView(f"{layer}_{name}")
 
+    def record_violations(self, feed: Feed, counts: Mapping[str, int], clock: Clock) -> None:
+        """Keep a run's counts per rule. They are a few lines, so no Spark job is spent on them."""
+        run_time = clock.run_time.isoformat()
+        lines = (json.dumps({"run_time": run_time, "rule": rule, "violations": rows}) for rule, rows in counts.items())
+        Folder(self.spark, self._violations_dir(feed)).publish(f"{uuid4().hex}.json", "\n".join(lines))
+
+    def violations(self, feed: Feed) -> DataFrame:
+        """For each run that took new rows, its `run_time` and the `violations` of each `rule`."""
+        return self.spark.read.json(self._violations_dir(feed), "run_time timestamp, rule string, violations bigint")
+
     def refused_files(self, feed: Feed) -> DataFrame:
         """One row per refused `file_id` and fail `rule`, with its number of `violations`."""
         return self.refusals(feed).read().groupBy("file_id", "rule").agg(F.count("*").alias("violations"))
@@ -86,3 +104,6 @@ class Lakehouse:
 
     def versioned_table(self, location: str, comment: str = "", keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys)
+
+    def _violations_dir(self, feed: Feed) -> str:
+        return f"{self.root}/audit/{feed.name}_violations"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.functions.evaluation import once
 from tellerlake.functions.text import default_if_blank, recode
 from tellerlake.layers.feed import UNKNOWN, Feed
 from tellerlake.operators.expectations import Action, Rule, RuleSet, one_of, required
@@ -51,7 +52,7 @@ def normalize(rows: DataFrame) -> DataFrame:
     """Settle case, repair misspelled types and label missing channels."""
     return normalize_case(rows).withColumns(
         {
-            "txn_type": recode(F.col("txn_type"), MISSPELLED_TYPES),
+            "txn_type": once(recode(F.col("txn_type"), MISSPELLED_TYPES)),
             "txn_channel": default_if_blank(F.col("txn_channel"), UNKNOWN),
         }
     )

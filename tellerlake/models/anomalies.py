@@ -54,13 +54,15 @@ def transaction_anomaly_scores(
     }
     scored = judged.select(*shown, *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()))
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
-    largest = F.greatest(*(F.struct(part.alias("surprise"), F.lit(reason).alias("reason")) for reason, part in parts.items()))
-    return scored.withColumns({"anomaly_score": sum(parts.values()), "main_reason": largest["reason"]})
+    largest = F.greatest(*parts.values())
+    main_reason = F.coalesce(*(F.when(part == largest, reason) for reason, part in parts.items()))
+    return scored.withColumns({"anomaly_score": sum(parts.values()), "main_reason": main_reason})
 
 
 def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     """One row per customer with their `own` sums and those of their `peers`, as structs of arrays."""
     size = F.col("size")
+    # For each array: the column that picks a slot, the number of slots, and what a transaction adds to its slot.
     layout = {
         "counts": ("kind", 2, F.lit(1.0)),
         "sizes": ("kind", 2, size),
@@ -70,10 +72,12 @@ def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     }
     own, peers = [], []
     for name, (slot, width, value) in layout.items():
-        own.append(F.array(*(F.sum(F.when(F.col(slot) == at, value).otherwise(0.0)) for at in range(width))).alias(name))
+        per_slot = (F.sum(F.when(F.col(slot) == at, value).otherwise(0.0)) for at in range(width))
+        own.append(F.array(*per_slot).alias(name))
         peers.append(F.array(*(F.sum(F.col("own")[name][at]) for at in range(width))).alias(name))
 
-    groups = books.customers().select("customer_id", F.concat_ws("/", "income_range", "preferred_channel").alias("group"))
+    peer_group = F.concat_ws("/", "income_range", "preferred_channel")
+    groups = books.customers().select("customer_id", peer_group.alias("group"))
     habits = traits.groupBy("customer_id").agg(F.struct(*own).alias("own"))
     habits = materialize(habits.join(groups, "customer_id", "left").fillna({"group": UNKNOWN}))
     # The quality rules allow four income ranges and four channels, so there are at most 17 groups.

@@ -51,7 +51,8 @@ def with_probabilities(
 def _margins(model: LogisticRegressionModel, values: Column) -> Column:
     """The model as plain arithmetic. Its own `transform` ships the session to the tasks, which can fail."""
     per_class = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist())
-    return F.array(*(sum(values[at] * weight for at, weight in enumerate(weights)) + bias for weights, bias in per_class))
+    margins = (sum(values[at] * weight for at, weight in enumerate(weights)) + bias for weights, bias in per_class)
+    return F.array(*margins)
 
 
 def _softmax(margins: list[Column]) -> Column:

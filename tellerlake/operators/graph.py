@@ -12,13 +12,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import heavy_keys, salted_join
 from tellerlake.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as pairs of integer ids in two columns.
 
-    Returns `node` and `component`, the id of some node in it, for each node with an edge to another.
+    Returns `node`, `component` (its least node) and `size`, for each node with an edge to another.
     Every pass merges nodes into a neighbour picked by a fresh hash, so the graph shrinks by a
     constant factor whatever its ids or shape, and a chain of n nodes takes about log n passes.
     """
@@ -29,9 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         edges = materialize(_simple(moved.select("new_a", "new_b").toDF("a", "b")))
-    if not merges:
-        return edges.toDF("node", "component")
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges)).toDF("node", "component")
+
+    # The maps shrink from pass to pass, so unwinding from the last one touches the largest only once.
+    targets = merges.pop() if merges else edges.toDF("node", "target")
+    for earlier in reversed(merges):
+        targets = _follow(earlier, targets)
+    targets = materialize(targets)
+    components = targets.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(targets, components, "target", heavy_keys(targets, "target"), spread_by="node").drop("target")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

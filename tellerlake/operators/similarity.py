@@ -1,76 +1,110 @@
 """Find all texts within a small edit distance of each other, without comparing all pairs.
 
-The shorter text of a pair is cut into `max_distance + 2` segments. Each edit spoils at most one,
-so two survive in the other text, moved by no more than the edits before them. Texts are therefore
-joined on hashes of two segments, and only the pairs found that way are measured. This extends the
-partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011), from one segment to two.
+Cut the shorter text of a pair into segments. Each edit spoils at most one, so all but
+`max_distance` of them survive in the other text, moved only by the edits before them. Texts are
+therefore joined on signatures, hashes of the surviving segments, and only the pairs found that way
+are measured. This extends the filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+
+Finer segments make a signature rarer but need more of them. So the search starts coarse, and the
+texts that share a crowded signature are searched again with twice as many segments.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import combinations, product
-from typing import NamedTuple
+from functools import reduce
+from itertools import accumulate, combinations, product
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.sources.scratch import materialize
 
-class _Probe(NamedTuple):
-    """Where to look in a text for two segments of one that is `longer_by` characters shorter."""
+# How many texts may share a signature before they are searched more finely instead.
+CROWD = 200
+# Segments are not made finer than gives this many ways of choosing the spoiled ones.
+_MAX_CHOICES = 256
 
-    longer_by: int
-    first: int
-    first_shift: int
-    second: int
-    second_shift: int
+# A probe says where surviving stretches of segments lie: each one's first segment, end and shift.
+_Probe = tuple[tuple[int, int, int], ...]
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance: int) -> DataFrame:
+def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance: int, crowd: int = CROWD) -> DataFrame:
     """The distinct pairs of texts with equal `block` columns and at most `max_distance` edits apart.
 
     Returns the block columns, `text`, `other_text` and `distance`. Each pair comes once, and each
-    text is paired with itself too. Distances count code points over the whole text.
+    text is paired with itself too. Distances count code points over the whole text. `crowd`
+    affects only the speed: the finest search joins every signature, however common.
     """
-    block = list(block)
-    texts = rows.select(*block, F.col(text).alias("text")).distinct()
-    probes = _probes(max_distance)
-    in_place = [probe for probe in probes if not (probe.longer_by or probe.first_shift or probe.second_shift)]
-    shorter = _signed(texts, in_place, max_distance + 2)
-    longer = _signed(texts, probes, max_distance + 2).withColumnRenamed("text", "other_text")
-
-    in_order = (F.length("text") < F.length("other_text")) | (
-        (F.length("text") == F.length("other_text")) & (F.col("text") <= F.col("other_text"))
-    )
-    candidates = shorter.join(longer, [*block, "signature"]).where(in_order)
-    distance = F.when(F.col("text") == F.col("other_text"), 0).otherwise(
-        F.levenshtein("text", "other_text", max_distance)
-    )
-    measured = candidates.select(*block, "text", "other_text", distance.alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
-
-
-def _probes(max_distance: int) -> list[_Probe]:
-    """Every way in which the spoiled segments can grow or shrink within the allowed edits."""
-    segments = range(max_distance + 2)
+    keys = [*block, "signature"]
+    texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
+    *coarser, finest = _segment_counts(max_distance)
+    candidates = []
+    for segments in coarser:
+        shorter, longer = _signed_sides(texts, segments, max_distance)
+        crowded = materialize(shorter.groupBy(*keys).count().where(F.col("count") > crowd))
+        candidates.append(shorter.join(crowded, keys, "left_anti").join(longer, keys))
+        if crowded.isEmpty():
+            break
+        crowding = longer.join(crowded, keys, "left_semi")
+        texts = materialize(crowding.select(*block, F.col("other_text").alias("text")).distinct())
+    else:
+        shorter, longer = _signed_sides(texts, finest, max_distance)
+        candidates.append(shorter.join(longer, keys))
+    return _verified(reduce(DataFrame.unionByName, candidates).drop("signature"), max_distance)
+
+
+def _segment_counts(max_distance: int) -> list[int]:
+    """The first count spares no segment, so it only tells texts apart by their length."""
+    if max_distance == 0:
+        return [1]
+    counts = [max_distance, max_distance + 2]
+    while comb(2 * counts[-1], max_distance) <= _MAX_CHOICES:
+        counts.append(2 * counts[-1])
+    return counts
+
+
+def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
+    text, other = F.col("text"), F.col("other_text")
+    in_order = (F.length(text) < F.length(other)) | ((F.length(text) == F.length(other)) & (text <= other))
+    distance = F.when(text == other, 0).otherwise(F.levenshtein(text, other, max_distance))
+    return candidates.where(in_order).withColumn("distance", distance).where("distance >= 0").distinct()
+
+
+def _signed_sides(texts: DataFrame, segments: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures of each text as the shorter of a pair, and, as `other_text`, as the longer."""
+    probes = _probes(segments, max_distance)
+    unmoved = [probe for probe in probes if not any(shift for _, _, shift in probe)]
+    return _signed(texts, unmoved, segments), _signed(texts, probes, segments).withColumnRenamed("text", "other_text")
+
+
+def _probes(segments: int, max_distance: int) -> list[_Probe]:
+    """One for each choice of spoiled segments and each way they can grow or shrink within the allowed edits."""
+    changes = product(range(-max_distance, max_distance + 1), repeat=max_distance)
+    growths = [growth for growth in changes if sum(growth) >= 0 and sum(map(abs, growth)) <= max_distance]
     probes = set()
-    for first, second in combinations(segments, 2):
-        gaps = (first, second - first - 1, len(segments) - second - 1)
-        for growth in product(*(range(-max_distance, max_distance + 1) if gap else [0] for gap in gaps)):
-            if sum(growth) >= 0 and sum(map(abs, growth)) <= max_distance:
-                probes.add(_Probe(sum(growth), first, growth[0], second, growth[0] + growth[1]))
+    for spoiled, growth in product(combinations(range(segments), max_distance), growths):
+        firsts = [0, *(segment + 1 for segment in spoiled)]
+        *leading, last = zip(firsts, [*spoiled, segments], accumulate(growth, initial=0))
+        # The last shift is also the difference in length; that of another empty stretch means nothing.
+        probes.add((*((first, end, shift if end > first else 0) for first, end, shift in leading), last))
     return sorted(probes)
 
 
 def _signed(texts: DataFrame, probes: Sequence[_Probe], segments: int) -> DataFrame:
     """One row per text and probe, with the `signature` that the probe reads off the text."""
-    literals = ", ".join(f"struct{tuple(probe)}" for probe in probes)
-    probed = texts.select("*", F.inline(F.expr(f"array({literals})")).alias(*_Probe._fields))
-    length = F.length("text") - F.col("longer_by")
+    probed = texts.withColumn("probe", F.explode(F.from_json(F.lit(json.dumps(probes)), "array<array<array<int>>>")))
+    stretches = [F.col("probe")[number] for number in range(len(probes[0]))]
+    shorter_length = F.length("text") - stretches[-1][2]
+
+    def boundary(segment: Column) -> Column:
+        return (shorter_length * segment / segments).cast("int")
 
-    def segment(number: str) -> Column:
-        start, end = (F.floor(length * (F.col(number) + edge) / segments) for edge in (0, 1))
-        return F.substring("text", (start + F.col(f"{number}_shift") + 1).cast("int"), (end - start).cast("int"))
+    def surviving(stretch: Column) -> Column:
+        start, end = boundary(stretch[0]), boundary(stretch[1])
+        return F.xxhash64(stretch[0], F.substring("text", start + stretch[2] + 1, end - start))
 
-    signature = F.xxhash64(length, "first", "second", segment("first"), segment("second"))
-    return probed.where(length >= 0).select(*texts.columns, signature.alias("signature"))
+    signature = F.xxhash64(shorter_length, *map(surviving, stretches))
+    return probed.where(shorter_length >= 0).select(*texts.columns, signature.alias("signature"))

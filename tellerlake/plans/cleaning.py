@@ -83,7 +83,9 @@ def _changes(landed: DataFrame, step: Callable[[DataFrame], DataFrame], *columns
     cleaned = step(landed.withColumn("raw", F.struct(*columns)))
     pairs = [
         F.struct(
-            F.lit(name).alias("column_name"), F.col(f"raw.{name}").alias("raw_value"), F.col(name).alias("cleaned_value")
+            F.lit(name).alias("column_name"),
+            F.col("raw")[name].alias("raw_value"),
+            F.col(name).alias("cleaned_value"),
         )
         for name in columns
     ]

@@ -107,7 +107,9 @@ def credit_debit_by_year(spark: SparkSession, data_dir: str, choices: Choices =
     return points.join(F.broadcast(bars), "last_txn_year").select(*points.columns, "year_credit", "year_debit")
 
 
-def customer_detail(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES, page_size: int = 25) -> DataFrame:
+def customer_detail(
+    spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES, page_size: int = 25
+) -> DataFrame:
     """All pages of the customer table, in order of `customer_id`."""
     customers = materialize(_shown(spark, data_dir, choices).select("customer_id", *DETAIL_FIELDS))
     earlier = F.col("total_before")
@@ -133,7 +135,8 @@ def filter_options(spark: SparkSession, data_dir: str, choices: Choices = OPENIN
 
 def global_filters(spark: SparkSession, data_dir: str, selections: DataFrame | None = None) -> DataFrame:
     """The six counters under each saved setting of the filters. A setting that matches nobody keeps its row."""
-    selections = selections or _saved_selections(spark, data_dir)
+    if selections is None:
+        selections = _saved_selections(spark, data_dir)
     matched = _match(open_books(spark, data_dir).customer_summary(), selections)
     counters = _counters(matched.groupBy("selection_id").agg(*_counter_sums()))
     return selections.select("selection_id").join(counters, "selection_id", "left").fillna(0, list(_COUNTS))
@@ -141,7 +144,8 @@ def global_filters(spark: SparkSession, data_dir: str, selections: DataFrame | N
 
 def global_filter_charts(spark: SparkSession, data_dir: str, selections: DataFrame | None = None) -> DataFrame:
     """The bars of the gender, risk and yearly charts under each saved setting of the filters."""
-    selections = selections or _saved_selections(spark, data_dir)
+    if selections is None:
+        selections = _saved_selections(spark, data_dir)
     summary = open_books(spark, data_dir).customer_summary()
     charts = ["gender", "risk_segment", "last_txn_year"]
     matched = _match(summary.withColumn("last_txn_year", F.year("last_txn_date").cast("string")), selections)
@@ -198,7 +202,8 @@ def _counter_sums() -> list[Column]:
 
 
 def _counters(sums: DataFrame) -> DataFrame:
-    return with_rounded_flows(sums).withColumn("avg_age", F.try_divide("total_age", "total_customers")).drop("total_age")
+    mean_age = F.try_divide("total_age", "total_customers")
+    return with_rounded_flows(sums).withColumn("avg_age", mean_age).drop("total_age")
 
 
 def _match(summary: DataFrame, selections: DataFrame) -> DataFrame:

@@ -91,12 +91,14 @@ def risk_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only versions that see the end of a year matter. Counted by their years, they are a handful of rows.
     lasting = dated.where("end_year IS NULL OR end_year > from_year")
     before = F.lag("risk_segment", 1, NO_SEGMENT).over(Window.partitionBy("customer_id").orderBy(START))
-    spans = materialize(lasting.withColumn("before", before).groupBy("from_year", "end_year", "before", "risk_segment").count())
+    lasting = lasting.select("from_year", "end_year", before.alias("before"), F.col("risk_segment").alias("to_segment"))
+    spans = materialize(lasting.groupBy(*lasting.columns).count())
 
     last_year = F.coalesce(F.col("end_year") - 1, spans.agg(F.max("from_year")).scalar())
-    yearly = spans.withColumn("last_year", last_year).withColumn("report_year", F.explode(F.sequence("from_year", "last_year")))
-    at_start = F.when(F.col("report_year") == F.col("from_year"), F.col("before")).otherwise(F.col("risk_segment"))
-    moves = yearly.groupBy("report_year", at_start.alias("from_segment"), F.col("risk_segment").alias("to_segment")).agg(
+    report_years = F.explode(F.sequence("from_year", "last_year"))
+    yearly = spans.withColumn("last_year", last_year).withColumn("report_year", report_years)
+    at_start = F.when(F.col("report_year") == F.col("from_year"), F.col("before")).otherwise(F.col("to_segment"))
+    moves = yearly.groupBy("report_year", at_start.alias("from_segment"), "to_segment").agg(
         F.sum("count").alias("customer_count")
     )
     starters = F.sum("customer_count").over(Window.partitionBy("report_year", "from_segment"))
@@ -113,10 +115,13 @@ def point_in_time_risk_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = rated.groupBy(F.trunc("txn_date", "month").alias("txn_month_start"), "risk_segment").agg(
         *added_flows(), F.count_distinct("customer_id").alias("customer_count")
     )
-    return with_rounded_flows(monthly).select("txn_month_start", "risk_segment", "txn_count", "customer_count", *MONEY_FLOWS)
+    return with_rounded_flows(monthly).select(
+        "txn_month_start", "risk_segment", "txn_count", "customer_count", *MONEY_FLOWS
+    )
 
 
 def _summary_of(books: Books, known: Column, as_of: date) -> DataFrame:
     """The version in force at an instant is the latest row exported by then, so no history is built."""
-    transactions, customers = (feed.current(books.valid(feed).where(known), as_of) for feed in (TRANSACTIONS, CUSTOMERS))
+    transactions = TRANSACTIONS.current(books.valid(TRANSACTIONS).where(known), as_of)
+    customers = CUSTOMERS.current(books.valid(CUSTOMERS).where(known), as_of)
     return gold.summarize(transactions, customers)

@@ -36,15 +36,15 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, max_sharers:
     """
     valid = open_books(spark, data_dir).valid(CUSTOMERS)
     # A valid email has an "@" and a phone number has none, so the two can share a column.
-    contacts = materialize(valid.select("customer_id", F.explode(F.array("email", "phone_number")).alias("contact")).distinct())
+    given = valid.select("customer_id", F.explode(F.array("email", "phone_number")).alias("contact"))
+    contacts = materialize(given.distinct())
     sharers = contacts.groupBy("contact").agg(F.count("*").alias("sharers"), F.min("customer_id").alias("first_sharer"))
     ties = sharers.where(F.col("sharers").between(2, max_sharers))
+    # Each sharer is linked to the first only, which connects them all without pairing them all.
     links = salted_join(contacts, ties, "contact", heavy_keys(contacts, "contact"), spread_by="customer_id")
 
-    components = connected_components(links.select("customer_id", "first_sharer")).toDF("customer_id", "component")
-    components = materialize(components)
-    clusters = components.groupBy("component").agg(F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    linked = salted_join(components, clusters, "component", heavy_keys(components, "component"), spread_by="customer_id")
+    clusters = connected_components(links.select("customer_id", "first_sharer"))
+    linked = clusters.toDF("customer_id", "cluster_id", "cluster_size")
     everyone = contacts.select("customer_id").distinct().join(linked, "customer_id", "left")
     return everyone.select(
         "customer_id",

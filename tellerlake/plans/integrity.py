@@ -96,7 +96,8 @@ def amount_outliers(spark: SparkSession, data_dir: str, min_count: int = 10, thr
     sized = transactions.select("txn_id", "account_id", "txn_type", "txn_amount", F.abs("txn_amount").alias("size"))
     measured = with_median_deviation(sized, ["account_id", "txn_type"], "size", min_count)
     score = (F.col("size") - F.col("median")) / F.greatest("median_deviation", F.lit(1.0))
-    return measured.where(F.round(score, 6) > threshold).select(
+    # Rounding is slow, so it is left to the few rows that come close.
+    return measured.where((score > threshold - 1) & (F.round(score, 6) > threshold)).select(
         "txn_id",
         "account_id",
         "txn_type",

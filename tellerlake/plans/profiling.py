@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tellerlake.functions.dates import utc_date
 from tellerlake.functions.text import is_blank, is_padded
 from tellerlake.layers.books import open_books
 from tellerlake.layers.feeds import for_both_feeds
 from tellerlake.sources.csv_files import field_count, has_content, split_fields, typed
 from tellerlake.sources.delivery import LINES_SCHEMA
 from tellerlake.sources.parquet import read_input
+from tellerlake.sources.scratch import materialize
+
+# The columns of each feed that hold a code from a short list.
+CATEGORIES = {
+    "customers": ("gender", "status", "preferred_channel", "income_range", "risk_segment"),
+    "transactions": ("account_type", "txn_type", "txn_channel"),
+}
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +39,35 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_feeds(lambda feed: profile_columns(books.landed(feed).select(*feed.fields.names)))
 
 
+def feed_drift(spark: SparkSession, data_dir: str, watched: Mapping[str, Sequence[str]] = CATEGORIES) -> DataFrame:
+    """How far the mix of raw values in each `watched` column moved from one export month to the next.
+
+    `drift` is the share of rows that would have to change value to restore the earlier mix, from 0
+    to 1. It shows a source that changed its codes even when every row still meets the rules. Null
+    counts as a value, and a month after one without exports has no row.
+    """
+    books = open_books(spark, data_dir)
+    month = F.trunc(utc_date("exported_at"), "month").alias("month_start")
+    cells = for_both_feeds(
+        lambda feed: books.landed(feed).unpivot([month], list(watched[feed.name]), "column_name", "value")
+    )
+    mix = ["feed", "column_name", "month_start"]
+    counts = materialize(cells.groupBy(*mix, "value").count())
+    totals = counts.groupBy(*mix).agg(F.sum("count").alias("total"))
+    shares = counts.join(totals, mix).select(*mix, "value", (F.col("count") / F.col("total")).alias("now"))
+    earlier = shares.withColumn("month_start", F.add_months("month_start", 1)).withColumnRenamed("now", "before")
+
+    both = shares.unionByName(earlier, allowMissingColumns=True).fillna(0.0)
+    paired = both.groupBy(*mix, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    moved = paired.groupBy(*mix).agg(
+        (F.sum(F.abs(F.col("now") - F.col("before"))) / 2).alias("drift"),
+        F.count_if(F.col("before") == 0).alias("new_values"),
+        F.count_if(F.col("now") == 0).alias("vanished_values"),
+        ((F.max("now") > 0) & (F.max("before") > 0)).alias("comparable"),
+    )
+    return moved.where("comparable").drop("comparable")
+
+
 def audit_files(lines: DataFrame, fields: StructType) -> DataFrame:
     """One row per file, from a single aggregation.
 

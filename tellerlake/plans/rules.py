@@ -72,7 +72,8 @@ def custom_rule_quarantine(
     rule_set = RuleSet(*(Rule(*rule) for rule in rules))
     cleaned = open_books(spark, data_dir).cleaned(TRANSACTIONS)
     lake = Lakehouse(spark, lake_dir)
-    lake.versioned_table("custom/transactions_cleaned", "Rows that meet custom rules").replace(rule_set.enforce(cleaned))
+    passing = lake.versioned_table("custom/transactions_cleaned", "Rows that meet custom rules")
+    passing.replace(rule_set.enforce(cleaned))
 
     offending = rule_set.quarantine(cleaned, include_undecided=True).select(
         *TRANSACTIONS.fields.names,
@@ -131,7 +132,11 @@ def rule_email_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that are missing from a rule's code list, and how many rows have each."""
     books = open_books(spark, data_dir)
-    listed = {"valid_channel": "preferred_channel", "valid_income_range": "income_range", "valid_risk_segment": "risk_segment"}
+    listed = {
+        "valid_channel": "preferred_channel",
+        "valid_income_range": "income_range",
+        "valid_risk_segment": "risk_segment",
+    }
     return _refused_values(books, CUSTOMERS, listed).unionByName(
         _refused_values(books, TRANSACTIONS, {"valid_txn_type": "txn_type"})
     )

@@ -1,6 +1,7 @@
 SELECT count(DISTINCT customer_id) AS total_customers,
        count(*) FILTER (status IN ('ACTIVE', 'UNKNOW')) AS active_customers,
        count(*) FILTER (status = 'INACTIVE') AS inactive_customers,
-       sum(total_credit::DECIMAL(28, 2))::DOUBLE AS total_credit, sum(total_debit::DECIMAL(28, 2))::DOUBLE AS total_debit,
+       sum(total_credit::DECIMAL(28, 2))::DOUBLE AS total_credit,
+       sum(total_debit::DECIMAL(28, 2))::DOUBLE AS total_debit,
        sum(customer_age) / count(*) AS avg_age
 FROM customer_summary

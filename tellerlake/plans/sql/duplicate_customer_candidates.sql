@@ -1,6 +1,8 @@
 -- DuckDB measures bytes, so each pair's code points are first numbered within the pair's own alphabet.
 WITH people AS (
-    SELECT customer_id, dob, regexp_extract_all(trim(name, ' '), '(?s).') AS letters FROM scd1_customers WHERE len(letters) > 0
+    SELECT customer_id, dob, regexp_extract_all(trim(name, ' '), '(?s).') AS letters
+    FROM scd1_customers
+    WHERE len(letters) > 0
 ), pairs AS (
     SELECT a.customer_id, b.customer_id AS other_customer_id, a.dob, a.letters AS one, b.letters AS other,
            list_distinct(a.letters || b.letters) AS alphabet

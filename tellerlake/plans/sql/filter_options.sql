@@ -1,6 +1,7 @@
 SELECT field, value,
-       count(*) FILTER ((female OR field = 'gender') AND (active OR field = 'status') AND (high OR field = 'risk_segment'))
-           AS customer_count
+       count(*) FILTER (
+           (female OR field = 'gender') AND (active OR field = 'status') AND (high OR field = 'risk_segment')
+       ) AS customer_count
 FROM (
     UNPIVOT (SELECT *, gender = 'FEMALE' AS female, status = 'ACTIVE' AS active, risk_segment = 'HIGH' AS high
              FROM customer_summary)

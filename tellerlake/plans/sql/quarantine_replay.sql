@@ -6,7 +6,8 @@ WITH repaired AS (
         if(trim(risk_segment, ' ') = 'UNKNOWN', 'UNKNOW', trim(risk_segment, ' ')) AS risk_segment
     )
     FROM quarantined_customers
-    WHERE list_has_all(['valid_email', 'valid_channel', 'valid_income_range', 'valid_risk_segment'], split(failed_rules, ','))
+    WHERE list_has_all(['valid_email', 'valid_channel', 'valid_income_range', 'valid_risk_segment'],
+                       split(failed_rules, ','))
 ), recovered AS (
     SELECT * EXCLUDE (file_id, phone_number_length, inserted_at, failed_rules)
     FROM repaired
@@ -21,7 +22,8 @@ WITH repaired AS (
     )
 )
 SELECT recovered.*,
-       CASE WHEN last_valid_at IS NULL THEN 'inserted' WHEN exported_at > last_valid_at THEN 'updated' ELSE 'superseded' END
-           AS outcome
+       CASE WHEN last_valid_at IS NULL THEN 'inserted' WHEN exported_at > last_valid_at THEN 'updated'
+            ELSE 'superseded' END AS outcome
 FROM recovered
-LEFT JOIN (SELECT customer_id, max(exported_at) AS last_valid_at FROM validated_customers GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT customer_id, max(exported_at) AS last_valid_at FROM validated_customers GROUP BY ALL)
+    USING (customer_id)

@@ -1,7 +1,9 @@
 WITH missing AS (
-    SELECT 'customers' AS feed, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM clean_customers) ON COLUMNS(*))
+    SELECT 'customers' AS feed, *
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM clean_customers) ON COLUMNS(*))
     UNION ALL
-    SELECT 'transactions', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM clean_transactions) ON COLUMNS(*))
+    SELECT 'transactions', *
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM clean_transactions) ON COLUMNS(*))
 )
 SELECT feed, name AS column_name, value AS row_count
 FROM missing

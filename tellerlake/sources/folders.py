@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -53,9 +56,12 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self._path}")
+    def publish(self, name: str, text: str) -> None:
+        """Write a new file under a hidden name first, so that it never shows with only part of its text."""
+        draft = f".{name}.{uuid4().hex}"
+        self.create(draft, text)
+        if not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"could not publish {name} in {self._path}")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_type(self._path, name)

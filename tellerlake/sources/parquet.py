@@ -32,7 +32,8 @@ def stream_input_in_batches(
     path = f"{data_dir}/{name}.parquet"
     if _is_single_file(spark, data_dir, name):
         pieces = VersionedTable(spark, f"{work_dir}/{name}", f"{name}, cut into smaller files")
-        path = pieces.replace(rows, label="cut", rows_per_file=_share(rows.count(), batches)).path
+        # Several files per batch, so that they divide evenly however many tasks write them.
+        path = pieces.replace(rows, label="cut", rows_per_file=_share(rows.count(), batches**2)).path
         rows = pieces.read()
     files_per_batch = _share(len(rows.inputFiles()), batches)
     return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -53,10 +53,8 @@ class Table:
         """Create the table, empty, or check that it already has these columns."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.exists():
-            draft = f"{_DESCRIPTION}.{uuid4().hex}"
             description = {"comment": self.comment, "schema": schema.toNullable().jsonValue()}
-            self._folder.create(draft, json.dumps(description))
-            self._folder.rename(draft, _DESCRIPTION)
+            self._folder.publish(_DESCRIPTION, json.dumps(description))
         elif _types(self.schema()) != _types(schema):
             raise ValueError(f"{self.path} holds {self.schema().simpleString()}, not {schema.simpleString()}")
 

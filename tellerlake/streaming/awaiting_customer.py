@@ -53,10 +53,13 @@ def stream_awaiting_customer(
 def _earlier_releases(releases: VersionedTable, customers: DataFrame) -> DataFrame:
     """The customers of a batch who are new, or were exported earlier than was known."""
     known = releases.read().withColumnRenamed("released_at", "known_at")
-    return customers.join(known, "customer_id", "left").where("known_at IS NULL OR released_at < known_at").drop("known_at")
+    compared = customers.join(known, "customer_id", "left")
+    return compared.where("known_at IS NULL OR released_at < known_at").drop("known_at")
 
 
-def _revised_waits(waits: VersionedTable, pairs: DataFrame, newly_released: DataFrame, releases: DataFrame) -> DataFrame:
+def _revised_waits(
+    waits: VersionedTable, pairs: DataFrame, newly_released: DataFrame, releases: DataFrame
+) -> DataFrame:
     """Judge a batch's pairs, and the stored ones that it bears on.
 
     Release times only ever move back, so a sighting that is no wait now never becomes one and
@@ -64,7 +67,9 @@ def _revised_waits(waits: VersionedTable, pairs: DataFrame, newly_released: Data
     """
     stored = waits.read(among=pairs.select(*_PAIR)).unionByName(waits.read(among=newly_released)).drop("released_at")
     sightings = pairs.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-    first = sightings.groupBy(*_PAIR).agg(F.min("first_seen_at").alias("first_seen_at"), F.max("stored").alias("stored"))
+    first = sightings.groupBy(*_PAIR).agg(
+        F.min("first_seen_at").alias("first_seen_at"), F.max("stored").alias("stored")
+    )
     busy = heavy_keys(sightings, "customer_id")
     judged = salted_join(first, releases, "customer_id", busy, spread_by="txn_id", how="left")
     no_wait = F.expr("released_at <= first_seen_at").eqNullSafe(True)

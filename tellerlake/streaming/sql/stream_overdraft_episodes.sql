@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, lead(txn_date) OVER w AS next_date,
-           row_number() OVER w - row_number() OVER (PARTITION BY account_id, balance < 0 ORDER BY txn_date, txn_id) AS run
+           row_number() OVER w
+           - row_number() OVER (PARTITION BY account_id, balance < 0 ORDER BY txn_date, txn_id) AS run
     FROM scd2_current_rows
     WINDOW w AS (PARTITION BY account_id ORDER BY txn_date, txn_id)
 )

@@ -20,7 +20,10 @@ _EXPORTS = [
 ]
 
 _CUSTOMER_VALUES = {
-    "name": ["Ann Lée", "ann lee", " Anne Lee ", "An Le", "Ann Lee", "", " ", "A", "Lee, Ann", "𝔸nn Lee", "xy" * 900],
+    "name": [
+        *("Ann Lée", "ann lee", " Anne Lee ", "An Le", "Ann\xa0Lee"),
+        *("", " ", "A", "Lee, Ann", "𝔸nn Lee", "xy" * 900),
+    ],
     "dob": [date(1980, 5, 17)] * 5 + [date(2000, 3, 27), date(2000, 3, 28), date(1800, 1, 1), date(2099, 7, 15)],
     "gender": ["M", "F", "F", "m", "X", None],
     "city": ["Northby", " northby", "NORTHBY ", "Øresund", ""],
@@ -39,7 +42,8 @@ _CUSTOMER_FAULTS = [
     {"risk_segment": None, "preferred_channel": "Onlne"},
 ]
 _TRANSACTION_FAULTS = [
-    *({name: None} for name in ("customer_id", "account_type", "balance", "txn_id", "txn_date", "txn_type", "txn_amount")),
+    *({name: None} for name in ("customer_id", "account_type", "balance")),
+    *({name: None} for name in ("txn_id", "txn_date", "txn_type", "txn_amount")),
     *({"txn_type": text} for text in ("Debitt", "crediit", "Debit ", "Reversal")),
     {"txn_amount": 0.0},
     {"txn_type": None, "txn_amount": 0.0},
@@ -47,7 +51,8 @@ _TRANSACTION_FAULTS = [
     {"account_type": " "},
 ]
 _AMOUNTS = [-0.01, -0.005, -1.005, -20.0, -20.0, -20.0, -500.0, -499.99, -98765.43, 0.015, 2.675, 10000.0, 10000.01]
-_DAYS = [date(1970, 1, 1), date(2026, 3, 27), date(2026, 3, 28), date(2025, 3, 26), date(2025, 3, 27), date(2025, 12, 31)]
+_DAYS = [date(1970, 1, 1), date(2026, 3, 27), date(2026, 3, 28)]
+_DAYS += [date(2025, 3, 26), date(2025, 3, 27), date(2025, 12, 31)]
 _DAYS += [date(2023, 12, 31) + timedelta(days) for days in (0, 1, 2, 29, 30, 31, 367, 400)]
 
 

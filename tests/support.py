@@ -25,7 +25,9 @@ from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.plans.dashboard import FILTER_FIELDS
 from tellerlake.sources.tables import VersionedTable
 
-_LINES = pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "exported_at": pa.timestamp("us", "UTC"), "line": pa.string()})
+_LINES = pa.schema(
+    {"file_id": pa.int64(), "line_no": pa.int64(), "exported_at": pa.timestamp("us", "UTC"), "line": pa.string()}
+)
 INPUT_SCHEMAS = {
     "landing_customers": to_arrow_schema(CUSTOMERS.landing_schema),
     "landing_transactions": to_arrow_schema(TRANSACTIONS.landing_schema),
@@ -194,13 +196,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             wanted = expected[name].to_pylist()
-            is_double = pa.types.is_floating(actual[name].type)
-            assert actual[name].to_pylist() == (pytest.approx(wanted, rel=1e-13, abs=1e-10) if is_double else wanted), name
+            if pa.types.is_floating(actual[name].type):
+                wanted = pytest.approx(wanted, rel=1e-13, abs=1e-10)
+            assert actual[name].to_pylist() == wanted, name
 
 
 def _with_plain_timestamps(table: pa.Table) -> pa.Table:
-    plain = {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
-    return table.cast(pa.schema(plain))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tellerlake.operators.expectations import Rule, RuleSet, matching, one_of, required
 from tests.support import frame, tuples
 
-RULES = RuleSet(Rule("has_id", required("id"), "fail"), Rule("positive", "amount > 0"), Rule("small", "amount < 9", "warn"))
+RULES = RuleSet(
+    Rule("has_id", required("id"), "fail"),
+    Rule("positive", "amount > 0"),
+    Rule("small", "amount < 9", "warn"),
+)
 
 
 @pytest.fixture
@@ -33,7 +37,11 @@ def test_quarantine_takes_undecided_rows_only_on_request(rows):
 
 
 def test_metrics_judge_every_rule_on_every_row(rows):
-    assert tuples(RULES.metrics(rows)) == [("has_id", "fail", 4, 0), ("positive", "drop", 2, 2), ("small", "warn", 2, 2)]
+    assert tuples(RULES.metrics(rows)) == [
+        ("has_id", "fail", 4, 0),
+        ("positive", "drop", 2, 2),
+        ("small", "warn", 2, 2),
+    ]
 
 
 def test_predicate_may_be_a_column(rows):

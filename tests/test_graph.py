@@ -3,23 +3,23 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
-from pyspark.sql import functions as F
-
 from tellerlake.operators.graph import connected_components, nearest_sources
 from tests.support import frame, tuples
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
-    edges = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1200)), (-1, -2), (-2, -3), (-3, -1), (-1, -2), (7777, 7777)]
-    labelled = connected_components(frame(spark, "one bigint, other bigint", edges))
-    members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert tuples(members, "nodes") == [([-3, -2, -1],), (list(range(300)),), (list(range(1000, 1200)),)]
+    star = [(1199, leaf) for leaf in range(1000, 1199)]
+    ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    edges = frame(spark, "one bigint, other bigint", [*pairwise(chain), *star, *ring, (7777, 7777)])
+    expected = [range(-3, 0), range(300), range(1000, 1200)]
+    assert tuples(connected_components(edges)) == [(node, nodes[0], len(nodes)) for nodes in expected for node in nodes]
 
 
 def test_nearest_source_wins_and_ties_go_to_the_least(spark):
     groups = [(9, 2), (2, 3), (3, 4, 5), (4, 1), (5, 6), (6, 7), (20, 21), (30,)]
-    memberships = frame(spark, "node int, group int", [(node, at) for at, group in enumerate(groups * 2) for node in group])
+    rows = [(node, number) for number, group in enumerate(groups * 2) for node in group]
+    memberships = frame(spark, "node int, group int", rows)
     reached = nearest_sources(memberships, frame(spark, "node int", [(9,), (1,), (1,), (30,)]))
     assert tuples(reached) == [
         (1, 0, 1),

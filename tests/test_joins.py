@@ -8,7 +8,8 @@ from tests.support import frame, largest_task_share, tuples
 
 @pytest.fixture(scope="module")
 def facts(spark):
-    return spark.range(6000).selectExpr("id", "CASE WHEN id < 3000 THEN 0 WHEN id < 3500 THEN 1 WHEN id > 3600 THEN id END AS key")
+    key = "CASE WHEN id < 3000 THEN 0 WHEN id < 3500 THEN 1 WHEN id > 3600 THEN id END AS key"
+    return spark.range(6000).selectExpr("id", key)
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,11 @@ def test_cleaning_maps_case_fully_and_trims_nothing(spark, tmp_path):
 
 
 def test_quarantine_names_false_rules_but_not_undecided_ones(spark, tmp_path):
-    customers = [customer(1, phone_number=None), customer(2, phone_number="none"), customer(3, dob=None, risk_segment="Unknown")]
+    customers = [
+        customer(1, phone_number=None),
+        customer(2, phone_number="none"),
+        customer(3, dob=None, risk_segment="Unknown"),
+    ]
     transactions = [transaction(1, None), transaction(2, 5.0, txn_type=None), transaction(3, 5.0, txn_type="Refund")]
     books = books_of(spark, tmp_path, customers, transactions)
     assert tuples(books.quarantined(CUSTOMERS), "customer_id", "failed_rules") == [

@@ -35,7 +35,8 @@ def test_risk_model_beats_guessing_the_commonest_segment(spark):
 
 def test_test_labels_do_not_influence_risk_predictions(spark, tmp_path):
     def predictions(test_segment):
-        customers = [customer(key, risk_segment=["Low", "Medium"][key % 2] if key % 5 else test_segment) for key in range(30)]
+        segments = [["Low", "Medium"][key % 2] if key % 5 else test_segment for key in range(30)]
+        customers = [customer(key, risk_segment=segment) for key, segment in enumerate(segments)]
         transactions = [transaction(key, -1.0 - key % 4, customer_id=key) for key in range(30)]
         data_dir = write_inputs(tmp_path / test_segment, landing_customers=customers, landing_transactions=transactions)
         return tuples(risk_segment_model(spark, data_dir), "customer_id", *PROBABILITIES)
@@ -71,7 +72,12 @@ def test_inactivity_periods_include_both_ends_and_the_future_is_no_feature(spark
     transactions = [transaction(key, customer_id=owner, txn_date=day) for key, (owner, day) in enumerate(dated)]
     data_dir = write_inputs(tmp_path, landing_customers=map(customer, days), landing_transactions=transactions)
     scored = tuples(inactivity_model(spark, data_dir))
-    assert [row[:3] for row in scored] == [(2, "train", True), (3, "train", False), (5, "test", True), (10, "test", False)]
+    assert [row[:3] for row in scored] == [
+        (2, "train", True),
+        (3, "train", False),
+        (5, "test", True),
+        (10, "test", False),
+    ]
     assert scored[2][3] == scored[3][3]
 
 
@@ -89,9 +95,12 @@ def test_segments_are_tight_and_settled(spark):
 
 def test_segment_features_on_odd_rows(spark, odd_data):
     rows = spec_result(odd_data, "customer_transactions").to_pandas()
-    traits = rows.assign(amount=rows.txn_amount.abs(), debit=rows.txn_type == "DEBIT", physical=rows.channel_type == "PHYSICAL")
-    per_customer = traits.groupby("customer_id")
-    expected = [np.log(per_customer.size()), np.log(per_customer.amount.mean()), per_customer.debit.mean(), per_customer.physical.mean()]
+    expected = [
+        np.log(rows.groupby(rows.customer_id).size()),
+        np.log(rows.txn_amount.abs().groupby(rows.customer_id).mean()),
+        (rows.txn_type == "DEBIT").groupby(rows.customer_id).mean(),
+        (rows.channel_type == "PHYSICAL").groupby(rows.customer_id).mean(),
+    ]
     found = tuples(behaviour_segments(spark, odd_data, segments=3), "customer_id", *FEATURES)
     assert np.allclose([row[1:] for row in found], np.transpose(expected))
 
@@ -104,7 +113,8 @@ def test_forecast_is_within_a_fifth_of_what_happened(spark):
 def test_forecast_repeats_a_steady_week_and_ignores_stray_and_later_dates(spark, tmp_path):
     past = [CUTOFF - timedelta(days) for days in range(35)]
     dates = [day for day in past for _ in range(day.weekday())] + [date(1970, 1, 1)] + [CUTOFF + timedelta(1)] * 50
-    data_dir = write_inputs(tmp_path, landing_transactions=[transaction(key, txn_date=day) for key, day in enumerate(dates)])
+    transactions = [transaction(key, txn_date=day) for key, day in enumerate(dates)]
+    data_dir = write_inputs(tmp_path, landing_transactions=transactions)
     ahead = [CUTOFF + timedelta(days) for days in range(1, 29)]
     assert tuples(daily_volume_forecast(spark, data_dir)) == [
         *(("DIGITAL", day, 50 * (day == ahead[0]), pytest.approx(day.weekday())) for day in ahead),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,7 +40,7 @@ def drop_off(folder, exported, *rows):
     os.utime(path, (at(exported).timestamp(),) * 2)
 
 
-def test_corrections_refusals_and_a_stop_midway(spark, tmp_path):
+def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog):
     refresh = new_refresh(spark, tmp_path)
     lake, customers, transactions = refresh.lake, tmp_path / "customers", tmp_path / "transactions"
 
@@ -56,10 +57,12 @@ def test_corrections_refusals_and_a_stop_midway(spark, tmp_path):
     drop_off(customers, "2026-03-01", customer(2, city="Southby"), customer(3))
     drop_off(customers, "2026-03-02", customer(1, city="Refused"), customer(None))
     drop_off(customers, "2025-10-01", customer(1, city="Stale"))
-    drop_off(transactions, "2026-03-01", transaction(1, -11.0), transaction(2, customer_id=2), transaction(5, customer_id=9))
+    corrections = [transaction(1, -11.0), transaction(2, customer_id=2), transaction(5, customer_id=9)]
+    drop_off(transactions, "2026-03-01", *corrections)
     with stop_after_writing("transactions_history"), pytest.raises(StreamingQueryException):
         refresh.run()
     assert gold() == first_gold
+    assert re.search(r"refused file \d+ of customers: it violates valid_customer_id", caplog.text)
 
     report = refresh.run()
     assert tuples(report.refused_files, "feed", "rule", "violations") == [("customers", "valid_customer_id", 1)]
@@ -102,7 +105,7 @@ def stored(spark, tmp_path_factory):
     ],
 )
 def test_report_reads_a_stored_lakehouse_like_the_landed_tables(spark, stored, name):
-    assert_matches_spec(all_jobs()[name](spark, stored.lake.root), stored.history_dir, name)
+    assert_matches_spec(all_jobs()[name](spark, stored.lake.root), stored.customers.history_dir, name)
 
 
 def test_replay_merges_recovered_customers_once(spark, tmp_path):
@@ -126,7 +129,7 @@ def test_command_line_refreshes_and_reports(spark, tmp_path, capsys):
     refresh = new_refresh(spark, tmp_path)
     drop_off(tmp_path / "customers", "2026-02-01", customer(1))
     drop_off(tmp_path / "transactions", "2026-02-01", transaction(1, 25.0))
-    sources = ["--customers", refresh.customers_dir, "--transactions", refresh.transactions_dir]
+    sources = ["--customers", refresh.customers.source_dir, "--transactions", refresh.transactions.source_dir]
     cli.main(["refresh", *sources, "--lake", refresh.lake.root, "--as-of", "2030-05-17"])
     cli.main(["run", "dashboard_kpis", "--data", refresh.lake.root, "--output", str(tmp_path / "kpis")])
     assert tuples(spark.read.parquet(str(tmp_path / "kpis"))) == [(1, 1, 0, 25.0, 0.0, 50.0)]

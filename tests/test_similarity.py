@@ -25,15 +25,17 @@ def mistyped(text: str, draw: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_finds_exactly_the_pairs_that_comparing_all_would(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "crowd"), [(0, 2), (1, 6), (2, 0), (2, 2), (2, 200), (3, 1)])
+def test_finds_exactly_the_pairs_that_comparing_all_would(spark, max_distance, crowd):
     draw = random.Random(max_distance)
     stems = ["".join(draw.choices("abcdé𝔸", k=length)) for length in range(20)]
     texts = sorted({mistyped(stem, draw) for stem in stems for _ in range(12)})
     distances = ((*pair, edit_distance(*pair)) for pair in combinations_with_replacement(texts, 2))
+    expected = [row for row in distances if row[2] <= max_distance]
 
-    found = similar_texts(frame(spark, "block int, name string", [(1, text) for text in texts * 2]), ["block"], "name", max_distance)
-    assert sorted((*sorted(row[1:3]), row[3]) for row in tuples(found)) == [row for row in distances if row[2] <= max_distance]
+    rows = frame(spark, "block int, name string", [(1, text) for text in texts * 2])
+    found = tuples(similar_texts(rows, ["block"], "name", max_distance, crowd))
+    assert sorted((*sorted(pair), distance) for _, *pair, distance in found) == expected
 
 
 def test_long_texts_are_compared_whole_and_only_within_their_block(spark):
