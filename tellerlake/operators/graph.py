@@ -7,7 +7,6 @@ at most the pass in progress.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +52,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.when(height_a < height_b, F.col("a")).otherwise(F.col("b")).alias("lower_end"),
         F.least(height_a, height_b).alias("height"),
     )
-    step = ends.groupBy("node").agg(F.min_by("lower_end", "height").alias("target"))
+    # Stored, so that adaptive execution can split a target that very many nodes point to.
+    step = materialize(ends.groupBy("node").agg(F.min_by("lower_end", "height").alias("target")))
     return _follow(_follow(step, step), step)
 
 
@@ -73,17 +73,21 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     memberships = memberships.toDF("node", "group").distinct()
     shared = memberships.groupBy("group").count().where("count > 1")
     memberships = materialize(memberships.join(shared, "group", "left_semi"))
+    large_groups = materialize(heavy_keys(memberships, "group"))
+    needs_salt = not large_groups.isEmpty()
 
-    start = sources.toDF("node").distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = [materialize(start)]
-    for hops in count(1):
-        groups = levels[-1].join(memberships, "node").groupBy("group").agg(F.min("source").alias("source"))
-        reached = groups.join(memberships, "group").select("node", F.lit(hops).alias("hops"), "source")
+    def neighbours(level: DataFrame) -> DataFrame:
+        groups = level.join(memberships, "node").groupBy("group").agg(F.min("source").alias("source"))
+        if needs_salt:
+            return salted_join(memberships, groups, "group", large_groups, spread_by="node").drop("group")
+        return memberships.join(groups, "group").drop("group")
+
+    levels = [materialize(sources.toDF("node").distinct().withColumn("source", F.col("node")))]
+    while not levels[-1].isEmpty():
         # A neighbour of the last level is new, in that level, or in the one before.
-        known = reduce(DataFrame.unionByName, levels[-2:], reached)
-        nearest = known.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        level = materialize(nearest.where(F.col("hops") == hops))
-        if level.isEmpty():
-            break
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels)
+        seen = reduce(DataFrame.unionByName, levels[-2:]).withColumn("seen", F.lit(True))
+        reached = neighbours(levels[-1]).withColumn("seen", F.lit(False)).unionByName(seen)
+        nearest = reached.groupBy("node").agg(F.min("source").alias("source"), F.bool_or("seen").alias("seen"))
+        levels.append(materialize(nearest.where(~F.col("seen")).drop("seen")))
+    numbered = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
+    return reduce(DataFrame.unionByName, numbered)

@@ -35,6 +35,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     """
     sliced = _sliced(rows, keys, order).withColumn("_amount", amount)
     slice_totals = sliced.where("_is_cut").groupBy(*keys, "_slice").agg(F.sum("_amount").alias("_amount"))
+    # One row per slice, so even without keys this window holds no more rows than there are cuts, plus one.
     all_slices = Window.partitionBy(*keys)
     carry = slice_totals.select(
         *keys,

@@ -45,7 +45,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance
     for segments in coarser:
         shorter, longer = _signed_sides(texts, segments, max_distance)
         crowded = materialize(shorter.groupBy(*keys).count().where(F.col("count") > crowd))
-        candidates.append(shorter.join(crowded, keys, "left_anti").join(longer, keys))
+        candidates.append(shorter.join(crowded, keys, "left_anti").join(longer.join(crowded, keys, "left_anti"), keys))
         if crowded.isEmpty():
             break
         crowding = longer.join(crowded, keys, "left_semi")

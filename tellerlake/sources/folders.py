@@ -24,9 +24,7 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def make(self) -> None:
-        """Create the folder, empty. It is an error if it exists."""
-        if self._files.exists(self._path):
-            raise FileExistsError(f"{self._path} exists already")
+        """Create the folder unless it exists."""
         self._files.mkdirs(self._path)
 
     def has(self, name: str) -> bool:
@@ -35,8 +33,8 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted entries of a subfolder; none if it does not exist."""
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The sorted entries of the folder or a subfolder; none if it does not exist."""
         if not self.has(subfolder):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))

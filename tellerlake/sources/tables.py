@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -148,18 +148,24 @@ class VersionedTable(Table):
 
     def replace(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> Commit:
         """Make `rows` the whole content. Until they are all written, readers see the old content."""
-        return self.committed(label) or self._write(self._stamped(rows), "full", label, rows_per_file)
+        return self.committed(label) or self._write_next(rows, "full", label, rows_per_file)
 
     def upsert(self, rows: DataFrame, label: str = "") -> Commit:
         """Replace all rows of each key in `rows`. A row with a true `_deleted` column removes its key."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        commit = self.committed(label) or self._write(self._stamped(rows), "delta", label)
-        live = self._live()
-        if len(live) > self.compact_after:
-            self._write(self._current(live), "full", "", version=live[-1].version)
+        commit = self.committed(label) or self._write_next(rows, "delta", label)
+        if len(self._live()) > self.compact_after:
+            self.compact()
         return commit
 
+    def compact(self) -> None:
+        """Write the current rows out in full, so that reading them needs no join. The version stays the same."""
+        live = self._live()
+        if len(live) > 1:
+            version = live[-1].version
+            self._commit(self._current(live).write, version, version, "full")
+
     def _live(self) -> list[Commit]:
         commits = self.commits()
         return commits[max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
@@ -178,18 +184,19 @@ class VersionedTable(Table):
         schema = StructType([*self.schema(), StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())])
         return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
+    def _write_next(self, rows: DataFrame, kind: str, label: str, rows_per_file: int | None = None) -> Commit:
         self.declare(rows.drop(DELETED).schema)
+        base = self.version()
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        return rows.withColumns({DELETED: deleted, _VERSION: F.lit(self.version() + 1).cast("long")})
+        stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(base + 1).cast("long")})
+        writer = stamped.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else stamped.write
+        return self._commit(writer, base, base + 1, kind, label)
 
-    def _write(
-        self, rows: DataFrame, kind: str, label: str, rows_per_file: int | None = None, version: int | None = None
-    ) -> Commit:
+    def _commit(self, writer: DataFrameWriter, base: int, version: int, kind: str, label: str = "") -> Commit:
         """Each attempt gets a folder of its own; an empty marker file then commits it."""
-        version = version or self.version() + 1
         name = f"{version:010d}-{kind}-{uuid4().hex[:12]}-{label}"
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
         writer.parquet(f"{self.path}/{name}")
+        if self.version() != base:
+            raise RuntimeError(f"another writer changed {self.path} during this write")
         self._folder.create(f"{_COMMITS}/{name}")
         return Commit(version, kind, label, f"{self.path}/{name}")

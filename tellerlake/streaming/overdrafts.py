@@ -58,11 +58,14 @@ def find_episodes(transactions: DataFrame) -> DataFrame:
 
 
 def _revisions(stored: DataFrame, effect: DataFrame, current: DataFrame) -> DataFrame:
-    """Deletions of the stored episodes that a batch's `effect` may have changed, and their successors."""
-    first_changes = effect.groupBy("account_id").agg(F.min(F.struct(*_ORDER)).alias("first_change"))
+    """Deletions of the stored episodes that a batch's `effect` may have changed, and their successors.
+
+    The per-account tables are stored before they are joined: adaptive execution splits a busy
+    account only if the other side does not come straight from an aggregation.
+    """
+    first_changes = materialize(effect.groupBy("account_id").agg(F.min(F.struct(*_ORDER)).alias("first_change")))
     doubtful = stored.join(first_changes, "account_id").where("end IS NULL OR end >= first_change")
     restarts = first_changes.union(doubtful.select("account_id", "start"))
-    # Stored, both sides of the next join are plain shuffles, which adaptive execution splits if skewed.
     restarts = materialize(restarts.groupBy("account_id").agg(F.min("first_change").alias("restart")))
     tails = current.join(restarts, "account_id").where(F.struct(*_ORDER) >= F.col("restart"))
     found = find_episodes(materialize(tails.select("account_id", *_ORDER, "balance")))

@@ -27,10 +27,17 @@ _DISK_BACKED_STATE = {
 def for_each_batch(
     stream: DataFrame, target: Table, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
 ) -> None:
-    """Pass each available batch to `apply`, with a label that is the same when the batch is replayed."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
-    query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir)
-    query.awaitTermination()
+    """Pass each available batch to `apply`, with a label that is the same when the batch is replayed.
+
+    The label holds the stream's id, because batch numbers start again if its saved progress is lost.
+    """
+
+    def labelled(batch: DataFrame, number: int) -> None:
+        stream_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{stream_id}-{number}")
+
+    writer = stream.writeStream.foreachBatch(labelled).trigger(availableNow=True)
+    writer.start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir).awaitTermination()
 
 
 def merge_stream(changes: DataFrame, target: ChangeTable) -> None:

@@ -9,7 +9,9 @@ from tellerlake.clock import REPORTING_CLOCK
 from tellerlake.jobs import all_jobs
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.sources.tables import Table
 from tellerlake.streaming.bronze import publish_valid, validated_customers
+from tellerlake.streaming.daily_flows import stream_daily_flows
 from tellerlake.streaming.landed import landed_stream
 from tellerlake.streaming.silver import scd1_customers
 from tests.odd_rows import odd_tables
@@ -62,6 +64,14 @@ def test_merging_job_survives_a_stop_between_writing_and_saving_progress(spark,
     assert_matches_spec(JOBS[name](spark, data_dir, lake_dir), data_dir, name)
 
 
+def test_lost_progress_neither_skips_nor_doubles_rows(spark, tmp_path, monkeypatch):
+    lake_dir = str(tmp_path / "lake")
+    stream_daily_flows(spark, deliver_half(tmp_path, 0), lake_dir)
+    monkeypatch.setattr(Table, "checkpoint_dir", str(tmp_path / "new_checkpoint"))
+    data_dir = deliver_half(tmp_path, 1)
+    assert_matches_spec(stream_daily_flows(spark, data_dir, lake_dir, batches=1), data_dir, "stream_daily_flows")
+
+
 def test_single_file_is_merged_in_several_batches_and_only_once(spark, tmp_path):
     data_dir, lake = write_inputs(tmp_path, landing_customers=CUSTOMER_ROWS), Lakehouse(spark)
     for _ in range(2):
