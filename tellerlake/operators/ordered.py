@@ -34,9 +34,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     Without `keys` the whole input is one group.
     """
     sliced = _sliced(rows, keys, order).withColumn("_amount", amount)
-    slice_totals = sliced.where("_is_cut").groupBy(*keys, "_slice").agg(F.sum("_amount").alias("_amount"))
-    # One row per slice, so even without keys this window holds no more rows than there are cuts, plus one.
-    all_slices = Window.partitionBy(*keys)
+    slice_totals = sliced.where("_is_cut").groupBy(*keys, "_is_cut", "_slice").agg(F.sum("_amount").alias("_amount"))
+    # This window holds one row per slice. `_is_cut` only spares Spark's warning about a window without keys.
+    all_slices = Window.partitionBy(*keys, "_is_cut")
     carry = slice_totals.select(
         *keys,
         "_slice",

@@ -55,5 +55,6 @@ def stream_risky_debit_alerts(
 
 def _emit(stream: DataFrame, table: AppendTable) -> DataFrame:
     with disk_backed_state(table.spark):
-        table.append(stream)
+        query = table.start_append(stream)
+    query.awaitTermination()
     return table.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,7 @@ _DISK_BACKED_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def for_each_batch(
@@ -57,7 +59,7 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Seq
 @contextmanager
 def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started here keep their state in RocksDB instead of on the heap, unless the session chose."""
-    with ExitStack() as restore:
+    with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in _DISK_BACKED_STATE.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)

@@ -3,57 +3,48 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tellerlake import sql_specs
 from tellerlake.jobs import all_jobs
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_spec, physical_plan, shared_data, tuples, write_inputs
+from tests.support import assert_same_rows, physical_plan, shared_data, spec_result, tuples, write_inputs
 
 JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if name in sql_specs.names()]
 
-# Between them, these pass every layer and operator.
-ON_SHARED_DATA = [
-    "amount_outliers",
-    "balance_breaks",
-    "csv_file_audit",
-    "customer_detail",
-    "customer_identity_clusters",
-    "customer_summary",
-    "customer_transactions",
-    "duplicate_customer_candidates",
-    "expectation_metrics",
-    "full_refresh",
-    "global_filters",
-    "point_in_time_risk_flows",
-    "quarantined_customers",
-    "reject_rate_alerts",
-    "rfm_scores",
-    "risk_proximity",
-    "scd2_transactions",
-]
-
 UNSCALABLE_OPERATORS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture(scope="module", params=["odd_rows", "sf0.01"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "odd_rows":
+        return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return shared_data(request.param)
+
+
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+def outcomes(request, spark, data_dir):
+    """The selected jobs, run a few at a time. On inputs this small, one job leaves most cores idle."""
 
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_spec_on_odd_rows(spark, odd_data, name):
-    result = JOBS[name](spark, odd_data)
-    assert not UNSCALABLE_OPERATORS.search(physical_plan(result))
-    assert_matches_spec(result, odd_data, name)
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_SHARED_DATA)
-def test_job_matches_its_spec_on_shared_data(spark, name):
-    data_dir = shared_data("sf0.01")
-    assert_matches_spec(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_spec(data_dir, outcomes, name):
+    result, rows = outcomes[name].result()
+    assert not UNSCALABLE_OPERATORS.search(physical_plan(result))
+    assert rows.num_rows > 0
+    assert_same_rows(rows, spec_result(data_dir, name))
 
 
 def test_only_estimates_samples_and_models_lack_a_spec():

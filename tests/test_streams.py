@@ -72,6 +72,12 @@ def test_lost_progress_neither_skips_nor_doubles_rows(spark, tmp_path, monkeypat
     assert_matches_spec(stream_daily_flows(spark, data_dir, lake_dir, batches=1), data_dir, "stream_daily_flows")
 
 
+def test_records_seen_are_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, tmp_path):
+    JOBS["stream_distinct_transactions"](spark, deliver_half(tmp_path, 0), str(tmp_path / "lake"))
+    assert list(tmp_path.rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_single_file_is_merged_in_several_batches_and_only_once(spark, tmp_path):
     data_dir, lake = write_inputs(tmp_path, landing_customers=CUSTOMER_ROWS), Lakehouse(spark)
     for _ in range(2):
