@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lake", required=True, help="folder of the tables; created on the first run")
     refresh.add_argument("--history", help="folder of landed input tables from before the CSV files")
     refresh.add_argument("--as-of", type=date.fromisoformat, help="day to measure ages on (default: today)")
+    refresh.add_argument("--buckets", type=int, help="buckets of the keyed tables on the first run, or 0 for none")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run one job with its default parameters")
@@ -53,11 +54,11 @@ def _session() -> SparkSession:
 def _refresh(options: argparse.Namespace) -> None:
     now = Clock.now()
     clock = Clock(options.as_of or now.as_of, now.run_time)
-    lake = Lakehouse(_session(), options.lake)
-    report = Refresh(lake, options.customers, options.transactions, clock, options.history).run()
-    if not report.refused_files.isEmpty():
-        print("Refused files:")
-        report.refused_files.show(truncate=False)
+    lake = Lakehouse(_session(), options.lake, options.buckets)
+    refresh = Refresh(lake, options.customers, options.transactions, clock, options.history)
+    refresh.run()
+    print("Refused files:")
+    refresh.refused_files().show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

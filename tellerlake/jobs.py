@@ -1,4 +1,4 @@
-"""Find the library's jobs: the public functions that take a session and a data folder."""
+"""Find the library's jobs: the public functions that need only a session and a data folder."""
 
 from __future__ import annotations
 
@@ -23,4 +23,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    if not inspect.isfunction(member):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]

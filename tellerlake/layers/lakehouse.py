@@ -15,17 +15,22 @@ from tellerlake.layers.feeds import FEEDS
 from tellerlake.sources.change_tables import ChangeTable, CurrentTable, HistoryTable
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.scratch import scratch_dir
-from tellerlake.sources.tables import AppendTable, VersionedTable
+from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.versioned import VersionedTable
 
 StoredTable = AppendTable | VersionedTable | ChangeTable
 
 
 class Lakehouse:
-    """The twelve tables of the flow, and a few beside it. Without a `root` they go to a new scratch folder."""
+    """The twelve tables of the flow, and a few beside it. Without a `root` they go to a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    `buckets` applies to keyed tables when they are created; see `VersionedTable`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_dir(spark)).rstrip("/")
+        self.buckets = buckets
 
     def landing(self, feed: Feed) -> AppendTable:
         return self.append_table(f"landing/{feed.name}", "Every record received, typed but not cleaned")
@@ -103,7 +108,7 @@ class Lakehouse:
         return AppendTable(self.spark, f"{self.root}/{location}", comment)
 
     def versioned_table(self, location: str, comment: str = "", keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys)
+        return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys, buckets=self.buckets)
 
     def _violations_dir(self, feed: Feed) -> str:
         return f"{self.root}/audit/{feed.name}_violations"

@@ -6,15 +6,15 @@ meets the rule. A quarantine names the false rules, and the undecided ones only
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tellerlake.functions.logic import all_of, any_of
+
 
 class Action(StrEnum):
     """What happens when a row does not meet a rule."""
@@ -67,8 +67,8 @@ class RuleSet:
 
     def __init__(self, *rules: Rule) -> None:
         names = [rule.name for rule in rules]
-        if not names or len(set(names)) < len(names):
-            raise ValueError(f"a rule set needs at least one rule and distinct names, not {names}")
+        if len(set(names)) < len(names):
+            raise ValueError(f"rules need distinct names, not {names}")
         self._rules = dict(zip(names, rules))
 
     def __iter__(self) -> Iterator[Rule]:
@@ -77,8 +77,9 @@ class RuleSet:
     def __getitem__(self, name: str) -> Rule:
         return self._rules[name]
 
-    def with_action(self, *actions: Action) -> list[Rule]:
-        return [rule for rule in self if rule.action in actions]
+    def only(self, *actions: Action) -> RuleSet:
+        """The rules that have one of these actions."""
+        return RuleSet(*(rule for rule in self if rule.action in actions))
 
     def passes(self) -> Column:
         """Whether a row meets every fail and drop rule; never null."""
@@ -86,7 +87,7 @@ class RuleSet:
 
     def violates(self, action: Action) -> Column:
         """Whether a row violates any rule that has this action; never null."""
-        return reduce(operator.or_, (rule.violated() for rule in self.with_action(action)), F.lit(False))
+        return any_of(rule.violated() for rule in self.only(action))
 
     def failures(self, include_undecided: bool = False) -> dict[str, Column]:
         """For each rule name, a condition that is true when the row fails that rule."""
@@ -110,15 +111,15 @@ class RuleSet:
             rows = rows.observe(observation, *self.violation_counts())
         # One CASE, so the optimizer cannot try a drop rule ahead of a fail rule.
         gate = self._admission()
-        for rule in reversed(self.with_action(Action.FAIL)):
+        for rule in self.only(Action.FAIL):
             gate = F.when(rule.violated(), F.raise_error(f"a row violates fail rule {rule.name}")).otherwise(gate)
         return rows.where(gate)
 
     def quarantine(self, rows: DataFrame, include_undecided: bool = False) -> DataFrame:
         """The rows that fail any rule, whatever its action, with the list `failed_rules`."""
         failures = self.failures(include_undecided)
-        names = F.array(*(F.when(failed, name) for name, failed in failures.items()))
-        return rows.where(reduce(operator.or_, failures.values())).withColumn("failed_rules", F.array_compact(names))
+        names = F.array(*(F.when(failed, name) for name, failed in failures.items())).cast("array<string>")
+        return rows.where(any_of(failures.values())).withColumn("failed_rules", F.array_compact(names))
 
     def metrics(self, rows: DataFrame) -> DataFrame:
         """One row per rule, even without input: `rule`, `action`, `passed`, `failed`."""
@@ -134,5 +135,4 @@ class RuleSet:
         return rows.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
 
     def _admission(self) -> Column:
-        verdicts = (rule.verdict() for rule in self.with_action(Action.FAIL, Action.DROP))
-        return reduce(operator.and_, verdicts, F.lit(True))
+        return all_of(rule.verdict() for rule in self.only(Action.FAIL, Action.DROP))

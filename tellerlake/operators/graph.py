@@ -71,16 +71,19 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     through the groups, so a group of n members costs n rows, not n squared.
     """
     memberships = memberships.toDF("node", "group").distinct()
-    shared = memberships.groupBy("group").count().where("count > 1")
-    memberships = materialize(memberships.join(shared, "group", "left_semi"))
     large_groups = materialize(heavy_keys(memberships, "group"))
     needs_salt = not large_groups.isEmpty()
 
-    def neighbours(level: DataFrame) -> DataFrame:
-        groups = level.join(memberships, "node").groupBy("group").agg(F.min("source").alias("source"))
+    def join_groups(members: DataFrame, per_group: DataFrame) -> DataFrame:
         if needs_salt:
-            return salted_join(memberships, groups, "group", large_groups, spread_by="node").drop("group")
-        return memberships.join(groups, "group").drop("group")
+            return salted_join(members, per_group, "group", large_groups, spread_by="node")
+        return members.join(per_group, "group")
+
+    shared = materialize(join_groups(memberships, memberships.groupBy("group").count().where("count > 1")))
+
+    def neighbours(level: DataFrame) -> DataFrame:
+        groups = level.join(shared, "node").groupBy("group").agg(F.min("source").alias("source"))
+        return join_groups(shared, groups).select("node", "source")
 
     levels = [materialize(sources.toDF("node").distinct().withColumn("source", F.col("node")))]
     while not levels[-1].isEmpty():

@@ -6,14 +6,13 @@ Every tile takes `choices`, the dashboard's global filters: one exact value for
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.logic import all_of
 from tellerlake.functions.money import exact_sum, rounded, rounded_sum
 from tellerlake.layers.books import open_books
 from tellerlake.layers.feed import UNKNOWN
@@ -172,8 +171,7 @@ def matches(choices: Choices) -> Column:
     """Whether a summary row meets all `choices`. None is no choice."""
     if unknown := set(choices) - set(FILTER_FIELDS):
         raise ValueError(f"cannot filter on {sorted(unknown)}; the filters are {FILTER_FIELDS}")
-    equalities = (F.col(field) == value for field, value in choices.items() if value is not None)
-    return reduce(operator.and_, equalities, F.lit(True))
+    return all_of(F.col(field) == value for field, value in choices.items() if value is not None)
 
 
 def _shown(spark: SparkSession, data_dir: str, choices: Choices) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tellerlake.functions.dates import utc_date
+from tellerlake.functions.logic import all_of, any_of
 from tellerlake.functions.text import is_blank, is_padded
 from tellerlake.layers.books import open_books
 from tellerlake.layers.feeds import for_both_feeds
@@ -88,7 +87,7 @@ def audit_files(lines: DataFrame, fields: StructType) -> DataFrame:
         for field in fields
         if field.dataType != StringType()
     ]
-    tested = parsed.withColumn("unparsable", reduce(operator.or_, unparsable))
+    tested = parsed.withColumn("unparsable", any_of(unparsable))
 
     def holds_for_header(test: Column) -> Column:
         return (F.min(F.when(test, position)) == F.min(position)).eqNullSafe(True)
@@ -97,7 +96,7 @@ def audit_files(lines: DataFrame, fields: StructType) -> DataFrame:
         return F.count(F.when(test, position)) - holds_for_header(test).cast("long")
 
     return tested.groupBy("file_id").agg(
-        holds_for_header(reduce(operator.and_, names_fit, width == len(fields))).alias("header_matches"),
+        holds_for_header(all_of([width == len(fields), *names_fit])).alias("header_matches"),
         records(F.lit(True)).alias("record_count"),
         records(width < len(fields)).alias("short_records"),
         records(width > len(fields)).alias("long_records"),
@@ -125,7 +124,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     ]
     values = rows.select(F.inline(F.array(*cells))).groupBy("number", *slots).count()
 
-    is_null = reduce(operator.and_, map(F.isnull, slots))
+    is_null = all_of(map(F.isnull, slots))
     text, copies = F.col("slot_0"), F.col("count")
     measures = values.groupBy("number").agg(
         F.sum(copies).alias("row_count"),

@@ -38,7 +38,7 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw customer row with the warn rules it breaks, before cleaning fills those gaps. Logs the counts."""
-    rules = RuleSet(*CUSTOMERS.rules.with_action(Action.WARN))
+    rules = CUSTOMERS.rules.only(Action.WARN)
     landed = open_books(spark, data_dir).landed(CUSTOMERS)
     for rule, violations in landed.agg(*rules.violation_counts()).first().asDict().items():
         logger.log(logging.WARNING if violations else logging.INFO, "%d raw customer rows violate %s", violations, rule)

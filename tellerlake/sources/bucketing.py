@@ -1,0 +1,51 @@
+"""Parquet folders that are bucketed by key, so that joining them on that key shuffles only the other side.
+
+Spark knows about buckets only through its catalog. Each folder is therefore registered as an
+external table for the moment it takes to plan a read or finish a write.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_DEFAULT_SHUFFLE_PARTITIONS = 200
+
+
+def suggested_buckets(spark: SparkSession) -> int:
+    """One per shuffle partition in a session that has been sized up for large data; otherwise 0, for none.
+
+    Small tables are joined by broadcast anyway, and buckets would only multiply their files.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return partitions if partitions > _DEFAULT_SHUFFLE_PARTITIONS else 0
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Each task writes a file for every bucket that it has rows of, so partition `rows` by the keys first."""
+    with _passing_name(rows.sparkSession) as name:
+        rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int) -> DataFrame:
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION :path",
+            args={"path": path},
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A new name in the catalog. Dropping an external table leaves its files alone."""
+    name = f"tellerlake_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tellerlake.operators import scd
-from tellerlake.sources.tables import Commit, VersionedTable
+from tellerlake.sources.versioned import Commit, VersionedTable
 
 
 class ChangeTable(ABC):

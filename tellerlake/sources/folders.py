@@ -22,6 +22,7 @@ class Folder:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.url: str = self._files.makeQualified(self._path).toString()
 
     def make(self) -> None:
         """Create the folder unless it exists."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tellerlake.sources.folders import Folder, file_stream
-from tellerlake.sources.tables import VersionedTable
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
@@ -31,14 +32,23 @@ def stream_input_in_batches(
     rows = read_input(spark, data_dir, name, schema)
     path = f"{data_dir}/{name}.parquet"
     if _is_single_file(spark, data_dir, name):
-        pieces = VersionedTable(spark, f"{work_dir}/{name}", f"{name}, cut into smaller files")
         # Several files per batch, so that they divide evenly however many tasks write them.
-        path = pieces.replace(rows, label="cut", rows_per_file=_share(rows.count(), batches**2)).path
-        rows = pieces.read()
+        path = _cut_once(rows, batches**2, f"{work_dir}/{name}")
+        rows = spark.read.schema(schema).parquet(path)
     files_per_batch = _share(len(rows.inputFiles()), batches)
     return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _cut_once(rows: DataFrame, files: int, work_dir: str) -> str:
+    """The folder of a copy in about that many files. A resumed stream must find the same copy again."""
+    folder = Folder(rows.sparkSession, work_dir)
+    if not folder.has("complete"):
+        attempt = uuid4().hex
+        rows.write.option("maxRecordsPerFile", _share(rows.count(), files)).parquet(f"{work_dir}/{attempt}")
+        folder.publish("complete", attempt)
+    return f"{work_dir}/{folder.read_text('complete')}"
+
+
 def _is_single_file(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, data_dir).has_file(f"{name}.parquet")
 

@@ -7,21 +7,15 @@ that started earlier keep their files.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from typing import NamedTuple
-from uuid import uuid4
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tellerlake.sources.folders import Folder, file_stream
 
-DELETED = "_deleted"
-_VERSION = "_version"
 _DESCRIPTION = "_table.json"
-_COMMITS = "_commits"
 
 
 class Table:
@@ -32,7 +26,6 @@ class Table:
         self.path = path
         self.comment = comment
         self._folder = Folder(spark, path)
-        self._schema: StructType | None = None
 
     @property
     def checkpoint_dir(self) -> str:
@@ -43,24 +36,24 @@ class Table:
         return self._folder.has(_DESCRIPTION)
 
     def schema(self) -> StructType:
-        if self._schema is None:
-            if not self.exists():
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            self._schema = StructType.fromJson(json.loads(self._folder.read_text(_DESCRIPTION))["schema"])
-        return self._schema
+        return StructType.fromJson(self._description["schema"])
 
     def declare(self, schema: StructType | str) -> None:
         """Create the table, empty, or check that it already has these columns."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.exists():
-            description = {"comment": self.comment, "schema": schema.toNullable().jsonValue()}
-            self._folder.publish(_DESCRIPTION, json.dumps(description))
+            self._folder.publish(_DESCRIPTION, json.dumps(self._describe(schema)))
         elif _types(self.schema()) != _types(schema):
             raise ValueError(f"{self.path} holds {self.schema().simpleString()}, not {schema.simpleString()}")
 
-    def _empty(self) -> DataFrame:
-        """No rows, in a form that the optimizer can see and prune."""
-        return self.spark.range(0).select(F.lit(None).cast(self.schema()).alias("row")).select("row.*").limit(0)
+    def _describe(self, schema: StructType) -> dict:
+        return {"comment": self.comment, "schema": schema.toNullable().jsonValue()}
+
+    @cached_property
+    def _description(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return json.loads(self._folder.read_text(_DESCRIPTION))
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -88,119 +81,3 @@ class AppendTable(Table):
     def stream(self) -> DataFrame:
         """The rows appended since the reading stream last ran."""
         return file_stream(self.spark, self.schema()).parquet(self.path)
-
-
-class Commit(NamedTuple):
-    """One complete write. `kind` is "full" for all rows, or "delta" for the rows of some keys."""
-
-    version: int
-    kind: str
-    label: str
-    path: str
-
-
-class VersionedTable(Table):
-    """A table whose content is replaced, as a whole or key by key.
-
-    Parquet has no MERGE, so an upsert writes only the new rows of its keys, and reading keeps each
-    key's newest rows. Every `compact_after` upserts the table is written out in full again.
-
-    A write may carry a `label`, such as the number of a stream's batch. Writing a label a second
-    time does nothing, which makes a replayed batch harmless.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, comment: str = "", keys: Sequence[str] = (), compact_after: int = 16
-    ) -> None:
-        super().__init__(spark, path, comment)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def commits(self) -> list[Commit]:
-        """All complete writes, oldest first."""
-        commits = []
-        for name in self._folder.names(_COMMITS):
-            version, kind, _, label = name.split("-", 3)
-            commits.append(Commit(int(version), kind, label, f"{self.path}/{name}"))
-        return commits
-
-    def version(self) -> int:
-        """How often the content has been written; 0 for a new table."""
-        return max((commit.version for commit in self.commits()), default=0)
-
-    def committed(self, label: str) -> Commit | None:
-        return next((commit for commit in self.commits() if label and commit.label == label), None)
-
-    def obsolete_paths(self) -> list[str]:
-        """Folders that the current content no longer needs, for the owner's retention policy."""
-        live = self._live()
-        return [commit.path for commit in self.commits() if commit not in live]
-
-    def read(self, among: DataFrame | None = None, since: int = 0, until: int | None = None) -> DataFrame:
-        """The current rows.
-
-        `among` keeps only those that equal one of its rows in its columns. `since` and `until` keep
-        only those last written after, and not after, a version.
-        """
-        commits = [commit for commit in self._live() if commit.version > since]
-        if not commits:
-            return self._empty()
-        rows = self._current(commits, among).where(F.col(_VERSION) > since)
-        if until is not None:
-            rows = rows.where(F.col(_VERSION) <= until)
-        return rows.select(*self.schema().names)
-
-    def replace(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> Commit:
-        """Make `rows` the whole content. Until they are all written, readers see the old content."""
-        return self.committed(label) or self._write_next(rows, "full", label, rows_per_file)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> Commit:
-        """Replace all rows of each key in `rows`. A row with a true `_deleted` column removes its key."""
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys to upsert by")
-        commit = self.committed(label) or self._write_next(rows, "delta", label)
-        if len(self._live()) > self.compact_after:
-            self.compact()
-        return commit
-
-    def compact(self) -> None:
-        """Write the current rows out in full, so that reading them needs no join. The version stays the same."""
-        live = self._live()
-        if len(live) > 1:
-            version = live[-1].version
-            self._commit(self._current(live).write, version, version, "full")
-
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
-
-    def _current(self, commits: Sequence[Commit], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits).where(~F.col(DELETED))
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-        if len(commits) == 1:
-            return rows
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
-        rewritten = [*same_key, F.col(f"stored.{_VERSION}") < F.col(f"later.{_VERSION}")]
-        return rows.alias("stored").join(self._scan(commits[1:]).alias("later"), rewritten, "left_anti")
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema(), StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())])
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-    def _write_next(self, rows: DataFrame, kind: str, label: str, rows_per_file: int | None = None) -> Commit:
-        self.declare(rows.drop(DELETED).schema)
-        base = self.version()
-        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(base + 1).cast("long")})
-        writer = stamped.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else stamped.write
-        return self._commit(writer, base, base + 1, kind, label)
-
-    def _commit(self, writer: DataFrameWriter, base: int, version: int, kind: str, label: str = "") -> Commit:
-        """Each attempt gets a folder of its own; an empty marker file then commits it."""
-        name = f"{version:010d}-{kind}-{uuid4().hex[:12]}-{label}"
-        writer.parquet(f"{self.path}/{name}")
-        if self.version() != base:
-            raise RuntimeError(f"another writer changed {self.path} during this write")
-        self._folder.create(f"{_COMMITS}/{name}")
-        return Commit(version, kind, label, f"{self.path}/{name}")

@@ -10,7 +10,7 @@ from tellerlake.layers.feeds import for_both_feeds
 from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.operators.joins import heavy_keys, salted_join
 from tellerlake.sources.scratch import materialize
-from tellerlake.sources.tables import DELETED, VersionedTable
+from tellerlake.sources.versioned import DELETED, VersionedTable
 from tellerlake.streaming.landed import BATCHES, valid_batches
 from tellerlake.streaming.runner import for_each_batch
 

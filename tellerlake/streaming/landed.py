@@ -13,7 +13,7 @@ from tellerlake.sources.parquet import stream_input, stream_input_in_batches
 BATCHES = 3
 
 
-def landed_stream(feed: Feed, spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The feed's new landed rows, in one batch."""
     return stream_input(spark, data_dir, feed.landed_input, feed.landing_schema)
 

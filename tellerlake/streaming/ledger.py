@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tellerlake.layers.feed import SEQUENCE, as_changes
 from tellerlake.operators.scd import REPLACED
 from tellerlake.sources.change_tables import CurrentTable
-from tellerlake.sources.tables import Table, VersionedTable
+from tellerlake.sources.tables import Table
+from tellerlake.sources.versioned import VersionedTable
 
 
 class Ledger:

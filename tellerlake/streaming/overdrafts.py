@@ -9,7 +9,7 @@ from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators.ordered import runs
 from tellerlake.sources.scratch import materialize
-from tellerlake.sources.tables import DELETED
+from tellerlake.sources.versioned import DELETED
 from tellerlake.streaming.landed import BATCHES, valid_batches
 from tellerlake.streaming.ledger import Ledger
 from tellerlake.streaming.runner import for_each_batch

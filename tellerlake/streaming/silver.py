@@ -76,7 +76,7 @@ def scd2_customers(
 
 
 def _enriched(lake: Lakehouse, data_dir: str, feed: Feed, clock: Clock) -> DataFrame:
-    valid = feed.rules.enforce(feed.clean(landed_stream(feed, lake.spark, data_dir), clock))
+    valid = feed.rules.enforce(feed.clean(landed_stream(lake.spark, data_dir, feed), clock))
     table = lake.enriched(feed)
     table.append(feed.enrich(valid, clock))
     return table.read()

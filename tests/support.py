@@ -23,7 +23,7 @@ from tellerlake import sql_specs
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.plans.dashboard import FILTER_FIELDS
-from tellerlake.sources.tables import VersionedTable
+from tellerlake.sources.versioned import VersionedTable
 
 _LINES = pa.schema(
     {"file_id": pa.int64(), "line_no": pa.int64(), "exported_at": pa.timestamp("us", "UTC"), "line": pa.string()}
@@ -137,16 +137,23 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def largest_task_share(rows: DataFrame) -> float:
-    """The share of the rows that the busiest task produces, if Spark plans as it would for large tables."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+@contextmanager
+def planning_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Neither broadcast a join side nor merge partitions just because the test's tables are small."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
-        rows.sparkSession.conf.set(key, value)
+        spark.conf.set(key, value)
     try:
-        tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+        yield
     finally:
         for key in settings:
-            rows.sparkSession.conf.unset(key)
+            spark.conf.unset(key)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    with planning_for_large_tables(rows.sparkSession):
+        tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     return max(tasks.values()) / tasks.total()
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tellerlake.operators import scd
 from tellerlake.sources.change_tables import CurrentTable, HistoryTable
 from tellerlake.sources.scratch import scratch_dir
-from tellerlake.sources.tables import VersionedTable
+from tellerlake.sources.versioned import VersionedTable
 from tests.support import frame, tuples
 
 SCHEMA = "id int, seq int, value string"

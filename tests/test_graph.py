@@ -32,3 +32,10 @@ def test_nearest_source_wins_and_ties_go_to_the_least(spark):
         (9, 0, 9),
         (30, 0, 30),
     ]
+
+
+def test_search_passes_through_a_huge_group(spark):
+    crowd = spark.range(120_000).selectExpr("id", "0")
+    memberships = crowd.union(frame(spark, "node bigint, group int", [(7, 1), (-1, 1)]))
+    reached = nearest_sources(memberships, frame(spark, "node bigint", [(-1,)]))
+    assert tuples(reached.groupBy("hops", "source").count()) == [(0, -1, 1), (1, -1, 1), (2, -1, 119_999)]

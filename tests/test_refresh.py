@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tellerlake import cli
 from tellerlake.clock import REPORTING_CLOCK
 from tellerlake.jobs import all_jobs
+from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.operators.expectations import Rule, RuleSet
 from tellerlake.plans.quarantine import quarantine_replay
 from tellerlake.streaming.refresh import Refresh
 from tests.odd_rows import odd_tables
@@ -27,10 +30,10 @@ from tests.support import (
 )
 
 
-def new_refresh(spark, folder, history_dir=None):
+def new_refresh(spark, folder, history_dir=None, buckets=None):
     for feed in ("customers", "transactions"):
         (folder / feed).mkdir()
-    lake = Lakehouse(spark, str(folder / "lake"))
+    lake = Lakehouse(spark, str(folder / "lake"), buckets)
     return Refresh(lake, str(folder / "customers"), str(folder / "transactions"), REPORTING_CLOCK, history_dir)
 
 
@@ -40,8 +43,9 @@ def drop_off(folder, exported, *rows):
     os.utime(path, (at(exported).timestamp(),) * 2)
 
 
-def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog):
-    refresh = new_refresh(spark, tmp_path)
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog, buckets):
+    refresh = new_refresh(spark, tmp_path, buckets=buckets)
     lake, customers, transactions = refresh.lake, tmp_path / "customers", tmp_path / "transactions"
 
     def gold():
@@ -50,7 +54,7 @@ def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog):
     drop_off(customers, "2026-02-01", customer(1), customer(2), customer(4, email="none"))
     owners = {1: 1, 2: 1, 3: 2, 4: 3, 5: 2, 6: 1}
     drop_off(transactions, "2026-02-01", *(transaction(key, customer_id=owner) for key, owner in owners.items()))
-    assert refresh.run().violations["customers"]["valid_email"] == 1
+    assert refresh.run()["customers"]["valid_email"] == 1
     first_gold = gold()
     assert [row[0] for row in first_gold] == [1, 2, 3, 5, 6]
 
@@ -64,8 +68,10 @@ def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog):
     assert gold() == first_gold
     assert re.search(r"refused file \d+ of customers: it violates valid_customer_id", caplog.text)
 
-    report = refresh.run()
-    assert tuples(report.refused_files, "feed", "rule", "violations") == [("customers", "valid_customer_id", 1)]
+    refresh.run()
+    (refusal,) = refresh.refused_files().collect()
+    assert (refusal.feed, refusal.rule, refusal.violations) == ("customers", "valid_customer_id", 1)
+    assert refusal.path.endswith("/customers/2026-03-02.csv")
     assert gold() == [
         (1, 1, "NORTHBY", -11.0),
         (2, 2, "SOUTHBY", -10.0),
@@ -125,6 +131,14 @@ def test_replay_merges_recovered_customers_once(spark, tmp_path):
         assert tuples(lake.unrepaired_customers().read(), "customer_id", "failed_rules") == [(4, ["valid_dob"])]
 
 
+def test_refresh_applies_the_rules_of_the_feed_it_is_given(spark, tmp_path):
+    drop_off(tmp_path, "2026-02-01", customer(1, income_range="Very High"), customer(2))
+    lenient = replace(CUSTOMERS, rules=RuleSet(Rule("wealthy", "income_range = 'VERY HIGH'")))
+    lake = Lakehouse(spark)
+    assert Refresh(lake, str(tmp_path), "", REPORTING_CLOCK, customers=lenient).customers.run() == {"wealthy": 1}
+    assert tuples(lake.customers().read(), "customer_id") == [(1,)]
+
+
 def test_command_line_refreshes_and_reports(spark, tmp_path, capsys):
     refresh = new_refresh(spark, tmp_path)
     drop_off(tmp_path / "customers", "2026-02-01", customer(1))

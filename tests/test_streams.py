@@ -99,6 +99,6 @@ def test_violations_are_counted_per_rule(spark, tmp_path):
     rows = [customer(1), customer(2, phone_number=None), customer(3, phone_number="1")]
     data_dir = write_inputs(tmp_path, landing_customers=rows)
     lake = Lakehouse(spark)
-    counts = publish_valid(lake, CUSTOMERS, landed_stream(CUSTOMERS, spark, data_dir), REPORTING_CLOCK)
+    counts = publish_valid(lake, CUSTOMERS, landed_stream(spark, data_dir, CUSTOMERS), REPORTING_CLOCK)
     assert counts == {rule.name: 0 for rule in CUSTOMERS.rules} | {"valid_phone": 1, "valid_phone_number_lenght": 2}
     assert tuples(lake.violations(CUSTOMERS)) == sorted((REPORTING_CLOCK.run_time, *count) for count in counts.items())

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,15 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tellerlake.sources.scratch import scratch_dir
-from tellerlake.sources.tables import DELETED, VersionedTable
-from tests.support import frame, tuples
+from tellerlake.sources.versioned import DELETED, VersionedTable
+from tests.support import frame, physical_plan, planning_for_large_tables, tuples
 
 SCHEMA = "id bigint, value string"
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), keys=["id"], compact_after=3)
+@pytest.fixture(params=[0, 4], ids=["plain", "bucketed"])
+def table(request, spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "a bank's table"), keys=["id"], compact_after=3, buckets=request.param)
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
     return table
 
@@ -43,11 +44,11 @@ def test_label_is_written_only_once(spark, table):
 
 def test_compaction_keeps_rows_deletions_and_versions(spark, table):
     table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", [(1, None, True), (3, "c", None), (3, "d", False)]))
-    table.upsert(frame(spark, SCHEMA, [(None, "e")]))
+    table.upsert(frame(spark, SCHEMA, [(0, "e")]))
     assert table.obsolete_paths() == []
-    table.upsert(frame(spark, SCHEMA, [(None, "f")]))
+    table.upsert(frame(spark, SCHEMA, [(0, "f")]))
     assert len(table.obsolete_paths()) == 4
-    assert tuples(table.read()) == [(None, "f"), (2, "b"), (3, "c"), (3, "d")]
+    assert tuples(table.read()) == [(0, "f"), (2, "b"), (3, "c"), (3, "d")]
     assert tuples(table.read(since=1, until=3)) == [(3, "c"), (3, "d")]
 
 
@@ -61,6 +62,20 @@ def test_other_columns_are_refused(spark, table):
         table.replace(frame(spark, "id bigint, value int", [(1, 1)]))
 
 
+def test_bucketed_rows_are_not_shuffled_by_a_lookup(spark, tmp_path):
+    written = VersionedTable(spark, str(tmp_path), keys=["id"], buckets=8)
+    for version in range(3):
+        written.upsert(frame(spark, SCHEMA, [(key, str(version)) for key in range(version, 50, version + 1)]))
+
+    with planning_for_large_tables(spark):
+        found = VersionedTable(spark, str(tmp_path), keys=["id"]).read(among=spark.range(4))
+        assert tuples(found) == [(0, "0"), (1, "1"), (2, "2"), (3, "1")]
+        shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(found))
+    assert shuffled
+    assert not any("value" in columns for columns in shuffled)
+    assert not [name for name in spark.catalog.listTables() if not name.isTemporary]
+
+
 def session_with(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
