@@ -1,9 +1,9 @@
 """Score transactions by how far they depart from their customer's habits, without any labels.
 
-A customer's habits are a fixed number of sums: moments of the log size for debits and for credits,
-and counts per channel and weekday. They are blended with those of the customer's peers, so a short
-history borrows from others, and the transaction being scored is taken out of them first, so it
-cannot vouch for itself.
+A customer's habits are a fixed number of sums: moments of the log size and of the booking day, for
+debits and for credits, and counts per channel and weekday. They are blended with those of the
+customer's peers, so a short history borrows from others, and the transaction being scored is taken
+out of the customer's own sums first, so it cannot vouch for itself.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from tellerlake.sources.scratch import materialize
 # The channels that are told apart. All others count as one more.
 CHANNELS = ("ATM", "BRANCH", "ONLINE", "MOBILE", "CARD", "PHONE", UNKNOWN)
 
-# The least spread of log sizes, so that a customer who always pays the same is not flagged for a cent more.
-_MIN_SPREAD = 0.1
+# The least spread of log sizes and of days, so that a customer who never varies is not flagged for a trifle.
+_MIN_SPREADS = {"size": 0.1, "day": 30.0}
+# Sizes and days are taken to follow Student's t with this many degrees of freedom, as both have long tails.
+_DEGREES = 10
 
 
 def transaction_anomaly_scores(
@@ -31,8 +33,9 @@ def transaction_anomaly_scores(
     """Every current transaction with its `anomaly_score` and `main_reason`: amount, channel or timing.
 
     The score is the sum of three surprises. Each is the log of how much less likely the value is
-    than the customer's most usual one, so 0 is perfectly ordinary. Peers are the customers of the
-    same income range and preferred channel, and count as `peer_weight` transactions.
+    than the customer's most usual one, so 0 is perfectly ordinary. Timing covers the weekday and the
+    distance from the customer's active period. Peers are the customers of the same income range and
+    preferred channel, and count as `peer_weight` transactions.
     """
     if peer_weight <= 0:
         raise ValueError(f"peer_weight must be positive, not {peer_weight}")
@@ -41,6 +44,7 @@ def transaction_anomaly_scores(
     traits = books.transactions().select(
         *shown,
         F.log(F.abs("txn_amount")).alias("size"),
+        F.unix_date("txn_date").cast("double").alias("day"),
         (F.col("txn_type") == CREDIT).cast("int").alias("kind"),
         F.array_position(F.lit(list(channels)), F.col("txn_channel")).cast("int").alias("channel"),
         F.weekday("txn_date").alias("weekday"),
@@ -48,9 +52,9 @@ def transaction_anomaly_scores(
     judged = books.join_customers(traits, _habits(books, traits, len(channels) + 1))
 
     surprises = {
-        "amount": _size_deviation(peer_weight) ** 2 / 2,
+        "amount": _distance_surprise("size", peer_weight),
         "channel": _choice_surprise("channels", F.col("channel"), len(channels) + 1, peer_weight),
-        "timing": _choice_surprise("weekdays", F.col("weekday"), 7, peer_weight),
+        "timing": _choice_surprise("weekdays", F.col("weekday"), 7, peer_weight) + _distance_surprise("day", peer_weight),
     }
     scored = judged.select(*shown, *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()))
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
@@ -61,12 +65,11 @@ def transaction_anomaly_scores(
 
 def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     """One row per customer with their `own` sums and those of their `peers`, as structs of arrays."""
-    size = F.col("size")
     # For each array: the column that picks a slot, the number of slots, and what a transaction adds to its slot.
     layout = {
         "counts": ("kind", 2, F.lit(1.0)),
-        "sizes": ("kind", 2, size),
-        "squares": ("kind", 2, size * size),
+        **{f"{trait}_sums": ("kind", 2, F.col(trait)) for trait in _MIN_SPREADS},
+        **{f"{trait}_squares": ("kind", 2, F.col(trait) * F.col(trait)) for trait in _MIN_SPREADS},
         "channels": ("channel", channel_count, F.lit(1.0)),
         "weekdays": ("weekday", 7, F.lit(1.0)),
     }
@@ -85,18 +88,18 @@ def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     return habits.join(peer_habits, "group").drop("group")
 
 
-def _size_deviation(peer_weight: float) -> Column:
-    """Standard deviations between the log size and the customer's usual one for that kind of transaction."""
-    size = F.col("size")
+def _distance_surprise(trait: str, peer_weight: float) -> Column:
+    """Grows with the distance between a trait and the customer's mean for that kind of transaction."""
+    value = F.col(trait)
 
     def moment(name: str, of_this_row: Column) -> Column:
         of_peers = F.get(f"peers.{name}", "kind") / F.get("peers.counts", "kind")
         blended = F.get(f"own.{name}", "kind") - of_this_row + peer_weight * of_peers
         return blended / (F.get("own.counts", "kind") - 1 + peer_weight)
 
-    mean = moment("sizes", size)
-    variance = F.greatest(moment("squares", size * size) - mean * mean, F.lit(_MIN_SPREAD**2))
-    return (size - mean) / F.sqrt(variance)
+    mean = moment(f"{trait}_sums", value)
+    variance = F.greatest(moment(f"{trait}_squares", value * value) - mean**2, F.lit(_MIN_SPREADS[trait] ** 2))
+    return (_DEGREES + 1) / 2 * F.log1p((value - mean) ** 2 / variance / _DEGREES)
 
 
 def _choice_surprise(name: str, chosen: Column, width: int, peer_weight: float) -> Column:

@@ -1,4 +1,4 @@
-"""Joins that Spark lacks: one that spreads heavy keys over many tasks, and an as-of join."""
+"""Joins that Spark lacks: ones that spread heavy keys over many tasks, and an as-of join."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tellerlake.operators.partitioning import piece_count
 # How many keys may be spread. Any other key holds less than one row in this many.
 MAX_HEAVY_KEYS = 4096
 ROWS_PER_PIECE = 50_000
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def heavy_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -41,6 +42,17 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def with_id_among(rows: DataFrame, ids: DataFrame, spread_by: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows that match the one column of `ids`, which is counted first.
+
+    Up to `max_broadcast` ids are broadcast, so that no row is shuffled. More take a salted join.
+    """
+    (key,) = ids.columns
+    if ids.count() <= max_broadcast:
+        return rows.join(F.broadcast(ids), key, "left_semi")
+    return salted_join(rows, ids.distinct(), key, heavy_keys(rows, key), spread_by, "left_semi")
+
+
 def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each event the other columns of its key's latest state at or before its `time`, or nulls.
 

@@ -65,15 +65,11 @@ class AppendTable(Table):
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append whatever `stream` has available now. Returns the finished query, for its metrics."""
-        query = self.start_append(stream)
-        query.awaitTermination()
-        return query
-
-    def start_append(self, stream: DataFrame) -> StreamingQuery:
-        """Like `append`, without waiting for it to finish."""
         self.declare(stream.schema)
         writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-        return writer.start(self.path, checkpointLocation=self.checkpoint_dir)
+        query = writer.start(self.path, checkpointLocation=self.checkpoint_dir)
+        query.awaitTermination()
+        return query
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(self.path)

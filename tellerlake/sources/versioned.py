@@ -1,4 +1,4 @@
-"""A stored table whose content is replaced, as a whole or key by key."""
+"""A stored table whose content is added to or replaced, as a whole or key by key."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.operators.joins import with_id_among
 from tellerlake.sources.bucketing import read_bucketed, suggested_buckets, write_bucketed
 from tellerlake.sources.tables import Table
 
@@ -20,7 +21,7 @@ _COMMITS = "_commits"
 
 
 class Commit(NamedTuple):
-    """One complete write. `kind` is "full" for all rows, or "delta" for the rows of some keys."""
+    """One complete write. Its `kind` says what it holds: "full" content, a "delta" of some keys, or "added" rows."""
 
     version: int
     kind: str
@@ -76,8 +77,9 @@ class VersionedTable(Table):
     def read(self, among: DataFrame | None = None, since: int = 0, until: int | None = None) -> DataFrame:
         """The current rows.
 
-        `among` keeps only those that equal one of its rows in its columns. `since` and `until` keep
-        only those last written after, and not after, a version.
+        In a keyed table, `among` keeps only those that match one of its rows; it has the key columns
+        or one other id column. `since` and `until` keep only those last written after, and not after,
+        a version.
         """
         commits = [commit for commit in self._live() if commit.version > since]
         if not commits:
@@ -100,6 +102,10 @@ class VersionedTable(Table):
             self.compact()
         return commit
 
+    def append(self, rows: DataFrame, label: str = "") -> Commit:
+        """Add `rows` without replacing any."""
+        return self.committed(label) or self._write_next(rows, "added", label)
+
     def compact(self) -> None:
         """Write the current rows out in full, so that reading them needs no join. The version stays the same."""
         live = self._live()
@@ -126,12 +132,19 @@ class VersionedTable(Table):
     def _current(self, commits: Sequence[Commit], among: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits).where(~F.col(DELETED))
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-        if len(commits) == 1:
+            rows = self._matching(rows, among)
+        deltas = [commit for commit in commits[1:] if commit.kind == "delta"]
+        if not deltas:
             return rows
         same_key = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in self.keys]
         rewritten = [*same_key, F.col(f"stored.{_VERSION}") < F.col(f"later.{_VERSION}")]
-        return rows.alias("stored").join(self._scan(commits[1:]).alias("later"), rewritten, "left_anti")
+        return rows.alias("stored").join(self._scan(deltas).alias("later"), rewritten, "left_anti")
+
+    def _matching(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        if set(among.columns) == set(self.keys):
+            return rows.join(among.distinct(), self.keys, "left_semi")
+        # Unlike a key, one value of another column may have a large share of all rows.
+        return with_id_among(rows, among, spread_by=self.keys[0])
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = self.schema().add(DELETED, "boolean").add(_VERSION, "long")

@@ -1,11 +1,9 @@
-"""Streams that emit each record once, however often and however late the source repeats it.
-
-Copies may be any time apart, so there is no watermark: the records seen so far stay in Spark's
-state store, on disk and partitioned by the whole record.
-"""
+"""Streams that emit each record once, however often and however late the source repeats it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import DEBIT, TRANSACTIONS
 from tellerlake.operators.joins import heavy_keys, salted_join
 from tellerlake.sources.scratch import materialize
-from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.versioned import VersionedTable
 from tellerlake.streaming.landed import BATCHES, valid_batches
-from tellerlake.streaming.runner import disk_backed_state
+from tellerlake.streaming.runner import for_each_batch
 
 
 def stream_distinct_transactions(
@@ -25,10 +23,9 @@ def stream_distinct_transactions(
     """Append each distinct valid transaction record to a table, and return it. A correction is a new record."""
     lake = Lakehouse(spark, lake_dir)
     records = valid_batches(lake, data_dir, TRANSACTIONS, batches).select(*TRANSACTIONS.fields.names)
-    # The state store compares bytes; adding zero turns -0.0 into 0.0.
-    records = records.withColumn("balance", F.col("balance") + 0.0)
-    table = lake.append_table("monitors/distinct_transactions", "Each valid transaction record, once")
-    return _emit(records.dropDuplicates(), table)
+    table = lake.versioned_table("monitors/distinct_transactions", "Each valid transaction record, once")
+    append_first_sightings(records, records.columns, table)
+    return table.read()
 
 
 def stream_risky_debit_alerts(
@@ -48,13 +45,29 @@ def stream_risky_debit_alerts(
     identity = ["txn_id", "customer_id", "txn_amount"]
     valid = valid_batches(lake, data_dir, TRANSACTIONS, batches)
     debits = valid.where((F.col("txn_type") == DEBIT) & (F.col("txn_amount") <= threshold)).select(*identity)
-    alerts = salted_join(debits, watched, "customer_id", busy, spread_by="txn_id").dropDuplicates(identity)
-    table = lake.append_table("monitors/risky_debit_alerts", "Large debits of high-risk or inactive customers")
-    return _emit(alerts.select(*identity, "risk_segment", "status"), table)
+    table = lake.versioned_table("monitors/risky_debit_alerts", "Large debits of high-risk or inactive customers")
+    append_first_sightings(salted_join(debits, watched, "customer_id", busy, spread_by="txn_id"), identity, table)
+    return table.read()
 
 
-def _emit(stream: DataFrame, table: AppendTable) -> DataFrame:
-    with disk_backed_state(table.spark):
-        query = table.start_append(stream)
-    query.awaitTermination()
-    return table.read()
+def append_first_sightings(stream: DataFrame, keys: Sequence[str], table: VersionedTable) -> None:
+    """Append one row for each value of `keys` that `stream` has never had before. The keys must settle the rest.
+
+    Copies may be any time apart, so there is no watermark and all keys seen stay in the state store.
+    `dropDuplicates` would send every copy to one task. An aggregation folds copies before the
+    shuffle, and a key is new when the first batch that had it is also the last.
+    """
+    others = (F.any_value(name).alias(name) for name in stream.drop(*keys).columns)
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*others, is_new)
+    fresh = seen.where("_is_new").drop("_is_new")
+    table.declare(fresh.schema)
+
+    def append(batch: DataFrame, label: str) -> None:
+        if table.committed(label):
+            # Spark saves a batch's state only as its rows are read, so a replayed batch is still read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, label)
+
+    for_each_batch(fresh, table, append, output_mode="update")

@@ -39,7 +39,9 @@ def for_each_batch(
         apply(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.foreachBatch(labelled).trigger(availableNow=True)
-    writer.start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir).awaitTermination()
+    with _disk_backed_state(target.spark):
+        query = writer.start(outputMode=output_mode, checkpointLocation=target.checkpoint_dir)
+    query.awaitTermination()
 
 
 def merge_stream(changes: DataFrame, target: ChangeTable) -> None:
@@ -57,7 +59,7 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Seq
 
 
 @contextmanager
-def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started here keep their state in RocksDB instead of on the heap, unless the session chose."""
     with _SETTINGS_LOCK, ExitStack() as restore:
         for key, value in _DISK_BACKED_STATE.items():

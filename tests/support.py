@@ -171,8 +171,8 @@ def stop_after_writing(table_name: str) -> Iterator[None]:
         return write_and_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "upsert", stopping(VersionedTable.upsert))
-        patch.setattr(VersionedTable, "replace", stopping(VersionedTable.replace))
+        for method in ("append", "replace", "upsert"):
+            patch.setattr(VersionedTable, method, stopping(getattr(VersionedTable, method)))
         yield
 
 

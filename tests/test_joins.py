@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tellerlake.operators.joins import as_of_join, heavy_keys, salted_join
+from tellerlake.operators.joins import as_of_join, heavy_keys, salted_join, with_id_among
 from tests.support import frame, largest_task_share, tuples
 
 
@@ -34,6 +34,12 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(facts, lookup):
         salted_join(facts, lookup, "key", heavy_keys(facts, "key"), "id", "full")
 
 
+@pytest.mark.parametrize("max_broadcast", [10, 10_000])
+def test_matching_ids_gives_the_same_rows_with_and_without_a_broadcast(facts, lookup, max_broadcast):
+    ids = lookup.select("key").union(lookup.select("key"))
+    assert tuples(with_id_among(facts, ids, "id", max_broadcast)) == tuples(facts.join(lookup, "key", "left_semi"))
+
+
 def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark):
     events = frame(spark, "key int, day int", [(1, 1), (1, 2), (1, 2), (1, 3), (1, 5), (2, 9)])
     states = frame(spark, "key int, day int, state string", [(1, 2, "a"), (1, 4, None), (3, 0, "c")])

@@ -134,10 +134,11 @@ def test_anomaly_scores_single_out_what_is_unusual_for_that_customer(spark, tmp_
         transaction(201, -9000.0, txn_date=monday(3)),
         transaction(202, -21.0, txn_date=monday(4), txn_channel="Branch"),
         transaction(203, -21.0, txn_date=monday(5) + timedelta(5)),
+        transaction(204, -21.0, txn_date=monday(-2000)),
     ]
     data_dir = write_inputs(tmp_path, landing_customers=[customer(1)], landing_transactions=habitual + planted)
     ranked = tuples(transaction_anomaly_scores(spark, data_dir), "anomaly_score", "txn_id", "main_reason")
-    assert sorted(row[1:] for row in ranked[-3:]) == [(201, "amount"), (202, "channel"), (203, "timing")]
+    assert dict(row[1:] for row in ranked[-4:]) == {201: "amount", 202: "channel", 203: "timing", 204: "timing"}
 
 
 def test_every_current_transaction_gets_a_finite_anomaly_score(spark, odd_data):

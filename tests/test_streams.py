@@ -32,7 +32,6 @@ def deliver_half(folder, half, customers=None):
         "validated_transactions",
         "quarantined_transactions",
         "enrich_transactions",
-        "stream_distinct_transactions",
         "stream_risky_debit_alerts",
     ],
 )
@@ -52,15 +51,18 @@ def test_appending_job_resumes_without_losing_or_doubling_rows(spark, tmp_path,
         ("stream_daily_flows", "daily_flows"),
         ("stream_overdraft_episodes", "ledger"),
         ("stream_awaiting_customer", "releases"),
+        ("stream_distinct_transactions", "distinct_transactions"),
         ("stream_rule_failure_windows", "rule_failure_windows"),
     ],
 )
-def test_merging_job_survives_a_stop_between_writing_and_saving_progress(spark, tmp_path, name, last_written):
+def test_job_survives_a_stop_between_writing_and_saving_progress(spark, tmp_path, name, last_written):
     lake_dir = str(tmp_path / "lake")
     JOBS[name](spark, deliver_half(tmp_path, 0), lake_dir)
     data_dir = deliver_half(tmp_path, 1)
     with stop_after_writing(last_written), pytest.raises(StreamingQueryException, match="stopped by the test"):
         JOBS[name](spark, data_dir, lake_dir)
+    # Sent again, these rows form a batch that depends on what the replayed one left behind.
+    deliver_half(tmp_path, 1)
     assert_matches_spec(JOBS[name](spark, data_dir, lake_dir), data_dir, name)
 
 
