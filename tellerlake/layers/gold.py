@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def join_customers(transactions: DataFrame, customers: DataFrame, busy: DataFram
     return joined.select(*customers.columns, *transactions.drop("customer_id").columns)
 
 
-def summarize(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Profile and activity of each customer who has a transaction.
+def summarize(transactions: DataFrame, customers: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Profile and activity of each customer who has a transaction. `keys` identify a row of `customers`.
 
     Transactions are aggregated first, so the join has one row per customer on each side and no
     profile travels with a transaction. The distinct counts of a busy customer are split by value.
     """
-    activity = transactions.groupBy("customer_id").agg(
+    activity = transactions.groupBy(*keys).agg(
         *flows(),
         F.count_distinct("account_id").alias("account_count"),
         F.count_distinct("txn_channel").alias("channels_used"),
@@ -44,4 +46,4 @@ def summarize(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     )
     mean = rounded_mean(F.col("total_credit") + F.col("total_debit"), F.col("txn_count"))
     activity = with_rounded_flows(activity.withColumn("avg_txn_amount", mean))
-    return customers.join(activity, "customer_id").select("customer_id", *PROFILE, *ACTIVITY)
+    return customers.join(activity, list(keys)).select(*keys, *PROFILE, *ACTIVITY)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tellerlake.layers.books import Books, open_books
 from tellerlake.layers.feed import UNKNOWN
 from tellerlake.layers.transactions import CREDIT
-from tellerlake.sources.scratch import materialize
 
 # The channels that are told apart. All others count as one more.
 CHANNELS = ("ATM", "BRANCH", "ONLINE", "MOBILE", "CARD", "PHONE", UNKNOWN)
@@ -82,7 +81,7 @@ def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     peer_group = F.concat_ws("/", "income_range", "preferred_channel")
     groups = books.customers().select("customer_id", peer_group.alias("group"))
     habits = traits.groupBy("customer_id").agg(F.struct(*own).alias("own"))
-    habits = materialize(habits.join(groups, "customer_id", "left").fillna({"group": UNKNOWN}))
+    habits = habits.join(groups, "customer_id", "left").fillna({"group": UNKNOWN})
     # The quality rules allow four income ranges and four channels, so there are at most 17 groups.
     peer_habits = F.broadcast(habits.groupBy("group").agg(F.struct(*peers).alias("peers")))
     return habits.join(peer_habits, "group").drop("group")

@@ -7,7 +7,7 @@ So no result depends on the order, batching or repetition of the changes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,14 @@ def latest(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     return _greatest(changes, keys, _precedence(changes, keys, sequence))
 
 
+def latest_per_view(changes: DataFrame, keys: Sequence[str], sequence: str, views: Mapping[str, Column]) -> DataFrame:
+    """`latest` over the changes that meet each named condition, all in one shuffle. Adds the name as `view`."""
+    row = _precedence(changes, keys, sequence)
+    winners = changes.groupBy(*keys).agg(*(F.max(F.when(seen, row)).alias(name) for name, seen in views.items()))
+    stacked = winners.unpivot(list(keys), list(views), "view", "_winner").where(F.isnotnull("_winner"))
+    return stacked.select("view", *keys, "_winner.*").select("view", *changes.columns)
+
+
 def upserts(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The changes that beat the `stored` type 1 rows, each with the row it displaces.
 

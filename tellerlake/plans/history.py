@@ -12,12 +12,13 @@ from tellerlake.functions.dates import utc_date
 from tellerlake.functions.money import exact, rounded
 from tellerlake.functions.text import names_where
 from tellerlake.layers import gold
-from tellerlake.layers.books import NO_SEGMENT, Books, open_books
+from tellerlake.layers.books import NO_SEGMENT, open_books
 from tellerlake.layers.customers import CUSTOMERS
+from tellerlake.layers.feed import SEQUENCE, Feed, as_changes
 from tellerlake.layers.flows import MONEY_FLOWS, added_flows, flows, with_rounded_flows
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators.joins import as_of_join
-from tellerlake.operators.scd import END, START, open_versions
+from tellerlake.operators.scd import END, START, latest_per_view, open_versions
 from tellerlake.sources.scratch import materialize
 
 # The instants that the two comparisons with the past use by default.
@@ -31,9 +32,14 @@ def scd2_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_as_of(spark: SparkSession, data_dir: str, instant: datetime = YEAR_AGO) -> DataFrame:
-    """The customer summary as it was known at `instant`, with ages and tenures of that day, for audit."""
-    known = F.col("exported_at") <= F.lit(instant)
-    return _summary_of(open_books(spark, data_dir), known, instant.astimezone(UTC).date())
+    """The customer summary as it was known at `instant`, with ages and tenures of that day, for audit.
+
+    The version in force at an instant is the latest row exported by then, so no history is built.
+    """
+    books = open_books(spark, data_dir)
+    known, day = F.col(SEQUENCE) <= F.lit(instant), instant.astimezone(UTC).date()
+    transactions = TRANSACTIONS.current(books.valid(TRANSACTIONS).where(known), day)
+    return gold.summarize(transactions, CUSTOMERS.current(books.valid(CUSTOMERS).where(known), day))
 
 
 def summary_changes(
@@ -41,16 +47,20 @@ def summary_changes(
 ) -> DataFrame:
     """The summary rows inserted, updated or deleted by what was exported from `since` on, and by how much."""
     books = open_books(spark, data_dir)
+    views = {"old": F.col(SEQUENCE) < F.lit(since), "new": F.lit(True)}
 
-    def side(name: str, known: Column) -> DataFrame:
-        summary = _summary_of(books, known, as_of)
-        return summary.select("customer_id", F.struct(*gold.PROFILE, *gold.ACTIVITY).alias(name))
+    def current(feed: Feed) -> DataFrame:
+        return feed.derive(latest_per_view(as_changes(books.valid(feed)), [feed.key], SEQUENCE, views), as_of)
 
     def money_delta(measure: str) -> Column:
         new, old = (exact(F.coalesce(F.col(name)[measure], F.lit(0.0))) for name in ("new", "old"))
         return rounded(new - old)
 
-    sides = side("old", F.col("exported_at") < F.lit(since)).join(side("new", F.lit(True)), "customer_id", "full")
+    summaries = gold.summarize(current(TRANSACTIONS), current(CUSTOMERS), keys=["customer_id", "view"])
+    row = F.struct(*gold.PROFILE, *gold.ACTIVITY)
+    sides = summaries.groupBy("customer_id").agg(
+        *(F.max(F.when(F.col("view") == name, row)).alias(name) for name in views)
+    )
     return sides.where("old IS DISTINCT FROM new").select(
         "customer_id",
         F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("change_type"),
@@ -118,10 +128,3 @@ def point_in_time_risk_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rounded_flows(monthly).select(
         "txn_month_start", "risk_segment", "txn_count", "customer_count", *MONEY_FLOWS
     )
-
-
-def _summary_of(books: Books, known: Column, as_of: date) -> DataFrame:
-    """The version in force at an instant is the latest row exported by then, so no history is built."""
-    transactions = TRANSACTIONS.current(books.valid(TRANSACTIONS).where(known), as_of)
-    customers = CUSTOMERS.current(books.valid(CUSTOMERS).where(known), as_of)
-    return gold.summarize(transactions, customers)
