@@ -50,10 +50,11 @@ def transaction_anomaly_scores(
     )
     judged = books.join_customers(traits, _habits(books, traits, len(channels) + 1))
 
+    weekday_surprise = _choice_surprise("weekdays", F.col("weekday"), 7, peer_weight)
     surprises = {
         "amount": _distance_surprise("size", peer_weight),
         "channel": _choice_surprise("channels", F.col("channel"), len(channels) + 1, peer_weight),
-        "timing": _choice_surprise("weekdays", F.col("weekday"), 7, peer_weight) + _distance_surprise("day", peer_weight),
+        "timing": weekday_surprise + _distance_surprise("day", peer_weight),
     }
     scored = judged.select(*shown, *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()))
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
