@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm import curriculum, host_quality, html_text, winnowing
-from tellerlake.llm.corpus import read_table
+from tellerlake.llm import (
+    curriculum,
+    host_quality,
+    html_text,
+    lm_scoring,
+    minhash_join,
+    resharding,
+    secret_scan,
+    substring_dedup,
+    warc,
+    winnowing,
+)
+from tellerlake.llm.corpus import or_empty, read_table
+from tellerlake.sources.scratch import scratch_dir
+
+SHARDS = 8
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the patterns found."""
+    docs = read_table(spark, data_dir, "documents")
+    model = secret_scan.RandomnessModel.fit(secret_scan.weakly_labelled_samples(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +49,20 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies after resharding to equal bytes, with the size and checksum of the text found there."""
+    sharded = resharding.shard_documents(read_table(spark, data_dir, "documents"), SHARDS, scratch_dir(spark))
+    return sharded.select(
+        "doc_id",
+        resharding.row_size().alias("size"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document and when, in the order of their first use."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -24,6 +72,48 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, make the archives seekable, and report each record as it is read back."""
+    folder = scratch_dir(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/monolithic")
+    manifest = warc.normalize_archives(spark, f"{folder}/monolithic", f"{folder}/seekable")
+    # A revisit has no payload to measure, and states the length and digest of the one it refers to.
+    is_response = F.col("record_type") == "response"
+    stated_bytes = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1).cast("long")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return warc.read_records(warc.read_index(manifest)).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(is_response, warc.sha1_base32("payload")).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and runs each document loses to repeats of 200 bytes, and a digest of what is left."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return minhash_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scores under models that never saw one fold of the ids."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return lm_scoring.score_texts(read_table(spark, data_dir, "documents"), held_out=fold == HELD_OUT_FOLD)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
     judged = host_quality.judge_documents(read_table(spark, data_dir, "documents"))

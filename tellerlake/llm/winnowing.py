@@ -37,7 +37,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     list_bytes = 4 * F.size("hit_words") + 16 * F.size("item_ids") + F.octet_length(F.array_join("item_ids", ""))
     # Lower-casing changes no word's extent, so counting can do without it.
     n_words = F.regexp_count(corpus.or_empty("text"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    counted = docs.select("doc_id", _text_key(docs).alias("key"), n_words.cast("long").alias("n_words"))
+    counted = docs.select("doc_id", corpus.text_key(docs).alias("key"), n_words.cast("long").alias("n_words"))
     return counted.join(corpus.lookup_table(overlaps, list_bytes), "key", "left").select(
         "doc_id",
         "n_words",
@@ -48,7 +48,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_overlaps` hits no word."""
-    return corpus.without_keys(docs, _text_key(docs), _overlaps(docs, benchmark, window, gram).select("key"))
+    return corpus.without_keys(docs, corpus.text_key(docs), _overlaps(docs, benchmark, window, gram).select("key"))
 
 
 def winnow(words: Column, gram: int, guarantee: int) -> Column:
@@ -76,7 +76,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     # At most `window` different lengths.
     lengths = sorted(row.length for row in items.select("length").distinct().collect()) or [window]
 
-    texts = docs.select(_text_key(docs).alias("key"), "text")
+    texts = docs.select(corpus.text_key(docs).alias("key"), "text")
     test_prints = items.select(F.inline(_fingerprints(F.col("words"), gram, lengths))).select("gram", "hash").distinct()
     training_prints = texts.select("key", F.inline(_fingerprints(_words(), gram, lengths)))
     hits = training_prints.join(corpus.lookup_table(test_prints), ["gram", "hash"], "left_semi")
@@ -131,7 +131,3 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 def _words() -> Column:
     return corpus.words(corpus.ascii_lower("text"), WORD)
-
-
-def _text_key(docs: DataFrame) -> Column:
-    return corpus.content_key(corpus.or_empty(docs["text"]))
