@@ -54,8 +54,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_bucket_segments: int
     )
     choices = max(length * 3 // 5, 1)
     runs = _repeated_runs(_shared_segments(texts, length, choices), length, choices, max_bucket_segments)
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    spans = runs.groupBy("owner").agg(corpus.let(F.sort_array(F.collect_set(covered)), _merged).alias("removed"))
+    covered = _span(F.col("first"), F.col("last") + length)
+    spans = runs.groupBy("owner").agg(F.collect_set(covered).alias("covered"))
+    spans = spans.select("owner", _merged(F.col("covered")).alias("removed"))
 
     marked = texts.join(corpus.lookup_table(spans, 32 * F.size("removed")), "owner", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
@@ -209,10 +210,19 @@ def _of_similar_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray
 
 
 def _merged(spans: Column) -> Column:
-    """Join the sorted spans that touch or overlap. None lies inside another."""
-    firsts = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > F.get(spans, i - 1)["end"]))
-    lasts = F.filter(spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"]))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+    """Join the spans that touch or overlap. Sorting starts and ends apart covers the same bytes, without nesting."""
+
+    def joined(ordered: Column) -> Column:
+        last = F.size(ordered) - 1
+        firsts = F.filter(ordered, lambda span, i: (i == 0) | (span["start"] > F.get(ordered, i - 1)["end"]))
+        lasts = F.filter(ordered, lambda span, i: (i == last) | (span["end"] < F.get(ordered, i + 1)["start"]))
+        return F.zip_with(firsts["start"], lasts["end"], _span)
+
+    return corpus.let(F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["end"]), _span), joined)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _without(content: Column, spans: Column) -> Column:
