@@ -50,11 +50,11 @@ class RandomnessModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, samples: DataFrame, smoothing: float = 16.0) -> RandomnessModel:
+    def fit(cls, samples: DataFrame, backoff: float = 0.5) -> RandomnessModel:
         """Count all rows of `sample` and `is_random`. Rows with a null are skipped, and so are foreign characters.
 
-        Each order is smoothed with `smoothing` draws from the order below. Without samples of both
-        kinds, nothing looks random.
+        Each order leaves the share `backoff` to the one below, so that a word of a language without
+        samples is not taken for a key. Without samples of both kinds, nothing looks random.
         """
         padded = F.concat(F.lit(2 * _START), F.regexp_replace("sample", f"[^{re.escape(ALPHABET)}]", ""))
         trigrams = F.explode(F.regexp_extract_all(padded, F.lit("(?=(...))"), 1)).alias("trigram")
@@ -66,7 +66,7 @@ class RandomnessModel:
         counts[(table["is_random"].to_numpy().astype(int), *states.T)] = table["count"].to_numpy()
         if not (counts[0].any() and counts[1].any()):
             return cls(np.zeros_like(counts[0], np.float32))
-        ordinary, random = (_smoothed(of_kind, smoothing) for of_kind in counts)
+        ordinary, random = (_smoothed(of_kind, backoff) for of_kind in counts)
         return cls(np.log(random / ordinary).astype(np.float32))
 
     def log_likelihood_ratio(self, token: str) -> float:
@@ -114,7 +114,7 @@ def weakly_labelled_samples(docs: DataFrame, sample_documents: int = 2000, max_s
     """Training samples for a corpus without hand-labelled ones: at most `max_samples` of each kind.
 
     Ordinary samples are words of about `sample_documents` documents, drawn by hash, joined in the usual
-    styles of identifiers. Random ones are digests in the encodings that keys come in.
+    styles of identifiers, and a few rules of one character. Random ones are digests in the encodings that keys come in.
     """
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < sample_documents)
     phrase = F.explode(corpus.words("text", r"(?<!\S)[A-Za-z]{1,24} [A-Za-z]{1,24} [A-Za-z]{1,24}(?![^\s.,])"))
@@ -126,7 +126,9 @@ def weakly_labelled_samples(docs: DataFrame, sample_documents: int = 2000, max_s
     code = F.concat_ws(" ", *(pick(place, [F.lit(word) for word in CODE_WORDS]) for place in "abc"))
     name = pick("vocabulary", [F.col("phrase"), F.col("phrase"), code])
     cased = pick("case", [name, F.lower(name), F.initcap(name), F.upper(name)])
-    ordinary = F.replace(cased, F.lit(" "), pick("joint", [F.lit(joint) for joint in ("", "", "_", "-", "/")]))
+    identifier = F.replace(cased, F.lit(" "), pick("joint", [F.lit(joint) for joint in ("", "", "_", "-", "/")]))
+    filler = F.repeat(pick("filler", [F.lit(character) for character in ALPHABET]), 16)
+    ordinary = F.when(F.pmod(F.hash("phrase"), F.lit(50)) == 0, filler).otherwise(identifier)
 
     digest = F.sha2("phrase", 256)
     base64 = F.base64(F.unhex(digest))
@@ -141,9 +143,12 @@ def _states(token: str) -> np.ndarray:
     return np.frombuffer(token.encode().translate(numbering), np.uint8)
 
 
-def _smoothed(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    lower_order = _smoothed(counts.sum(axis=0), smoothing) if counts.ndim > 1 else 1 / _STATES
-    return (counts + smoothing * lower_order) / (counts.sum(axis=-1, keepdims=True) + smoothing)
+def _smoothed(counts: np.ndarray, backoff: float) -> np.ndarray:
+    if counts.ndim == 1:
+        return (counts + 1) / (counts.sum() + _STATES)
+    lower_order = _smoothed(counts.sum(axis=0), backoff)
+    observed = (counts + _STATES * lower_order) / (counts.sum(axis=-1, keepdims=True) + _STATES)
+    return (1 - backoff) * observed + backoff * lower_order
 
 
 def _without_covered_guesses(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
