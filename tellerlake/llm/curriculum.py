@@ -48,10 +48,9 @@ def place_documents(
     depends on `seed` but not on partitioning. Columns named like the four added ones are replaced, and
     an empty table gives an empty result.
     """
-    carried = [name for name in docs.columns if name.lower() not in _ADDED_COLUMNS]
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    drawn = docs.select(
-        F.struct(*(docs[docs.columns.index(name)] for name in carried)).alias("document"),
+    drawn = docs.drop(*_ADDED_COLUMNS).select(
+        F.struct("*").alias("document"),
         _source_key().alias("source_key"),
         F.regexp_count(corpus.or_empty("text"), F.lit(corpus.WORD)).cast("long").alias("size"),
         draw.alias("draw"),
@@ -70,7 +69,7 @@ def place_documents(
     epochs = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs)))
     due = F.filter(epochs, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda middle: moment_of_share(F.col("schedule"), middle / F.col("target")))
-    return located.select("document.*", "size", "source_size", "target", positions.alias("positions"))
+    return located.withColumn("positions", positions).select("document.*", *_ADDED_COLUMNS)
 
 
 def training_order(placed: DataFrame) -> DataFrame:

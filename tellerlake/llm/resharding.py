@@ -209,7 +209,7 @@ def _rows(spark: SparkSession, files: Sequence[str], schema: StructType) -> Data
     table = spark.read.schema(schema).parquet(*patterns)
     place = table.metadataColumn("_metadata")
     return table.select(
-        F.struct(*(table[column] for column in range(len(schema)))).alias("row"),
+        F.struct("*").alias("row"),
         row_size().alias("size"),
         F.replace(place["file_path"], F.lit(":///"), F.lit(":/")).alias("path"),
         place["file_block_start"].alias("split"),
