@@ -1,48 +1,68 @@
 """Exact arithmetic on money that is stored as doubles.
 
 A sum of doubles depends on the order of its rows, so on a cluster it changes from run to run and
-can round to another cent. Here an amount is the decimal it stands for, to six places, and results
-are rounded once, with halves away from zero.
+can round to another cent. Here an amount is the decimal it stands for, with 22 digits before the
+point and 15 after, and results are rounded once, with halves away from zero.
+
+What is no such decimal (NaN, an infinity, or 1e22 and more) never stops a job and is never clipped.
+It makes the sums that include it undefined, and no others: null as decimals, NaN once rounded.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-_EXACT = DecimalType(28, 6)
+# One digit short of Spark's widest, so that adding two of them loses no place.
+EXACT = "decimal(37,15)"
 
 
 def exact(amount: Column) -> Column:
     """One amount as a decimal."""
-    return amount.cast(_EXACT)
+    return amount.try_cast(EXACT)
 
 
 def exact_sum(amount: Column) -> Column:
-    """Aggregate: the sum of double amounts as a decimal, null without any.
+    """Aggregate: the sum of double amounts as a decimal, in which null counts as 0.
 
-    Whole cents and the millionths left over are added up as two integers, which is several times
-    faster than making a decimal of every row. Totals may reach 9e16.
+    Ordinary amounts of whole cents are added up as integers, which is several times faster than making a
+    decimal of each. Their high and low bits go separately, so that half a trillion rows cannot overflow.
     """
-    cents = F.rint(amount * 100)
-    millionths = F.rint((amount - cents / 100) * 1e6)
-    return exact(F.sum(cents.cast("long")) * Decimal("0.01") + F.sum(millionths.cast("long")) * Decimal("0.000001"))
+    scaled = F.rint(amount * 100)
+    is_ordinary = (F.abs(amount) < 1e12) & (scaled / 100 == amount)
+    cents = F.when(is_ordinary, scaled).otherwise(0.0).cast("long")
+    high, low = (F.coalesce(F.sum(part), F.lit(0)) for part in (F.shiftright(cents, 24), cents.bitwiseAND(2**24 - 1)))
+    ordinary = (high.cast("decimal(19,0)") * 2**24 + low) * Decimal("0.01")
+    other = F.when(~is_ordinary, amount)
+    others = F.when(F.count(other) == 0, 0).when(F.count(exact(other)) == F.count(other), F.try_sum(exact(other)))
+    return exact(exact(ordinary) + exact(others))
+
+
+def added(total: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or function over a `window`: the sum of decimal totals. Unlike `sum`, it skips no undefined one."""
+    parts = [F.count("*"), F.count(total), F.try_sum(total)]
+    rows, defined, result = parts if window is None else (part.over(window) for part in parts)
+    return exact(F.when(rows == 0, 0).when(defined == rows, result))
+
+
+def times(amount: Column, count: Column) -> Column:
+    """A decimal amount times an integer. Multiplied in one piece, it would be cut to six places."""
+    fraction = amount % 1
+    return exact(exact(F.try_multiply((amount - fraction).cast("decimal(22,0)"), count)) + exact(fraction * count))
 
 
 def rounded(value: Column | str) -> Column:
     """A decimal to the cent, as a double."""
-    return F.round(value, 2).cast("double")
+    return F.coalesce(F.round(value, 2).cast("double"), F.lit(float("nan")))
 
 
 def rounded_sum(amount: Column) -> Column:
     """Aggregate: the exact sum to the cent, 0.0 without any amount."""
-    return F.coalesce(rounded(exact_sum(amount)), F.lit(0.0))
+    return rounded(exact_sum(amount))
 
 
 def rounded_mean(total: Column, count: Column) -> Column:
-    """A decimal `total` divided by `count`, to the cent. Decimal division would round twice."""
-    half = F.when(total < 0, -count).otherwise(count)
-    return F.call_function("div", total * 200 + half, count * 2) / 100
+    """A decimal `total` divided by `count`, to the cent. Cutting to half cents first makes the division exact."""
+    return rounded((total - total % (count * Decimal("0.005"))) / count)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.money import exact_sum, rounded
+from tellerlake.functions.money import added, exact_sum, rounded
 from tellerlake.layers.transactions import CREDIT, DEBIT
 
 MONEY_FLOWS = ("total_credit", "total_debit")
@@ -27,7 +27,7 @@ def flows(weight: Column | None = None) -> list[Column]:
 
 def added_flows() -> list[Column]:
     """Aggregates that add up the results of `flows`."""
-    return [F.sum(name).alias(name) for name in FLOWS]
+    return [F.sum("txn_count").alias("txn_count"), *(added(name).alias(name) for name in MONEY_FLOWS)]
 
 
 def with_rounded_flows(rows: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def default_blank_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The phone numbers that lose punctuation or letters."""
-    return _feed_changes(open_books(spark, data_dir), CUSTOMERS, "phone_number")
+    """The phone numbers that lose punctuation or letters, and the length that the phone rule then sees."""
+    changes = _feed_changes(open_books(spark, data_dir), CUSTOMERS, "phone_number")
+    return changes.withColumn("phone_number_length", F.length("cleaned_value"))
 
 
 def normalize_transaction_case(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.logic import all_of
-from tellerlake.functions.money import exact_sum, rounded, rounded_sum
+from tellerlake.functions.money import added, exact_sum, rounded, rounded_sum
 from tellerlake.layers.books import open_books
 from tellerlake.layers.feed import UNKNOWN
-from tellerlake.layers.flows import with_rounded_flows
+from tellerlake.layers.flows import MONEY_FLOWS
 from tellerlake.operators.ordered import with_running_total
+from tellerlake.operators.reshape import stack
 from tellerlake.sources.parquet import read_input
 from tellerlake.sources.scratch import materialize
 
@@ -26,6 +27,7 @@ Choices = Mapping[str, str | None]
 FILTER_FIELDS = ("gender", "name", "status", "risk_segment", "income_range", "city")
 CUBE_FIELDS = ("gender", "status", "risk_segment", "income_range", "city")
 DETAIL_FIELDS = ("name", "gender", "city", "status", "income_range", "risk_segment")
+PAGE_SIZE = 25
 
 # The statuses behind the two status counters. Any other, such as PENDING, is in neither.
 ACTIVE_STATUSES = ("ACTIVE", UNKNOWN)
@@ -107,17 +109,10 @@ def credit_debit_by_year(spark: SparkSession, data_dir: str, choices: Choices =
 
 
 def customer_detail(
-    spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES, page_size: int = 25
+    spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """All pages of the customer table, in order of `customer_id`."""
-    customers = materialize(_shown(spark, data_dir, choices).select("customer_id", *DETAIL_FIELDS))
-    earlier = F.col("total_before")
-    return with_running_total(customers, [], ["customer_id"], F.lit(1)).select(
-        "customer_id",
-        (F.floor(earlier / page_size) + 1).alias("page_no"),
-        (earlier % page_size + 1).cast("int").alias("row_no"),
-        *DETAIL_FIELDS,
-    )
+    return _pages(materialize(_shown(spark, data_dir, choices).select("customer_id", *DETAIL_FIELDS)), page_size)
 
 
 def filter_options(spark: SparkSession, data_dir: str, choices: Choices = OPENING_CHOICES) -> DataFrame:
@@ -136,8 +131,7 @@ def global_filters(spark: SparkSession, data_dir: str, selections: DataFrame | N
     """The six counters under each saved setting of the filters. A setting that matches nobody keeps its row."""
     if selections is None:
         selections = _saved_selections(spark, data_dir)
-    matched = _match(open_books(spark, data_dir).customer_summary(), selections)
-    counters = _counters(matched.groupBy("selection_id").agg(*_counter_sums()))
+    counters = _counters(_sums_per_selection(open_books(spark, data_dir).customer_summary(), selections))
     return selections.select("selection_id").join(counters, "selection_id", "left").fillna(0, list(_COUNTS))
 
 
@@ -147,13 +141,13 @@ def global_filter_charts(spark: SparkSession, data_dir: str, selections: DataFra
         selections = _saved_selections(spark, data_dir)
     summary = open_books(spark, data_dir).customer_summary()
     charts = ["gender", "risk_segment", "last_txn_year"]
-    matched = _match(summary.withColumn("last_txn_year", F.year("last_txn_date").cast("string")), selections)
-    cells = matched.groupBy("selection_id", *charts).agg(*_counter_sums())
+    dated = summary.withColumn("last_txn_year", F.year("last_txn_date").cast("string"))
+    cells = _sums_per_selection(dated, selections, *charts)
     bars = cells.unpivot(cells.drop(*charts).columns, charts, "chart", "label")
     return bars.groupBy("selection_id", "chart", "label").agg(
         F.sum("total_customers").alias("customer_count"),
-        rounded(F.sum("total_credit")).alias("total_credit"),
-        rounded(F.sum("total_debit")).alias("total_debit"),
+        rounded(added("total_credit")).alias("total_credit"),
+        rounded(added("total_debit")).alias("total_debit"),
     )
 
 
@@ -163,10 +157,34 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers are summed into the finest cells first, so only cells are copied 32 times.
     """
     cells = open_books(spark, data_dir).customer_summary().groupBy(*CUBE_FIELDS).agg(*_counter_sums())
-    sums = [F.sum(name).alias(name) for name in cells.drop(*CUBE_FIELDS).columns]
+    sums = [(added if name in MONEY_FLOWS else F.sum)(name).alias(name) for name in cells.drop(*CUBE_FIELDS).columns]
     return _counters(cells.cube(*CUBE_FIELDS).agg(*sums))
 
 
+def widget_rows(summary: DataFrame) -> DataFrame:
+    """The `widget`, `label` and `value` rows of the whole dashboard, over a stored summary.
+
+    A counter has an empty label. The detail table has a row per customer, labelled with the id, whose
+    value is the page; only these rows fill the `DETAIL_FIELDS`.
+    """
+    counters = _counters(summary.agg(*_counter_sums()))
+    counters = counters.unpivot([], None, "widget", "value").select("widget", F.lit("").alias("label"), "value")
+
+    def bars(label: Column, value: Column) -> DataFrame:
+        return summary.groupBy(label.cast("string").alias("label")).agg(value.cast("double").alias("value"))
+
+    charts = {f"customers_by_{field}": bars(F.col(field), F.count("*")) for field in ("gender", "risk_segment")}
+    for flow in ("credit", "debit"):
+        charts[f"{flow}_by_year"] = bars(F.year("last_txn_date"), rounded_sum(F.col(f"total_{flow}")))
+    detail = _pages(summary, PAGE_SIZE).select(
+        F.lit("customer_detail").alias("widget"),
+        F.col("customer_id").cast("string").alias("label"),
+        F.col("page_no").cast("double").alias("value"),
+        *DETAIL_FIELDS,
+    )
+    return counters.union(stack("widget", charts)).unionByName(detail, allowMissingColumns=True)
+
+
 def matches(choices: Choices) -> Column:
     """Whether a summary row meets all `choices`. None is no choice."""
     if unknown := set(choices) - set(FILTER_FIELDS):
@@ -201,18 +219,31 @@ def _counter_sums() -> list[Column]:
 
 def _counters(sums: DataFrame) -> DataFrame:
     mean_age = F.try_divide("total_age", "total_customers")
-    return with_rounded_flows(sums).withColumn("avg_age", mean_age).drop("total_age")
+    money = {name: F.when(F.col("total_customers") > 0, rounded(name)) for name in MONEY_FLOWS}
+    return sums.withColumns(money | {"avg_age": mean_age}).drop("total_age")
+
+
+def _pages(customers: DataFrame, page_size: int) -> DataFrame:
+    earlier = F.col("total_before")
+    return with_running_total(customers, [], ["customer_id"], F.lit(1)).select(
+        "customer_id",
+        (F.floor(earlier / page_size) + 1).alias("page_no"),
+        (earlier % page_size + 1).cast("int").alias("row_no"),
+        *DETAIL_FIELDS,
+    )
 
 
-def _match(summary: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each summary row with the `selection_id` of every selection that it matches, by an equi-join.
+def _sums_per_selection(summary: DataFrame, selections: DataFrame, *by: str) -> DataFrame:
+    """The `_counter_sums` of the summary rows that match each `selection_id`, split `by` further columns.
 
     A selection's pattern is the set of fields it chooses. However many selections there are, they
-    have at most 64 patterns, and a customer is looked up once under each pattern in use.
+    have at most 64 patterns, and a customer is looked up once under each pattern in use. Customers
+    are summed before the join, so a selection that matches all of them meets only a few rows.
     """
     pattern = F.array(*(F.isnotnull(field) for field in FILTER_FIELDS))
     in_use = selections.agg(F.collect_set(pattern)).scalar()
     probes = summary.withColumn("patterns", in_use).withColumn("pattern", F.explode("patterns"))
     chosen = (F.when(F.col("pattern")[number], F.col(field)) for number, field in enumerate(FILTER_FIELDS))
     saved = selections.select("selection_id", F.array(*FILTER_FIELDS).alias("chosen"))
-    return probes.select(*summary.columns, F.array(*chosen).alias("chosen")).join(saved, "chosen").drop("chosen")
+    sums = probes.groupBy(F.array(*chosen).alias("chosen"), *by).agg(*_counter_sums())
+    return saved.join(sums, "chosen").drop("chosen")

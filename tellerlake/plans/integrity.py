@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.clock import REPORTING_DATE, Clock
-from tellerlake.functions.money import exact, rounded
+from tellerlake.functions.money import exact, rounded, times
 from tellerlake.layers.books import open_books
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.transactions import DEBIT
@@ -30,7 +30,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_range_checks(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The customers with an impossible birth, join or transaction date, although every rule was met."""
     books = open_books(spark, data_dir, Clock.on(as_of))
-    customers = books.customers().select(
+    customers = CUSTOMERS.derive(books.customers(), as_of).select(
         "customer_id",
         "join_date",
         F.col("dof_out_of_range_date_flag").alias("dob_out_of_range"),
@@ -58,14 +58,15 @@ def date_range_checks(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose balance does not follow from the account's previous one.
 
-    A gap points to a missing or wrong transaction.
+    A gap points to a missing or wrong transaction. It is measured from the expected balance as shown, to the cent.
     """
     transactions = open_books(spark, data_dir).transactions()
     chained = with_previous(transactions, ["account_id"], ["txn_date", "txn_id"], ["balance"])
     balance, previous, amount = F.col("balance"), F.col("previous.balance"), F.col("txn_amount")
-    # Doubles are close enough to clear most rows; only the others are worked out in decimals.
-    suspects = chained.where(F.abs(balance - previous - amount) > 0.001)
-    expected = exact(previous) + exact(amount)
+    # Doubles are close enough to clear a modest balance of whole cents; only the others are worked out in decimals.
+    error = F.abs(balance - previous - amount) + F.abs(balance - F.rint(balance * 100) / 100)
+    suspects = chained.where((error > 0.001) | (F.abs(previous) + F.abs(amount) > 1e11))
+    expected = F.round(exact(previous) + exact(amount), 2)
     return suspects.select(
         "txn_id",
         "account_id",
@@ -73,7 +74,7 @@ def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("previous.txn_id").alias("previous_txn_id"),
         "balance",
         rounded(expected).alias("expected_balance"),
-        rounded(exact(balance) - expected).alias("gap"),
+        rounded(exact(balance) - exact(expected)).alias("gap"),
     ).where("gap <> 0")
 
 
@@ -83,7 +84,7 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = debits.groupBy("account_id", "txn_date", "txn_amount", "txn_channel").agg(
         F.min("txn_id").alias("first_txn_id"), F.count("*").alias("charge_count")
     )
-    excess = exact(F.col("txn_amount")) * (F.col("charge_count") - 1)
+    excess = times(exact(F.col("txn_amount")), F.col("charge_count") - 1)
     return charges.where("charge_count > 1").withColumn("excess_amount", rounded(excess))
 
 

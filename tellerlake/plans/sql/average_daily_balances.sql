@@ -4,11 +4,11 @@ WITH days AS (
 ), closings AS (
     SELECT account_id, txn_date, arg_max(balance, txn_id) AS closing FROM scd2_current_rows GROUP BY ALL
 ), daily AS (
-    SELECT *, (closing::DECIMAL(28, 6) * 1000000)::HUGEINT AS millionths
+    SELECT *, (closing::DECIMAL(32, 9) * 1000000000)::HUGEINT AS billionths
     FROM days ASOF JOIN closings USING (account_id, txn_date)
 )
 SELECT account_id, count(*) AS open_days,
-       sign(sum(millionths)) * ((abs(sum(millionths)) + 5000 * count(*)) // (10000 * count(*))) / 100
+       sign(sum(billionths)) * ((abs(sum(billionths)) + 5000000 * count(*)) // (10000000 * count(*))) / 100
            AS average_balance,
        min(closing) AS lowest_balance, count(*) FILTER (closing < 0) AS overdrawn_days
 FROM daily

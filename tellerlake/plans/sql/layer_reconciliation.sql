@@ -9,7 +9,7 @@ WITH fates AS (
     SELECT unnest(['in_gold', 'orphaned', 'superseded', 'quarantined']), NULL, NULL
 )
 SELECT fate, count(counted) AS row_count,
-       round(sum(greatest(txn_amount, 0)::DECIMAL(28, 6)), 2)::DOUBLE AS positive_amount,
-       round(sum(least(txn_amount, 0)::DECIMAL(28, 6)), 2)::DOUBLE AS negative_amount
+       round(sum(greatest(txn_amount, 0)::DECIMAL(32, 9)), 2)::DOUBLE AS positive_amount,
+       round(sum(least(txn_amount, 0)::DECIMAL(32, 9)), 2)::DOUBLE AS negative_amount
 FROM fates
 GROUP BY fate

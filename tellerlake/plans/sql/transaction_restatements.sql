@@ -8,7 +8,7 @@ SELECT txn_id, __START_AT AS changed_at, (row_number() OVER w)::INT AS version_n
            if(txn_type <> lag(txn_type) OVER w, 'txn_type', NULL),
            if(txn_amount <> lag(txn_amount) OVER w, 'txn_amount', NULL),
            if(txn_channel <> lag(txn_channel) OVER w, 'txn_channel', NULL)) AS changed_columns,
-       round(txn_amount::DECIMAL(28, 6) - lag(txn_amount::DECIMAL(28, 6)) OVER w, 2)::DOUBLE AS amount_delta,
+       round(txn_amount::DECIMAL(32, 9) - lag(txn_amount::DECIMAL(32, 9)) OVER w, 2)::DOUBLE AS amount_delta,
        said IS NOT DISTINCT FROM lag(said, 2) OVER w AS is_revert
 FROM (
     SELECT *, (account_id, customer_id, account_type, balance, txn_date, txn_type, txn_amount, txn_channel) AS said

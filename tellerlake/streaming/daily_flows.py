@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.money import EXACT
 from tellerlake.layers import transactions
 from tellerlake.layers.flows import added_flows, flows, with_rounded_flows
 from tellerlake.layers.lakehouse import Lakehouse
@@ -13,7 +14,7 @@ from tellerlake.streaming.ledger import Ledger
 from tellerlake.streaming.runner import for_each_batch
 
 _GROUP = ("txn_date", "channel_type")
-_SCHEMA = "txn_date date, channel_type string, txn_count bigint, total_credit decimal(38,6), total_debit decimal(38,6)"
+_SCHEMA = f"txn_date date, channel_type string, txn_count bigint, total_credit {EXACT}, total_debit {EXACT}"
 
 
 def stream_daily_flows(
@@ -32,6 +33,11 @@ def stream_daily_flows(
     def update(batch: DataFrame, label: str) -> None:
         effect = transactions.derive(ledger.post(batch, label)).groupBy(*_GROUP).agg(*flows(F.col("weight")))
         updated = totals.read().unionByName(effect).groupBy(*_GROUP).agg(*added_flows())
+        undefined = totals.read().where("total_credit IS NULL OR total_debit IS NULL")
+        if not undefined.isEmpty():
+            # Nothing can be withdrawn from an undefined total, so its day is summed anew until it is corrected.
+            anew = transactions.derive(ledger.current.read()).join(undefined, list(_GROUP), "left_semi")
+            updated = updated.join(undefined, list(_GROUP), "left_anti").union(anew.groupBy(*_GROUP).agg(*flows()))
         totals.replace(updated.where("txn_count > 0"), label)
 
     for_each_batch(valid_batches(lake, data_dir, transactions.TRANSACTIONS, batches), totals, update)

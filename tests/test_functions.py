@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions import emails
 from tellerlake.functions.dates import utc_date
-from tellerlake.functions.money import exact_sum, rounded_mean, rounded_sum
+from tellerlake.functions.money import added, exact, exact_sum, rounded, rounded_mean, rounded_sum, times
 from tests.support import at, frame, tuples
 
 
@@ -30,6 +31,32 @@ def test_halves_round_away_from_zero(spark):
     assert tuples(totals) == [(1, 1.01), (2, -2.68), (3, 0.01), (4, 0.0)]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_huge_tiny_and_undefined_amounts_stay_in_their_own_group(spark, ansi):
+    groups = {
+        "huge": [1e17, 1e18],
+        "cancelling": [1e21, 0.01, -1e21],
+        "fine": [1.0049996],
+        "nan": [1.0, math.nan],
+        "infinite": [-math.inf],
+        "beyond": [1e300, 2.0],
+        "overflowing": [9e21] * 20,
+    }
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    rows = frame(session, "id string, amount double", [(name, amount) for name in groups for amount in groups[name]])
+    totals = rows.groupBy("id").agg(exact_sum(F.col("amount")).alias("total"), F.count("*").alias("n"))
+    results = {name: rest for name, *rest in tuples(totals, "id", rounded("total"), rounded_mean(totals.total, totals.n))}
+    defined = {"huge": [1.1e18, 5.5e17], "cancelling": [0.01, 0.0], "fine": [1.0, 1.0]}
+    assert {name: results.pop(name) for name in defined} == defined
+    assert all(math.isnan(value) for values in results.values() for value in values)
+    assert math.isnan(totals.agg(rounded(added("total"))).first()[0])
+
+
+def test_product_is_rounded_only_once(spark):
+    assert spark.range(1).select(rounded(times(exact(F.lit(-0.5024998)), F.col("id") + 2))).first()[0] == -1.0
+
+
 @pytest.mark.parametrize(
     ("total", "count", "mean"),
     [("0.03", 2, 0.02), ("-0.03", 2, -0.02), ("0", 5, 0.0), ("49999.99", 10_000_000, 0.0), ("10", 3, 3.33)],
