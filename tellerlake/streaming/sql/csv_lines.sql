@@ -3,7 +3,7 @@ SELECT feed, file_id, make_timestamp(epoch_us(max(exported_at) OVER (PARTITION B
        if(filled, count(*) FILTER (filled) OVER (PARTITION BY feed, file_id ORDER BY line_no), 0) AS place,
        [
            nullif(if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell), '')
-           FOR cell IN regexp_extract_all(rtrim(line, chr(13)) || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+           FOR cell IN regexp_extract_all(regexp_replace(line, '\r$', '') || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
        ] AS cells,
        [if(regexp_full_match(cell, '[+-]?\d+'), try_cast(cell AS BIGINT), NULL) FOR cell IN cells] AS ids,
        [if(regexp_full_match(cell, '[+-]?[0-9.]+'), try_cast(cell AS DOUBLE), NULL) FOR cell IN cells] AS amounts,
