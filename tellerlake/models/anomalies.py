@@ -1,6 +1,6 @@
 """Score transactions by how far they depart from their customer's habits, without any labels.
 
-A customer's habits are a fixed number of sums: moments of the log size and of the booking day, for
+A customer's habits are sums: moments of the log size and of the booking day, for
 debits and for credits, and counts per channel and weekday. They are blended with those of the
 customer's peers, so a short history borrows from others, and the transaction being scored is taken
 out of the customer's own sums first, so it cannot vouch for itself.
@@ -8,17 +8,14 @@ out of the customer's own sums first, so it cannot vouch for itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.layers.books import Books, open_books
+from tellerlake.layers.books import open_books
 from tellerlake.layers.feed import UNKNOWN
 from tellerlake.layers.transactions import CREDIT
-
-# The channels that are told apart. All others count as one more.
-CHANNELS = ("ATM", "BRANCH", "ONLINE", "MOBILE", "CARD", "PHONE", UNKNOWN)
+from tellerlake.operators.joins import heavy_keys, salted_join
+from tellerlake.sources.scratch import materialize
 
 # The least spread of log sizes and of days, so that a customer who never varies is not flagged for a trifle.
 _MIN_SPREADS = {"size": 0.1, "day": 30.0}
@@ -26,9 +23,7 @@ _MIN_SPREADS = {"size": 0.1, "day": 30.0}
 _DEGREES = 10
 
 
-def transaction_anomaly_scores(
-    spark: SparkSession, data_dir: str, peer_weight: float = 5.0, channels: Sequence[str] = CHANNELS
-) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str, peer_weight: float = 5.0) -> DataFrame:
     """Every current transaction with its `anomaly_score` and `main_reason`: amount, channel or timing.
 
     The score is the sum of three surprises. Each is the log of how much less likely the value is
@@ -45,15 +40,20 @@ def transaction_anomaly_scores(
         F.log(F.abs("txn_amount")).alias("size"),
         F.unix_date("txn_date").cast("double").alias("day"),
         (F.col("txn_type") == CREDIT).cast("int").alias("kind"),
-        F.array_position(F.lit(list(channels)), F.col("txn_channel")).cast("int").alias("channel"),
+        F.struct("customer_id", "txn_channel").alias("channel"),
         F.weekday("txn_date").alias("weekday"),
     )
-    judged = books.join_customers(traits, _habits(books, traits, len(channels) + 1))
+    traits = materialize(traits)
+    peer_group = F.concat_ws("/", "income_range", "preferred_channel")
+    groups = materialize(books.customers().select("customer_id", peer_group.alias("group")))
+    judged = books.join_customers(traits, _habits(traits, groups))
+    channels = _channel_surprises(traits, groups, peer_weight)
+    judged = salted_join(judged, channels, "channel", heavy_keys(traits, "channel"), spread_by="txn_id")
 
     weekday_surprise = _choice_surprise("weekdays", F.col("weekday"), 7, peer_weight)
     surprises = {
         "amount": _distance_surprise("size", peer_weight),
-        "channel": _choice_surprise("channels", F.col("channel"), len(channels) + 1, peer_weight),
+        "channel": F.col("channel_surprise"),
         "timing": weekday_surprise + _distance_surprise("day", peer_weight),
     }
     scored = judged.select(*shown, *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()))
@@ -63,14 +63,13 @@ def transaction_anomaly_scores(
     return scored.withColumns({"anomaly_score": sum(parts.values()), "main_reason": main_reason})
 
 
-def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
+def _habits(traits: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per customer with their `own` sums and those of their `peers`, as structs of arrays."""
     # For each array: the column that picks a slot, the number of slots, and what a transaction adds to its slot.
     layout = {
         "counts": ("kind", 2, F.lit(1.0)),
         **{f"{trait}_sums": ("kind", 2, F.col(trait)) for trait in _MIN_SPREADS},
         **{f"{trait}_squares": ("kind", 2, F.col(trait) * F.col(trait)) for trait in _MIN_SPREADS},
-        "channels": ("channel", channel_count, F.lit(1.0)),
         "weekdays": ("weekday", 7, F.lit(1.0)),
     }
     own, peers = [], []
@@ -79,8 +78,6 @@ def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
         own.append(F.array(*per_slot).alias(name))
         peers.append(F.array(*(F.sum(F.col("own")[name][at]) for at in range(width))).alias(name))
 
-    peer_group = F.concat_ws("/", "income_range", "preferred_channel")
-    groups = books.customers().select("customer_id", peer_group.alias("group"))
     habits = traits.groupBy("customer_id").agg(F.struct(*own).alias("own"))
     habits = habits.join(groups, "customer_id", "left").fillna({"group": UNKNOWN})
     # The quality rules allow four income ranges and four channels, so there are at most 17 groups.
@@ -88,6 +85,29 @@ def _habits(books: Books, traits: DataFrame, channel_count: int) -> DataFrame:
     return habits.join(peer_habits, "group").drop("group")
 
 
+def _channel_surprises(traits: DataFrame, groups: DataFrame, peer_weight: float) -> DataFrame:
+    """`_choice_surprise` for each `channel` of each customer, among however many channels the data hold."""
+    counts = traits.groupBy("customer_id", "txn_channel").agg(F.count("*").alias("own"))
+    counts = materialize(counts.join(groups, "customer_id", "left").fillna({"group": UNKNOWN}))
+    of_peers = counts.groupBy("group", "txn_channel").agg(F.sum("own").alias("peers"))
+    of_group = of_peers.groupBy("group").agg(F.sum("peers").alias("all_peers"), F.max("peers").alias("most_peers"))
+    lent = peer_weight / F.col("all_peers")
+    weighted = counts.join(materialize(of_peers.join(of_group, "group")), ["group", "txn_channel"]).withColumns(
+        {"weight": F.col("own") + lent * F.col("peers"), "peer_favourite": lent * F.col("most_peers")}
+    )
+
+    # Taking the scored transaction out lowers only its own channel, so the rival is the best or the second best.
+    ranked = F.struct("weight", "txn_channel")
+    weighted = weighted.join(weighted.groupBy("customer_id").agg(F.max(ranked).alias("best")), "customer_id")
+    is_best = F.col("txn_channel") == F.col("best.txn_channel")
+    seconds = weighted.where(~is_best).groupBy("customer_id").agg(F.max("weight").alias("second"))
+    rival, remaining = F.when(is_best, F.col("second")).otherwise(F.col("best.weight")), F.col("weight") - 1
+    return weighted.join(seconds, "customer_id", "left").select(
+        F.struct("customer_id", "txn_channel").alias("channel"),
+        F.log(F.greatest(remaining, rival, "peer_favourite") / remaining).alias("channel_surprise"),
+    )
+
+
 def _distance_surprise(trait: str, peer_weight: float) -> Column:
     """Grows with the distance between a trait and the customer's mean for that kind of transaction."""
     value = F.col(trait)

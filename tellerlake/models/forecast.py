@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.layers.books import open_books
@@ -15,17 +15,18 @@ CUTOFF = date(2026, 1, 31)
 
 
 def daily_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = 28, history_weeks: int = 26
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = 28, half_life_weeks: float = 8.0
 ) -> DataFrame:
     """The expected and the actual transactions per channel type on each of the days after `cutoff`.
 
     A straight line through the weekly counts up to the cutoff gives the volume, and each weekday
-    takes its usual share of it. Only the last `history_weeks` count, so stray old dates do no harm.
+    takes its usual share of it. All history counts, with a weight that halves every `half_life_weeks`,
+    so stray old dates do no harm.
     """
     transactions = open_books(spark, data_dir).transactions()
     offset = F.datediff("txn_date", F.lit(cutoff)).alias("offset")
     daily = materialize(transactions.groupBy("channel_type", offset).count())
-    fitted = _fit(daily.where(F.col("offset").between(1 - 7 * history_weeks, 0)))
+    fitted = _fit(daily.where("offset <= 0"), half_life_weeks)
 
     days = spark.range(1, horizon_days + 1).select(
         F.col("id").cast("int").alias("offset"), F.explode(F.lit([PHYSICAL, DIGITAL])).alias("channel_type")
@@ -46,16 +47,27 @@ def daily_volume_forecast(
     )
 
 
-def _fit(history: DataFrame) -> DataFrame:
-    """Least squares in closed form, in which days and weeks without a row count as zero."""
-    count, weeks_ago = F.col("count"), F.floor(-F.col("offset") / 7)
-    total, weeks = F.sum(count), F.max(weeks_ago) + 1
-    middle = (weeks - 1) / 2
-    slope = F.try_divide(F.sum(weeks_ago * count) - middle * total, weeks * (weeks * weeks - 1) / 12)
-    shares = (F.sum(F.when(F.pmod("offset", 7) == weekday, count).otherwise(0)) / total for weekday in range(7))
-    return history.groupBy("channel_type").agg(
-        (total / weeks).alias("level"),
-        middle.alias("middle"),
+def _fit(history: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Weighted least squares in closed form. A week without any transaction is a gap in the data, not a zero."""
+    # Every day also gives a zero to the other channel type, so both are fitted on the same weeks.
+    both = history.withColumn("fitted", F.explode(F.lit([PHYSICAL, DIGITAL])))
+    count = F.when(F.col("fitted") == F.col("channel_type"), F.col("count")).otherwise(0)
+    by_weekday = (F.sum(F.when(F.pmod("offset", 7) == weekday, count).otherwise(0)) for weekday in range(7))
+    weeks = both.groupBy("fitted", F.floor(-F.col("offset") / 7).alias("weeks_ago")).agg(
+        F.sum(count).alias("total"), F.array(*by_weekday).alias("weekdays")
+    )
+    # Measured from the latest week with data, so that the weights cannot all vanish.
+    weeks = weeks.withColumn("age", F.col("weeks_ago") - F.min("weeks_ago").over(Window.partitionBy("fitted")))
+    age, total = F.col("age"), F.col("total")
+    weight = F.pow(0.5, age / half_life_weeks)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    slope = F.try_divide(mean(age * total) - mean(age) * mean(total), mean(age * age) - mean(age) ** 2)
+    return weeks.groupBy(F.col("fitted").alias("channel_type")).agg(
+        mean(total).alias("level"),
+        mean(F.col("weeks_ago")).alias("middle"),
         F.coalesce(slope, F.lit(0.0)).alias("slope"),
-        F.array(*shares).alias("weekday_shares"),
+        F.array(*(F.try_divide(mean(F.col("weekdays")[day]), mean(total)) for day in range(7))).alias("weekday_shares"),
     )

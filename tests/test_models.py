@@ -145,3 +145,21 @@ def test_every_current_transaction_gets_a_finite_anomaly_score(spark, odd_data):
     scored = tuples(transaction_anomaly_scores(spark, odd_data), "txn_id", "anomaly_score")
     assert [key for key, _ in scored] == sorted(spec_result(odd_data, "scd2_current_rows")["txn_id"].to_pylist())
     assert all(0 <= score < np.inf for _, score in scored)
+
+
+def test_any_channel_can_be_anomalous(spark, tmp_path):
+    habits = {1: ("Pos", "Wire"), 2: ("Online", "Branch")}
+    transactions = [
+        transaction(100 * owner + number, customer_id=owner, txn_channel=channels[number == 60])
+        for owner, channels in habits.items()
+        for number in range(61)
+    ]
+    scored = transaction_anomaly_scores(spark, write_inputs(tmp_path, landing_transactions=transactions))
+    surprise = pytest.approx(np.log((60 + 5 * 60 / 122) / (5 / 122)))
+    assert tuples(scored.where("channel_surprise > 0"), "txn_id", "channel_surprise") == [(160, surprise), (260, surprise)]
+
+
+def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    transactions = [transaction(days, txn_date=CUTOFF - timedelta(days)) for days in range(700, 728)]
+    forecast = daily_volume_forecast(spark, write_inputs(tmp_path, landing_transactions=transactions))
+    assert tuples(forecast.where("channel_type = 'DIGITAL'"), "forecast_count") == [(pytest.approx(1),)] * 28
