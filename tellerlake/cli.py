@@ -9,11 +9,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tellerlake.clock import Clock
 from tellerlake.jobs import all_jobs
+from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.plans.dashboard import FILTER_FIELDS
+from tellerlake.streaming.export import export_widgets
 from tellerlake.streaming.refresh import Refresh
+from tellerlake.streaming.rollback import withdraw
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,15 +38,30 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lake", required=True, help="folder of the tables; created on the first run")
     refresh.add_argument("--history", help="folder of landed input tables from before the CSV files")
     refresh.add_argument("--as-of", type=date.fromisoformat, help="day to measure ages on (default: today)")
-    refresh.add_argument("--buckets", type=int, help="buckets of the keyed tables on the first run, or 0 for none")
+    refresh.add_argument("--schema", help="catalog schema in which this run and all later ones publish gold")
     refresh.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", help="run one job with its default parameters")
+    choosing = argparse.ArgumentParser(add_help=False)
+    choosing.add_argument("--filter", type=_choice, action="append", metavar="FIELD=VALUE", help="a dashboard filter")
+
+    run = commands.add_parser("run", parents=[choosing], help="run one job")
     run.add_argument("job", choices=list(all_jobs()), metavar="job", help="a name that `list` shows")
     run.add_argument("--data", required=True, help="a lakehouse, or a folder of input tables")
+    run.add_argument("--lake", help="folder for the tables that the job keeps")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     run.set_defaults(command=_run)
 
+    export = commands.add_parser("export", parents=[choosing], help="export the data of all dashboard widgets")
+    export.add_argument("--lake", required=True, help="a refreshed lakehouse")
+    export.add_argument("--target", required=True, help="folder of the export, which takes the place of the last one")
+    export.set_defaults(command=_export)
+
+    rollback = commands.add_parser("rollback", help="withdraw the loads of some export days from a lakehouse")
+    rollback.add_argument("--lake", required=True, help="a refreshed lakehouse")
+    rollback.add_argument("--feed", required=True, choices=[feed.name for feed in FEEDS])
+    rollback.add_argument("--day", required=True, type=date.fromisoformat, action="append", help="an export day in UTC")
+    rollback.set_defaults(command=_rollback)
+
     commands.add_parser("list", help="show all jobs").set_defaults(command=_list)
     return parser
 
@@ -54,7 +74,9 @@ def _session() -> SparkSession:
 def _refresh(options: argparse.Namespace) -> None:
     now = Clock.now()
     clock = Clock(options.as_of or now.as_of, now.run_time)
-    lake = Lakehouse(_session(), options.lake, options.buckets)
+    lake = Lakehouse(_session(), options.lake)
+    if options.schema:
+        lake.publish_gold_in(options.schema)
     refresh = Refresh(lake, options.customers, options.transactions, clock, options.history)
     refresh.run()
     print("Refused files:")
@@ -62,13 +84,42 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](_session(), options.data)
+    job = all_jobs()[options.job]
+    given = {name: value for name, value in (("lake_dir", options.lake), ("choices", _choices(options))) if value}
+    if unused := set(given) - set(inspect.signature(job).parameters):
+        raise SystemExit(f"{options.job} takes no {' and no '.join(sorted(unused))}")
+    result = job(_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _export(options: argparse.Namespace) -> None:
+    export = export_widgets(Lakehouse(_session(), options.lake), options.target, _choices(options))
+    print(*export.current_paths())
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    spark = _session()
+    batches = spark.range(1).select(F.lit(options.feed).alias("feed"), F.explode(F.lit(options.day)).alias("batch_date"))
+    withdraw(Lakehouse(spark, options.lake), batches).groupBy("outcome").count().show()
+
+
+def _choice(text: str) -> tuple[str, str]:
+    field, equals, value = text.partition("=")
+    if not equals or field not in FILTER_FIELDS:
+        raise argparse.ArgumentTypeError(f"expected FIELD=VALUE with one of {', '.join(FILTER_FIELDS)}")
+    return field, value
+
+
+def _choices(options: argparse.Namespace) -> dict[str, str]:
+    choices = dict(options.filter or [])
+    if len(choices) < len(options.filter or []):
+        raise SystemExit("a filter can have only one value")
+    return choices
+
+
 def _list(_options: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")

@@ -32,6 +32,10 @@ class Books:
         self.data_dir = data_dir
         self.clock = clock
 
+    def target(self, lake_dir: str | None) -> Lakehouse:
+        """Where a job stores its tables: `lake_dir`, else the lakehouse that these books are, else scratch space."""
+        return Lakehouse(self.spark, lake_dir)
+
     def landed(self, feed: Feed) -> DataFrame:
         """The raw rows of all accepted files."""
         return read_input(self.spark, self.data_dir, feed.landed_input, feed.landing_schema)
@@ -43,6 +47,10 @@ class Books:
     def valid(self, feed: Feed) -> DataFrame:
         return feed.rules.keep(self.cleaned(feed))
 
+    def admitted(self, feed: Feed) -> DataFrame:
+        """The key and `exported_at` of the valid rows, and of those that a replay of the quarantine has recovered."""
+        return self.valid(feed).select(feed.key, SEQUENCE)
+
     def quarantined(self, feed: Feed) -> DataFrame:
         return feed.rules.quarantine(self.cleaned(feed))
 
@@ -91,12 +99,20 @@ class StoredBooks(Books):
         super().__init__(lake.spark, lake.root, clock)
         self.lake = lake
 
+    def target(self, lake_dir: str | None) -> Lakehouse:
+        return super().target(lake_dir or self.lake.root)
+
     def landed(self, feed: Feed) -> DataFrame:
         return self.lake.accepted(feed, self.lake.landing(feed).read())
 
     def valid(self, feed: Feed) -> DataFrame:
         return self.lake.cleaned(feed).read()
 
+    def admitted(self, feed: Feed) -> DataFrame:
+        valid, recovered = super().admitted(feed), self.lake.recovered_customers()
+        has_recovered = feed.name == CUSTOMERS.name and recovered.exists()
+        return valid.union(recovered.read().select(*valid.columns)) if has_recovered else valid
+
     def quarantined(self, feed: Feed) -> DataFrame:
         return self.lake.quarantine(feed).read()
 

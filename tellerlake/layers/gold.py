@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.money import rounded_mean
-from tellerlake.layers.flows import FLOWS, flows, with_rounded_flows
+from tellerlake.layers.flows import FLOWS, added_flows, flows, with_rounded_flows
 from tellerlake.operators.joins import salted_join
 
 PROFILE = (
@@ -23,6 +23,7 @@ PROFILE = (
     "tenure_years",
 )
 ACTIVITY = ("account_count", *FLOWS, "avg_txn_amount", "first_txn_date", "last_txn_date", "channels_used")
+KNOWN = "_known"
 
 
 def join_customers(transactions: DataFrame, customers: DataFrame, busy: DataFrame, how: str = "inner") -> DataFrame:
@@ -31,18 +32,27 @@ def join_customers(transactions: DataFrame, customers: DataFrame, busy: DataFram
     return joined.select(*customers.columns, *transactions.drop("customer_id").columns)
 
 
+def match_customers(transactions: DataFrame, customers: DataFrame, busy: DataFrame) -> DataFrame:
+    """Like `join_customers`, but for every transaction; `KNOWN` is true on those that have a customer."""
+    return join_customers(transactions, customers.withColumn(KNOWN, F.lit(True)), busy, "left")
+
+
 def summarize(transactions: DataFrame, customers: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Profile and activity of each customer who has a transaction. `keys` identify a row of `customers`.
 
     Transactions are aggregated first, so the join has one row per customer on each side and no
-    profile travels with a transaction. The distinct counts of a busy customer are split by value.
+    profile travels with a transaction. They are first summed per account and channel, so that only those
+    sums are copied for the two distinct counts.
     """
-    activity = transactions.groupBy(*keys).agg(
-        *flows(),
+    cells = transactions.groupBy(*keys, "account_id", "txn_channel").agg(
+        *flows(), F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date")
+    )
+    activity = cells.groupBy(*keys).agg(
+        *added_flows(),
         F.count_distinct("account_id").alias("account_count"),
         F.count_distinct("txn_channel").alias("channels_used"),
-        F.min("txn_date").alias("first_txn_date"),
-        F.max("txn_date").alias("last_txn_date"),
+        F.min("first_date").alias("first_txn_date"),
+        F.max("last_date").alias("last_txn_date"),
     )
     mean = rounded_mean(F.col("total_credit") + F.col("total_debit"), F.col("txn_count"))
     activity = with_rounded_flows(activity.withColumn("avg_txn_amount", mean))

@@ -3,34 +3,50 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from uuid import uuid4
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.clock import Clock
+from tellerlake.functions.dates import utc_date
 from tellerlake.layers.feed import SEQUENCE, Feed
 from tellerlake.layers.feeds import FEEDS
+from tellerlake.layers.gold import KNOWN
 from tellerlake.sources.change_tables import ChangeTable, CurrentTable, HistoryTable
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.scratch import scratch_dir
 from tellerlake.sources.tables import AppendTable
-from tellerlake.sources.versioned import VersionedTable
+from tellerlake.sources.versioned import Commit, VersionedTable
 
-StoredTable = AppendTable | VersionedTable | ChangeTable
 
+@dataclass(frozen=True)
+class JoinedTable:
+    """The gold join, laid out by customer. Transactions of unknown customers wait in it unseen until those arrive."""
+
+    store: VersionedTable
+
+    @property
+    def path(self) -> str:
+        return self.store.path
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        return self.store.read(among).where(KNOWN).drop(KNOWN)
+
+
+StoredTable = AppendTable | VersionedTable | ChangeTable | JoinedTable
 
-class Lakehouse:
-    """The twelve tables of the flow, and a few beside it. Without a `root` they go to a new scratch folder.
 
-    `buckets` applies to keyed tables when they are created; see `VersionedTable`.
-    """
+class Lakehouse:
+    """The twelve tables of the flow, and a few beside it. Without a `root` they go to a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_dir(spark)).rstrip("/")
-        self.buckets = buckets
+        self._audit = Folder(spark, f"{self.root}/audit")
 
     def landing(self, feed: Feed) -> AppendTable:
         return self.append_table(f"landing/{feed.name}", "Every record received, typed but not cleaned")
@@ -38,17 +54,20 @@ class Lakehouse:
     def refusals(self, feed: Feed) -> AppendTable:
         return self.append_table(f"audit/{feed.name}_refusals", "One row for each violation of a fail rule")
 
-    def cleaned(self, feed: Feed) -> AppendTable:
-        return self.append_table(f"bronze/{feed.name}_cleaned", "Cleaned records that meet the quality rules")
+    def cleaned(self, feed: Feed) -> VersionedTable:
+        return self.versioned_table(f"bronze/{feed.name}_cleaned", "Cleaned records that meet the quality rules")
 
-    def quarantine(self, feed: Feed) -> AppendTable:
-        return self.append_table(f"bronze/{feed.name}_quarantine", "Rejected records and the rules they broke")
+    def quarantine(self, feed: Feed) -> VersionedTable:
+        return self.versioned_table(f"bronze/{feed.name}_quarantine", "Rejected records and the rules they broke")
 
     def unrepaired_customers(self) -> VersionedTable:
         return self.versioned_table("bronze/customers_unrepaired", "What the last replay left in quarantine")
 
-    def enriched(self, feed: Feed) -> AppendTable:
-        return self.append_table(f"silver/{feed.name}_enriched", "Valid records with their derived columns")
+    def recovered_customers(self) -> VersionedTable:
+        return self.versioned_table("silver/customers_recovered", "Quarantined records that the last replay repaired")
+
+    def enriched(self, feed: Feed) -> VersionedTable:
+        return self.versioned_table(f"silver/{feed.name}_enriched", "Valid records with their derived columns")
 
     def customers(self) -> CurrentTable:
         store = self.versioned_table("silver/customers_current", "Each customer's latest valid state", ["customer_id"])
@@ -58,11 +77,12 @@ class Lakehouse:
         store = self.versioned_table("silver/transactions_history", "Every version of every transaction", ["txn_id"])
         return HistoryTable(store, SEQUENCE)
 
-    def customer_transactions(self) -> VersionedTable:
-        return self.versioned_table("gold/customer_transactions", "Current transactions and customers", ["txn_id"])
+    def customer_transactions(self) -> JoinedTable:
+        keys = ["customer_id", "txn_id"]
+        return JoinedTable(self.versioned_table("gold/customer_transactions", "Transactions and their customers", keys))
 
     def customer_summary(self) -> VersionedTable:
-        return self.versioned_table("gold/customer_summary", "Profile and activity of each transacting customer")
+        return self.versioned_table("gold/customer_summary", "Each transacting customer's activity", ["customer_id"])
 
     def tables(self) -> dict[tuple[str, str], StoredTable]:
         """The twelve tables by layer and name."""
@@ -70,6 +90,12 @@ class Lakehouse:
         tables += [self.customers(), self.transaction_history(), self.customer_transactions(), self.customer_summary()]
         return {tuple(table.path.rsplit("/", 2)[1:]): table for table in tables}
 
+    def tables_by_job(self) -> dict[str, StoredTable]:
+        """The twelve tables, named after the jobs that define them."""
+        jobs = [f"{job}_{feed.name}" for job in ("ingest", "validated", "quarantined", "enrich") for feed in FEEDS]
+        jobs += ["scd1_customers", "scd2_transactions", "customer_transactions", "customer_summary"]
+        return dict(zip(jobs, self.tables().values(), strict=True))
+
     def is_refreshed(self) -> bool:
         """Whether the whole flow has run here, rather than only jobs that keep a single table."""
         return self.customer_summary().exists() and all(self.refusals(feed).exists() for feed in FEEDS)
@@ -85,22 +111,56 @@ class Lakehouse:
         for (layer, name), table in self.tables().items():
             table.read().createOrReplaceTempView(f"{layer}_{name}")
 
-    def record_violations(self, feed: Feed, counts: Mapping[str, int], clock: Clock) -> None:
-        """Keep a run's counts per rule. They are a few lines, so no Spark job is spent on them."""
-        run_time = clock.run_time.isoformat()
-        lines = (json.dumps({"run_time": run_time, "rule": rule, "violations": rows}) for rule, rows in counts.items())
-        Folder(self.spark, self._violations_dir(feed)).publish(f"{uuid4().hex}.json", "\n".join(lines))
+    def publish_gold_in(self, schema: str) -> None:
+        """From now on, whatever refreshes the gold tables also publishes them in this schema of the catalog."""
+        if schema != self.gold_schema():
+            self._audit.publish(f"gold_schema/{len(self._audit.names('gold_schema')):010d}", schema)
+
+    def gold_schema(self) -> str | None:
+        choices = self._audit.names("gold_schema")
+        return self._audit.read_text(f"gold_schema/{choices[-1]}") if choices else None
+
+    def record_batch(
+        self, feed: Feed, label: str, rows: Mapping[str, int], violations: Mapping[str, int], clock: Clock
+    ) -> None:
+        """Keep a batch's counts under its label, once. They are one line, so no Spark job is spent on them."""
+        name = f"{feed.name}_batches/{label}.json"
+        if not self._audit.has(name):
+            entry = {"run_time": clock.run_time.isoformat(), "rows": rows, "violations": violations}
+            self._audit.publish(name, json.dumps(entry))
+
+    def batch_counts(self, feed: Feed, commits: Iterable[Commit]) -> tuple[Counter, dict[str, int]]:
+        """The row counts and the violations of the batches behind these commits of the cleaned table, added up."""
+        rows, violations = Counter(), Counter({rule.name: 0 for rule in feed.rules})
+        for commit in commits:
+            if commit.label:
+                batch = json.loads(self._audit.read_text(f"{feed.name}_batches/{commit.label}.json"))
+                rows.update(batch["rows"])
+                violations.update(batch["violations"])
+        return rows, dict(violations)
 
     def violations(self, feed: Feed) -> DataFrame:
-        """For each run that took new rows, its `run_time` and the `violations` of each `rule`."""
-        return self.spark.read.json(self._violations_dir(feed), "run_time timestamp, rule string, violations bigint")
+        """For each batch, its `run_time` and the `violations` of each `rule`."""
+        schema = "run_time timestamp, violations map<string, bigint>"
+        batches = self.spark.read.json(f"{self._audit.url}/{feed.name}_batches", schema)
+        return batches.select("run_time", F.explode("violations").alias("rule", "violations"))
+
+    def withdraw_days(self, feed: Feed, days: Iterable[date]) -> None:
+        """No longer accept the rows that were exported on these days."""
+        for day in days:
+            if not self._audit.has(name := f"{feed.name}_withdrawn/{day}"):
+                self._audit.create(name)
 
     def refused_files(self, feed: Feed) -> DataFrame:
         """One row per refused `file_id` and fail `rule`, with its number of `violations`."""
         return self.refusals(feed).read().groupBy("file_id", "rule").agg(F.count("*").alias("violations"))
 
     def accepted(self, feed: Feed, landed: DataFrame) -> DataFrame:
-        """The `landed` rows, a batch or a stream, that are not from a refused file."""
+        """The `landed` rows, a batch or a stream, that are neither from a refused file nor from a withdrawn day."""
+        withdrawn = [date.fromisoformat(name) for name in self._audit.names(f"{feed.name}_withdrawn")]
+        return self.unrefused(feed, landed.where(~utc_date(SEQUENCE).isin(withdrawn)) if withdrawn else landed)
+
+    def unrefused(self, feed: Feed, landed: DataFrame) -> DataFrame:
         refused = self.refusals(feed).read().select("file_id").distinct()
         return landed.join(refused, "file_id", "left_anti").select(*landed.columns)
 
@@ -108,7 +168,4 @@ class Lakehouse:
         return AppendTable(self.spark, f"{self.root}/{location}", comment)
 
     def versioned_table(self, location: str, comment: str = "", keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys, buckets=self.buckets)
-
-    def _violations_dir(self, feed: Feed) -> str:
-        return f"{self.root}/audit/{feed.name}_violations"
+        return VersionedTable(self.spark, f"{self.root}/{location}", comment, keys)

@@ -11,7 +11,7 @@ from tellerlake.layers.books import Books, open_books
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.feed import SEQUENCE, UNKNOWN, Feed, as_changes
 from tellerlake.layers.feeds import for_both_feeds
-from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.layers.gold_refresh import refresh_gold
 from tellerlake.operators import scd
 from tellerlake.operators.sampling import stratified_sample
 from tellerlake.sources.scratch import materialize
@@ -73,9 +73,11 @@ def quarantine_replay(
 
     Returns each customer's latest recovered row and its `outcome`: inserted, updated, or superseded
     by a valid row that is at least as new. The customer table under `lake_dir` is first built if it
-    is missing, and the rows that still fail are stored beside it. Replaying again changes nothing.
+    is missing, and the recovered rows and those that still fail are stored beside it. If `data_dir` is a
+    lakehouse, that is the one changed, its gold tables included. Replaying again changes nothing.
     """
-    books, lake = open_books(spark, data_dir, clock), Lakehouse(spark, lake_dir)
+    books = open_books(spark, data_dir, clock)
+    lake = books.target(lake_dir)
     repaired = repair_customers(books.quarantined(CUSTOMERS).drop("failed_rules"))
     recovered = scd.latest(as_changes(CUSTOMERS.rules.keep(repaired)), ["customer_id"], SEQUENCE)
     outcome = (
@@ -83,15 +85,20 @@ def quarantine_replay(
         .when(F.col("exported_at") > F.col("last_valid_at"), "updated")
         .otherwise("superseded")
     )
-    judged = recovered.join(_last_valid(books, CUSTOMERS), "customer_id", "left")
-    outcomes = materialize(judged.select(*recovered.columns, outcome.alias("outcome")))
+    judged = recovered.join(_last_export(books.valid(CUSTOMERS), CUSTOMERS), "customer_id", "left")
+    outcomes = materialize(judged.select(*recovered.columns, "last_valid_at", outcome.alias("outcome")))
 
     current = lake.customers()
-    changes = outcomes.where("outcome <> 'superseded'").drop("outcome")
+    changes = outcomes.where("outcome <> 'superseded'").drop("last_valid_at", "outcome")
     if not current.store.version():
         changes = changes.unionByName(as_changes(books.valid(CUSTOMERS)))
     current.merge(CUSTOMERS.derive(changes, clock.as_of))
     lake.unrepaired_customers().replace(CUSTOMERS.rules.quarantine(repaired))
+    newer = CUSTOMERS.rules.keep(repaired).join(outcomes.select("customer_id", "last_valid_at"), "customer_id")
+    newer = newer.where("last_valid_at IS NULL OR exported_at > last_valid_at").drop("last_valid_at")
+    lake.recovered_customers().replace(CUSTOMERS.enrich(newer, clock))
+    if lake.is_refreshed():
+        refresh_gold(lake)
     return outcomes.select(*CUSTOMERS.fields.names, "exported_at", "outcome")
 
 
@@ -100,8 +107,8 @@ def repair_customers(cleaned: DataFrame) -> DataFrame:
     return trimmed.withColumns({name: recode(F.col(name), spellings) for name, spellings in RESPELLED.items()})
 
 
-def _last_valid(books: Books, feed: Feed) -> DataFrame:
-    return books.valid(feed).groupBy(feed.key).agg(F.max("exported_at").alias("last_valid_at"))
+def _last_export(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.groupBy(feed.key).agg(F.max("exported_at").alias("last_valid_at"))
 
 
 def _rejections_per_record(books: Books, detail: str) -> DataFrame:
@@ -110,6 +117,7 @@ def _rejections_per_record(books: Books, detail: str) -> DataFrame:
     def of_feed(feed: Feed) -> DataFrame:
         rejected = books.quarantined(feed).withColumn("failed_rules", F.array_join("failed_rules", ","))
         counts = rejected.groupBy(feed.key, detail).agg(F.count("*").alias("row_count"))
-        return counts.join(_last_valid(books, feed), feed.key, "left").withColumnRenamed(feed.key, "record_id")
+        last_valid = _last_export(books.admitted(feed), feed)
+        return counts.join(last_valid, feed.key, "left").withColumnRenamed(feed.key, "record_id")
 
     return for_both_feeds(of_feed)

@@ -6,13 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerlake.operators import scd
-from tellerlake.sources.versioned import Commit, VersionedTable
+from tellerlake.sources.versioned import DELETED, Commit, VersionedTable
 
 
 class ChangeTable(ABC):
-    """A merge recomputes and writes only the keys in its batch. Changes may come in any order."""
+    """A merge reads and writes only the key ranges that its batch touches. Changes may come in any order."""
 
     def __init__(self, store: VersionedTable, sequence: str) -> None:
         self.store = store
@@ -28,14 +29,23 @@ class ChangeTable(ABC):
             self.store.declare(self._merged(changes, changes).schema)
 
     def merge(self, changes: DataFrame, label: str = "") -> Commit:
-        """Apply a batch of changes. Applying it again, under any label, changes no row."""
+        """Apply a batch of changes. Applying it again, under any label, changes no row.
+
+        The batch is read a few times, so persist one that is costly to compute.
+        """
         self.declare(changes)
         stored = self.store.read(among=changes.select(*self.store.keys)).select(*changes.columns)
-        return self.store.upsert(self._merged(stored, changes), label)
+        return self.store.upsert(self._merged(stored, changes), label, keys=changes)
+
+    def rebuild(self, keys: DataFrame, changes: DataFrame) -> Commit:
+        """Forget what is stored of `keys`, and work them out again from all their `changes`, if any."""
+        forgotten = keys.join(changes, keys.columns, "left_anti").withColumn(DELETED, F.lit(True))
+        rows = self._merged(changes.limit(0), changes).unionByName(forgotten, allowMissingColumns=True)
+        return self.store.upsert(rows, keys=keys)
 
-    def read(self, among: DataFrame | None = None, since: int = 0, until: int | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, since: int = 0, version: int | None = None) -> DataFrame:
         """The table without its bookkeeping. The arguments are those of `VersionedTable.read`."""
-        return self._published(self.store.read(among, since, until))
+        return self._published(self.store.read(among, since, version))
 
     @abstractmethod
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+MAX_BATCH_BYTES = 256 << 30
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, in batches of `MAX_BATCH_BYTES` or else of `files_per_batch`.
+
+    By default Spark skips the files that are a week older than the newest.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **bound)
 
 
 class Folder:
@@ -34,6 +40,13 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def modified_at(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted entries of the folder or a subfolder; none if it does not exist."""
         if not self.has(subfolder):
@@ -57,8 +70,9 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Write a new file under a hidden name first, so that it never shows with only part of its text."""
-        draft = f".{name}.{uuid4().hex}"
+        draft = f".{uuid4().hex}"
         self.create(draft, text)
+        self._files.mkdirs(self._child(name).getParent())
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {name} in {self._path}")
 

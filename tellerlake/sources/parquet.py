@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tellerlake.sources import folders
 from tellerlake.sources.folders import Folder, file_stream
 
 
@@ -14,29 +15,37 @@ def read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The table as a stream that takes everything new in one batch."""
-    # A stream refuses the path of a single file, but accepts a pattern that matches it.
-    entry = f"{{{name}}}.parquet" if _is_single_file(spark, data_dir, name) else f"{name}.parquet"
-    return file_stream(spark, schema).parquet(f"{data_dir}/{entry}")
-
-
-def stream_input_in_batches(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, batches: int, work_dir: str
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, work_dir: str, batches: int = 1
 ) -> DataFrame:
     """The table as a stream that works off its backlog in about `batches` batches, saving progress after each.
 
-    A folder is streamed where it lies. A batch cannot hold part of a file, so a table that is one
-    file is first cut into smaller ones under `work_dir`, once.
+    A large table takes as many more as `folders.MAX_BATCH_BYTES` calls for. A folder is streamed where
+    it lies. A batch cannot hold part of a file, so a table that is one file is first cut into smaller
+    ones under `work_dir`, once. Only a folder can grow: it is an error if the one file has changed.
     """
-    rows = read_input(spark, data_dir, name, schema)
-    path = f"{data_dir}/{name}.parquet"
-    if _is_single_file(spark, data_dir, name):
+    inputs, entry = Folder(spark, data_dir), f"{name}.parquet"
+    path = f"{data_dir}/{entry}"
+    if inputs.has_file(entry):
+        _require_unchanged(inputs, entry, Folder(spark, work_dir))
+        if batches == 1:
+            # A stream refuses the path of a single file, but accepts a pattern that matches it.
+            return file_stream(spark, schema).parquet(f"{data_dir}/{{{name}}}.parquet")
         # Several files per batch, so that they divide evenly however many tasks write them.
-        path = _cut_once(rows, batches**2, f"{work_dir}/{name}")
-        rows = spark.read.schema(schema).parquet(path)
-    files_per_batch = _share(len(rows.inputFiles()), batches)
-    return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = _cut_once(read_input(spark, data_dir, name, schema), batches**2, f"{work_dir}/{name}")
+    if batches == 1 or inputs.size(entry) > folders.MAX_BATCH_BYTES:
+        return file_stream(spark, schema).parquet(path)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return file_stream(spark, schema, _share(len(files), batches)).parquet(path)
+
+
+def _require_unchanged(inputs: Folder, entry: str, work: Folder) -> None:
+    """A stream knows a file by its name alone, and would pass over new content without a word."""
+    state, note = f"{inputs.size(entry)} bytes, modified at {inputs.modified_at(entry)}", f"{entry}.taken"
+    if not work.has(note):
+        work.publish(note, state)
+    elif work.read_text(note) != state:
+        raise ValueError(f"{inputs.url}/{entry} has changed since it was read; add files to a folder, or start anew")
 
 
 def _cut_once(rows: DataFrame, files: int, work_dir: str) -> str:
@@ -49,9 +58,5 @@ def _cut_once(rows: DataFrame, files: int, work_dir: str) -> str:
     return f"{work_dir}/{folder.read_text('complete')}"
 
 
-def _is_single_file(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Folder(spark, data_dir).has_file(f"{name}.parquet")
-
-
 def _share(total: int, parts: int) -> int:
     return max(1, -(-total // parts))

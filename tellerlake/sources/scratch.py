@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -33,3 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_dir(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for several actions. The lineage stays, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -2,181 +2,153 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tellerlake.operators.joins import with_id_among
-from tellerlake.sources.bucketing import read_bucketed, suggested_buckets, write_bucketed
+from tellerlake.sources.key_ranges import KeyRange, holding, plan_write, range_number
+from tellerlake.sources.scratch import persisted
 from tellerlake.sources.tables import Table
 
 DELETED = "_deleted"
-_VERSION = "_version"
-_COMMITS = "_commits"
+LEAST_RANGE_ROWS = 50_000
+_VERSION, _RANGE, _COMMITS = "_version", "key_range", "_commits"
 
 
 class Commit(NamedTuple):
-    """One complete write. Its `kind` says what it holds: "full" content, a "delta" of some keys, or "added" rows."""
+    """One complete write, and the folder of what it wrote."""
 
     version: int
-    kind: str
     label: str
     path: str
 
 
 class VersionedTable(Table):
-    """Parquet has no MERGE, so an upsert writes only the new rows of its keys, and reading keeps each key's newest.
+    """Parquet partitions, and one small file per write that names the current ones.
 
-    Every `compact_after` upserts the table is written out in full again. With `buckets`, neither
-    reading nor looking up keys shuffles the stored rows; the number is fixed when the table is
-    created, by default to `bucketing.suggested_buckets`. Keys must not be null.
+    A table with `keys`, which must be integers and not null, is partitioned by ranges of them. An
+    upsert rewrites only the ranges that it touches, and a lookup reads only those that it needs.
 
     A write may carry a `label`, such as that of a stream's batch. Writing a label a second time
     does nothing, which makes a replayed batch harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        comment: str = "",
-        keys: Sequence[str] = (),
-        compact_after: int = 16,
-        buckets: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, comment: str = "", keys: Sequence[str] = ()) -> None:
         super().__init__(spark, path, comment)
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._wanted_buckets = buckets
 
     def commits(self) -> list[Commit]:
         """All complete writes, oldest first."""
-        commits = []
-        for name in self._folder.names(_COMMITS):
-            version, kind, _, label = name.split("-", 3)
-            commits.append(Commit(int(version), kind, label, f"{self._folder.url}/{name}"))
-        return commits
+        named = (name.split("-", 2) for name in self._folder.names(_COMMITS))
+        return [Commit(int(version), label, f"{self._folder.url}/{version}-{run}") for version, run, label in named]
 
     def version(self) -> int:
         """How often the content has been written; 0 for a new table."""
-        return max((commit.version for commit in self.commits()), default=0)
+        return len(self.commits())
 
     def committed(self, label: str) -> Commit | None:
-        return next((commit for commit in self.commits() if label and commit.label == label), None)
+        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
+
+    def current_paths(self) -> list[str]:
+        return self._paths(self._ranges())
 
     def obsolete_paths(self) -> list[str]:
         """Folders that the current content no longer needs, for the owner's retention policy."""
-        commits = self.commits()
-        return [commit.path for commit in commits[: _last_full(commits)]]
+        ever = {path for commit in self.commits() for path in self._paths(self._ranges(commit.version))}
+        return sorted(ever - set(self.current_paths()))
 
-    def read(self, among: DataFrame | None = None, since: int = 0, until: int | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, among: DataFrame | None = None, since: int = 0, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier `version`.
 
-        In a keyed table, `among` keeps only those that match one of its rows; it has the key columns
-        or one other id column. `since` and `until` keep only those last written after, and not after,
-        a version.
+        `among` has the leading key columns, or all of them, and keeps the rows that match one of its own.
+        `since` keeps the rows written after that version.
         """
-        commits = [commit for commit in self._live() if commit.version > since]
-        if not commits:
-            return self._empty()
-        rows = self._current(commits, among).where(F.col(_VERSION) > since)
-        if until is not None:
-            rows = rows.where(F.col(_VERSION) <= until)
-        return rows.select(*self.schema().names)
-
-    def replace(self, rows: DataFrame, label: str = "") -> Commit:
+        ranges = self._ranges(version)
+        if among is not None:
+            among = among.select(*self.keys[: len(among.columns)])
+            ranges = holding(ranges, among)
+        rows = self._scan(self._paths(ranges, since), since).where(~F.col(DELETED))
+        matched = rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
+        return matched.select(*self.schema().names)
+
+    def changed_keys(self, since: int) -> DataFrame:
+        """The keys that were written or removed after a version, possibly repeated."""
+        return self._scan(self._paths(self._ranges(), since), since).select(*self.keys)
+
+    def replace(self, rows: DataFrame, label: str = "", keys: DataFrame | None = None) -> Commit:
         """Make `rows` the whole content. Until they are all written, readers see the old content."""
-        return self.committed(label) or self._write_next(rows, "full", label)
+        return self.committed(label) or self._write(rows, [KeyRange()], label, keys)
+
+    def upsert(self, rows: DataFrame, label: str = "", keys: DataFrame | None = None) -> Commit:
+        """Replace all rows of each key in `rows`. A row with a true `_deleted` column removes its key.
 
-    def upsert(self, rows: DataFrame, label: str = "") -> Commit:
-        """Replace all rows of each key in `rows`. A row with a true `_deleted` column removes its key."""
+        `keys` may be cheaper rows that include all those keys, which spares caching `rows` to find their ranges.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        commit = self.committed(label) or self._write_next(rows, "delta", label)
-        if len(self._live()) > self.compact_after:
-            self.compact()
-        return commit
+        return self.committed(label) or self._write(rows, self._ranges(), label, keys)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add `rows` without replacing any."""
-        return self.committed(label) or self._write_next(rows, "added", label)
-
-    def compact(self) -> None:
-        """Write the current rows out in full, so that reading them needs no join. The version stays the same."""
-        live = self._live()
-        if len(live) > 1:
-            version = live[-1].version
-            self._commit(self._current(live), version, version, "full")
-
-    @property
-    def _buckets(self) -> int:
-        return self._description["buckets"]
-
-    def _describe(self, schema: StructType) -> dict:
-        buckets = suggested_buckets(self.spark) if self._wanted_buckets is None else self._wanted_buckets
-        return super()._describe(schema) | {"buckets": buckets if self.keys else 0}
-
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[_last_full(commits) :]
-
-    def _empty(self) -> DataFrame:
-        """No rows, in a form that the optimizer can see and prune."""
-        return self.spark.range(0).select(F.lit(None).cast(self.schema()).alias("row")).select("row.*").limit(0)
-
-    def _current(self, commits: Sequence[Commit], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits).where(~F.col(DELETED))
-        if among is not None:
-            rows = self._matching(rows, among)
-        deltas = [commit for commit in commits[1:] if commit.kind == "delta"]
-        if not deltas:
-            return rows
-        same_key = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in self.keys]
-        rewritten = [*same_key, F.col(f"stored.{_VERSION}") < F.col(f"later.{_VERSION}")]
-        return rows.alias("stored").join(self._scan(deltas).alias("later"), rewritten, "left_anti")
-
-    def _matching(self, rows: DataFrame, among: DataFrame) -> DataFrame:
-        if set(among.columns) == set(self.keys):
-            return rows.join(among.distinct(), self.keys, "left_semi")
-        # Unlike a key, one value of another column may have a large share of all rows.
-        return with_id_among(rows, among, spread_by=self.keys[0])
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """Add `rows` to a table without keys."""
+        return self.committed(label) or self._write(rows, self._ranges(), label)
+
+    def delete(self, unwanted: Column) -> None:
+        """Take rows out of a table without keys, rewriting only the appended batches that have any."""
+        (whole,) = self._ranges()
+        folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -3), "/", 2)
+        if affected := {name for (name,) in self.read().where(unwanted).select(folder).distinct().collect()}:
+            rest = self._scan(self._paths([KeyRange(folders=sorted(affected))])).where(~unwanted.eqNullSafe(True))
+            untouched = whole._replace(folders=[name for name in whole.folders if name not in affected])
+            self._write(rest.drop(_VERSION), [untouched], "")
+
+    def _ranges(self, version: int | None = None) -> list[KeyRange]:
+        for commit in self.commits()[:version][-1:]:
+            text = self._folder.read_text(f"{_COMMITS}/{commit.path.rpartition('/')[2]}-{commit.label}")
+            return [KeyRange(*fields) for fields in json.loads(text)]
+        return [KeyRange()]
+
+    def _paths(self, ranges: Iterable[KeyRange], since: int = -1) -> list[str]:
+        return [f"{self._folder.url}/{name}" for each in ranges if each.version > since for name in each.folders]
+
+    def _scan(self, paths: Sequence[str], since: int = 0) -> DataFrame:
         schema = self.schema().add(DELETED, "boolean").add(_VERSION, "long")
-        paths = [commit.path for commit in commits]
-        if not self._buckets:
-            return self.spark.read.schema(schema).parquet(*paths)
-        parts = (read_bucketed(self.spark, path, schema, self.keys, self._buckets) for path in paths)
-        return reduce(DataFrame.unionByName, parts)
-
-    def _write_next(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        if not paths:
+            # No rows, in a form that the optimizer can see and prune.
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return self.spark.read.schema(schema).parquet(*paths).where(F.col(_VERSION) > since)
+
+    def _write(self, rows: DataFrame, old: list[KeyRange], label: str, keys: DataFrame | None = None) -> Commit:
+        """Each attempt gets a folder of its own; the file that lists the ranges then commits it."""
+        if self.keys and keys is None:
+            with persisted(rows):
+                return self._write(rows, old, label, rows)
         self.declare(rows.drop(DELETED).schema)
-        base = self.version()
+        version = self.version() + 1
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(base + 1).cast("long")})
-        if self._buckets:
-            stamped = stamped.repartition(self._buckets, *self.keys)
-        return self._commit(stamped, base, base + 1, kind, label)
-
-    def _commit(self, rows: DataFrame, base: int, version: int, kind: str, label: str = "") -> Commit:
-        """Each attempt gets a folder of its own; an empty marker file then commits it."""
-        name = f"{version:010d}-{kind}-{uuid4().hex[:12]}-{label}"
-        path = f"{self._folder.url}/{name}"
-        if self._buckets:
-            write_bucketed(rows, path, self.keys, self._buckets)
-        else:
-            rows.write.parquet(path)
-        if self.version() != base:
+        rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version).cast("long"), _RANGE: F.lit(0)})
+        ranges = [old[0]._replace(version=version)]
+        if self.keys:
+            ranges = plan_write(old, keys.select(*self.keys).dropna(), version, LEAST_RANGE_ROWS)
+            rows = self._rewritten(rows.drop(_RANGE), ranges, sorted({*self._paths(old)} - {*self._paths(ranges)}))
+
+        name = f"{version:010d}-{uuid4().hex[:12]}"
+        rows.write.partitionBy(_RANGE).parquet(f"{self._folder.url}/{name}")
+        for partition in self._folder.names(name):
+            if partition.startswith(_RANGE):
+                number = int(partition.partition("=")[2])
+                ranges[number] = ranges[number]._replace(folders=[*ranges[number].folders, f"{name}/{partition}"])
+        if self.version() != version - 1:
             raise RuntimeError(f"another writer changed {self.path} during this write")
-        self._folder.create(f"{_COMMITS}/{name}")
-        return Commit(version, kind, label, path)
-
-
-def _last_full(commits: Sequence[Commit]) -> int:
-    """Where the commits that make up the current content begin."""
-    return max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
+        self._folder.publish(f"{_COMMITS}/{name}-{label}", json.dumps(ranges))
+        return Commit(version, label, f"{self._folder.url}/{name}")
+
+    def _rewritten(self, rows: DataFrame, ranges: list[KeyRange], touched: list[str]) -> DataFrame:
+        """The new rows and the stored ones that they leave alone, in one shuffle and one sort."""
+        rows = rows.unionByName(self._scan(touched)).withColumn(_RANGE, range_number(ranges, self.keys))
+        rows = rows.repartitionById(max(sum(not each.folders for each in ranges), 1), _RANGE)
+        is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(_RANGE, *self.keys))
+        return rows.withColumn("_newest", is_newest).where("_newest").drop("_newest") if touched else rows

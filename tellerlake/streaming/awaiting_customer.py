@@ -14,7 +14,7 @@ from tellerlake.sources.versioned import DELETED, VersionedTable
 from tellerlake.streaming.landed import BATCHES, valid_batches
 from tellerlake.streaming.runner import for_each_batch
 
-_PAIR = ["txn_id", "customer_id"]
+_PAIR = ["customer_id", "txn_id"]
 _WAITS_SCHEMA = "txn_id bigint, customer_id bigint, first_seen_at timestamp, released_at timestamp"
 _RELEASES_SCHEMA = "customer_id bigint, released_at timestamp"
 
@@ -38,8 +38,9 @@ def stream_awaiting_customer(
         customers = earliest.where("feed = 'customers'").select("customer_id", F.col("at").alias("released_at"))
         commit = releases.upsert(_earlier_releases(releases, customers), label)
         newly_released = releases.read(since=commit.version - 1).select("customer_id")
-        pairs = earliest.where("feed = 'transactions'").select("key", "customer_id", "at").toDF(*_PAIR, "first_seen_at")
-        waits.upsert(_revised_waits(waits, pairs, newly_released, releases.read()), label)
+        pairs = earliest.where("feed = 'transactions'").select("customer_id", "key", "at").toDF(*_PAIR, "first_seen_at")
+        concerned = releases.read(among=earliest.select("customer_id"))
+        waits.upsert(_revised_waits(waits, pairs, newly_released, concerned), label)
 
     sightings = for_both_feeds(
         lambda feed: valid_batches(lake, data_dir, feed, batches).select(
@@ -52,7 +53,7 @@ def stream_awaiting_customer(
 
 def _earlier_releases(releases: VersionedTable, customers: DataFrame) -> DataFrame:
     """The customers of a batch who are new, or were exported earlier than was known."""
-    known = releases.read().withColumnRenamed("released_at", "known_at")
+    known = releases.read(among=customers.select("customer_id")).withColumnRenamed("released_at", "known_at")
     compared = customers.join(known, "customer_id", "left")
     return compared.where("known_at IS NULL OR released_at < known_at").drop("known_at")
 

@@ -15,8 +15,9 @@ from tellerlake.streaming.landed import landed_stream
 
 def streaming_table_sink(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append newly landed customer rows to a lakehouse's landing table, each once, and return it."""
-    table = Lakehouse(spark, lake_dir).landing(CUSTOMERS)
-    table.append(landed_stream(spark, data_dir, CUSTOMERS))
+    lake = Lakehouse(spark, lake_dir)
+    table = lake.landing(CUSTOMERS)
+    table.append(landed_stream(lake, data_dir, CUSTOMERS))
     return table.read()
 
 

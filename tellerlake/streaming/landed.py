@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tellerlake.clock import REPORTING_CLOCK, Clock
 from tellerlake.layers.feed import Feed
 from tellerlake.layers.lakehouse import Lakehouse
-from tellerlake.sources.parquet import stream_input, stream_input_in_batches
+from tellerlake.sources.parquet import stream_input
 
 # In how many batches a job with state works off a backlog.
 BATCHES = 3
 
 
-def landed_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The feed's new landed rows, in one batch."""
-    return stream_input(spark, data_dir, feed.landed_input, feed.landing_schema)
+def landed_stream(lake: Lakehouse, data_dir: str, feed: Feed, batches: int = 1) -> DataFrame:
+    """The feed's landed rows that are new to a table of `lake`."""
+    return stream_input(lake.spark, data_dir, feed.landed_input, feed.landing_schema, f"{lake.root}/staging", batches)
 
 
 def cleaned_batches(
     lake: Lakehouse, data_dir: str, feed: Feed, batches: int, clock: Clock = REPORTING_CLOCK
 ) -> DataFrame:
     """The feed's new landed rows, cleaned, in about `batches` batches."""
-    work_dir = f"{lake.root}/staging"
-    landed = stream_input_in_batches(lake.spark, data_dir, feed.landed_input, feed.landing_schema, batches, work_dir)
-    return feed.clean(landed, clock)
+    return feed.clean(landed_stream(lake, data_dir, feed, batches), clock)
 
 
 def valid_batches(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.layers.feed import SEQUENCE, as_changes
 from tellerlake.operators.scd import REPLACED
 from tellerlake.sources.change_tables import CurrentTable
+from tellerlake.sources.scratch import persisted
 from tellerlake.sources.tables import Table
 from tellerlake.sources.versioned import VersionedTable
 
@@ -24,7 +25,8 @@ class Ledger:
 
         That is the rows that became current, with a `weight` of 1, and those they displaced, with -1.
         """
-        commit = self.current.merge(as_changes(valid), label)
+        with persisted(as_changes(valid)) as changes:
+            commit = self.current.merge(changes, label)
         written = self.current.store.read(since=commit.version - 1)
         entered = written.drop(REPLACED).withColumn("weight", F.lit(1))
         displaced = written.where(F.col(REPLACED).isNotNull()).select("txn_id", f"{REPLACED}.*")

@@ -9,12 +9,14 @@ from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators.ordered import runs
 from tellerlake.sources.scratch import materialize
-from tellerlake.sources.versioned import DELETED
+from tellerlake.sources.versioned import DELETED, VersionedTable
 from tellerlake.streaming.landed import BATCHES, valid_batches
 from tellerlake.streaming.ledger import Ledger
 from tellerlake.streaming.runner import for_each_batch
 
 _ORDER = ("txn_date", "txn_id")
+_EPISODE_KEY = ("account_id", "start_txn_id")
+_BALANCE_KEY = ("account_id", "txn_id")
 _POSITION = "struct<txn_date: date, txn_id: bigint>"
 _SCHEMA = f"""
     account_id bigint, start_txn_id bigint, start {_POSITION}, end {_POSITION}, txn_count bigint, lowest_balance double
@@ -31,13 +33,19 @@ def stream_overdraft_episodes(
     out again from its earliest change on, and its older episodes stay as they are.
     """
     lake = Lakehouse(spark, lake_dir)
-    episodes = lake.versioned_table("monitors/overdraft_episodes", "Runs of negative balances", ["start_txn_id"])
+    episodes = lake.versioned_table("monitors/overdraft_episodes", "Runs of negative balances", _EPISODE_KEY)
     episodes.declare(_SCHEMA)
     ledger = Ledger(episodes)
+    # The ledger is laid out by transaction. This narrow copy lets a batch read only the accounts that it touches.
+    balances = VersionedTable(spark, f"{episodes.path}/balances", "Current balances by account", _BALANCE_KEY)
 
     def update(batch: DataFrame, label: str) -> None:
         effect = ledger.post(batch, label)
-        episodes.upsert(_revisions(episodes.read(), effect, ledger.current.read()), label)
+        latest = F.max(F.struct("weight", "txn_date", "balance")).alias("latest")
+        moves = effect.groupBy(*_BALANCE_KEY).agg(latest).select(*_BALANCE_KEY, "latest.*")
+        balances.upsert(moves.withColumn(DELETED, F.col("weight") < 0).drop("weight"), label, keys=effect)
+        accounts = effect.select("account_id")
+        episodes.upsert(_revisions(episodes.read(among=accounts), effect, balances.read(among=accounts)), label)
 
     for_each_batch(valid_batches(lake, data_dir, TRANSACTIONS, batches), episodes, update)
     return episodes.read().select(
@@ -69,5 +77,5 @@ def _revisions(stored: DataFrame, effect: DataFrame, current: DataFrame) -> Data
     restarts = materialize(restarts.groupBy("account_id").agg(F.min("first_change").alias("restart")))
     tails = current.join(restarts, "account_id").where(F.struct(*_ORDER) >= F.col("restart"))
     found = find_episodes(materialize(tails.select("account_id", *_ORDER, "balance")))
-    deletions = doubtful.select("start_txn_id", F.lit(True).alias(DELETED))
+    deletions = doubtful.select(*_EPISODE_KEY, F.lit(True).alias(DELETED))
     return found.unionByName(deletions, allowMissingColumns=True)

@@ -12,7 +12,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.sources.change_tables import ChangeTable
+from tellerlake.sources.scratch import persisted
 from tellerlake.sources.tables import Table
+from tellerlake.sources.versioned import VersionedTable
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,7 +49,18 @@ def for_each_batch(
 def merge_stream(changes: DataFrame, target: ChangeTable) -> None:
     """Merge the available changes into a type 1 or type 2 table."""
     target.declare(changes)
-    for_each_batch(changes, target.store, target.merge)
+
+    def merge(batch: DataFrame, label: str) -> None:
+        with persisted(batch):
+            target.merge(batch, label)
+
+    for_each_batch(changes, target.store, merge)
+
+
+def append_stream(rows: DataFrame, target: VersionedTable) -> None:
+    """Append the available rows, each batch once."""
+    target.declare(rows.schema)
+    for_each_batch(rows, target, target.append)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -17,8 +17,8 @@ from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators import scd
 from tellerlake.sources.change_tables import ChangeTable, HistoryTable
-from tellerlake.streaming.landed import BATCHES, landed_stream, valid_batches
-from tellerlake.streaming.runner import merge_stream
+from tellerlake.streaming.landed import BATCHES, valid_batches
+from tellerlake.streaming.runner import append_stream, merge_stream
 
 
 def enrich_customers(
@@ -76,9 +76,8 @@ def scd2_customers(
 
 
 def _enriched(lake: Lakehouse, data_dir: str, feed: Feed, clock: Clock) -> DataFrame:
-    valid = feed.rules.enforce(feed.clean(landed_stream(lake.spark, data_dir, feed), clock))
     table = lake.enriched(feed)
-    table.append(feed.enrich(valid, clock))
+    append_stream(feed.enrich(valid_batches(lake, data_dir, feed, 1, clock), clock), table)
     return table.read()
 
 

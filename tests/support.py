@@ -38,6 +38,8 @@ INPUT_SCHEMAS = {
 
 
 def shared_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -17,7 +17,7 @@ SCHEMA = "id int, seq int, value string"
 
 
 def new_table(spark, kind):
-    return kind(VersionedTable(spark, scratch_dir(spark), keys=["id"], compact_after=2), "seq")
+    return kind(VersionedTable(spark, scratch_dir(spark), keys=["id"]), "seq")
 
 
 def plain_history(changes):
@@ -54,11 +54,11 @@ def test_late_change_splits_a_version_that_absorbed_a_resend(spark):
     assert tuples(history.read(), scd.START, scd.END, "value") == [(1, 2, "A"), (2, 3, "B"), (3, None, "A")]
 
 
-def test_merge_writes_only_the_keys_that_change(spark):
+def test_merge_marks_only_the_keys_that_change(spark):
     current = new_table(spark, CurrentTable)
     current.merge(frame(spark, SCHEMA, [(key, 5, "A") for key in range(100)]))
     commit = current.merge(frame(spark, SCHEMA, [(1, 6, "B"), (2, 4, "B"), (3, 5, "A")]))
-    assert tuples(spark.read.parquet(commit.path), "id") == [(1,)]
+    assert tuples(current.store.changed_keys(since=commit.version - 1)) == [(1,)]
 
 
 def test_untracked_columns_open_no_version(spark):

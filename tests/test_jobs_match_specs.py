@@ -64,6 +64,7 @@ def test_only_estimates_samples_and_models_lack_a_spec():
         ("feed_profile", 22),
         ("full_refresh", 0),
         ("layer_reconciliation", 4),
+        ("publish_gold_tables", 0),
         ("rfm_scores", 0),
         ("risk_segment_model", 0),
         ("scd1_customers", 0),

@@ -5,24 +5,30 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tellerlake import cli
-from tellerlake.clock import REPORTING_CLOCK
+from tellerlake.clock import REPORTING_CLOCK, Clock
 from tellerlake.jobs import all_jobs
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.layers.run_log import RunLog
+from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators.expectations import Rule, RuleSet
-from tellerlake.plans.quarantine import quarantine_replay
+from tellerlake.plans.gold_tables import customer_summary
+from tellerlake.plans.quarantine import quarantine_backlog, quarantine_replay
 from tellerlake.streaming.refresh import Refresh
+from tellerlake.streaming.rollback import withdraw
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_matches_spec,
     at,
     csv_lines,
     customer,
+    frame,
     stop_after_writing,
     transaction,
     tuples,
@@ -30,10 +36,10 @@ from tests.support import (
 )
 
 
-def new_refresh(spark, folder, history_dir=None, buckets=None):
+def new_refresh(spark, folder, history_dir=None):
     for feed in ("customers", "transactions"):
         (folder / feed).mkdir()
-    lake = Lakehouse(spark, str(folder / "lake"), buckets)
+    lake = Lakehouse(spark, str(folder / "lake"))
     return Refresh(lake, str(folder / "customers"), str(folder / "transactions"), REPORTING_CLOCK, history_dir)
 
 
@@ -43,13 +49,18 @@ def drop_off(folder, exported, *rows):
     os.utime(path, (at(exported).timestamp(),) * 2)
 
 
-@pytest.mark.parametrize("buckets", [0, 4])
-def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog, buckets):
-    refresh = new_refresh(spark, tmp_path, buckets=buckets)
+def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog):
+    refresh = new_refresh(spark, tmp_path)
     lake, customers, transactions = refresh.lake, tmp_path / "customers", tmp_path / "transactions"
 
+    lake.publish_gold_in("stopping")
+    reader = spark.newSession()
+
     def gold():
-        return tuples(lake.read("gold", "customer_transactions"), "txn_id", "customer_id", "city", "txn_amount")
+        columns = ("txn_id", "customer_id", "city", "txn_amount")
+        stored = tuples(lake.read("gold", "customer_transactions"), *columns)
+        assert tuples(reader.sql("SELECT * FROM stopping.bank_gold_cust_acc_trns_mv"), *columns) == stored
+        return stored
 
     drop_off(customers, "2026-02-01", customer(1), customer(2), customer(4, email="none"))
     owners = {1: 1, 2: 1, 3: 2, 4: 3, 5: 2, 6: 1}
@@ -88,6 +99,58 @@ def test_corrections_refusals_and_a_stop_midway(spark, tmp_path, caplog, buckets
     assert set(tmp_path.rglob("*.parquet")) == stored_files
     assert len(lake.tables()) == 12
 
+    log = {(run, table): counts for run, table, *counts in tuples(RunLog(lake).table_counts())}
+    assert {table: counts for (run, table), counts in log.items() if run == 2} == {
+        "ingest_customers": [8, 5, 0, 0, 0, 0],
+        "validated_customers": [5, 3, 0, 0, 0, 2],
+        "quarantined_customers": [1, 0, 0, 0, 0, 0],
+        "enrich_customers": [5, 3, 0, 0, 0, 0],
+        "scd1_customers": [3, 1, 1, 0, 0, 0],
+        "ingest_transactions": [9, 3, 0, 0, 0, 0],
+        "validated_transactions": [9, 3, 0, 0, 0, 0],
+        "quarantined_transactions": [0, 0, 0, 0, 0, 0],
+        "enrich_transactions": [9, 3, 0, 0, 0, 0],
+        "scd2_transactions": [9, 3, 3, 0, 0, 0],
+        "customer_transactions": [5, None, None, None, 0, 0],
+        "customer_summary": [3, None, None, None, 0, 0],
+    }
+    assert len(log) == 36 and log[1, "validated_customers"] == [2, 2, 0, 0, 1, 0]
+    assert not any(any(counts[1:]) for (run, _), counts in log.items() if run == 3)
+
+
+def test_gold_follows_a_huge_amount_a_replay_and_a_rollback(spark, tmp_path):
+    refresh = new_refresh(spark, tmp_path)
+    lake, customers, transactions = refresh.lake, tmp_path / "customers", tmp_path / "transactions"
+    summary = lake.customer_summary()
+
+    def credits():
+        return tuples(summary.read(), "customer_id", "total_credit")
+
+    drop_off(customers, "2026-02-01", customer(1), customer(2), customer(3, income_range="Very High"))
+    drop_off(transactions, "2026-02-01", *(transaction(key, 5.0, customer_id=key) for key in (1, 2, 3)))
+    refresh.run()
+    drop_off(transactions, "2026-02-02", transaction(1, 1e17), transaction(4, 1e17))
+    refresh.run()
+    assert credits() == [(1, 2e17), (2, 5.0)]
+    assert tuples(summary.changed_keys(since=1)) == [(1,)]
+
+    quarantine_replay(spark, lake.root)
+    assert credits() == [(1, 2e17), (2, 5.0), (3, 5.0)]
+    assert quarantine_backlog(spark, lake.root).isEmpty()
+
+    batches = frame(spark, "feed string, batch_date date", [("transactions", date(2026, 2, 2))])
+    assert tuples(withdraw(lake, batches)) == [
+        ("transactions", 1, 1, 1, "reverted", at("2026-02-01")),
+        ("transactions", 4, 1, 0, "removed", None),
+    ]
+    cli.main(["rollback", "--lake", lake.root, "--feed", "transactions", "--day", "2026-02-02"])
+    refresh.run()
+    assert credits() == [(1, 5.0), (2, 5.0), (3, 5.0)]
+    assert [table(TRANSACTIONS).read().count() for table in (lake.landing, lake.cleaned, lake.enriched)] == [5, 3, 3]
+
+    later = customer_summary(spark, lake.root, clock=Clock.on(date(2030, 5, 17)))
+    assert tuples(later, "customer_id", "customer_age") == [(1, 50), (2, 50), (3, 50)]
+
 
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
@@ -147,5 +210,17 @@ def test_command_line_refreshes_and_reports(spark, tmp_path, capsys):
     cli.main(["refresh", *sources, "--lake", refresh.lake.root, "--as-of", "2030-05-17"])
     cli.main(["run", "dashboard_kpis", "--data", refresh.lake.root, "--output", str(tmp_path / "kpis")])
     assert tuples(spark.read.parquet(str(tmp_path / "kpis"))) == [(1, 1, 0, 25.0, 0.0, 50.0)]
+    export = ["export", "--lake", refresh.lake.root, "--target", str(tmp_path / "export")]
+    for city, rows in (("NORTHBY", 11), ("Northby", 6)):
+        capsys.readouterr()
+        cli.main([*export, "--filter", f"city={city}"])
+        assert spark.read.parquet(capsys.readouterr().out.strip()).count() == rows
+    with pytest.raises(SystemExit):
+        cli.main([*export, "--filter", "town=NORTHBY"])
+    with pytest.raises(SystemExit, match="takes no choices"):
+        cli.main(["run", "feed_profile", "--data", refresh.lake.root, "--filter", "city=NORTHBY"])
+    with pytest.raises(FileNotFoundError):
+        cli.main([*export, "--lake", str(tmp_path / "nowhere")])
+
     cli.main(["list"])
     assert "customer_summary" in capsys.readouterr().out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,13 +11,22 @@ from tellerlake.clock import REPORTING_CLOCK
 from tellerlake.jobs import all_jobs
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.layers.lakehouse import Lakehouse
+from tellerlake.sources import folders
 from tellerlake.sources.tables import Table
 from tellerlake.streaming.bronze import publish_valid, validated_customers
 from tellerlake.streaming.daily_flows import stream_daily_flows
 from tellerlake.streaming.landed import landed_stream
 from tellerlake.streaming.silver import scd1_customers
 from tests.odd_rows import odd_tables
-from tests.support import append_input, assert_matches_spec, customer, stop_after_writing, tuples, write_inputs
+from tests.support import (
+    append_input,
+    assert_matches_spec,
+    customer,
+    stop_after_writing,
+    transaction,
+    tuples,
+    write_inputs,
+)
 
 JOBS = all_jobs()
 CUSTOMER_ROWS, TRANSACTION_ROWS = (odd_tables()[name] for name in ("landing_customers", "landing_transactions"))
@@ -101,6 +112,36 @@ def test_violations_are_counted_per_rule(spark, tmp_path):
     rows = [customer(1), customer(2, phone_number=None), customer(3, phone_number="1")]
     data_dir = write_inputs(tmp_path, landing_customers=rows)
     lake = Lakehouse(spark)
-    counts = publish_valid(lake, CUSTOMERS, landed_stream(spark, data_dir, CUSTOMERS), REPORTING_CLOCK)
+    counts = publish_valid(lake, CUSTOMERS, landed_stream(lake, data_dir, CUSTOMERS), REPORTING_CLOCK)
     assert counts == {rule.name: 0 for rule in CUSTOMERS.rules} | {"valid_phone": 1, "valid_phone_number_lenght": 2}
     assert tuples(lake.violations(CUSTOMERS)) == sorted((REPORTING_CLOCK.run_time, *count) for count in counts.items())
+
+
+def test_counts_survive_a_stop_and_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_BATCH_BYTES", 1)
+    forgetful = spark.newSession()
+    forgetful.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for key in range(4):
+        data_dir = append_input(tmp_path, "landing_customers", [customer(key), customer(key, email=None)])
+    lake = Lakehouse(forgetful)
+    with stop_after_writing("customers_cleaned"), pytest.raises(StreamingQueryException, match="stopped by the test"):
+        validated_customers(forgetful, data_dir, lake.root)
+
+    assert validated_customers(forgetful, data_dir, lake.root).count() == 4
+    assert tuples(lake.violations(CUSTOMERS).where("violations > 0"), "rule", "violations") == [("valid_email", 1)] * 4
+
+
+@pytest.mark.parametrize("job", [scd1_customers, validated_customers])
+def test_replaced_input_file_is_an_error(spark, tmp_path, job):
+    lake = Lakehouse(spark)
+    job(spark, write_inputs(tmp_path, landing_customers=[customer(1)]), lake.root)
+    with pytest.raises(ValueError, match="has changed"):
+        job(spark, write_inputs(tmp_path, landing_customers=[customer(1), customer(2)]), lake.root)
+
+
+def test_daily_total_recovers_when_an_absurd_amount_is_corrected(spark, tmp_path):
+    lake = Lakehouse(spark)
+    data_dir = append_input(tmp_path, "landing_transactions", [transaction(1, 1e300), transaction(2, 2.0)])
+    assert math.isnan(stream_daily_flows(spark, data_dir, lake.root).first().total_credit)
+    append_input(tmp_path, "landing_transactions", [transaction(1, 1.0, "2025-06-03")])
+    assert tuples(stream_daily_flows(spark, data_dir, lake.root), "txn_count", "total_credit") == [(2, 3.0)]

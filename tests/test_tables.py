@@ -1,22 +1,22 @@
 from __future__ import annotations
 
-import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tellerlake.sources.change_tables import CurrentTable
 from tellerlake.sources.scratch import scratch_dir
 from tellerlake.sources.versioned import DELETED, VersionedTable
-from tests.support import frame, physical_plan, planning_for_large_tables, tuples
+from tests.support import frame, tuples
 
 SCHEMA = "id bigint, value string"
 
 
-@pytest.fixture(params=[0, 4], ids=["plain", "bucketed"])
-def table(request, spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "a bank's table"), keys=["id"], compact_after=3, buckets=request.param)
+@pytest.fixture
+def table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "a bank's table"), keys=["id"])
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
     return table
 
@@ -42,19 +42,25 @@ def test_label_is_written_only_once(spark, table):
     assert tuples(table.read()) == [(1, "x"), (2, "b")]
 
 
-def test_compaction_keeps_rows_deletions_and_versions(spark, table):
+def test_rewriting_keeps_rows_deletions_and_versions(spark, table):
+    assert table.obsolete_paths() == []
     table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", [(1, None, True), (3, "c", None), (3, "d", False)]))
     table.upsert(frame(spark, SCHEMA, [(0, "e")]))
-    assert table.obsolete_paths() == []
     table.upsert(frame(spark, SCHEMA, [(0, "f")]))
-    assert len(table.obsolete_paths()) == 4
+    assert len(table.obsolete_paths()) == 3
     assert tuples(table.read()) == [(0, "f"), (2, "b"), (3, "c"), (3, "d")]
-    assert tuples(table.read(since=1, until=3)) == [(3, "c"), (3, "d")]
+    assert tuples(table.read(since=1, version=3)) == [(0, "e"), (3, "c"), (3, "d")]
+    assert set(tuples(table.changed_keys(since=1))) == {(0,), (1,), (3,)}
 
 
-def test_lookup_by_another_column_does_not_revive_replaced_rows(spark, table):
-    table.upsert(frame(spark, SCHEMA, [(1, "x"), (3, "a")]))
-    assert tuples(table.read(among=frame(spark, "value string", [("a",)]))) == [(3, "a")]
+def test_deleting_rewrites_only_the_batches_concerned(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "a log"))
+    for rows in ([(1, "a")], [(2, "b"), (3, None)], [(4, "b")]):
+        table.append(frame(spark, SCHEMA, rows))
+    first, *others = table.current_paths()
+    table.delete(F.col("value") == "b")
+    assert tuples(table.read()) == [(1, "a"), (3, None)]
+    assert first in table.current_paths() and table.obsolete_paths() == others
 
 
 def test_other_columns_are_refused(spark, table):
@@ -62,18 +68,28 @@ def test_other_columns_are_refused(spark, table):
         table.replace(frame(spark, "id bigint, value int", [(1, 1)]))
 
 
-def test_bucketed_rows_are_not_shuffled_by_a_lookup(spark, tmp_path):
-    written = VersionedTable(spark, str(tmp_path), keys=["id"], buckets=8)
-    for version in range(3):
-        written.upsert(frame(spark, SCHEMA, [(key, str(version)) for key in range(version, 50, version + 1)]))
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"], ids=["dense", "sparse"])
+def test_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path, key):
+    def rows(start, end, sequence):
+        return spark.range(start, end).selectExpr(f"{key} AS id", f"{sequence} AS seq", f"'{sequence}' AS value")
+
+    current = CurrentTable(VersionedTable(spark, str(tmp_path), keys=["id"]), "seq")
+    current.merge(rows(0, 600_000, 1))
+    before, batch = current.store.current_paths(), rows(599_999, 600_001, 2)
+    assert len(before) >= 20
+    assert len(current.read(among=batch.select("id")).inputFiles()) <= 2
+
+    current.merge(batch)
+    assert len(set(before) - set(current.store.current_paths())) <= 2
+    assert tuples(current.read().groupBy("value").count()) == [("1", 599_999), ("2", 2)]
+
 
-    with planning_for_large_tables(spark):
-        found = VersionedTable(spark, str(tmp_path), keys=["id"]).read(among=spark.range(4))
-        assert tuples(found) == [(0, "0"), (1, "1"), (2, "2"), (3, "1")]
-        shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(found))
-    assert shuffled
-    assert not any("value" in columns for columns in shuffled)
-    assert not [name for name in spark.catalog.listTables() if not name.isTemporary]
+def test_leading_key_with_a_third_of_the_rows_spans_several_ranges(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["owner", "id"])
+    table.replace(spark.range(450_000).selectExpr("if(id % 3 = 0, 500, id % 1000 * 2 + 1) AS owner", "id"))
+    busy, quiet = (table.read(among=frame(spark, "owner bigint", [(owner,)])) for owner in (500, 1501))
+    assert (busy.count(), quiet.count()) == (150_000, 300)
+    assert len(quiet.inputFiles()) <= 2 and 4 <= len(busy.inputFiles()) <= 9
 
 
 def session_with(master, settings):
