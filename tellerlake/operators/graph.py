@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import heavy_keys, salted_join
 from tellerlake.sources.scratch import materialize
 
+# Up to this many edges, the shortcuts that replace a vertex are no more than its edges.
+_MAX_BYPASSED_DEGREE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as pairs of integer ids in two columns.
@@ -64,33 +67,83 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from many sources at once, where members of one group are neighbours.
+    """Shortest paths from many sources at once, where members of one group are neighbours.
 
     `memberships` has a node and a group column, `sources` a node column. Returns `node`, `hops` and
-    `source`, the least among the nearest, for every node that can reach one. The search passes
-    through the groups, so a group of n members costs n rows, not n squared.
+    `source`, the least among the nearest, for every node that can reach one. Groups are vertices too,
+    so a group of n members costs n edges, not n squared.
+
+    Every pass takes vertices out of the graph: the nearest ones, whose distance is final, and a fixed
+    share of those with few edges, which shortcuts replace. So a chain of n nodes takes about log n
+    passes. The bypassed vertices then get their distances from their neighbours, last removed first.
     """
-    memberships = memberships.toDF("node", "group").distinct()
-    large_groups = materialize(heavy_keys(memberships, "group"))
-    needs_salt = not large_groups.isEmpty()
-
-    def join_groups(members: DataFrame, per_group: DataFrame) -> DataFrame:
-        if needs_salt:
-            return salted_join(members, per_group, "group", large_groups, spread_by="node")
-        return members.join(per_group, "group")
-
-    shared = materialize(join_groups(memberships, memberships.groupBy("group").count().where("count > 1")))
-
-    def neighbours(level: DataFrame) -> DataFrame:
-        groups = level.join(shared, "node").groupBy("group").agg(F.min("source").alias("source"))
-        return join_groups(shared, groups).select("node", "source")
-
-    levels = [materialize(sources.toDF("node").distinct().withColumn("source", F.col("node")))]
-    while not levels[-1].isEmpty():
-        # A neighbour of the last level is new, in that level, or in the one before.
-        seen = reduce(DataFrame.unionByName, levels[-2:]).withColumn("seen", F.lit(True))
-        reached = neighbours(levels[-1]).withColumn("seen", F.lit(False)).unionByName(seen)
-        nearest = reached.groupBy("node").agg(F.min("source").alias("source"), F.bool_or("seen").alias("seen"))
-        levels.append(materialize(nearest.where(~F.col("seen")).drop("seen")))
-    numbered = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+    memberships = materialize(memberships.toDF("node", "group").distinct())
+    shared = materialize(memberships.groupBy("group").count().where("count > 1"))
+    node, group = _vertex("node", is_group=False), _vertex("group", is_group=True)
+    both_ways = F.array(*(F.struct(a.alias("vertex"), b.alias("other")) for a, b in ((node, group), (group, node))))
+    edges = memberships.join(shared, "group", "left_semi").select(F.inline(both_ways), F.lit(1).alias("length"))
+    # A row without `other` is a known way from a `source` to the vertex.
+    starts = sources.toDF("node").select(node.alias("vertex"), F.lit(0).alias("length"), F.col("node").alias("source"))
+    graph = materialize(edges.unionByName(starts.distinct(), allowMissingColumns=True))
+
+    removals = []
+    while (nearest := graph.where("other IS NULL").agg(F.min("length")).first()[0]) is not None:
+        removals.append(materialize(_removable(graph, nearest, seed=len(removals))))
+        graph = materialize(_without(graph, removals[-1]))
+
+    reached = [graph.drop("other").limit(0)]
+    for removed in reversed(removals):
+        edges = removed.select("vertex", F.inline("edges"))
+        known = removed.where("way IS NOT NULL").select("vertex", "way.*")
+        neighbours = reduce(DataFrame.union, reached, known).toDF("other", "distance", "source")
+        onward = edges.join(neighbours, "other").select("vertex", F.col("distance") + F.col("length"), "source")
+        reached.append(materialize(_shortest(known.union(onward), "vertex")))
+    nodes = reduce(DataFrame.union, reached).where("NOT vertex.is_group")
+    return nodes.select(F.col("vertex.id").alias("node"), F.shiftright("length", 1).alias("hops"), "source")
+
+
+def _vertex(column: str, is_group: bool) -> Column:
+    return F.struct(F.col(column).cast("long").alias("id"), F.lit(is_group).alias("is_group"))
+
+
+def _removable(graph: DataFrame, nearest: int, seed: int) -> DataFrame:
+    """The vertices to take out, with their best `way`: the `nearest` ones, and those to bypass, with their `edges`.
+
+    A vertex is bypassed only if its hash is below those of its neighbours, so no two are adjacent.
+    """
+    edge = F.when(F.isnotnull("other"), F.struct("other", "length"))
+    vertices = graph.groupBy("vertex").agg(
+        F.min(F.when(F.isnull("other"), F.struct("length", "source"))).alias("way"),
+        F.count("other").alias("degree"),
+        F.min(F.when(F.isnotnull("other"), F.xxhash64("other", F.lit(seed)))).alias("lowest"),
+    )
+    is_final = F.col("way.length").eqNullSafe(nearest)
+    is_low = (F.col("degree") <= _MAX_BYPASSED_DEGREE) & (F.xxhash64("vertex", F.lit(seed)) < F.col("lowest"))
+    bypassed = vertices.where(~is_final & (is_low | (F.col("degree") == 0))).select("vertex", "way")
+    # Rebalanced, so that adaptive execution can split the edges of a huge group on their way past the join.
+    bypassed = bypassed.hint("rebalance").join(graph, "vertex").groupBy("vertex", "way")
+    final = vertices.where(is_final).select("vertex", "way")
+    return bypassed.agg(F.collect_list(edge).alias("edges")).unionByName(final, allowMissingColumns=True)
+
+
+def _without(graph: DataFrame, removed: DataFrame) -> DataFrame:
+    """The same distances among the remaining vertices. Each removed one hands its way on to its neighbours."""
+    spokes = removed.select("way", "edges", F.explode("edges").alias("edge"))
+    handed_on = spokes.where("way IS NOT NULL").selectExpr("edge.other", "NULL", "edge.length + way.length", "way.source")
+    shortcuts = spokes.select("edge", F.inline("edges")).where("other <> edge.other")
+    shortcuts = shortcuts.selectExpr("edge.other AS vertex", "other", "edge.length + length", "NULL")
+    rows = graph.union(handed_on).union(shortcuts).join(removed, "vertex", "left_anti")
+
+    gone = removed.select(F.col("vertex").alias("other"), "way", F.isnull("edges").alias("is_final"))
+    rows = rows.join(gone, "other", "left").where("is_final IS NOT FALSE")
+    rerouted = rows.select(
+        "vertex",
+        F.when(F.isnull("is_final"), F.col("other")).alias("other"),
+        (F.col("length") + F.coalesce("way.length", F.lit(0))).alias("length"),
+        F.coalesce("way.source", "source").alias("source"),
+    )
+    return _shortest(rerouted, "vertex", "other")
+
+
+def _shortest(ways: DataFrame, *keys: str) -> DataFrame:
+    return ways.groupBy(*keys).agg(F.min(F.struct("length", "source")).alias("way")).select(*keys, "way.*")

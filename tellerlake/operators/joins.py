@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.operators.partitioning import piece_count
+from tellerlake.operators.reshape import stack
+from tellerlake.sources.scratch import materialize
 
 # How many keys may be spread. Any other key holds less than one row in this many.
 MAX_HEAVY_KEYS = 4096
 ROWS_PER_PIECE = 50_000
-MAX_BROADCAST_IDS = 2_000_000
+BLOCK_ROWS = 256
 
 
 def heavy_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -42,15 +44,26 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def with_id_among(rows: DataFrame, ids: DataFrame, spread_by: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The rows that match the one column of `ids`, which is counted first.
+def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, whose product no salting of one side can spread.
 
-    Up to `max_broadcast` ids are broadcast, so that no row is shuffled. More take a salted join.
+    Each side of a key is cut into blocks of about `block_rows` by a hash of the row, and every pair of
+    blocks meets in a task of its own. Both sides are read twice, so store ones that are costly.
     """
-    (key,) = ids.columns
-    if ids.count() <= max_broadcast:
-        return rows.join(F.broadcast(ids), key, "left_semi")
-    return salted_join(rows, ids.distinct(), key, heavy_keys(rows, key), spread_by, "left_semi")
+    blocks = {"_left": left, "_right": right}
+    counts = stack("_side", {side: rows.select(*keys) for side, rows in blocks.items()}).groupBy(*keys)
+    counts = counts.agg(*(F.ceil(F.count_if(F.col("_side") == side) / block_rows).alias(side) for side in blocks))
+    frequent = materialize(counts.where("_left * _right > 1"))
+
+    def placed(side: str, other: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(name, F.lit(1)) for name in (side, other))
+        own = F.pmod(F.xxhash64(*blocks[side].columns), own_count)
+        rows = blocks[side].join(frequent, list(keys), "left")
+        rows = rows.withColumns({side: own, other: F.explode(F.sequence(F.lit(0), other_count - 1))})
+        # An explicit number, or adaptive execution would merge the tasks because their input is small.
+        return rows.repartition(piece_count(rows), *keys, *blocks)
+
+    return placed("_left", "_right").join(placed("_right", "_left"), [*keys, *blocks]).drop(*blocks)
 
 
 def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

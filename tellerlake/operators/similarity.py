@@ -20,6 +20,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import blocked_join
 from tellerlake.sources.scratch import materialize
 
 # How many texts may share a signature before they are searched more finely instead.
@@ -36,7 +37,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance
 
     Returns the block columns, `text`, `other_text` and `distance`. Each pair comes once, and each
     text is paired with itself too. Distances count code points over the whole text. `crowd`
-    affects only the speed: the finest search joins every signature, however common.
+    affects only the speed: the finest search joins every signature, however common, in blocks.
     """
     keys = [*block, "signature"]
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
@@ -52,7 +53,7 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, max_distance
         texts = materialize(crowding.select(*block, F.col("other_text").alias("text")).distinct())
     else:
         shorter, longer = _signed_sides(texts, finest, max_distance)
-        candidates.append(shorter.join(longer, keys))
+        candidates.append(blocked_join(shorter, longer, keys))
     return _verified(reduce(DataFrame.unionByName, candidates).drop("signature"), max_distance)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.layers.books import open_books
 from tellerlake.layers.customers import CUSTOMERS
 from tellerlake.operators.graph import connected_components, nearest_sources
-from tellerlake.operators.joins import heavy_keys, salted_join
+from tellerlake.operators.joins import blocked_join, heavy_keys, salted_join
 from tellerlake.operators.similarity import similar_texts
 from tellerlake.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str, max_distan
     people = materialize(customers.select("customer_id", "dob", F.trim("name").alias("text")).where("text <> ''"))
     others = people.toDF("other_id", "dob", "other_text")
     names = similar_texts(people, ["dob"], "text", max_distance)
-    pairs = names.join(people, ["dob", "text"]).join(others, ["dob", "other_text"])
+    pairs = blocked_join(materialize(names.join(people, ["dob", "text"])), others, ["dob", "other_text"])
     return pairs.where("distance > 0 OR customer_id < other_id").select(
         F.least("customer_id", "other_id").alias("customer_id"),
         F.greatest("customer_id", "other_id").alias("other_customer_id"),

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
+from tellerlake.operators import graph
 from tellerlake.operators.graph import connected_components, nearest_sources
 from tests.support import frame, tuples
 
@@ -39,3 +41,22 @@ def test_search_passes_through_a_huge_group(spark):
     memberships = crowd.union(frame(spark, "node bigint, group int", [(7, 1), (-1, 1)]))
     reached = nearest_sources(memberships, frame(spark, "node bigint", [(-1,)]))
     assert tuples(reached.groupBy("hops", "source").count()) == [(0, -1, 1), (1, -1, 1), (2, -1, 119_999)]
+
+
+def test_long_chain_and_a_tangle_take_few_passes(spark):
+    draw = random.Random(2)
+    chain = draw.sample(range(1001), 1001)
+    groups = [*pairwise(chain), *(draw.sample(range(2000, 2300), draw.choice([2, 2, 3, 6])) for _ in range(150))]
+    sources = [chain[0], chain[-1], *range(2000, 2004)]
+
+    expected, level = {source: (0, source) for source in sources}, sources
+    while level:
+        offers = [(expected[a], b) for group in groups for a in set(group) & set(level) for b in group if b not in expected]
+        level = {node: (hops + 1, source) for (hops, source), node in sorted(offers, reverse=True)}
+        expected |= level
+
+    memberships = frame(spark, "node int, group int", [(node, at) for at, group in enumerate(groups) for node in group])
+    with patch.object(graph, "_removable", wraps=graph._removable) as passes:
+        reached = tuples(nearest_sources(memberships, frame(spark, "node int", zip(sources))))
+    assert reached == sorted((node, *way) for node, way in expected.items())
+    assert (chain[500], 500, min(sources[:2])) in reached and passes.call_count <= 25

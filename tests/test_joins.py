@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tellerlake.operators.joins import as_of_join, heavy_keys, salted_join, with_id_among
+from tellerlake.operators.joins import as_of_join, blocked_join, heavy_keys, salted_join
 from tests.support import frame, largest_task_share, tuples
 
 
@@ -34,10 +34,11 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(facts, lookup):
         salted_join(facts, lookup, "key", heavy_keys(facts, "key"), "id", "full")
 
 
-@pytest.mark.parametrize("max_broadcast", [10, 10_000])
-def test_matching_ids_gives_the_same_rows_with_and_without_a_broadcast(facts, lookup, max_broadcast):
-    ids = lookup.select("key").union(lookup.select("key"))
-    assert tuples(with_id_among(facts, ids, "id", max_broadcast)) == tuples(facts.join(lookup, "key", "left_semi"))
+def test_blocked_join_equals_a_plain_one_and_spreads_a_key_that_is_heavy_on_both_sides(facts):
+    others = facts.where("id % 30 = 0").toDF("other_id", "key")
+    plain, blocked = facts.join(others, "key"), blocked_join(facts, others, ["key"], block_rows=40)
+    assert tuples(blocked, *plain.columns) == tuples(plain)
+    assert largest_task_share(blocked) < 0.15
 
 
 def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark):
