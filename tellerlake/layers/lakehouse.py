@@ -151,6 +151,9 @@ class Lakehouse:
             if not self._audit.has(name := f"{feed.name}_withdrawn/{day}"):
                 self._audit.create(name)
 
+    def has_withdrawals(self) -> bool:
+        return any(self._audit.has(f"{feed.name}_withdrawn") for feed in FEEDS)
+
     def refused_files(self, feed: Feed) -> DataFrame:
         """One row per refused `file_id` and fail `rule`, with its number of `violations`."""
         return self.refusals(feed).read().groupBy("file_id", "rule").agg(F.count("*").alias("violations"))

@@ -129,7 +129,7 @@ def test_gold_follows_a_huge_amount_a_replay_and_a_rollback(spark, tmp_path):
     drop_off(customers, "2026-02-01", customer(1), customer(2), customer(3, income_range="Very High"))
     drop_off(transactions, "2026-02-01", *(transaction(key, 5.0, customer_id=key) for key in (1, 2, 3)))
     refresh.run()
-    drop_off(transactions, "2026-02-02", transaction(1, 1e17), transaction(4, 1e17))
+    drop_off(transactions, "2026-02-02", transaction(1, 10**17), transaction(4, 10**17))
     refresh.run()
     assert credits() == [(1, 2e17), (2, 5.0)]
     assert tuples(summary.changed_keys(since=1)) == [(1,)]
