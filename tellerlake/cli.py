@@ -102,7 +102,7 @@ def _export(options: argparse.Namespace) -> None:
 
 def _rollback(options: argparse.Namespace) -> None:
     spark = _session()
-    batches = spark.range(1).select(F.lit(options.feed).alias("feed"), F.explode(F.lit(options.day)).alias("batch_date"))
+    batches = spark.range(1).withColumns({"feed": F.lit(options.feed), "batch_date": F.explode(F.lit(options.day))})
     withdraw(Lakehouse(spark, options.lake), batches).groupBy("outcome").count().show()
 
 

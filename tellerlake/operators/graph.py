@@ -128,8 +128,8 @@ def _removable(graph: DataFrame, nearest: int, seed: int) -> DataFrame:
 
 def _without(graph: DataFrame, removed: DataFrame) -> DataFrame:
     """The same distances among the remaining vertices. Each removed one hands its way on to its neighbours."""
-    spokes = removed.select("way", "edges", F.explode("edges").alias("edge"))
-    handed_on = spokes.where("way IS NOT NULL").selectExpr("edge.other", "NULL", "edge.length + way.length", "way.source")
+    spokes = removed.select("way.*", "edges", F.explode("edges").alias("edge"))
+    handed_on = spokes.where("source IS NOT NULL").selectExpr("edge.other", "NULL", "edge.length + length", "source")
     shortcuts = spokes.select("edge", F.inline("edges")).where("other <> edge.other")
     shortcuts = shortcuts.selectExpr("edge.other AS vertex", "other", "edge.length + length", "NULL")
     rows = graph.union(handed_on).union(shortcuts).join(removed, "vertex", "left_anti")

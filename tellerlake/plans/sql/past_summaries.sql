@@ -17,7 +17,8 @@ SELECT moment, customer_id, name, gender, city, status, income_range, risk_segme
        count(DISTINCT account_id) AS account_count, count(*) AS txn_count,
        round(sum(if(txn_type = 'CREDIT', amount, 0)), 2)::DOUBLE AS total_credit,
        round(sum(if(txn_type = 'DEBIT', amount, 0)), 2)::DOUBLE AS total_debit,
-       sign(sum(amount)) * ((abs(sum(amount) * 1000000000)::HUGEINT + 5000000 * count(*)) // (10000000 * count(*))) / 100
+       sign(sum(amount))
+           * ((abs(sum(amount) * 1000000000)::HUGEINT + 5000000 * count(*)) // (10000000 * count(*))) / 100
            AS avg_txn_amount,
        min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date, count(DISTINCT txn_channel) AS channels_used
 FROM known_customers JOIN known_transactions USING (moment, customer_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +22,11 @@ def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int |
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **bound)
 
 
+def literal_pattern(path: str) -> str:
+    """Spark reads a path as a glob pattern. This is the pattern that matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """The few small-file operations that tables need. Nothing here deletes anything."""
 

@@ -42,7 +42,7 @@ def holding(ranges: Sequence[KeyRange], prefixes: DataFrame) -> list[KeyRange]:
 
 
 def plan_write(ranges: Sequence[KeyRange], keys: DataFrame, version: int, least_rows: int) -> list[KeyRange]:
-    """The ranges after writing rows with these `keys`. Touched ones get `version`, and are split if they grow too large.
+    """The ranges after writing rows with these `keys`. Touched ones get `version`, and are split if too large.
 
     Ranges grow with the square root of the table, which balances their number against the cost of rewriting one.
     """

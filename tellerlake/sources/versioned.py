@@ -72,8 +72,11 @@ class VersionedTable(Table):
             among = among.select(*self.keys[: len(among.columns)])
             ranges = holding(ranges, among)
         rows = self._scan(self._paths(ranges, since), since).where(~F.col(DELETED))
-        matched = rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
-        return matched.select(*self.schema().names)
+        if among is not None:
+            # Unlike a whole key, a leading part may be hot. After a rebalance, adaptive execution can split it.
+            wanted = among.distinct() if among.columns == self.keys else among.distinct().hint("rebalance")
+            rows = rows.join(wanted, among.columns, "left_semi")
+        return rows.select(*self.schema().names)
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys that were written or removed after a version, possibly repeated."""

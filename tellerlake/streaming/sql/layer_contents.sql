@@ -3,5 +3,6 @@ SELECT table_name, row_count, NULL::TEXT AS key, NULL::TEXT AS content FROM laye
 UNION ALL SELECT 'scd1_customers', NULL, customer_id::TEXT, c::TEXT FROM scd1_customers c
 UNION ALL
 SELECT 'scd2_transactions', NULL, (txn_id, epoch_us(__START_AT))::TEXT,
-       (account_id, customer_id, account_type, balance, txn_date, txn_type, txn_amount, txn_channel, epoch_us(__END_AT))::TEXT
+       (account_id, customer_id, account_type, balance, txn_date, txn_type, txn_amount, txn_channel,
+        epoch_us(__END_AT))::TEXT
 FROM scd2_transactions

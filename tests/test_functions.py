@@ -46,7 +46,8 @@ def test_huge_tiny_and_undefined_amounts_stay_in_their_own_group(spark, ansi):
     session.conf.set("spark.sql.ansi.enabled", ansi)
     rows = frame(session, "id string, amount double", [(name, amount) for name in groups for amount in groups[name]])
     totals = rows.groupBy("id").agg(exact_sum(F.col("amount")).alias("total"), F.count("*").alias("n"))
-    results = {name: rest for name, *rest in tuples(totals, "id", rounded("total"), rounded_mean(totals.total, totals.n))}
+    published = tuples(totals, "id", rounded("total"), rounded_mean(totals.total, totals.n))
+    results = {name: values for name, *values in published}
     defined = {"huge": [1.1e18, 5.5e17], "cancelling": [0.01, 0.0], "fine": [1.0, 1.0]}
     assert {name: results.pop(name) for name in defined} == defined
     assert all(math.isnan(value) for values in results.values() for value in values)

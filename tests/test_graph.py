@@ -51,8 +51,8 @@ def test_long_chain_and_a_tangle_take_few_passes(spark):
 
     expected, level = {source: (0, source) for source in sources}, sources
     while level:
-        offers = [(expected[a], b) for group in groups for a in set(group) & set(level) for b in group if b not in expected]
-        level = {node: (hops + 1, source) for (hops, source), node in sorted(offers, reverse=True)}
+        offers = [(expected[a], b) for group in groups for a in set(group) & set(level) for b in group]
+        level = {b: (hops + 1, source) for (hops, source), b in sorted(offers, reverse=True) if b not in expected}
         expected |= level
 
     memberships = frame(spark, "node int, group int", [(node, at) for at, group in enumerate(groups) for node in group])

@@ -156,7 +156,8 @@ def test_any_channel_can_be_anomalous(spark, tmp_path):
     ]
     scored = transaction_anomaly_scores(spark, write_inputs(tmp_path, landing_transactions=transactions))
     surprise = pytest.approx(np.log((60 + 5 * 60 / 122) / (5 / 122)))
-    assert tuples(scored.where("channel_surprise > 0"), "txn_id", "channel_surprise") == [(160, surprise), (260, surprise)]
+    surprising = scored.where("channel_surprise > 0")
+    assert tuples(surprising, "txn_id", "channel_surprise") == [(160, surprise), (260, surprise)]
 
 
 def test_forecast_learns_from_history_of_any_age(spark, tmp_path):

@@ -39,7 +39,8 @@ def test_gap_is_measured_from_the_rounded_expected_balance(report):
 
 
 def test_filters_match_exactly_and_an_empty_text_is_a_choice(report):
-    customers = [customer(1), customer(2, status="Inactive"), customer(3, status="Pending", city=" Northby"), customer(4)]
+    customers = [customer(1), customer(2, status="Inactive"), customer(3, status="Pending", city=" Northby")]
+    customers.append(customer(4))
     transactions = [transaction(key, amount, customer_id=key) for key, amount in ((1, 5.0), (2, -2.0), (3, 1.0))]
     choices = [{}, {"city": "NORTHBY"}, {"city": "Northby"}, {"city": ""}, {"city": " NORTHBY", "status": "PENDING"}]
     selections = [{"selection_id": number, **chosen} for number, chosen in enumerate(choices)]
@@ -53,7 +54,8 @@ def test_filters_match_exactly_and_an_empty_text_is_a_choice(report):
 
 
 def test_filter_ignores_its_own_choice_and_lists_zeros(report):
-    customers = [customer(1, risk_segment="High"), customer(2, risk_segment="High", gender="M"), customer(3, city="Low")]
+    customers = [customer(1, risk_segment="High"), customer(2, risk_segment="High", gender="M")]
+    customers.append(customer(3, city="Low"))
     options = report("filter_options", customers, [transaction(key, customer_id=key) for key in (1, 2, 3)])
     assert tuples(options.where("field IN ('city', 'gender', 'risk_segment')")) == [
         ("city", "LOW", 0),
@@ -69,7 +71,8 @@ def test_summary_changes_begin_at_the_instant_and_ignore_resends(report):
     customers = [*map(customer, range(1, 6)), customer(3, "2026-02-01", city="New")]
     customers.append(customer(5, "2026-01-31 23:59:59", city="New"))
     transactions = [transaction(key, customer_id=key) for key in (1, 3, 4, 5)]
-    transactions += [transaction(1, -7.0, "2026-02-01", customer_id=2), transaction(4, -10.0, "2026-03-01", customer_id=4)]
+    transactions.append(transaction(1, -7.0, "2026-02-01", customer_id=2))
+    transactions.append(transaction(4, -10.0, "2026-03-01", customer_id=4))
     assert tuples(report("summary_changes", customers, transactions)) == [
         (1, "delete", -1, 0.0, 10.0),
         (2, "insert", 1, 0.0, -7.0),
