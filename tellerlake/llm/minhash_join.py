@@ -5,26 +5,29 @@ hashes to find the buckets with several members. Pairs are never listed per buck
 candidate joins one block of bounded size, with the other members of its largest bucket, and two
 blocks that meet in any bucket form a tile. A task takes a tile, finds the pairs that share a band and
 verifies them on their full n-gram sets. Each pair lies in exactly one tile, so links are counted
-exactly, and a huge group of near copies spreads over as many tasks as it has tiles.
+exactly, and a huge group of near copies spreads over as many tasks as it has tiles. Where only the
+classes are wanted, such a group is first connected through one of its blocks, in linear time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm import corpus
 from tellerlake.operators.graph import connected_components
 from tellerlake.sources.scratch import materialize
 
+_LINKS = "node long, root long, links long"
 _SIGN_BYTES = 1 << 20
 _MATRIX_CELLS = 1 << 22
 
@@ -66,9 +69,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     whole, and a similarity equal to the threshold links. Repeated rows are copies. A class of null ids
     alone has a null id. Other columns are ignored, and an empty table gives an empty result.
     """
+    texts = _distinct_texts(docs)
     keyed = docs.select("doc_id", corpus.text_key(docs).alias("key"))
-    grouped = keyed.join(corpus.lookup_table(_grouped_texts(docs, settings)), "key", "left")
-    return grouped.select(
+    grouped = _grouped(texts, _candidates(docs, texts, settings).links())
+    return keyed.join(corpus.lookup_table(grouped), "key", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -78,9 +82,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows of `docs`, with all their columns, that have the least id of their class. Of tied rows one stays."""
-    texts = materialize(_grouped_texts(docs, settings))
-    alone = corpus.without_keys(docs, corpus.text_key(docs), texts.select("key"))
-    chosen = corpus.lookup_table(texts.where("is_first").select("key", "class_id"))
+    texts = _distinct_texts(docs)
+    grouped = materialize(_grouped(texts, _candidates(docs, texts, settings).connections()))
+    alone = corpus.without_keys(docs, corpus.text_key(docs), grouped.select("key"))
+    chosen = corpus.lookup_table(grouped.where("is_first").select("key", "class_id"))
     firsts = docs.join(chosen, (corpus.text_key(docs) == chosen[0]) & docs["doc_id"].eqNullSafe(chosen[1]), "left_semi")
     one_each = firsts.groupBy(corpus.text_key(docs)).agg(F.first(F.struct("*")).alias("row"))
     return alone.union(one_each.select("row.*"))
@@ -94,7 +99,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
         one, other, jaccard = _verified_pairs(tile, settings)
         return pa.table({"one": tile["node"].take(one), "other": tile["node"].take(other), "jaccard": jaccard})
 
-    pairs = _for_each_tile(docs, texts, settings, listed, "one long, other long, jaccard double")
+    pairs = _candidates(docs, texts, settings).for_each_tile(listed, "one long, other long, jaccard double")
     ids = texts.select("node", "first_id")
     named = pairs.join(ids.toDF("one", "a"), "one").join(ids.toDF("other", "b"), "other")
     return named.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"), "jaccard")
@@ -132,28 +137,19 @@ def band_hashes(texts: pa.Array, settings: JoinSettings) -> np.ndarray:
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each text's `key`, `first_id` and `copies`, and a short `node` number, which storing makes final."""
-    texts = docs.groupBy(corpus.text_key(docs).alias("key")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    equal = docs.groupBy(corpus.text_key(docs).alias("key"))
+    texts = equal.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _grouped(texts: DataFrame, linked: DataFrame) -> DataFrame:
     """`key`, `class_id`, `class_size`, `n_links` and `is_first` of each text that has a copy or a link."""
-    texts = _distinct_texts(docs)
-
-    def summarized(tile: pa.Table) -> pa.Table:
-        one, other, _ = _verified_pairs(tile, settings)
-        ends, partners = np.append(one, other), np.append(other, one)
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, ends, tile["copies"].to_numpy()[partners])
-        roots = _component_roots(len(tile), ends, partners)
-        return pa.table({"node": tile["node"], "root": tile["node"].take(roots), "links": links}).filter(links > 0)
-
-    linked = materialize(_for_each_tile(docs, texts, settings, summarized, "node long, root long, links long"))
+    linked = materialize(linked)
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(linked.select("node", "root")).select("node", "component")
     members = materialize(
         texts.join(links.join(components, "node"), "node", "left")
-        .where("copies > 1 OR links > 0")
+        .where("copies > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "node"))
     )
     classes = members.groupBy("component").agg(
@@ -170,10 +166,63 @@ def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _for_each_tile(
-    docs: DataFrame, texts: DataFrame, settings: JoinSettings, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply `work` to the rows (`node`, `copies`, `bands`, `block`, `text`) of every tile."""
+@dataclass(frozen=True)
+class _Candidates:
+    """The texts that share a bucket with another.
+
+    `members` has each one's `node`, `key`, `copies`, `bytes`, `bands` and `home`, by which blocks are
+    formed. A negative home holds texts already known to be connected. `entries` lists each `bucket` and
+    `node`, and `contents` each `key` and `text`.
+    """
+
+    members: DataFrame
+    entries: DataFrame
+    contents: DataFrame
+    settings: JoinSettings
+
+    def links(self) -> DataFrame:
+        """Per tile and linked `node`: its number of `links` there, and a `root` that it is connected to."""
+        return self.for_each_tile(partial(_summarized, settings=self.settings), _LINKS)
+
+    def connections(self) -> DataFrame:
+        """Enough of `links` to connect the same texts, without comparing a large group with itself in full."""
+        large = materialize(self._in_blocks().where("blocks > 2"))
+        if large.isEmpty():
+            return self.links()
+        first = F.xxhash64("home", F.lit(0).cast("long"))
+        tiles = large.select(F.least("block", first).alias("low"), F.greatest("block", first).alias("high"))
+        found = self._apply(partial(_summarized, settings=self.settings), _LINKS, large, tiles)
+        cores = materialize(connected_components(found.select("node", "root")).select("node", "component"))
+        rehoused = self.members.join(cores, "node", "left").withColumn("home", F.expr("coalesce(-1 - component, home)"))
+        return replace(self, members=rehoused).links().union(cores.withColumn("links", F.lit(0)))
+
+    def for_each_tile(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply `work` to the rows of every two blocks that meet in a bucket."""
+        blocked = materialize(self._in_blocks())
+        met = materialize(self.entries.join(blocked, "node").select("bucket", "home", "block").distinct())
+        homes = met.select("bucket", F.col("home").alias("other_home")).distinct()
+        undecided = met.toDF("bucket", "home", "low").join(homes, "bucket").where("home >= 0 OR home <> other_home")
+        tiles = undecided.join(met.toDF("bucket", "other_home", "high"), ["bucket", "other_home"])
+        return self._apply(work, schema, blocked, tiles.where("low <= high"))
+
+    def _in_blocks(self) -> DataFrame:
+        """The members, each with its `block` and its home's number of `blocks`."""
+        needed = F.greatest(F.count("*") / self.settings.block_texts, F.sum("bytes") / self.settings.block_bytes)
+        large = self.members.groupBy("home").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
+        sized = self.members.join(corpus.lookup_table(large), "home", "left").fillna({"blocks": 1})
+        return sized.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")))
+
+    def _apply(
+        self, work: Callable[[pa.Table], pa.Table], schema: str, blocked: DataFrame, tiles: DataFrame
+    ) -> DataFrame:
+        sides = F.explode(F.array_distinct(F.array("low", "high")))
+        visits = corpus.lookup_table(tiles.select("low", "high").distinct().withColumn("block", sides))
+        rows = self.contents.join(blocked, "key").join(visits, "block")
+        by_tile = rows.select("low", "high", "block", "node", "copies", "bands", "text").groupBy("low", "high")
+        return by_tile.applyInArrow(lambda tile: work(tile), schema)
+
+
+def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> _Candidates:
     keyed = docs.select(corpus.text_key(docs).alias("key"), corpus.or_empty("text").alias("text"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,27 +234,21 @@ def _for_each_tile(
     signed = materialize(signatures.join(texts.drop("first_id"), "key"))
     entries = signed.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
-    entries = materialize(entries.join(corpus.lookup_table(buckets), "bucket"))
-
-    candidates = materialize(_with_blocks(signed, entries, settings))
-    met = materialize(entries.join(candidates, "node").select("bucket", "block").distinct())
-    tiles = met.toDF("bucket", "low").join(met.toDF("bucket", "high"), "bucket").where("low <= high")
-    tiles = tiles.select("low", "high").distinct()
-    visits = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-
-    wanted = keyed.join(corpus.lookup_table(candidates.select("key")), "key", "left_semi").distinct()
-    rows = wanted.join(candidates, "key").join(corpus.lookup_table(visits), "block")
-    return rows.drop("key", "bytes").groupBy("low", "high").applyInArrow(lambda tile: work(tile), schema)
-
+    entries = materialize(entries.join(materialize(buckets), "bucket"))
 
-def _with_blocks(signed: DataFrame, entries: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The candidates, each with a `block` among the texts whose largest bucket has the same leader."""
     homes = entries.groupBy("node").agg(F.max_by("leader", F.struct("size", -F.col("leader"))).alias("home"))
-    housed = materialize(signed.join(homes, "node"))
-    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("bytes") / settings.block_bytes)
-    large = housed.groupBy("home").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
-    return housed.join(corpus.lookup_table(large), "home", "left").withColumn("block", block).drop("home", "blocks")
+    members = materialize(signed.join(homes, "node"))
+    contents = keyed.join(corpus.lookup_table(members.select("key")), "key", "left_semi").distinct()
+    return _Candidates(members, entries, contents, settings)
+
+
+def _summarized(tile: pa.Table, settings: JoinSettings) -> pa.Table:
+    one, other, _ = _verified_pairs(tile, settings)
+    ends, partners = np.append(one, other), np.append(other, one)
+    links = np.zeros(len(tile), np.int64)
+    np.add.at(links, ends, tile["copies"].to_numpy()[partners])
+    roots = _component_roots(len(tile), ends, partners)
+    return pa.table({"node": tile["node"], "root": tile["node"].take(roots), "links": links}).filter(links > 0)
 
 
 def _verified_pairs(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,10 @@ def brute_force(rows):
 
 def mixed_rows():
     base, chain = prose(200, "base").split(), prose(400, "chain").split()
-    edited = [" ".join(f"e{i}" if at % 67 == i % 67 and at < 3 * i else w for at, w in enumerate(base)) for i in range(90)]
+    edited = [
+        " ".join(f"e{i}" if at % 67 == i % 67 and at < 3 * i else word for at, word in enumerate(base))
+        for i in range(90)
+    ]
     texts = [*edited, *(" ".join(chain[8 * i :][:104]) for i in range(12)), *["one copied text"] * 20]
     texts += ["ONE  copied\ntext", "another short text"]
     return [*odd_rows(), *((500 - i, text, "s") for i, text in enumerate(texts))]
@@ -49,10 +52,10 @@ def test_sample_documents(spark):
     assert in_any_order(tuples(similarity_classes(docs))) == in_any_order(expected)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_when_large_groups_are_connected_first(spark):
     rows = mixed_rows()
     docs = with_clashing_columns(documents(spark, rows))
-    kept = keep_one_per_class(docs)
+    kept = keep_one_per_class(docs, JoinSettings(block_texts=8))
     classes = {(class_id, size) for _, class_id, size, _ in brute_force(rows)}
     assert kept.columns == docs.columns
     assert in_any_order(tuples(kept, "doc_id")) == in_any_order((class_id,) for class_id, _ in classes)
