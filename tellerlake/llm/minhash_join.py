@@ -2,7 +2,7 @@
 
 Equal texts are folded first. Each distinct text gets a hash per band, and texts are shuffled on those
 hashes to find the buckets with several members. Pairs are never listed per bucket. Instead every
-candidate joins one block of bounded size, with the other members of its largest bucket, and two
+candidate joins one block of bounded size, with the other texts around a large bucket, and two
 blocks that meet in any bucket form a tile. A task takes a tile, finds the pairs that share a band and
 verifies them on their full n-gram sets. Each pair lies in exactly one tile, so links are counted
 exactly, and a huge group of near copies spreads over as many tasks as it has tiles. Where only the
@@ -236,12 +236,22 @@ def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> _C
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader")).where("size > 1")
     entries = materialize(entries.join(materialize(buckets), "bucket"))
 
-    homes = entries.groupBy("node").agg(F.max_by("leader", F.struct("size", -F.col("leader"))).alias("home"))
-    members = materialize(signed.join(homes, "node"))
+    members = materialize(signed.join(_homes(entries), "node"))
     contents = keyed.join(corpus.lookup_table(members.select("key")), "key", "left_semi").distinct()
     return _Candidates(members, entries, contents, settings)
 
 
+def _homes(entries: DataFrame) -> DataFrame:
+    """Each `node`'s `home`: the leader of the largest bucket that it or a text it meets is in.
+
+    Looking one step further gathers overlapping buckets in one home. As many small homes they would all meet
+    each other, and each meeting would ship their texts again.
+    """
+    own = entries.groupBy("node").agg(F.max(F.struct("size", (-F.col("leader")).alias("rank"))).alias("largest"))
+    offered = materialize(entries.join(own, "node").groupBy("bucket").agg(F.max("largest").alias("largest")))
+    return entries.join(offered, "bucket").groupBy("node").agg((-F.max("largest")["rank"]).alias("home"))
+
+
 def _summarized(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     one, other, _ = _verified_pairs(tile, settings)
     ends, partners = np.append(one, other), np.append(other, one)
