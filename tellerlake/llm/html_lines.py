@@ -16,6 +16,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such class names say what an element has or is about, as "has-sidebar" and "tag-cookies" do, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,});?")
 
@@ -87,8 +89,12 @@ def strip_markup(html: str) -> list[Line]:
 
     total = sum(line.plain_length for line in lines)
     elements = {element for line in lines for element in line.ancestors}
-    # A form or a "with-sidebar" wrapper around the headline and most of the text is the page, not furniture.
+    # A form or a "sidebar-layout" around the main element, or around the headline and most of the text, is the page.
     furniture = {e for e in elements if e.is_furniture and not (e.has_headline and 2 * e.length > total)}
+    for line in lines:
+        tags = [element.tag for element in line.ancestors]
+        if "main" in tags:
+            furniture.difference_update(line.ancestors[: tags.index("main")])
     lines = [line for line in lines if furniture.isdisjoint(line.ancestors)]
     lines = [line for line in lines if line.is_prose or 3 * line.link_length < 2 * len(line.text)]
 
@@ -166,7 +172,7 @@ class _Reader:
         classes = values.get("class", "")
         # A heading's id is usually a slug of its words, which say nothing about its part in the page.
         names = classes if tag in _HEADINGS else f"{classes} {values.get('id', '')}"
-        parts = {part.lower() for part in _NAME_PART.findall(names)}
+        parts = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names))}
         is_header = tag == "header" or "header" in parts
         is_furniture = (
             tag in _FURNITURE

@@ -26,6 +26,8 @@ MENU = "<ul>" + "<li><a href='/x'>Some section</a>" * 12 + "</ul>"
         f"<article>{BODY}<section id='readerComments'><article><p>{OTHER}</p></article></section></article>",
         f"<div><h1>Title</h1><p>{FIRST}<div class='ad-slot'>{OTHER}</div><p>Yes.<p>{SECOND}</div>",
         f"<form><div class='page with-sidebar'><div>{BODY}</div><div class=sidebar>{OTHER}</div></div></form>",
+        f"<div class=sidebar-layout><main>{BODY}</main></div><footer>{OTHER * 9}</footer>",
+        f"<article class='post tag-cookies has-comments'>{BODY}</article><div class=comments>{OTHER * 9}</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td><p>Weather: fine</table>",
         f"<div><div><h1>Title</h1></div><section><p>{FIRST}<p>Yes.</section><section><p>{SECOND}</section></div>",
         f"<title>x</title><script>a='<p>{OTHER}'</script><!-- <p>{OTHER} --><main>{BODY}<p hidden>no</main>",
