@@ -34,7 +34,7 @@ def score_texts(docs: DataFrame, held_out: Column, table_bits: int = 22, common_
     ignored. Without training rows, `base_score` is 0 and a byte costs about eight bits. An empty table
     gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), corpus.or_empty("text").alias("text"))
+    texts = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), corpus.or_empty("text").alias("text"))
     training = texts.where("NOT held_out").select("text")
     counted = training.mapInArrow(_count_words, "word string, n long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.llm import corpus
+from tellerlake.sources.folders import literal_pattern
 from tellerlake.sources.scratch import materialize
 
 Layout = Sequence[Sequence[str]]
@@ -204,9 +205,7 @@ def _rewrite(
 
 def _rows(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
     """Each `row` of the files as a struct, with its `size`, its file's `path`, its `split` and its `index` there."""
-    # Spark lists files as URIs but reads its arguments as glob patterns.
-    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in files]
-    table = spark.read.schema(schema).parquet(*patterns)
+    table = spark.read.schema(schema).parquet(*(literal_pattern(unquote(uri)) for uri in files))
     place = table.metadataColumn("_metadata")
     return table.select(
         F.struct("*").alias("row"),

@@ -6,11 +6,13 @@ WITH texts AS (
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS gram
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS gram
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (SELECT * FROM windows WHERE len(gram) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1), range(5) steps(step)
+    FROM (SELECT * FROM windows WHERE len(gram) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1),
+         range(5) steps(step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -24,11 +26,13 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), ahead AS (
     SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS next
     FROM (
-        SELECT is_item, id, least(len(words), 10) AS width, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT is_item, id, least(len(words), 10) AS width,
+               unnest(words) AS word, generate_subscripts(words, 1) AS place
         FROM texts
     )
 ), windows AS (

@@ -151,7 +151,7 @@ def page_id_of(record_id: Column | str) -> Column:
 
 
 def _record_id(page_id: str) -> Column:
-    return F.concat(F.lit("<urn:page:"), corpus.or_empty(F.col(page_id).cast("string")), F.lit(":"), "digest", F.lit(">"))
+    return F.format_string("<urn:page:%s:%s>", corpus.or_empty(F.col(page_id).cast("string")), "digest")
 
 
 def _normalize(source: str, archive: str, index: str, level: int) -> int:

@@ -24,7 +24,8 @@ def brute_force(doc_id, text):
 
 def test_measures_equal_brute_force(spark, without_broadcasts):
     draw, filler = random.Random(0), [f"w{number}" for number in range(40)]
-    texts = ["".join(draw.choices(["a ", "b ", "#\n", "\n", "a\r\n", "<é> "], k=draw.randint(0, 150))) for _ in range(200)]
+    pieces = ["a ", "b ", "#\n", "\n", "a\r\n", "<é> "]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 150))) for _ in range(200)]
     texts += [" ".join([*"abcde", *filler[:n], *"abcde"]) for n in (39, 40)]
     texts += [" ".join(filler[:n]) for n in (9, 10)] + ["a " * 50_000]
     rows = [*odd_rows(), *((i, text, "s") for i, text in enumerate(texts))]
