@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tellerlake.llm import corpus
 from tellerlake.sources.scratch import materialize
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII. Java tests listed characters in one step, but ranges one by one.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -36,7 +36,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     overlaps = _overlaps(docs, benchmark, window, gram)
     list_bytes = 4 * F.size("hit_words") + 16 * F.size("item_ids") + F.octet_length(F.array_join("item_ids", ""))
     # Lower-casing changes no word's extent, so counting can do without it.
-    n_words = F.regexp_count(corpus.or_empty("text"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    n_words = F.regexp_count(corpus.or_empty("text"), F.lit(WORD))
     counted = docs.select("doc_id", corpus.text_key(docs).alias("key"), n_words.cast("long").alias("n_words"))
     return counted.join(corpus.lookup_table(overlaps, list_bytes), "key", "left").select(
         "doc_id",
@@ -54,17 +54,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 def winnow(words: Column, gram: int, guarantee: int) -> Column:
     """The fingerprints (`gram`, `hash`, `at`) of an array of words; any `guarantee` words in a row hold one."""
     choices = guarantee - gram + 1
+    # The lowest bits of a hash give way to those of its offset, so the least of a few also tells where it lies.
+    low_bits = (1 << (choices - 1).bit_length()) - 1
 
-    def fingerprints(hashes: Column) -> Column:
-        def leftmost_least(start: Column) -> Column:
-            nearby = F.slice(hashes, start + 1, choices)
-            return start + F.array_position(nearby, F.array_min(nearby)).cast("int") - 1
+    def fingerprints(marked: Column) -> Column:
+        def place_of_least(start: Column) -> Column:
+            mark = F.array_min(F.slice(marked, start + 1, choices)).bitwiseAND(low_bits).cast("int")
+            return start + (mark - start).bitwiseAND(low_bits)
 
-        starts = corpus.window_starts(hashes, choices)
-        kept = F.array_distinct(F.transform(starts, leftmost_least)) if choices > 1 else starts
-        return F.transform(kept, lambda at: F.struct(F.lit(gram).alias("gram"), hashes[at].alias("hash"), at.alias("at")))
+        def described(at: Column) -> Column:
+            return F.struct(F.lit(gram).alias("gram"), marked[at].bitwiseAND(~low_bits).alias("hash"), at.alias("at"))
 
-    return corpus.let(corpus.window_hashes(words, gram), fingerprints)
+        kept = F.array_distinct(F.transform(corpus.window_starts(marked, choices), place_of_least))
+        return F.transform(kept, described)
+
+    def mark(value: Column, at: Column) -> Column:
+        return value.bitwiseAND(~low_bits).bitwiseOR(at.bitwiseAND(low_bits))
+
+    hashes = corpus.let(F.transform(words, lambda word: F.xxhash64(word)), lambda ids: corpus.window_hashes(ids, gram))
+    return corpus.let(F.transform(hashes, mark), fingerprints)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
