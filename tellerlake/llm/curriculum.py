@@ -33,7 +33,12 @@ def rotating_schedules(docs: DataFrame, ramps: Sequence[Sequence[float]] = RAMPS
 
 
 def place_documents(
-    docs: DataFrame, schedules: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Every row of `docs`, with its `size` in words, its source's `source_size` and `target`, and `positions`.
 
@@ -41,7 +46,7 @@ def place_documents(
     sources share `budget_share` of all words by the areas under their schedules. No target exceeds
     `max_epochs` times its source's size; the excess goes to the others by weight. `positions` holds
     one moment from 0 to 1 for each time the mix takes the document. Documents are taken whole, however
-    long, so a source misses its target by at most half of one.
+    long, so a source misses its target by at most half of one. Only the `carried` columns are shuffled.
 
     A null source is a source of its own, and one without a schedule gives nothing. A null or empty
     text is never taken. Repeated rows count as separate documents, and ids may be null. The result
@@ -50,7 +55,7 @@ def place_documents(
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     drawn = docs.drop(*_ADDED_COLUMNS).select(
-        F.struct("*").alias("document"),
+        F.struct(*carried).alias("document"),
         _source_key().alias("source_key"),
         F.regexp_count(corpus.or_empty("text"), F.lit(corpus.WORD)).cast("long").alias("size"),
         draw.alias("draw"),
@@ -119,15 +124,13 @@ def _targets(sources: DataFrame, schedules: DataFrame, budget_share: float, max_
     )
     budget = budget_share * (weighted.agg(F.sum("source_size")).first()[0] or 0)
 
-    # Sources fill up in this order. Any guess at how many are full gives too low a level, except the right one.
-    filling = weighted.where("weight > 0").withColumn("full_at", F.col("limit") / F.col("weight"))
-    amounts = filling.unpivot(["full_at", "source_key"], ["limit", "weight"], "measure", "amount")
-    totals = with_running_total(amounts, ["measure"], ["full_at", "source_key"], F.col("amount"))
-    of_limits = F.col("measure") == "limit"
-    budget_left = F.max(F.when(of_limits, budget - F.col("total_before")))
-    weight_left = F.max(F.when(~of_limits, F.greatest(F.col("group_total") - F.col("total_before"), "amount")))
-    guesses = totals.groupBy("source_key").agg((budget_left / weight_left).alias("level"))
-    level = guesses.agg(F.max("level")).first()[0] or 0.0
+    # Raising the level fills some sources, whose excess raises it again, until no further one is full.
+    level, previous = 0.0, -1.0
+    while level > previous * (1 + 1e-12):
+        is_full = F.col("limit") <= level * F.col("weight")
+        shares = weighted.agg(F.sum(F.when(is_full, F.col("limit"))), F.sum(F.when(~is_full, F.col("weight"))))
+        taken, weight_left = shares.first()
+        previous, level = level, (budget - (taken or 0)) / weight_left if weight_left else level
     target = F.least(F.col("limit").cast("double"), level * F.col("weight"))
     return weighted.select("source_key", "source_size", "schedule", target.alias("target"))
 

@@ -65,8 +65,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document and when, in the order of their first use."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    placed = curriculum.place_documents(docs, curriculum.rotating_schedules(docs))
+    docs = read_table(spark, data_dir, "documents")
+    placed = curriculum.place_documents(docs, curriculum.rotating_schedules(docs), carried=["doc_id", "source"])
     taken = F.col("size") * F.size("positions")
     report = placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "positions")
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
