@@ -35,7 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, each as often as the mix takes it: from not at all to three times."""
     # Packed, so that no column of the documents can clash with one that the mix adds.
     packed = docs.select("doc_id", "source", "text", F.struct("*").alias("original"))
-    placed = curriculum.place_documents(packed, curriculum.rotating_schedules(docs))
+    schedules = curriculum.rotating_schedules(docs)
+    placed = curriculum.place_documents(packed, schedules, carried=["doc_id", "source", "original"])
     return curriculum.training_order(placed).select("original.*")
 
 
