@@ -10,6 +10,7 @@ It makes the sums that include it undefined, and no others: null as decimals, Na
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 # One digit short of Spark's widest, so that adding two of them loses no place.
 EXACT = "decimal(37,15)"
+_UNITS = (Decimal(10**12), Decimal(10**5), Decimal("0.01"), Decimal("1e-9"), Decimal("1e-15"))
 
 
 def exact(amount: Column) -> Column:
@@ -25,19 +27,34 @@ def exact(amount: Column) -> Column:
 
 
 def exact_sum(amount: Column) -> Column:
-    """Aggregate: the sum of double amounts as a decimal, in which null counts as 0.
+    """Aggregate: the sum of double amounts as a decimal, in which null counts as 0."""
+    return from_digit_groups([F.sum(group) for group in digit_groups(amount)])
 
-    Ordinary amounts of whole cents are added up as integers, which is several times faster than making a
-    decimal of each. Their high and low bits go separately, so that half a trillion rows cannot overflow.
+
+def digit_groups(amount: Column) -> list[Column]:
+    """An amount as multiples of `_UNITS`, which add up several times faster than wide decimals do.
+
+    Only an amount that is not a modest number of whole cents is made a decimal. The top group is a
+    double, so that it can carry NaN; the others are small enough for half a trillion rows.
     """
-    scaled = F.rint(amount * 100)
-    is_ordinary = (F.abs(amount) < 1e12) & (scaled / 100 == amount)
-    cents = F.when(is_ordinary, scaled).otherwise(0.0).cast("long")
-    high, low = (F.coalesce(F.sum(part), F.lit(0)) for part in (F.shiftright(cents, 24), cents.bitwiseAND(2**24 - 1)))
-    ordinary = (high.cast("decimal(19,0)") * 2**24 + low) * Decimal("0.01")
-    other = F.when(~is_ordinary, amount)
-    others = F.when(F.count(other) == 0, 0).when(F.count(exact(other)) == F.count(other), F.try_sum(exact(other)))
-    return exact(exact(ordinary) + exact(others))
+    amount = F.coalesce(amount, F.lit(0.0))
+    cents = F.rint(amount * 100)
+    is_ordinary = (F.abs(amount) < 1e12) & (cents / 100 == amount)
+    ordinary = [0, (cents / 1e7).cast("long"), cents.cast("long") % 10**7, 0, 0]
+    rests = [exact(amount), *(exact(amount) % unit for unit in _UNITS[:-1])]
+    other = [F.call_function("div", rest, F.lit(unit)) for rest, unit in zip(rests, _UNITS)]
+    other[0] = F.coalesce(other[0], F.lit(float("nan")))
+    return [F.when(is_ordinary, quick).otherwise(general) for quick, general in zip(ordinary, other)]
+
+
+def from_digit_groups(sums: Sequence[Column]) -> Column:
+    """The decimal that sums of `digit_groups` stand for."""
+    top, high, low, fine, finest = (
+        exact(F.coalesce(total, F.lit(0)).try_cast("long") * unit) for total, unit in zip(sums, _UNITS)
+    )
+    is_ordinary = (sums[0] == 0) & (sums[3] == 0) & (sums[4] == 0)
+    rare = F.when(is_ordinary, 0).otherwise(exact(top + exact(fine + finest)))
+    return exact(exact(high + low) + rare)
 
 
 def added(total: Column | str, window: WindowSpec | None = None) -> Column:

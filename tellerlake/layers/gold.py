@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.money import rounded_mean
-from tellerlake.layers.flows import FLOWS, added_flows, flows, with_rounded_flows
+from tellerlake.functions.money import digit_groups, from_digit_groups, rounded_mean
+from tellerlake.layers.flows import FLOWS, with_rounded_flows
+from tellerlake.layers.transactions import CREDIT, DEBIT
 from tellerlake.operators.joins import salted_join
 
 PROFILE = (
@@ -44,11 +45,21 @@ def summarize(transactions: DataFrame, customers: DataFrame, keys: Sequence[str]
     profile travels with a transaction. They are first summed per account and channel, so that only those
     sums are copied for the two distinct counts.
     """
-    cells = transactions.groupBy(*keys, "account_id", "txn_channel").agg(
-        *flows(), F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date")
+    digits = {f"digits_{place}": group for place, group in enumerate(digit_groups(F.col("txn_amount")))}
+    cells = transactions.groupBy(*keys, "account_id", "txn_channel", "txn_type").agg(
+        F.count("*").alias("rows"),
+        F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"),
+        *(F.sum(group).alias(name) for name, group in digits.items()),
     )
+
+    def total(txn_type: str) -> Column:
+        return from_digit_groups([F.sum(F.when(F.col("txn_type") == txn_type, F.col(name))) for name in digits])
+
     activity = cells.groupBy(*keys).agg(
-        *added_flows(),
+        F.sum("rows").alias("txn_count"),
+        total(CREDIT).alias("total_credit"),
+        total(DEBIT).alias("total_debit"),
         F.count_distinct("account_id").alias("account_count"),
         F.count_distinct("txn_channel").alias("channels_used"),
         F.min("first_date").alias("first_txn_date"),

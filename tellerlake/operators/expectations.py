@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.logic import all_of, any_of
 
+VERDICTS = "_verdicts"
+
 
 class Action(StrEnum):
     """What happens when a row does not meet a rule."""
@@ -81,13 +83,13 @@ class RuleSet:
         """The rules that have one of these actions."""
         return RuleSet(*(rule for rule in self if rule.action in actions))
 
-    def verdicts(self) -> Column:
-        """All verdicts on a row, as an array."""
-        return F.array(*(rule.verdict() for rule in self)).cast("array<boolean>")
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add the array `VERDICTS`, so that several outputs can share one evaluation of the rules."""
+        return rows.withColumn(VERDICTS, F.array(*(rule.verdict() for rule in self)).cast("array<boolean>"))
 
-    def reading(self, verdicts: str) -> RuleSet:
-        """The same rules, looking their verdicts up in a column of `verdicts` instead of judging again."""
-        return RuleSet(*(Rule(rule.name, f"{verdicts}[{number}]", rule.action) for number, rule in enumerate(self)))
+    def judged(self) -> RuleSet:
+        """The same rules for the result of `judge`: they look their verdicts up."""
+        return RuleSet(*(Rule(rule.name, f"{VERDICTS}[{number}]", rule.action) for number, rule in enumerate(self)))
 
     def passes(self) -> Column:
         """Whether a row meets every fail and drop rule; never null."""

@@ -13,7 +13,7 @@ from tellerlake.functions.logic import all_of, any_of
 from tellerlake.functions.text import is_blank, is_padded
 from tellerlake.layers.books import open_books
 from tellerlake.layers.feeds import for_both_feeds
-from tellerlake.sources.csv_files import field_text, has_content, split_fields, typed
+from tellerlake.sources.csv_files import has_content, split_fields, typed
 from tellerlake.sources.delivery import LINES_SCHEMA
 from tellerlake.sources.parquet import read_input
 from tellerlake.sources.scratch import materialize
@@ -79,7 +79,7 @@ def audit_files(lines: DataFrame, fields: StructType) -> DataFrame:
         F.when(has_content(line), F.col("line_no")).alias("position"),
         split_fields(line).alias("texts"),
     )
-    texts = {name: field_text(F.col("texts"), at) for at, name in enumerate(fields.names)}
+    texts = {name: F.get("texts", at) for at, name in enumerate(fields.names)}
     width, position = F.size("texts"), F.col("position")
     names_fit = [F.lower(texts[name]) == name for name in fields.names]
     unparsable = [
