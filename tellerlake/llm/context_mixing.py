@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm import corpus
+from tellerlake.llm import arrays
 from tellerlake.sources.scratch import materialize
 
 ORDERS = (1, 2, 3, 4)
@@ -104,7 +104,7 @@ def fit_mixing_model(texts: DataFrame, table_bits: int = 22) -> MixingModel:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in corpus.slices(batches, "text", _COUNT_BYTES):
+    for batch in arrays.slices(batches, "text", _COUNT_BYTES):
         data, offsets = _framed(batch["text"])
         grams = sliding_window_view(data, 8).view("<i8")[: offsets[-1], 0] & (256 ** (_HISTORY + 1) - 1)
         # These would predict the padding before the next text.
@@ -150,13 +150,13 @@ def _train_mixer(grams: pa.Table, counts: np.ndarray) -> pa.Table:
 def _steps(grams: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     """The grams and their counts in small batches, shuffled in a way that their arrival order cannot change."""
     gram, n = grams["gram"].to_numpy().view(np.uint64), grams["n"].to_numpy()
-    batches = np.array_split(np.argsort(corpus.scramble(gram)), -(-len(gram) // _STEP_GRAMS))
+    batches = np.array_split(np.argsort(arrays.scramble(gram)), -(-len(gram) // _STEP_GRAMS))
     return [(gram[chosen], n[chosen]) for chosen in batches]
 
 
 def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end, each after a blank history and before its end byte, and where each frame starts."""
-    data, offsets = corpus.flat_bytes(pc.ascii_lower(texts))
+    data, offsets = arrays.flat_bytes(pc.ascii_lower(texts))
     padding = np.full(len(offsets), _HISTORY + 1)
     padding[0], padding[-1] = _HISTORY, 1 + _STEP_BYTES + 8
     return np.insert(data, np.repeat(offsets, padding), _END), offsets + (_HISTORY + 1) * np.arange(len(offsets))
@@ -174,7 +174,7 @@ def _bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, Iterato
 
     def slots(order: int) -> np.ndarray:
         context = history >> np.uint64(8 * (_HISTORY - order)) | np.uint64(order << 56)
-        return nodes + (corpus.scramble(context) >> spare_bits).view(np.int64)
+        return nodes + (arrays.scramble(context) >> spare_bits).view(np.int64)
 
     return nodes, _SIGNS.take(byte, axis=1, mode="wrap"), map(slots, ORDERS)
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -90,34 +88,3 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     """The rows whose `key` is not in the one column of `unwanted`. `key` must be bound to `rows`."""
     unwanted = lookup_table(unwanted.distinct())
     return rows.join(unwanted, key == unwanted[0], "left_anti")
-
-
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches to at most `max_bytes` of the non-null `column` plus one row, which bounds a task's memory."""
-    for batch in batches:
-        shares = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1) // max_bytes
-        starts = np.flatnonzero(np.diff(shares, prepend=-1))
-        for start, length in zip(starts, np.diff(starts, append=len(batch))):
-            yield batch.slice(start, length)
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all ranges [start, start + length), one range after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null strings or binaries end to end, and the offset of each value and of the end."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def scramble(hashes: np.ndarray) -> np.ndarray:
-    """Spread every bit of unsigned 64-bit values over the others, one to one."""
-    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return mixed

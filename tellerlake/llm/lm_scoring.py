@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm import corpus
+from tellerlake.llm import arrays, corpus
 from tellerlake.llm.context_mixing import MixingModel, fit_mixing_model
 from tellerlake.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def score_texts(docs: DataFrame, held_out: Column, table_bits: int = 22, common_
     common = broadcast(_most_frequent(vocabulary, common_words))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in corpus.slices(batches, "text", _SCORE_BYTES):
+        for batch in arrays.slices(batches, "text", _SCORE_BYTES):
             columns = {name: batch[name] for name in ("doc_id", "held_out")}
             columns["n_bytes"] = pc.binary_length(batch["text"])
             columns["bits"] = MixingModel(*model.value).code_lengths(batch["text"])
@@ -95,8 +95,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in corpus.slices(batches, "text", _COUNT_BYTES):
-        parts = [_words(part["text"])[0] for part in corpus.slices([batch], "text", 1 << 20)]
+    for batch in arrays.slices(batches, "text", _COUNT_BYTES):
+        parts = [_words(part["text"])[0] for part in arrays.slices([batch], "text", 1 << 20)]
         yield pa.record_batch(pc.value_counts(pa.chunked_array(parts)).flatten(), ["word", "n"])
 
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm import corpus
+from tellerlake.llm import arrays, corpus
 from tellerlake.operators.graph import connected_components
 from tellerlake.sources.scratch import materialize
 
@@ -117,9 +117,9 @@ def ngram_hashes(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     words = np.insert(words, np.repeat(np.cumsum(n_words), padded - n_words), 0)
     hashes = np.zeros(len(words) - ngram + 1, np.uint64)
     for offset in range(ngram):
-        hashes = corpus.scramble(hashes + words[offset : offset + len(hashes)])
+        hashes = arrays.scramble(hashes + words[offset : offset + len(hashes)])
     counts = padded - ngram + 1
-    return hashes[corpus.ranges(np.cumsum(padded) - padded, counts)], counts
+    return hashes[arrays.ranges(np.cumsum(padded) - padded, counts)], counts
 
 
 def band_hashes(texts: pa.Array, settings: JoinSettings) -> np.ndarray:
@@ -131,7 +131,7 @@ def band_hashes(texts: pa.Array, settings: JoinSettings) -> np.ndarray:
     for number in range(bands * rows):
         # Multiplying by an odd number permutes the odd 32-bit values.
         np.multiply(values, np.uint32(xxhash.xxh32_intdigest(b"%d" % number, settings.seed) | 1), out=permuted)
-        result[number // rows] = corpus.scramble(result[number // rows] + np.minimum.reduceat(permuted, starts))
+        result[number // rows] = arrays.scramble(result[number // rows] + np.minimum.reduceat(permuted, starts))
     return result.view(np.int64).T
 
 
@@ -226,7 +226,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> _C
     keyed = docs.select(corpus.text_key(docs).alias("key"), corpus.or_empty("text").alias("text"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in corpus.slices(batches, "text", _SIGN_BYTES):
+        for batch in arrays.slices(batches, "text", _SIGN_BYTES):
             bands = pa.array(list(np.ascontiguousarray(band_hashes(batch["text"], settings))))
             yield pa.record_batch([batch["key"], pc.binary_length(batch["text"]), bands], ["key", "bytes", "bands"])
 

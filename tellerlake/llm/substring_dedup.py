@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm import corpus
+from tellerlake.llm import arrays, corpus
 from tellerlake.llm.suffix_array import suffix_arrays
 from tellerlake.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def _shared_segments(texts: DataFrame, length: int, choices: int) -> DataFrame:
     """The segments that may hold a repeat. They are found by bucket alone, and only then given their bytes."""
 
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in corpus.slices(batches, "bytes", _SORT_BYTES):
+        for batch in arrays.slices(batches, "bytes", _SORT_BYTES):
             row, start, _, bucket, is_periodic = cut_segments(batch["bytes"], length, choices)
             columns = [batch["route"].take(row), start.astype(np.int32), bucket, is_periodic]
             yield pa.record_batch(columns, ["route", "start", "bucket", "is_periodic"])
@@ -112,7 +112,7 @@ def cut_segments(texts: pa.Array, length: int, choices: int) -> tuple[np.ndarray
 
     A window holds `choices` anchors. A segment is up to that many windows in a row with the same bucket.
     """
-    data, offsets = corpus.flat_bytes(texts)
+    data, offsets = arrays.flat_bytes(texts)
     count = max(len(data) - length + 1, 0)
     buckets, leads = np.empty(count, np.uint64), np.empty(count, bool)
     for at in range(0, count, _HASH_BYTES):
@@ -129,7 +129,7 @@ def cut_segments(texts: pa.Array, length: int, choices: int) -> tuple[np.ndarray
     rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
     parts = np.where(bounds[:-1] < ends[rows], -(-np.diff(bounds) // choices), 0)
     run = np.repeat(np.arange(len(parts)), parts)
-    starts = bounds[run] + choices * corpus.ranges(np.zeros_like(parts), parts)
+    starts = bounds[run] + choices * arrays.ranges(np.zeros_like(parts), parts)
     windows = np.minimum(bounds[run + 1] - starts, choices)
 
     # Equal windows in one segment need its anchor twice, so the anchor leads a window that is not the last.
@@ -141,7 +141,7 @@ def cut_segments(texts: pa.Array, length: int, choices: int) -> tuple[np.ndarray
 def _anchor_hashes(data: np.ndarray, width: int) -> np.ndarray:
     unit = 8 if width >= 8 else 1
     packed = sliding_window_view(data, unit).view(f"<u{unit}")[:, 0].astype(np.uint64)
-    return corpus.scramble(_by_doubling(packed, unit, width, lambda head, tail: corpus.scramble(head) + tail))
+    return arrays.scramble(_by_doubling(packed, unit, width, lambda head, tail: arrays.scramble(head) + tail))
 
 
 def _by_doubling(values: np.ndarray, width: int, wanted: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -154,8 +154,8 @@ def _by_doubling(values: np.ndarray, width: int, wanted: int, combine: Callable[
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
     """The segments of each row (`owner`, `bytes`), or only those at its `starts` if it has that column."""
-    for batch in corpus.slices(batches, "bytes", _SORT_BYTES):
-        data, offsets = corpus.flat_bytes(batch["bytes"])
+    for batch in arrays.slices(batches, "bytes", _SORT_BYTES):
+        data, offsets = arrays.flat_bytes(batch["bytes"])
         row, start, windows, bucket, is_periodic = cut_segments(batch["bytes"], length, choices)
         begin = offsets[row] + start
         chosen = np.arange(len(row))
@@ -173,11 +173,11 @@ def _equal_neighbours(batches: Iterable[pa.RecordBatch], length: int) -> Iterato
     """Sort the suffixes of each bucket, and report the runs of windows that equal a neighbour in that order."""
     for buckets in _of_similar_size(batches):
         variants = buckets.flatten()
-        data, offsets = corpus.flat_bytes(variants.field("bytes"))
+        data, offsets = arrays.flat_bytes(variants.field("bytes"))
         order = suffix_arrays(data, offsets[buckets.offsets.to_numpy()])
 
         starts_window = np.zeros(len(data), bool)
-        starts_window[corpus.ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
+        starts_window[arrays.ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
         order = order[starts_window[order]]
         is_repeated = np.zeros(len(data), bool)
         windows = sliding_window_view(data, length)
@@ -200,7 +200,7 @@ def _of_similar_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray
     """Buckets to sort side by side. The largest sets the number of steps, so like goes with like."""
     for batch in batches:
         buckets = batch["variants"]
-        _, offsets = corpus.flat_bytes(buckets.flatten().field("bytes"))
+        _, offsets = arrays.flat_bytes(buckets.flatten().field("bytes"))
         sizes = np.diff(offsets[buckets.offsets.to_numpy() - buckets.offsets[0].as_py()])
         by_size = np.argsort(-sizes)
         shares = np.cumsum(sizes[by_size]) // _SORT_BYTES

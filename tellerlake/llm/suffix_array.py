@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tellerlake.llm.corpus import ranges
+from tellerlake.llm.arrays import ranges
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlake.llm import context_mixing
-from tellerlake.llm.corpus import scramble
+from tellerlake.llm.arrays import scramble
 from tellerlake.llm.lm_scoring import score_texts
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, records, split_words, with_clashing_columns
 from tests.support import tuples
