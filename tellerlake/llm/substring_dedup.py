@@ -76,7 +76,7 @@ def _shared_segments(texts: DataFrame, length: int, choices: int) -> DataFrame:
     schema = "route long, start int, bucket long, is_periodic boolean"
     outlines = materialize(texts.select("route", "bytes").mapInArrow(outline, schema))
     shared = outlines.groupBy("bucket").agg(F.sum(1 + F.col("is_periodic").cast("int")).alias("n")).where("n > 1")
-    wanted = outlines.join(corpus.lookup_table(shared.select("bucket")), "bucket", "left_semi")
+    wanted = outlines.join(materialize(shared.select("bucket")), "bucket", "left_semi")
     wanted = wanted.groupBy("route").agg(F.collect_set("start").alias("starts"))
     suspects = texts.join(corpus.lookup_table(wanted, 4 * F.size("starts")), "route").select("owner", "bytes", "starts")
     return suspects.mapInArrow(partial(_segments, length=length, choices=choices), _SEGMENT)
@@ -103,7 +103,7 @@ def _repeated_runs(segments: DataFrame, length: int, choices: int, max_segments:
     copied = variants.where("count > 1").select("variant", F.lit(0), F.lit(None).cast("int"))
     start, last = F.col("start"), F.coalesce("last", "final")
     places = segments.select("variant", "owner", "start", (F.length("bytes") - length).alias("final"))
-    located = places.join(corpus.lookup_table(found.union(copied)), "variant")
+    located = places.join(materialize(found.union(copied)), "variant")
     return located.select("owner", (start + F.col("first")).alias("first"), (start + last).alias("last"))
 
 
