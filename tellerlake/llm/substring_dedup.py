@@ -52,8 +52,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_bucket_segments: int
         corpus.content_key(content).alias("owner"),
         content.alias("bytes"),
     )
-    choices = max(length * 3 // 5, 1)
-    runs = _repeated_runs(_shared_segments(texts, length, choices), length, choices, max_bucket_segments)
+    runs = _repeated_runs(texts, length, max(length * 3 // 5, 1), max_bucket_segments)
     covered = _span(F.col("first"), F.col("last") + length)
     spans = runs.groupBy("owner").agg(F.collect_set(covered).alias("covered"))
     spans = spans.select("owner", _merged(F.col("covered")).alias("removed"))
@@ -82,22 +81,22 @@ def _shared_segments(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return suspects.mapInArrow(partial(_segments, length=length, choices=choices), _SEGMENT)
 
 
-def _repeated_runs(segments: DataFrame, length: int, choices: int, max_segments: int) -> DataFrame:
-    """The `first` and `last` start of each run of repeated windows, within the `owner` of their segment."""
+def _repeated_runs(texts: DataFrame, length: int, choices: int, max_segments: int) -> DataFrame:
+    """The `owner`, and the `first` and `last` start, of each run of repeated windows in the `bytes` of the texts."""
+    segments = _shared_segments(texts, length, choices)
     segments = materialize(segments.withColumn("variant", corpus.content_key(F.col("bytes"))))
     variants = materialize(segments.groupBy("bucket", "variant", "is_periodic").count())
     buckets = variants.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or("is_periodic").alias("is_periodic"))
-    is_crowded = (F.col("n") > max_segments) & F.lit(choices > 1)
-    to_sort = corpus.lookup_table(buckets.where("n > 1 OR is_periodic").select("bucket", is_crowded.alias("is_crowded")))
+    is_crowded = ((F.col("n") > max_segments) & F.lit(choices > 1)).alias("is_crowded")
+    to_sort = corpus.lookup_table(buckets.where("n > 1 OR is_periodic").select("bucket", is_crowded))
 
     contents = segments.join(to_sort.where("NOT is_crowded"), "bucket").groupBy("bucket")
     contents = contents.agg(F.collect_set(F.struct("variant", "bytes")).alias("variants")).select("variants")
     found = contents.mapInArrow(partial(_equal_neighbours, length=length), "variant binary, first int, last int")
     if not (crowded := to_sort.where("is_crowded")).isEmpty():
-        fewer = max(choices // 11, 1)
         pieces = segments.join(crowded, "bucket").select(F.col("variant").alias("owner"), "bytes").distinct()
-        finer = pieces.mapInArrow(partial(_segments, length=length, choices=fewer), _SEGMENT)
-        found = found.union(_repeated_runs(finer, length, fewer, max_segments))
+        pieces = materialize(pieces.withColumn("route", F.xxhash64("owner")))
+        found = found.union(_repeated_runs(pieces, length, max(choices // 11, 1), max_segments))
 
     # A null `last` stands for the whole of a segment that has identical copies.
     copied = variants.where("count > 1").select("variant", F.lit(0), F.lit(None).cast("int"))
@@ -153,20 +152,18 @@ def _by_doubling(values: np.ndarray, width: int, wanted: int, combine: Callable[
 
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
-    """The segments of each row (`owner`, `bytes`), or only those at its `starts` if it has that column."""
+    """The segments of each row (`owner`, `bytes`) that begin at one of its `starts`."""
     for batch in arrays.slices(batches, "bytes", _SORT_BYTES):
         data, offsets = arrays.flat_bytes(batch["bytes"])
         row, start, windows, bucket, is_periodic = cut_segments(batch["bytes"], length, choices)
         begin = offsets[row] + start
-        chosen = np.arange(len(row))
-        if "starts" in batch.schema.names:
-            owners = np.repeat(offsets[:-1], batch["starts"].value_lengths().to_numpy())
-            chosen = np.flatnonzero(np.isin(begin, owners + batch["starts"].flatten().to_numpy()))
+        owners = np.repeat(offsets[:-1], batch["starts"].value_lengths().to_numpy())
+        chosen = np.flatnonzero(np.isin(begin, owners + batch["starts"].flatten().to_numpy()))
         content, end = data.tobytes(), begin + windows + length - 1
         for part in np.array_split(chosen, 1 + len(chosen) * length // (8 * _SORT_BYTES)):
             cut = pa.array((content[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())), pa.binary())
-            columns = [batch["owner"].take(row[part]), start[part].astype(np.int32), bucket[part], is_periodic[part], cut]
-            yield pa.record_batch(columns, ["owner", "start", "bucket", "is_periodic", "bytes"])
+            columns = [batch["owner"].take(row[part]), start[part].astype(np.int32), bucket[part], is_periodic[part]]
+            yield pa.record_batch([*columns, cut], ["owner", "start", "bucket", "is_periodic", "bytes"])
 
 
 def _equal_neighbours(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
