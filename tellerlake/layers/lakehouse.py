@@ -33,8 +33,8 @@ class JoinedTable:
     def path(self) -> str:
         return self.store.path
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        return self.store.read(among).where(KNOWN).drop(KNOWN)
+    def read(self, among: DataFrame | None = None, since: int = 0, version: int | None = None) -> DataFrame:
+        return self.store.read(among, since, version).where(KNOWN).drop(KNOWN)
 
 
 StoredTable = AppendTable | VersionedTable | ChangeTable | JoinedTable

@@ -147,6 +147,8 @@ def test_gold_follows_a_huge_amount_a_replay_and_a_rollback(spark, tmp_path):
     refresh.run()
     assert credits() == [(1, 5.0), (2, 5.0), (3, 5.0)]
     assert [table(TRANSACTIONS).read().count() for table in (lake.landing, lake.cleaned, lake.enriched)] == [5, 3, 3]
+    logged = tuples(RunLog(lake).table_counts().where("run_no = 3"), "table_name", "total_rows")
+    assert dict(logged) == {name: table.read().count() for name, table in lake.tables_by_job().items()}
 
     later = customer_summary(spark, lake.root, clock=Clock.on(date(2030, 5, 17)))
     assert tuples(later, "customer_id", "customer_age") == [(1, 50), (2, 50), (3, 50)]
