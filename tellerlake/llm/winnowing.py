@@ -3,12 +3,14 @@
 Of every few consecutive k-grams of words, the one with the least hash is kept as a fingerprint. Two
 texts that share a whole window of words keep the same k-gram inside it, so joining the fingerprints
 of documents and benchmark items misses no shared window. Each hit is then extended to the windows
-around it, and those are compared with the items' windows as text.
+around it, and those are compared with the items' windows as text. A hit takes the few words around it
+along, so no document is shuffled to meet its hits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from tellerlake.sources.scratch import materialize
 
 # Letters, digits and everything beyond ASCII. Java tests listed characters in one step, but ranges one by one.
 WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+_PIECE_WORDS = 1024
+_SIEVE_CELLS = 1 << 19
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -84,14 +88,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     # At most `window` different lengths.
     lengths = sorted(row.length for row in items.select("length").distinct().collect()) or [window]
 
-    texts = docs.select(corpus.text_key(docs).alias("key"), "text")
-    test_prints = items.select(F.inline(_fingerprints(F.col("words"), gram, lengths))).select("gram", "hash").distinct()
-    training_prints = texts.select("key", F.inline(_fingerprints(_words(), gram, lengths)))
-    hits = training_prints.join(corpus.lookup_table(test_prints), ["gram", "hash"], "left_semi")
-    hits = hits.groupBy("key").agg(F.collect_set(F.struct("gram", "at")).alias("hits"))
+    test_prints = items.select(F.inline(_fingerprints(F.col("words"), gram, lengths))).select("gram", "hash")
+    test_prints = corpus.lookup_table(test_prints.distinct())
+    # Copies of a text are folded before the shuffle.
+    hits = _sifted(_training_prints(docs, gram, lengths), test_prints).distinct().join(test_prints, ["gram", "hash"])
 
-    suspects = texts.join(corpus.lookup_table(hits, 32 * F.size("hits")), "key")
-    extended = suspects.select("key", F.inline(corpus.let(_words(), lambda words: _extend(words, gram, lengths))))
+    windows = corpus.let(F.split("passage", " "), lambda words: _extend(words, gram, lengths))
+    extended = hits.select("key", F.inline(windows))
     matches = extended.join(_item_windows(items), "window")
     found = matches.groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids")
@@ -104,6 +107,44 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     )
 
 
+def _training_prints(docs: DataFrame, gram: int, lengths: Sequence[int]) -> DataFrame:
+    """The texts' fingerprints, each `at` its place in a `passage` that begins with the text's word `first`.
+
+    Texts are cut into pieces that overlap by a window, so that no fingerprint's row refers to a whole long text.
+    """
+    window, at = max(lengths), F.col("at")
+
+    def cut(words: Column) -> Column:
+        def piece(first: Column) -> Column:
+            return F.struct(first.alias("first"), F.slice(words, first + 1, _PIECE_WORDS + window - 1).alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_PIECE_WORDS)), piece)
+
+    texts = docs.select(corpus.text_key(docs).alias("key"), "text")
+    pieces = texts.select("key", F.inline(corpus.let(_words(), cut)))
+    pieces = pieces.withColumn("prints", _fingerprints(F.col("words"), gram, lengths))
+    # From an inner generator Catalyst would infer a filter, and winnow each piece again for it.
+    prints = pieces.select("key", "first", "words", F.inline_outer("prints")).where(at.isNotNull())
+    before = F.least(at, F.lit(window - 1))
+    passage = F.array_join(F.slice("words", at - before + 1, before + window), " ")
+    first = F.col("first") + at - before
+    return prints.select("key", "gram", "hash", first.alias("first"), before.alias("at"), passage.alias("passage"))
+
+
+def _sifted(prints: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All `prints` whose hash is `wanted`, and a few others, without a shuffle.
+
+    The sieve is a blocked Bloom filter of at most `_SIEVE_CELLS` rows, so it can be broadcast for any benchmark.
+    """
+    cell = F.pmod(F.shiftright("hash", 26), F.lit(_SIEVE_CELLS))
+    places = (F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in (8, 14, 20))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passed = prints.withColumn("cell", cell).join(F.broadcast(sieve), "cell")
+    return passed.where(F.col("bits").bitwiseAND(mask) == mask).select(*prints.columns)
+
+
 def _fingerprints(words: Column, gram: int, lengths: Sequence[int]) -> Column:
     """Enough fingerprints for windows of these `lengths`. One that is shorter than `gram` is its own k-gram."""
     guarantees = {min(gram, length): length for length in sorted(lengths, reverse=True)}
@@ -111,17 +152,16 @@ def _fingerprints(words: Column, gram: int, lengths: Sequence[int]) -> Column:
 
 
 def _extend(words: Column, gram: int, lengths: Sequence[int]) -> Column:
-    """Every window (`start`, `length`, `window`) of the words that contains one of the row's `hits`."""
+    """Every window (`start`, `length`, `window`) of a hit's passage that contains the hit."""
 
     def windows_of(length: int) -> Column:
         size = min(gram, length)
-        hits = F.filter("hits", lambda hit: hit["gram"] == size)
-        reach = F.flatten(F.transform(hits, lambda hit: F.sequence(hit["at"] - (length - size), hit["at"])))
-        starts = F.filter(F.array_distinct(reach), lambda start: start.between(0, F.size(words) - length))
+        reach = F.sequence(F.col("at") - (length - size), "at")
+        starts = F.filter(reach, lambda start: (F.col("gram") == size) & start.between(0, F.size(words) - length))
         return F.transform(
             starts,
             lambda start: F.struct(
-                start.alias("start"),
+                (F.col("first") + start).alias("start"),
                 F.lit(length).alias("length"),
                 corpus.window_text(words, start, length).alias("window"),
             ),

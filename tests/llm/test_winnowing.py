@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from tellerlake.llm import winnowing
 from tellerlake.llm.winnowing import drop_contaminated, find_overlaps
 from tests.llm.support import ascii_lower, documents, in_any_order, odd_rows, prose, records, with_clashing_columns
 from tests.support import frame, tuples
@@ -42,6 +43,16 @@ def test_tiny_vocabulary_with_many_tied_hashes(spark, lengths):
     assert in_any_order(result) == in_any_order(brute_force(rows, items))
 
 
+def test_windows_across_pieces_are_found_through_a_full_sieve(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "_PIECE_WORDS", 16)
+    monkeypatch.setattr(winnowing, "_SIEVE_CELLS", 1)
+    items = [(n, prose(n, "item")[::-1]) for n in (3, 7, 10, 40, 900)]
+    rows = [(i, f"{prose(i, i)} {text} {prose(i % 3, 'end')}", "s") for i in range(34) for _, text in items[:4]]
+    result = records(find_overlaps(documents(spark, rows), frame(spark, BENCHMARK, items)))
+    assert all(row["hit_words"] for row in result)
+    assert in_any_order(result) == in_any_order(brute_force(rows, items))
+
+
 def test_odd_rows_on_both_sides(spark, without_broadcasts):
     ending, question = " ".join(prose(30_000, "long").split()[-10:]), prose(30, "question").split()
     items = [(1, None), (2, "?!"), (10, ending), (9, ending), (9, ending), (None, prose(60, "repeated"))]
