@@ -81,14 +81,24 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the least id of their class. Of tied rows one stays."""
+    """The rows of `docs`, with all their columns, that have the least id of their class. Of tied rows one stays.
+
+    The choice is made on keys and ids alone. The texts meet it in one join, in which the ids spread a group of copies.
+    """
     texts = _distinct_texts(docs)
-    grouped = materialize(_grouped(texts, _candidates(docs, texts, settings).connections()))
-    alone = corpus.without_keys(docs, corpus.text_key(docs), grouped.select("key"))
-    chosen = corpus.lookup_table(grouped.where("is_first").select("key", "class_id"))
-    firsts = docs.join(chosen, (corpus.text_key(docs) == chosen[0]) & docs["doc_id"].eqNullSafe(chosen[1]), "left_semi")
-    one_each = firsts.groupBy(corpus.text_key(docs)).agg(F.first(F.struct("*")).alias("row"))
-    return alone.union(one_each.select("row.*"))
+    grouped = corpus.lookup_table(_grouped(texts, _candidates(docs, texts, settings).connections()))
+    name = F.struct(corpus.text_key(docs).alias("key"), docs["doc_id"])
+    members = docs.select(corpus.text_key(docs).alias("key"), "doc_id").join(grouped, "key")
+    stays = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    counted = members.groupBy(F.struct("key", "doc_id").alias("name"), stays.alias("stays")).count()
+    surplus = materialize(counted.where("count > 1 OR NOT stays"))
+
+    kept = corpus.without_keys(docs, name, surplus.select("name"))
+    if (tied := surplus.where("stays").select("name")).isEmpty():
+        return kept
+    tied = corpus.lookup_table(tied)
+    one_each = docs.join(tied, name == tied[0], "left_semi").groupBy(name).agg(F.first(F.struct("*")).alias("row"))
+    return kept.union(one_each.select("row.*"))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
