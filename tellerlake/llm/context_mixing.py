@@ -33,6 +33,9 @@ _NODES = (np.arange(256) + 256) >> np.arange(8, 0, -1)[:, None]
 _SIGNS = ((np.arange(256) >> np.arange(7, -1, -1)[:, None] & 1) * 2 - 1).astype(np.float32)
 _LEVELS = 32
 _PRIOR = np.float32(0.2)
+_SLOTS_PER_GRAM = 8
+# The largest table is broadcast as 128 MB of counts, and as 64 MB of log-odds.
+_LEAST_TABLE_BITS, _MOST_TABLE_BITS = 22, 24
 
 _COUNT_BYTES = 8 << 20
 _STEP_GRAMS = 1024
@@ -75,18 +78,21 @@ class MixingModel(NamedTuple):
         return nats / np.log(2)
 
 
-def fit_mixing_model(texts: DataFrame, table_bits: int = 22) -> MixingModel:
-    """Learn from every byte of the non-null column `text`. The model has `2 ** table_bits` slots at any corpus size.
+def fit_mixing_model(texts: DataFrame, table_bits: int | None = None) -> MixingModel:
+    """Learn from every byte of the non-null column `text`.
+
+    The model has `2 ** table_bits` slots, by default as many as `table_bits_for` gives the corpus.
 
     All that the predictors can see of a position is its byte and the four before, so the corpus is first
     reduced to counts of those grams. Each task trains the mixer on its share of them, and the results
     are averaged by the bytes they stand for.
     """
-    size = (1 << table_bits) + 256
     counted = texts.select("text").mapInArrow(_count_grams, "gram long, n long")
     grams = materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))
+    n_grams = grams.count()
+    size = (1 << (table_bits or table_bits_for(n_grams))) + 256
     # Shares of about a fixed size, whatever the session's partitioning, so that a rerun learns the same model.
-    share = F.pmod(F.xxhash64("gram"), F.lit(1 + grams.count() // (_STEP_GRAMS * _LEAST_STEPS)))
+    share = F.pmod(F.xxhash64("gram"), F.lit(1 + n_grams // (_STEP_GRAMS * _LEAST_STEPS)))
     shares = grams.withColumn("share", share).groupBy("share")
 
     tallies = shares.applyInArrow(lambda part: _count_bits(part, size), "slot int, zeros long, ones long")
@@ -103,6 +109,11 @@ def fit_mixing_model(texts: DataFrame, table_bits: int = 22) -> MixingModel:
     return MixingModel(_log_odds(*counts), *_unpacked(parameters))
 
 
+def table_bits_for(n_grams: int) -> int:
+    """The table grows with the distinct grams while a task can hold it. Beyond that, more contexts share a slot."""
+    return min(max((_SLOTS_PER_GRAM * n_grams).bit_length(), _LEAST_TABLE_BITS), _MOST_TABLE_BITS)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text", _COUNT_BYTES):
         data, offsets = _framed(batch["text"])

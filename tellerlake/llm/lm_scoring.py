@@ -20,7 +20,9 @@ _SCORE_BYTES = 8 << 20
 _MAX_COMMON_WORD_BYTES = 32
 
 
-def score_texts(docs: DataFrame, held_out: Column, table_bits: int = 22, common_words: int = 500_000) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, table_bits: int | None = None, common_words: int = 500_000
+) -> DataFrame:
     """One row per row of `docs`, scored by two models that learn from all rows that are not `held_out`.
 
     `score` is the log10 probability of the text under the mixing model, and `bits_per_byte` its cost per

@@ -64,6 +64,12 @@ def test_random_text_cannot_beat_its_entropy(spark):
     assert 1.99 < fitted.code_lengths(pa.array(texts[:1]))[0] / 5000 < 2.05
 
 
+def test_table_grows_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_LEAST_TABLE_BITS", 10)
+    small, large = (context_mixing.fit_mixing_model(documents(spark, TRAINING[:count])) for count in (1, 60))
+    assert len(large.log_odds) > 4 * len(small.log_odds)
+
+
 @pytest.mark.parametrize("common_words", [0, 300])
 def test_baseline_equals_brute_force(spark, common_words, without_broadcasts):
     rows = [*TRAINING[:30], *odd_rows(), (-1, "BA Ke unseen " + "x" * 100, "s"), (50, "x" * 100, "s")]
