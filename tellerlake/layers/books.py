@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.clock import REPORTING_CLOCK, Clock
 from tellerlake.layers import gold
-from tellerlake.layers.customers import CUSTOMERS, TRACKED
+from tellerlake.layers.customers import CUSTOMERS, DERIVED_FROM, TRACKED
 from tellerlake.layers.feed import SEQUENCE, Feed, as_changes
 from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.layers.transactions import TRANSACTIONS
@@ -57,9 +59,14 @@ class Books:
     def enriched(self, feed: Feed) -> DataFrame:
         return feed.enrich(self.valid(feed), self.clock)
 
-    def customers(self) -> DataFrame:
-        """Each customer's latest valid row, enriched."""
-        return CUSTOMERS.current(self.valid(CUSTOMERS), self.clock.as_of)
+    def customers(self, *columns: str) -> DataFrame:
+        """Each customer's latest valid row, enriched. Naming `columns` gives those and the id, and shuffles less."""
+        valid, fields = self.valid(CUSTOMERS), CUSTOMERS.fields.names
+        if columns:
+            # Ties compare from left to right, so the fields after the last one needed cannot change its value.
+            last = max(fields.index(name) for name in (*columns, *DERIVED_FROM) if name in fields)
+            valid = valid.drop(*fields[last + 1 :])
+        return _narrowed(CUSTOMERS.current(valid, self.clock.as_of), columns)
 
     def customer_history(self) -> DataFrame:
         """The versions of each customer's tracked columns."""
@@ -88,8 +95,9 @@ class Books:
         """The current transactions of known customers, with the customer's columns."""
         return self.join_customers(self.transactions(), self.customers())
 
-    def customer_summary(self) -> DataFrame:
-        return gold.summarize(self.transactions(), self.customers())
+    def customer_summary(self, profile: Sequence[str] = gold.PROFILE) -> DataFrame:
+        """The activity of each customer who has a transaction, beside these columns of their `profile`."""
+        return gold.summarize(self.transactions(), self.customers("customer_id", *profile))
 
 
 class StoredBooks(Books):
@@ -119,8 +127,8 @@ class StoredBooks(Books):
     def enriched(self, feed: Feed) -> DataFrame:
         return self.lake.enriched(feed).read()
 
-    def customers(self) -> DataFrame:
-        return self.lake.customers().read()
+    def customers(self, *columns: str) -> DataFrame:
+        return _narrowed(self.lake.customers().read(), columns)
 
     def transactions(self) -> DataFrame:
         return scd.open_versions(self.transaction_history()).drop(scd.START, scd.END)
@@ -131,5 +139,9 @@ class StoredBooks(Books):
     def customer_transactions(self) -> DataFrame:
         return self.lake.customer_transactions().read().drop(scd.START, scd.END)
 
-    def customer_summary(self) -> DataFrame:
-        return self.lake.customer_summary().read()
+    def customer_summary(self, profile: Sequence[str] = gold.PROFILE) -> DataFrame:
+        return self.lake.customer_summary().read().drop(*(name for name in gold.PROFILE if name not in profile))
+
+
+def _narrowed(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return customers.select(*dict.fromkeys(["customer_id", *columns])) if columns else customers

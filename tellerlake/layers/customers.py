@@ -46,6 +46,9 @@ UPPER_CASED = ("name", "city", "status", "preferred_channel", "income_range", "r
 # The columns whose earlier values the customer history keeps.
 TRACKED = ("city", "status", "income_range", "risk_segment")
 
+# The columns that `derive` reads.
+DERIVED_FROM = ("dob", "join_date")
+
 
 def normalize_case(rows: DataFrame) -> DataFrame:
     """Names and categories in upper case and the email in lower case. Nothing is trimmed."""

@@ -67,4 +67,5 @@ def summarize(transactions: DataFrame, customers: DataFrame, keys: Sequence[str]
     )
     mean = rounded_mean(F.col("total_credit") + F.col("total_debit"), F.col("txn_count"))
     activity = with_rounded_flows(activity.withColumn("avg_txn_amount", mean))
-    return customers.join(activity, list(keys)).select(*keys, *PROFILE, *ACTIVITY)
+    profile = [name for name in PROFILE if name in customers.columns]
+    return customers.join(activity, list(keys)).select(*keys, *profile, *ACTIVITY)

@@ -32,7 +32,7 @@ def behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, se
             share(F.col("channel_type") == PHYSICAL).alias("physical_share"),
         )
     )
-    customers = materialize(behaviour.join(books.customers(), "customer_id", "left_semi"))
+    customers = materialize(behaviour.join(books.customers("customer_id"), "customer_id", "left_semi"))
     standardized = _standardized(customers)
     if segments < 2 or not standardized:
         return customers.withColumn("segment", F.lit(0))

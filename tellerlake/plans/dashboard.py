@@ -42,7 +42,7 @@ _SELECTIONS_SCHEMA = "selection_id bigint, " + ", ".join(f"{field} string" for f
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES) -> DataFrame:
     """The six counters in one row: all, active and inactive customers, credit, debit and average age."""
-    return _counters(_shown(spark, data_dir, choices).agg(*_counter_sums()))
+    return _counters(_shown(spark, data_dir, choices, "status", "customer_age").agg(*_counter_sums()))
 
 
 def kpi_total_customers(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES) -> DataFrame:
@@ -77,12 +77,13 @@ def kpi_average_age(spark: SparkSession, data_dir: str, choices: Choices = NO_CH
 
 def customers_by_gender(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES) -> DataFrame:
     """The bars of the gender chart."""
-    return _shown(spark, data_dir, choices).groupBy("gender").agg(F.count("*").alias("customer_count"))
+    return _shown(spark, data_dir, choices, "gender").groupBy("gender").agg(F.count("*").alias("customer_count"))
 
 
 def customers_by_risk_segment(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES) -> DataFrame:
     """The bars of the risk chart."""
-    return _shown(spark, data_dir, choices).groupBy("risk_segment").agg(F.count("*").alias("customer_count"))
+    shown = _shown(spark, data_dir, choices, "risk_segment")
+    return shown.groupBy("risk_segment").agg(F.count("*").alias("customer_count"))
 
 
 def credit_by_year(spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES) -> DataFrame:
@@ -112,7 +113,8 @@ def customer_detail(
     spark: SparkSession, data_dir: str, choices: Choices = NO_CHOICES, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """All pages of the customer table, in order of `customer_id`."""
-    return _pages(materialize(_shown(spark, data_dir, choices).select("customer_id", *DETAIL_FIELDS)), page_size)
+    shown = _shown(spark, data_dir, choices, *DETAIL_FIELDS)
+    return _pages(materialize(shown.select("customer_id", *DETAIL_FIELDS)), page_size)
 
 
 def filter_options(spark: SparkSession, data_dir: str, choices: Choices = OPENING_CHOICES) -> DataFrame:
@@ -192,8 +194,10 @@ def matches(choices: Choices) -> Column:
     return all_of(F.col(field) == value for field, value in choices.items() if value is not None)
 
 
-def _shown(spark: SparkSession, data_dir: str, choices: Choices) -> DataFrame:
-    return open_books(spark, data_dir).customer_summary().where(matches(choices))
+def _shown(spark: SparkSession, data_dir: str, choices: Choices, *profile: str) -> DataFrame:
+    """The summary rows that meet the `choices`, with only as much of the profile as they and the tile need."""
+    is_shown = matches(choices)
+    return open_books(spark, data_dir).customer_summary([*profile, *choices]).where(is_shown)
 
 
 def _saved_selections(spark: SparkSession, data_dir: str) -> DataFrame:

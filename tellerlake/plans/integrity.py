@@ -20,7 +20,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions that gold leaves out, and whether their customer was rejected or never sent."""
     books = open_books(spark, data_dir)
     sent = books.landed(CUSTOMERS).select("customer_id", F.lit(False).alias("is_current"))
-    current = books.customers().select("customer_id", F.lit(True).alias("is_current"))
+    current = books.customers("customer_id").withColumn("is_current", F.lit(True))
     standing = sent.unionByName(current).groupBy("customer_id").agg(F.max("is_current").alias("is_current"))
     orphans = books.join_customers(books.transactions(), standing, "left").where("is_current IS NOT TRUE")
     reason = F.when(F.col("is_current").isNull(), "customer_unknown").otherwise("customer_quarantined")
