@@ -10,6 +10,7 @@ from tellerlake.jobs import all_jobs
 from tests.support import (
     customer,
     largest_task_share,
+    physical_plan,
     planning_for_large_tables,
     transaction,
     tuples,
@@ -38,6 +39,15 @@ def test_gap_is_measured_from_the_rounded_expected_balance(report):
     ]
 
 
+def test_a_chart_breaks_ties_on_earlier_fields_and_shuffles_no_later_ones(report):
+    customers = [customer(1, name="Ann", gender="M"), customer(1, name="Bea", gender="F")]
+    customers += [customer(2, gender="F", occupation="Welder"), customer(2, gender="M", occupation="Actor")]
+    chart = report("customers_by_gender", customers, [transaction(key, customer_id=key) for key in (1, 2)])
+    assert tuples(chart) == [("FEMALE", 1), ("MALE", 1)]
+    tie_breaks = [line for line in physical_plan(chart).splitlines() if "partial_max(struct(" in line]
+    assert any("gender" in line for line in tie_breaks) and not any("occupation" in line for line in tie_breaks)
+
+
 def test_filters_match_exactly_and_an_empty_text_is_a_choice(report):
     customers = [customer(1), customer(2, status="Inactive"), customer(3, status="Pending", city=" Northby")]
     customers.append(customer(4))
