@@ -1,9 +1,10 @@
-"""What the corpus operators share: input tables, words, content keys and size-checked lookups."""
+"""What the corpus operators share: input tables, words, content keys, size-checked lookups and key filters."""
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tellerlake.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 48 << 20
 _ROW_BYTES = 64
+SIEVE_CELLS = 1 << 19
+# At this load a sieve lets about one stranger in six through. Much fuller, it no longer pays for itself.
+_MAX_KEYS_PER_CELL = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,7 +88,44 @@ def lookup_table(rows: DataFrame, extra_bytes: Column | None = None) -> DataFram
     return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored
 
 
+def with_keys(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key`, a short value, is in the one column of `wanted`. A null key is in no table."""
+    return _filtered(rows, key, wanted, "left_semi")
+
+
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is not in the one column of `unwanted`. `key` must be bound to `rows`."""
-    unwanted = lookup_table(unwanted.distinct())
-    return rows.join(unwanted, key == unwanted[0], "left_anti")
+    """The rows that `with_keys` leaves out."""
+    return _filtered(rows, key, unwanted, "left_anti")
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+    """`rows` with `may_match`: true if a row of `wanted` has the same 64-bit `hashed`, and for a few others.
+
+    The sieve is a blocked Bloom filter of at most `SIEVE_CELLS` rows. It can be broadcast however much is
+    wanted, so `rows` are not shuffled.
+    """
+    cell = F.pmod(F.shiftright(hashed, 26), F.lit(SIEVE_CELLS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (8, 14, 20))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    met = rows.withColumn("cell", cell).join(F.broadcast(sieve), "cell", "left")
+    return met.select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("may_match"))
+
+
+def _filtered(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that moves as few texts as the number of keys allows, always with the same result.
+
+    Few keys are broadcast. Of more, a sieve is broadcast, and only the rows that may match are shuffled.
+    """
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    # Equal values hash alike only if they have the same type.
+    keys = materialize(keys.select(keys[0].try_cast(dict(keyed.dtypes)["key"]).alias("key")).distinct())
+    count = keys.count()
+    if count * _ROW_BYTES <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(keys), "key", how).select("row.*")
+    if count > _MAX_KEYS_PER_CELL * SIEVE_CELLS:
+        return keyed.join(keys, "key", how).select("row.*")
+    marked = sifted(keyed, keys, F.xxhash64("key"))
+    decided = marked.where("may_match").join(keys, "key", how).select("row.*")
+    return decided.union(marked.where("NOT may_match").select("row.*")) if how == "left_anti" else decided

@@ -96,8 +96,8 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     kept = corpus.without_keys(docs, name, surplus.select("name"))
     if (tied := surplus.where("stays").select("name")).isEmpty():
         return kept
-    tied = corpus.lookup_table(tied)
-    one_each = docs.join(tied, name == tied[0], "left_semi").groupBy(name).agg(F.first(F.struct("*")).alias("row"))
+    named = docs.select(name.alias("name"), F.struct("*").alias("row"))
+    one_each = corpus.with_keys(named, named["name"], tied).groupBy("name").agg(F.first("row").alias("row"))
     return kept.union(one_each.select("row.*"))
 
 
@@ -247,7 +247,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> _C
     entries = materialize(entries.join(materialize(buckets), "bucket"))
 
     members = materialize(signed.join(_homes(entries), "node"))
-    contents = keyed.join(corpus.lookup_table(members.select("key")), "key", "left_semi").distinct()
+    contents = corpus.with_keys(keyed, keyed["key"], members.select("key")).distinct()
     return _Candidates(members, entries, contents, settings)
 
 

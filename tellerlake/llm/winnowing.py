@@ -10,7 +10,6 @@ along, so no document is shuffled to meet its hits.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from tellerlake.sources.scratch import materialize
 # Letters, digits and everything beyond ASCII. Java tests listed characters in one step, but ranges one by one.
 WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 _PIECE_WORDS = 1024
-_SIEVE_CELLS = 1 << 19
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -90,8 +88,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
 
     test_prints = items.select(F.inline(_fingerprints(F.col("words"), gram, lengths))).select("gram", "hash")
     test_prints = corpus.lookup_table(test_prints.distinct())
+    prints = corpus.sifted(_training_prints(docs, gram, lengths), test_prints, F.col("hash"))
     # Copies of a text are folded before the shuffle.
-    hits = _sifted(_training_prints(docs, gram, lengths), test_prints).distinct().join(test_prints, ["gram", "hash"])
+    hits = prints.where("may_match").drop("may_match").distinct().join(test_prints, ["gram", "hash"])
 
     windows = corpus.let(F.split("passage", " "), lambda words: _extend(words, gram, lengths))
     extended = hits.select("key", F.inline(windows))
@@ -131,20 +130,6 @@ def _training_prints(docs: DataFrame, gram: int, lengths: Sequence[int]) -> Data
     return prints.select("key", "gram", "hash", first.alias("first"), before.alias("at"), passage.alias("passage"))
 
 
-def _sifted(prints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All `prints` whose hash is `wanted`, and a few others, without a shuffle.
-
-    The sieve is a blocked Bloom filter of at most `_SIEVE_CELLS` rows, so it can be broadcast for any benchmark.
-    """
-    cell = F.pmod(F.shiftright("hash", 26), F.lit(_SIEVE_CELLS))
-    places = (F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in (8, 14, 20))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-    passed = prints.withColumn("cell", cell).join(F.broadcast(sieve), "cell")
-    return passed.where(F.col("bits").bitwiseAND(mask) == mask).select(*prints.columns)
-
-
 def _fingerprints(words: Column, gram: int, lengths: Sequence[int]) -> Column:
     """Enough fingerprints for windows of these `lengths`. One that is shorter than `gram` is its own k-gram."""
     guarantees = {min(gram, length): length for length in sorted(lengths, reverse=True)}

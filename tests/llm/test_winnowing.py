@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tellerlake.llm import winnowing
+from tellerlake.llm import corpus, winnowing
 from tellerlake.llm.winnowing import drop_contaminated, find_overlaps
 from tests.llm.support import ascii_lower, documents, in_any_order, odd_rows, prose, records, with_clashing_columns
 from tests.support import frame, tuples
@@ -45,7 +45,7 @@ def test_tiny_vocabulary_with_many_tied_hashes(spark, lengths):
 
 def test_windows_across_pieces_are_found_through_a_full_sieve(spark, monkeypatch):
     monkeypatch.setattr(winnowing, "_PIECE_WORDS", 16)
-    monkeypatch.setattr(winnowing, "_SIEVE_CELLS", 1)
+    monkeypatch.setattr(corpus, "SIEVE_CELLS", 1)
     items = [(n, prose(n, "item")[::-1]) for n in (3, 7, 10, 40, 900)]
     rows = [(i, f"{prose(i, i)} {text} {prose(i % 3, 'end')}", "s") for i in range(34) for _, text in items[:4]]
     result = records(find_overlaps(documents(spark, rows), frame(spark, BENCHMARK, items)))
