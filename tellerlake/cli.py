@@ -16,6 +16,7 @@ from tellerlake.jobs import all_jobs
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.lakehouse import Lakehouse
 from tellerlake.plans.dashboard import FILTER_FIELDS
+from tellerlake.streaming.erasure import erase
 from tellerlake.streaming.export import export_widgets
 from tellerlake.streaming.refresh import Refresh
 from tellerlake.streaming.rollback import withdraw
@@ -62,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("--day", required=True, type=date.fromisoformat, action="append", help="an export day in UTC")
     rollback.set_defaults(command=_rollback)
 
+    erasure = commands.add_parser("erase", help="write the successor of a lakehouse without some customers")
+    erasure.add_argument("--lake", required=True, help="a refreshed lakehouse")
+    erasure.add_argument("--ids", required=True, help="a Parquet table with the column customer_id")
+    erasure.add_argument("--target", required=True, help="new folder for the successor")
+    erasure.set_defaults(command=_erase)
+
     commands.add_parser("list", help="show all jobs").set_defaults(command=_list)
     return parser
 
@@ -106,6 +113,12 @@ def _rollback(options: argparse.Namespace) -> None:
     withdraw(Lakehouse(spark, options.lake), batches).groupBy("outcome").count().show()
 
 
+def _erase(options: argparse.Namespace) -> None:
+    spark = _session()
+    erase(Lakehouse(spark, options.lake), spark.read.parquet(options.ids), options.target, Clock.now())
+    print(f"Use {options.target} from now on. The erased rows remain in {options.lake} until you remove it.")
+
+
 def _choice(text: str) -> tuple[str, str]:
     field, equals, value = text.partition("=")
     if not equals or field not in FILTER_FIELDS:

@@ -54,6 +54,9 @@ class Lakehouse:
     def refusals(self, feed: Feed) -> AppendTable:
         return self.append_table(f"audit/{feed.name}_refusals", "One row for each violation of a fail rule")
 
+    def inherited_files(self, feed: Feed) -> VersionedTable:
+        return self.versioned_table(f"audit/{feed.name}_inherited", "Files loaded by the lakehouses before this one")
+
     def cleaned(self, feed: Feed) -> VersionedTable:
         return self.versioned_table(f"bronze/{feed.name}_cleaned", "Cleaned records that meet the quality rules")
 
@@ -151,6 +154,9 @@ class Lakehouse:
             if not self._audit.has(name := f"{feed.name}_withdrawn/{day}"):
                 self._audit.create(name)
 
+    def withdrawn_days(self, feed: Feed) -> list[date]:
+        return [date.fromisoformat(name) for name in self._audit.names(f"{feed.name}_withdrawn")]
+
     def has_withdrawals(self) -> bool:
         return any(self._audit.has(f"{feed.name}_withdrawn") for feed in FEEDS)
 
@@ -160,7 +166,7 @@ class Lakehouse:
 
     def accepted(self, feed: Feed, landed: DataFrame) -> DataFrame:
         """The `landed` rows, a batch or a stream, that are neither from a refused file nor from a withdrawn day."""
-        withdrawn = [date.fromisoformat(name) for name in self._audit.names(f"{feed.name}_withdrawn")]
+        withdrawn = self.withdrawn_days(feed)
         return self.unrefused(feed, landed.where(~utc_date(SEQUENCE).isin(withdrawn)) if withdrawn else landed)
 
     def unrefused(self, feed: Feed, landed: DataFrame) -> DataFrame:

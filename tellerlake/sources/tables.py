@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.sources.folders import Folder, file_stream
 
-_DESCRIPTION = "_table.json"
+_DESCRIPTION, _SEED = "_table.json", "_seed/complete"
 
 
 class Table:
@@ -71,8 +72,20 @@ class AppendTable(Table):
         query.awaitTermination()
         return query
 
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table, once, with rows that were already passed on. Readers see them, but no stream does."""
+        self.declare(rows.schema)
+        if not self._folder.has(_SEED):
+            attempt = f"_seed/{uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{attempt}")
+            self._folder.publish(_SEED, attempt)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self.path)
+        reader = self.spark.read.schema(self.schema())
+        appended = reader.parquet(self.path)
+        if not self._folder.has(_SEED):
+            return appended
+        return appended.union(reader.parquet(f"{self.path}/{self._folder.read_text(_SEED)}"))
 
     def stream(self) -> DataFrame:
         """The rows appended since the reading stream last ran."""
