@@ -1,6 +1,6 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-Each bit of a text is predicted from hashed contexts of the last one to four bytes. A predictor's
+Each bit of a text is predicted from the contexts of the last one to four bytes. A predictor's
 input is the log-odds of the bit among all training texts. The inputs are summed with weights that
 the bit's place in its byte selects, and a map over that sum and the byte's earlier bits refines the
 result. Weights and map are learned by online gradient descent, first over the training corpus; when
@@ -12,32 +12,33 @@ probabilities of all texts sum to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm import arrays
+from tellerlake.llm.context_counts import HISTORY, ORDERS, REQUESTS, ContextCounts, count_contexts, join_rare
 from tellerlake.sources.scratch import materialize
 
-ORDERS = (1, 2, 3, 4)
-_HISTORY = max(ORDERS)
 _END = 0xFF
-# For each bit place and byte: the byte's earlier bits behind a leading one, and the bit as +1 or -1.
-_NODES = (np.arange(256) + 256) >> np.arange(8, 0, -1)[:, None]
-_SIGNS = ((np.arange(256) >> np.arange(7, -1, -1)[:, None] & 1) * 2 - 1).astype(np.float32)
+# For each byte and bit place: the byte's earlier bits behind a leading one, and the bit as +1 or -1.
+_NODES = ((np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)).astype(np.int32)
+_SIGNS = ((np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) * 2 - 1).astype(np.float32)
+# Which bit place each of a gram's inputs is for. With it, mixing a text's step is one matrix product.
+_PLACES = np.tile(np.eye(8, dtype=np.float32), (len(ORDERS), 1))
 _LEVELS = 32
-_PRIOR = np.float32(0.2)
-_SLOTS_PER_GRAM = 8
-# The largest table is broadcast as 128 MB of counts, and as 64 MB of log-odds.
-_LEAST_TABLE_BITS, _MOST_TABLE_BITS = 22, 24
+# So many counts are broadcast as 64 MB.
+TABLE_BITS = 22
 
 _COUNT_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 _STEP_GRAMS = 1024
 _LEAST_STEPS = 256
 _TRAINING_RATE = 0.05
@@ -48,40 +49,64 @@ _READING_RATE = np.float32(0.0005)
 
 
 class MixingModel(NamedTuple):
-    """`log_odds` per hashed slot, `weights` per predictor and bit place, and the `refinement` per node and level."""
+    """`weights` per predictor and bit place, the `refinement` per node and level, and the counts of all contexts.
 
-    log_odds: np.ndarray
+    `keys` and `totals` are the `ContextCounts` of the frequent contexts. Any others stay in the table `rare`.
+    """
+
+    keys: np.ndarray
+    totals: np.ndarray
     weights: np.ndarray
     refinement: np.ndarray
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text and its end cost. A text's cost does not depend on the others."""
-        data, offsets = _framed(texts)
-        grams = sliding_window_view(sliding_window_view(data, 8).view("<u8")[:, 0], _STEP_BYTES)
-        lengths = np.diff(offsets) - _HISTORY
+    rare: DataFrame | None
+
+    @property
+    def common(self) -> ContextCounts:
+        return ContextCounts(self.keys, self.totals)
+
+    def code_lengths(self, texts: pa.Array, joined: pa.Table | None = None) -> np.ndarray:
+        """The bits that each text and its end cost. A text's cost does not depend on the others.
+
+        `joined` has the log-odds that the texts need from the rare contexts.
+        """
+        if self.rare is not None and joined is None:
+            raise ValueError("this model has rare contexts to join; score with map_code_lengths")
+        grams, numbers, offsets = _numbered_grams(texts)
+        inputs_of = self.common.inputs(grams, joined, leave_out=False)
+        byte_of = (grams >> 8 * HISTORY).astype(np.uint8)
+        steps = sliding_window_view(numbers, _STEP_BYTES)
+        lengths = np.diff(offsets) - HISTORY
         nats = np.zeros(len(texts))
-        weights = np.repeat(self.weights[:, :, None], len(texts), axis=2)
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(texts), _LANES):
             lanes = longest_first[first : first + _LANES]
+            weights = np.tile(self.weights.reshape(-1, 1) * _PLACES, (len(lanes), 1, 1))
             for done in range(0, lengths[lanes[0]], _STEP_BYTES):
-                lanes = lanes[lengths[lanes] > done]
-                nodes, signs, slots = _bits(grams[offsets[lanes] + done], len(self.log_odds))
-                inputs = [self.log_odds.take(of_order, mode="wrap") for of_order in slots]
-                mixed = sum(weight[:, :, None] * x for weight, x in zip(weights[:, :, lanes], inputs))
-                odds_against = _odds_against(mixed + self.refinement.take(_cells(nodes, mixed), mode="wrap"), signs)
-                odds_against *= np.arange(done, done + _STEP_BYTES) < lengths[lanes, None]
+                if lengths[lanes[-1]] <= done:
+                    lanes = lanes[lengths[lanes] > done]
+                    weights = weights[: len(lanes)]
+                chosen = steps[offsets[lanes] + done].astype(np.intp)
+                byte = byte_of.take(chosen, mode="wrap").astype(np.intp)
+                inputs, signs = inputs_of.take(chosen, axis=0, mode="wrap"), _SIGNS.take(byte, axis=0, mode="wrap")
+                mixed = inputs @ weights
+                mixed += self.refinement.take(_cells(byte, mixed), mode="wrap")
+                odds_against = _odds_against(mixed, signs)
+                if lengths[lanes[-1]] < done + _STEP_BYTES:
+                    odds_against[np.arange(done, done + _STEP_BYTES) >= lengths[lanes, None]] = 0
                 inverse_probability = odds_against + 1
-                nats[lanes] += np.log(inverse_probability).sum(axis=2).sum(axis=0, dtype=np.float64)
+                # Sixteen bits share a logarithm. With the limit on the odds, their product fits a double.
+                products = inverse_probability.reshape(len(lanes), 16, -1).prod(axis=1, dtype=np.float64)
+                nats[lanes] += np.log(products).sum(axis=1)
                 errors = signs * odds_against / inverse_probability
-                weights[:, :, lanes] += _READING_RATE * np.array([np.vecdot(errors, x) for x in inputs])
+                weights += inputs.mT @ errors * (_READING_RATE * _PLACES)
         return nats / np.log(2)
 
 
-def fit_mixing_model(texts: DataFrame, table_bits: int | None = None) -> MixingModel:
+def fit_mixing_model(texts: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
     """Learn from every byte of the non-null column `text`.
 
-    The model has `2 ** table_bits` slots, by default as many as `table_bits_for` gives the corpus.
+    Every context has counts of its own. Up to `2 ** table_bits` counts, those of the most frequent contexts,
+    are broadcast and the rest are joined, with the same result.
 
     All that the predictors can see of a position is its byte and the four before, so the corpus is first
     reduced to counts of those grams. Each task trains the mixer on its share of them, and the results
@@ -90,118 +115,138 @@ def fit_mixing_model(texts: DataFrame, table_bits: int | None = None) -> MixingM
     counted = texts.select("text").mapInArrow(_count_grams, "gram long, n long")
     grams = materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))
     n_grams = grams.count()
-    size = (1 << (table_bits or table_bits_for(n_grams))) + 256
+    common, rare = count_contexts(grams, 1 << table_bits)
     # Shares of about a fixed size, whatever the session's partitioning, so that a rerun learns the same model.
     share = F.pmod(F.xxhash64("gram"), F.lit(1 + n_grams // (_STEP_GRAMS * _LEAST_STEPS)))
-    shares = grams.withColumn("share", share).groupBy("share")
+    shares = grams.withColumn("block", share).groupBy("block")
+    shared_counts = texts.sparkSession.sparkContext.broadcast(tuple(common))
 
-    tallies = shares.applyInArrow(lambda part: _count_bits(part, size), "slot int, zeros long, ones long")
-    totals = tallies.groupBy("slot").agg(*(F.sum(bit).cast("float").alias(bit) for bit in ("zeros", "ones"))).toArrow()
-    counts = np.zeros((2, size), np.float32)
-    counts[:, totals["slot"].to_numpy()] = totals["zeros"].to_numpy(), totals["ones"].to_numpy()
+    def request(part: pa.Table) -> pa.Table:
+        return ContextCounts(*shared_counts.value).requests(part["block"][0].as_py(), part["gram"].to_numpy())
 
-    shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
-    trained = shares.applyInArrow(lambda part: _train_mixer(part, shared_counts.value), "at int, value double, n long")
+    def train(part: pa.Table, joined: pa.Table | None) -> pa.Table:
+        return _train_mixer(part, ContextCounts(*shared_counts.value), joined)
+
+    schema = "at int, value double, n long"
+    if rare is None:
+        trained = shares.applyInArrow(lambda part: train(part, None), schema)
+    else:
+        answers = join_rare(shares.applyInArrow(request, REQUESTS), rare, leave_out=True)
+        trained = shares.cogroup(answers.groupBy("block")).applyInArrow(train, schema)
     means = trained.groupBy("at").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).toArrow()
     shared_counts.unpersist()
     parameters = _initial_parameters()
     parameters[means["at"].to_numpy()] = means["value"].to_numpy()
-    return MixingModel(_log_odds(*counts), *_unpacked(parameters))
+    return MixingModel(*common, *_unpacked(parameters), rare)
+
+
+def map_code_lengths(
+    model: MixingModel, texts: DataFrame, report: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows of `schema` that `report` makes of each batch of `texts` and the bits of its non-null column `text`.
+
+    If the model has rare contexts, the texts are stored in blocks of bounded size, and each block is
+    joined to the log-odds that it needs. A block asks for a key once, however many of its texts have it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(model._replace(rare=None)))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text", _BLOCK_BYTES):
+            yield report(batch, MixingModel(*shared.value).code_lengths(batch["text"]))
+
+    def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in pc.unique(batch["block"]):
+                grams, _, _ = _numbered_grams(batch["text"].filter(pc.equal(batch["block"], block)))
+                yield from MixingModel(*shared.value).common.requests(block.as_py(), grams).to_batches()
+
+    def score_block(block: pa.Table, joined: pa.Table) -> pa.Table:
+        batch = pa.concat_batches(block.drop_columns("block").to_batches())
+        return pa.table(report(batch, MixingModel(*shared.value).code_lengths(batch["text"], joined)))
+
+    if model.rare is None:
+        return texts.mapInArrow(score, schema)
+    blocks = materialize(texts.mapInArrow(_number_blocks, f"{texts.schema.toDDL()}, block long"))
+    answers = join_rare(blocks.select("block", "text").mapInArrow(request, REQUESTS), model.rare, leave_out=False)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
 
 
-def table_bits_for(n_grams: int) -> int:
-    """The table grows with the distinct grams while a task can hold it. Beyond that, more contexts share a slot."""
-    return min(max((_SLOTS_PER_GRAM * n_grams).bit_length(), _LEAST_TABLE_BITS), _MOST_TABLE_BITS)
+def _number_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for block, batch in enumerate(arrays.slices(batches, "text", _BLOCK_BYTES), first):
+        yield batch.append_column("block", pa.array(np.full(len(batch), block, np.int64)))
+
+
+def _numbered_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of the framed texts, which of them is at each position, and where each frame starts."""
+    data, offsets = _framed(texts)
+    encoded = pc.dictionary_encode(sliding_window_view(data, 8).view("<i8")[:, 0] & (256 ** (HISTORY + 1) - 1))
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text", _COUNT_BYTES):
         data, offsets = _framed(batch["text"])
-        grams = sliding_window_view(data, 8).view("<i8")[: offsets[-1], 0] & (256 ** (_HISTORY + 1) - 1)
+        grams = sliding_window_view(data, 8).view("<i8")[: offsets[-1], 0] & (256 ** (HISTORY + 1) - 1)
         # These would predict the padding before the next text.
-        grams[(offsets[1:, None] - np.arange(1, _HISTORY + 1)).ravel()] = -1
+        grams[(offsets[1:, None] - np.arange(1, HISTORY + 1)).ravel()] = -1
         grams.sort()
-        grams = grams[_HISTORY * len(batch) :]
+        grams = grams[HISTORY * len(batch) :]
         bounds = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1], [True])))
         yield pa.record_batch([grams[bounds[:-1]], np.diff(bounds)], ["gram", "n"])
 
 
-def _count_bits(grams: pa.Table, size: int) -> pa.Table:
-    counts = np.zeros(2 * size, np.int64)
-    for gram, n in _steps(grams):
-        _, signs, slots = _bits(gram, size)
-        for of_order in slots:
-            np.add.at(counts, (2 * of_order + (signs > 0)).ravel(), np.tile(n, 8))
-    zeros, ones = counts[::2], counts[1::2]
-    used = np.flatnonzero(zeros | ones).astype(np.int32)
-    return pa.table({"slot": used, "zeros": zeros[used], "ones": ones[used]})
-
-
-def _train_mixer(grams: pa.Table, counts: np.ndarray) -> pa.Table:
+def _train_mixer(share: pa.Table, common: ContextCounts, joined: pa.Table | None) -> pa.Table:
     """Online descent with a rate per parameter (AdaGrad). A small share is read several times."""
     parameters = _initial_parameters()
     weights, refinement = _unpacked(parameters)
+    grams, n = share["gram"].to_numpy(), share["n"].to_numpy()
     squares, steps = np.ones(len(parameters)), _steps(grams)
-    mean_count = grams["n"].to_numpy().mean()
-    for gram, n in steps * max(_LEAST_STEPS // len(steps), 1):
-        nodes, signs, slots = _bits(gram, counts.shape[1])
-        # A bit is predicted from all the others, or the mixer would learn to trust contexts seen only once.
-        inputs = np.array([_log_odds(counts[0, at] - (signs < 0), counts[1, at] - (signs > 0)) for at in slots])
-        mixed = (weights[:, :, None] * inputs).sum(axis=0)
-        cells = _cells(nodes, mixed)
+    mean_count = n.mean()
+    # A bit is predicted from all the others, or the mixer would learn to trust contexts seen only once.
+    inputs_of = common.inputs(grams, joined, leave_out=True).reshape(len(grams), *weights.shape)
+    for chosen in steps * max(_LEAST_STEPS // len(steps), 1):
+        byte = grams[chosen] >> 8 * HISTORY
+        inputs, signs = inputs_of[chosen], _SIGNS[byte]
+        mixed = (weights * inputs).sum(axis=1)
+        cells = _cells(byte, mixed)
         odds_against = _odds_against(mixed + refinement[cells], signs)
-        errors = signs * odds_against / (odds_against + 1) * (n / mean_count).astype(np.float32)
-        gradient = np.append(np.vecdot(inputs, errors), np.bincount(cells.ravel(), errors.ravel(), len(refinement)))
+        errors = signs * odds_against / (odds_against + 1) * (n[chosen, None] / mean_count).astype(np.float32)
+        of_weights = (inputs * errors[:, None]).sum(axis=0)
+        gradient = np.append(of_weights, np.bincount(cells.ravel(), errors.ravel(), len(refinement)))
         squares += gradient**2
         parameters += _TRAINING_RATE * gradient / np.sqrt(squares)
     at = np.arange(len(parameters), dtype=np.int32)
-    return pa.table({"at": at, "value": parameters.astype(float), "n": np.full(len(at), grams["n"].to_numpy().sum())})
+    return pa.table({"at": at, "value": parameters.astype(float), "n": np.full(len(at), n.sum())})
 
 
-def _steps(grams: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The grams and their counts in small batches, shuffled in a way that their arrival order cannot change."""
-    gram, n = grams["gram"].to_numpy().view(np.uint64), grams["n"].to_numpy()
-    batches = np.array_split(np.argsort(arrays.scramble(gram)), -(-len(gram) // _STEP_GRAMS))
-    return [(gram[chosen], n[chosen]) for chosen in batches]
+def _steps(grams: np.ndarray) -> list[np.ndarray]:
+    """The places of the grams in small batches, shuffled in a way that their arrival order cannot change."""
+    return np.array_split(np.argsort(arrays.scramble(grams.view(np.uint64))), -(-len(grams) // _STEP_GRAMS))
 
 
 def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end, each after a blank history and before its end byte, and where each frame starts."""
     data, offsets = arrays.flat_bytes(pc.ascii_lower(texts))
-    padding = np.full(len(offsets), _HISTORY + 1)
-    padding[0], padding[-1] = _HISTORY, 1 + _STEP_BYTES + 8
-    return np.insert(data, np.repeat(offsets, padding), _END), offsets + (_HISTORY + 1) * np.arange(len(offsets))
-
-
-def _bits(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
-    """The nodes, signs and each predictor's slots, with the bit place as a new first axis.
-
-    A gram holds the history in its low bytes and then the byte to predict. A context's slots lie
-    together, so its eight bits share a few cache lines.
-    """
-    byte = (grams >> np.uint64(8 * _HISTORY)).astype(np.uint8).astype(np.intp)
-    history = grams & np.uint64(256**_HISTORY - 1)
-    nodes, spare_bits = _NODES.take(byte, axis=1, mode="wrap"), np.uint64(65 - (size - 256).bit_length())
-
-    def slots(order: int) -> np.ndarray:
-        context = history >> np.uint64(8 * (_HISTORY - order)) | np.uint64(order << 56)
-        return nodes + (arrays.scramble(context) >> spare_bits).view(np.int64)
-
-    return nodes, _SIGNS.take(byte, axis=1, mode="wrap"), map(slots, ORDERS)
-
-
-def _cells(nodes: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    level = np.clip(2 * mixed + _LEVELS / 2, 0, _LEVELS - 1).astype(np.int32)
-    return nodes + (level << 8)
+    padding = np.full(len(offsets), HISTORY + 1)
+    padding[0], padding[-1] = HISTORY, 1 + _STEP_BYTES + 8
+    return np.insert(data, np.repeat(offsets, padding), _END), offsets + (HISTORY + 1) * np.arange(len(offsets))
 
 
-def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + _PRIOR) / (zeros + _PRIOR))
+def _cells(byte: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """The refinement's cell for each bit, by the level of its mixed input and by its node."""
+    level = 2 * mixed
+    level += _LEVELS / 2
+    cells = level.clip(0, _LEVELS - 1, out=level).astype(np.int32)
+    cells <<= 8
+    cells += _NODES.take(byte, axis=0, mode="wrap")
+    return cells
 
 
 def _odds_against(log_odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """The odds against the bit that came. The limit keeps them finite."""
-    return np.exp(np.clip(-signs * log_odds, -30, 30))
+    odds = signs * log_odds
+    return np.exp(np.negative(odds, out=odds).clip(-30, 30, out=odds), out=odds)
 
 
 def _initial_parameters() -> np.ndarray:

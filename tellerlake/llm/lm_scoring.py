@@ -12,24 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm import arrays, corpus
-from tellerlake.llm.context_mixing import MixingModel, fit_mixing_model
+from tellerlake.llm.context_mixing import TABLE_BITS, fit_mixing_model, map_code_lengths
 from tellerlake.sources.scratch import materialize
 
 _COUNT_BYTES = 32 << 20
-_SCORE_BYTES = 8 << 20
 _MAX_COMMON_WORD_BYTES = 32
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, table_bits: int | None = None, common_words: int = 500_000
+    docs: DataFrame, held_out: Column, table_bits: int = TABLE_BITS, common_words: int = 500_000
 ) -> DataFrame:
     """One row per row of `docs`, scored by two models that learn from all rows that are not `held_out`.
 
     `score` is the log10 probability of the text under the mixing model, and `bits_per_byte` its cost per
     byte, the end counted as one. `base_score` is the log10 probability of its `n_tokens` words and end
     under add-one unigrams, `n_known` how many of them were seen in training, and `train_tokens` the
-    size of the training data. Both models ignore the case of A-Z. Up to `common_words` word counts are
-    broadcast and the rest are joined, with the same result.
+    size of the training data. Both models ignore the case of A-Z. Up to `common_words` word counts and
+    `2 ** table_bits` context counts are broadcast and the rest are joined, with the same result.
 
     A null or empty text is just an end, and a long one is scored whole. A null `held_out` is false.
     Repeated rows are each learned from and get the same scores, whatever their ids. Other columns are
@@ -44,21 +43,19 @@ def score_texts(
     n_ends = training.count()
     train_tokens, distinct_tokens = n_words + n_ends, n_distinct + (n_ends > 0)
 
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    model = broadcast(tuple(fit_mixing_model(training, table_bits)))
-    common = broadcast(_most_frequent(vocabulary, common_words))
+    model = fit_mixing_model(training, table_bits)
+    common = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, common_words))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text", _SCORE_BYTES):
-            columns = {name: batch[name] for name in ("doc_id", "held_out")}
-            columns["n_bytes"] = pc.binary_length(batch["text"])
-            columns["bits"] = MixingModel(*model.value).code_lengths(batch["text"])
-            yield pa.record_batch(columns | _look_up_words(batch["text"], common.value))
+    def report(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+        columns = {name: batch[name] for name in ("doc_id", "held_out")}
+        columns |= {"n_bytes": pc.binary_length(batch["text"]), "bits": bits}
+        return pa.record_batch(columns | _look_up_words(batch["text"], common.value))
 
     schema = texts.drop("text").schema.toDDL() + (
         ", n_bytes int, bits double, n_words long, n_common long, common_logs double, rare array<string>"
     )
-    scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    reported = map_code_lengths(model, texts, report, schema)
+    scored = materialize(reported.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
 
@@ -105,7 +102,12 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _look_up_words(texts: pa.Array, common: pa.Table) -> dict[str, pa.Array | np.ndarray]:
     """Per text: its number of words, the number and summed logarithms of the `common` ones, and the others."""
     words, rows = _words(texts)
-    entry = pc.index_in(words, common["word"].combine_chunks()).fill_null(-1).to_numpy()
+    # A batch has far fewer distinct words than `common`, so the hash table is built of those.
+    encoded = words.dictionary_encode()
+    places = pc.index_in(common["word"], encoded.dictionary).fill_null(-1).to_numpy()
+    entries = np.full(len(encoded.dictionary), -1)
+    entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+    entry = entries[encoded.indices.to_numpy()]
     is_common = entry >= 0
     n_words, n_common = (np.bincount(chosen, minlength=len(texts)) for chosen in (rows, rows[is_common]))
     logs = np.log10(common["n"].to_numpy() + 1.0)[entry[is_common]]

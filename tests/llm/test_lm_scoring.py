@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlake.llm import context_mixing
-from tellerlake.llm.arrays import scramble
 from tellerlake.llm.lm_scoring import score_texts
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, records, split_words, with_clashing_columns
 from tests.support import tuples
@@ -24,15 +23,26 @@ def model(spark):
     return context_mixing.fit_mixing_model(documents(spark, TRAINING), table_bits=20)
 
 
-def bit_by_bit(model, text):
+def count_bits(rows):
+    """How often each bit came after each context and the earlier bits of its byte."""
+    counts = Counter()
+    for _, text, _ in rows:
+        data = b"\xff" * 4 + ascii_lower(text).encode() + b"\xff"
+        for at in range(4, len(data)):
+            for order in context_mixing.ORDERS:
+                counts.update((data[at - order : at], (256 + data[at]) >> shift) for shift in range(8))
+    return counts
+
+
+def bit_by_bit(model, counts, text):
     """The model's definition, one bit at a time."""
     history, weights, bits = b"\xff" * 4, model.weights.astype(float), 0.0
     pending = np.zeros_like(weights)
     for count, byte in enumerate(ascii_lower(text).encode() + b"\xff", start=1):
-        contexts = [int.from_bytes(history[-order:], "little") | order << 56 for order in context_mixing.ORDERS]
-        bases, node = (scramble(np.array(contexts, np.uint64)) >> np.uint64(44)).astype(int), 1
+        contexts, node = [history[-order:] for order in context_mixing.ORDERS], 1
         for place in range(8):
-            bit, inputs = byte >> (7 - place) & 1, model.log_odds[bases + node]
+            bit = byte >> (7 - place) & 1
+            inputs = np.log([(counts[each, 2 * node + 1] + 0.2) / (counts[each, 2 * node] + 0.2) for each in contexts])
             mixed = weights[:, place] @ inputs
             one = 1 / (1 + math.exp(-mixed - model.refinement[int(min(max(2 * mixed + 16, 0), 31)) * 256 + node]))
             bits -= math.log2(one if bit else 1 - one)
@@ -46,7 +56,33 @@ def bit_by_bit(model, text):
 
 def test_side_by_side_scoring_equals_the_definition(model):
     texts = ["", "A", "😀" * 40, *(prose(length, "test") for length in range(1, 120, 3))]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-3)
+    counts = count_bits(TRAINING)
+    expected = [bit_by_bit(model, counts, text) for text in texts]
+    assert model.code_lengths(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_contexts_beyond_the_broadcast_keep_their_own_counts(spark):
+    draw = random.Random(2)
+    # Junk in several scripts, made up for the test.
+    junk = [(i, "".join(draw.choices("abcdef0123456789 жщяλξ漢字😀", k=150)), "s") for i in range(30)]
+    rows = [*TRAINING[:8], *junk, junk[9], (0, "", "s"), (1, "quite unseen", "s")]
+    training = [row for row in rows if row[0] >= 5]
+
+    def scores(table_bits):
+        return tuples(score_texts(documents(spark, rows), F.col("doc_id") < 5, table_bits), "doc_id", "score")
+
+    broadcast = scores(20)
+    assert scores(10) == broadcast and scores(0) == broadcast
+    whole, counts = context_mixing.fit_mixing_model(documents(spark, training)), count_bits(training)
+    expected = sorted((i, -math.log10(2) * bit_by_bit(whole, counts, text)) for i, text, _ in rows)
+    assert np.array(sorted(broadcast)) == pytest.approx(np.array(expected), rel=1e-3)
+
+
+def test_broadcast_is_bounded_and_never_scores_alone(spark):
+    fitted = context_mixing.fit_mixing_model(documents(spark, TRAINING[:20]), table_bits=10)
+    assert 0 < len(fitted.keys) <= 1 << 10
+    with pytest.raises(ValueError, match="rare contexts"):
+        fitted.code_lengths(pa.array(["a"]))
 
 
 def test_held_out_prose_costs_less_than_deflate_and_than_noise(model):
@@ -64,10 +100,9 @@ def test_random_text_cannot_beat_its_entropy(spark):
     assert 1.99 < fitted.code_lengths(pa.array(texts[:1]))[0] / 5000 < 2.05
 
 
-def test_table_grows_with_the_corpus(spark, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_LEAST_TABLE_BITS", 10)
+def test_table_grows_with_the_corpus(spark):
     small, large = (context_mixing.fit_mixing_model(documents(spark, TRAINING[:count])) for count in (1, 60))
-    assert len(large.log_odds) > 4 * len(small.log_odds)
+    assert len(large.keys) > 4 * len(small.keys)
 
 
 @pytest.mark.parametrize("common_words", [0, 300])
