@@ -52,6 +52,10 @@ class Element:
     holds_prose: bool = False
     length: int = 0
 
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("body", "html")
+
 
 @dataclass
 class Line:
@@ -84,7 +88,7 @@ def strip_markup(html: str) -> list[Line]:
         for element in line.ancestors:
             element.length += length
             element.has_headline |= is_headline
-        if line.is_prose and line.boxes and line.boxes[-1].tag not in ("body", "html"):
+        if line.is_prose and line.boxes and not line.boxes[-1].is_page:
             line.boxes[-1].holds_prose = True
 
     total = sum(line.plain_length for line in lines)

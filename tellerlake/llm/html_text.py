@@ -2,11 +2,12 @@
 
 Stripping the markup leaves lines of text and, where the layout or its furniture stood, blank lines.
 The text lengths are summed over a sliding window of lines. The article begins where that sum surges
-and ends where it dives back to nothing.
+and ends where it dives back to nothing for the last time.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -21,7 +22,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> Da
     """`pages` with the `text` of each row's `html`: its blocks in page order, one to a line.
 
     `window` is the number of lines summed, and `surge` the sum that marks an article; a page that never
-    reaches it is measured against its own peak. Of equally heavy stretches the first wins.
+    reaches it is measured against its own peak. The text runs from the headline through the last dense stretch.
 
     Null or empty html, or a page of furniture alone, gives an empty text. Pages are read whole, in
     linear time, and broken markup is tolerated. Rows are independent, so repeated rows and nulls
@@ -43,12 +44,7 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     stretches = list(dense_stretches(lengths, window, surge))
     if not stretches:
         return ""
-    start, end = max(stretches, key=lambda stretch: sum(lengths[slice(*stretch)]))
-    # Comments may outweigh a short article, but they never come between it and its headline.
-    headlines = [at for at, line in enumerate(lines[:end]) if line and line.is_headline]
-    if headlines and headlines[-1] < start:
-        start, end = next(stretch for stretch in stretches if stretch[1] > headlines[-1])
-        start = min(start, headlines[-1])
+    start, end = _article_span(lines, stretches, surge)
     return "\n".join(line.text for line in lines[start:end] if line)
 
 
@@ -64,6 +60,38 @@ def dense_stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator
         start += len(heights)
 
 
+def _article_span(lines: Sequence[Line | None], stretches: list[tuple[int, int]], surge: int) -> tuple[int, int]:
+    """From the headline, or the heaviest stretch if that comes first, through the article's last dense stretch."""
+    parts = [[line for line in lines[start:end] if line] for start, end in stretches]
+    weights = [sum(line.plain_length for line in part) for part in parts]
+    headlines = [at for at, line in enumerate(lines) if line and line.is_headline]
+    if not headlines:
+        return stretches[0][0], stretches[-1][1]
+    first = min(sum(end <= headlines[0] for _, end in stretches), weights.index(max(weights)))
+    start, last = stretches[first][0], len(stretches) - 1
+    headline = next((line for line in parts[first] if line.is_headline), None)
+    if headline is None:
+        start = max((at for at in headlines if at < start), default=start)
+    elif sum(line.plain_length >= surge and not line.is_headline for line in parts[first]) > 1:
+        # The headline comes with a body, not just a lead, so the article may be over before the page is.
+        while last > first and _are_remarks(parts[last], headline, weights[first]):
+            last -= 1
+    return start, stretches[last][1]
+
+
+def _are_remarks(part: Sequence[Line], headline: Line, article_length: int) -> bool:
+    """Comments and teasers lie outside all the headline's boxes, one block to a box, each shorter than the article."""
+    around = {box for box in headline.boxes if not box.is_page}
+    names = {box.classes for box in around if box.classes}
+    blocks_in = Counter(line.boxes for line in part)
+    return bool(around) and all(
+        blocks_in[line.boxes] == 1
+        and line.plain_length < article_length
+        and not any(box in around or box.classes in names or box.tag == "section" for box in line.boxes)
+        for line in part
+    )
+
+
 def _spaced(lines: Sequence[Line], window: int) -> list[Line | None]:
     """With a window of blank lines wherever the page moves on to another part of its layout."""
     spaced: list[Line | None] = list(lines[:1])

@@ -38,6 +38,25 @@ def test_article_is_found_in_any_layout(page):
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
+@pytest.mark.parametrize("around", ["<div class=story>{}</div>", "<main>{}</main>", "<body>{}</body>"])
+@pytest.mark.parametrize("names", [(" class=intro", " class=text", " class=more"), ("", "", "")])
+def test_article_split_over_boxes_is_whole(around, names):
+    long = prose(800, "body")
+    boxes = [f"<h1>Title</h1><p>{FIRST}</p>", f"<p>{long}</p>", f"<p>{SECOND}</p>"]
+    intro, text, more = (f"<div{name}>{box}</div>" for name, box in zip(names, boxes))
+    page = around.format(f"{intro}{text}<div class=break><h2>Later</h2></div>{more}")
+    assert main_text(page) == f"Title\n{FIRST}\n{long}\nLater\n{SECOND}"
+    assert main_text(page.replace("<h1>Title</h1>", "")) == f"{FIRST}\n{long}\nLater\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("around", "rest"), [("<div>{}</div>", [OTHER]), ("{}", [OTHER, "The end."]), ("{}", [prose(800, "body")])]
+)
+def test_article_goes_on_after_a_long_opening(around, rest):
+    page = around.format(f"<div class=intro>{BODY}</div><div class=text><p>{'<p>'.join(rest)}</div>")
+    assert main_text(page).split("\n") == ["Title", FIRST, "Yes.", SECOND, *rest]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a &amp;lt;\n\t b<b>c</b> &lt;p&gt; 1 < 2 <a href=x>&#233;</a> &#" + "9" * 5000 + ";</p>"
     assert main_text(page) == "a &lt; bc <p> 1 < 2 é �"
