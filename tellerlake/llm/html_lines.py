@@ -1,4 +1,4 @@
-"""Strip the markup, and the furniture that it marks as such, from a page, leaving one line per block."""
+"""Strip the markup, and the furniture that it marks as such, from a page, leaving lines of text and blanks."""
 
 from __future__ import annotations
 
@@ -57,15 +57,19 @@ class Element:
         return self.tag in ("body", "html")
 
 
-@dataclass
+@dataclass(eq=False)
 class Line:
-    """A block's text. `boxes` are the layout elements around the block, and `ancestors` all block elements."""
+    """A block's text. `boxes` are the layout elements around the text, and `ancestors` all block elements.
+
+    `is_marked` tells that it lies in the element which the page itself calls its article or main part.
+    """
 
     text: str
     tag: str
     link_length: int
     ancestors: tuple[Element, ...]
     boxes: tuple[Element, ...]
+    is_marked: bool = False
 
     @property
     def is_headline(self) -> bool:
@@ -80,9 +84,13 @@ class Line:
         return max(len(self.text) - self.link_length, 1)
 
 
-def strip_markup(html: str) -> list[Line]:
-    """The lines that may be content: no furniture, no link lists, and nothing beside a marked article."""
-    lines = _Reader().read(html)
+def strip_markup(html: str) -> list[Line | None]:
+    """A line per block, and a blank one, None, for each line of furniture or of links.
+
+    A layout tag leaves a blank line too, as does each block tag between it and the next text.
+    """
+    page = _Reader().read(html)
+    lines = list(filter(None, page))
     for line in lines:
         length, is_headline = line.plain_length, line.is_headline
         for element in line.ancestors:
@@ -106,21 +114,31 @@ def strip_markup(html: str) -> list[Line]:
     for tag in ("article", "main"):
         marked = {e for e in elements if e.tag == tag and (e.has_headline or 2 * e.length > total)}
         if inside := [line for line in lines if not marked.isdisjoint(line.ancestors)]:
-            return inside
-    return lines
+            for line in inside:
+                line.is_marked = True
+            break
+    content = set(lines)
+    return [line if line in content else None for line in page]
 
 
-def continues(previous: Line, line: Line) -> bool:
-    """Whether two neighbouring lines belong to the same part of the layout."""
+def belongs_with(edge: Line, line: Line) -> bool:
+    """Whether the markup puts `line` in one text with `edge`: one article or box of prose, or boxes named alike."""
+    shared = [box for box, other in zip(edge.boxes, line.boxes) if box is other]
     # Loose text belongs with the blocks that its own element holds.
-    is_loose = previous.ancestors[-1:] == line.boxes[-1:] or line.ancestors[-1:] == previous.boxes[-1:]
-    if is_loose or previous.boxes == line.boxes:
+    own = (edge.ancestors[-1], line.ancestors[-1])
+    if any(box.tag == "article" or box.holds_prose or box in own and not box.is_page for box in shared):
         return True
-    shared = [box for box, other in zip(previous.boxes, line.boxes) if box is other]
-    if any(box.tag == "article" for box in shared) or shared and shared[-1].holds_prose:
+    # Bare cells of one table are its data; a cell that serves as layout holds blocks.
+    if edge.tag in ("td", "th") and line.tag in ("td", "th") and _table(edge) is _table(line):
         return True
-    left, entered = ([(box.tag, box.classes) for box in side.boxes[len(shared) :]] for side in (previous, line))
-    return left == entered and any(classes or tag == "section" for tag, classes in entered)
+    left, entered = ([(box.tag, box.classes) for box in side.boxes[len(shared) :]] for side in (edge, line))
+    return left == entered and (
+        any(classes or tag == "section" for tag, classes in entered) or not entered and line.is_prose
+    )
+
+
+def _table(line: Line) -> Element | None:
+    return next((element for element in reversed(line.ancestors) if element.tag == "table"), None)
 
 
 class _Reader:
@@ -128,11 +146,11 @@ class _Reader:
 
     def __init__(self) -> None:
         self._open: list[Element] = []
-        self._lines: list[Line] = []
+        self._lines: list[Line | None] = []
         self._pieces: list[str] = []
         self._link_length = 0
 
-    def read(self, html: str) -> list[Line]:
+    def read(self, html: str) -> list[Line | None]:
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -143,6 +161,8 @@ class _Reader:
                 tag = tag.lower()
                 if tag in _BLOCKS:
                     self._end_line()
+                    if tag in _LAYOUT or self._lines[-1:] == [None]:
+                        self._lines.append(None)
                 if closing:
                     self._close(tag)
                 else:
@@ -206,7 +226,6 @@ class _Reader:
             return
         if text := " ".join("".join(self._pieces).split()):
             blocks = [element for element in self._open if element.tag in _BLOCKS] or [Element("body")]
-            around = blocks if blocks[-1].tag in ("article", "main") else blocks[:-1]
-            boxes = tuple(element for element in around if element.tag in _LAYOUT)
+            boxes = tuple(element for element in blocks if element.tag in _LAYOUT)
             self._lines.append(Line(text, blocks[-1].tag, self._link_length, tuple(blocks), boxes))
         self._pieces, self._link_length = [], 0

@@ -2,27 +2,29 @@
 
 Stripping the markup leaves lines of text and, where the layout or its furniture stood, blank lines.
 The text lengths are summed over a sliding window of lines. The article begins where that sum surges
-and ends where it dives back to nothing for the last time.
+and ends where it dives for the last time. Only then is the markup asked: it may rule out text beside a
+marked article, and tie short lines at the edges to it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.html_lines import Line, continues, strip_markup
+from tellerlake.llm.html_lines import Line, belongs_with, strip_markup
 
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFrame:
+def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, dive: int = 60) -> DataFrame:
     """`pages` with the `text` of each row's `html`: its blocks in page order, one to a line.
 
     `window` is the number of lines summed, and `surge` the sum that marks an article; a page that never
-    reaches it is measured against its own peak. The text runs from the headline through the last dense stretch.
+    reaches it is measured against its own peak. A stretch ends where the sum falls to `dive` beside a blank
+    line. The text runs from the headline through the last dense stretch.
 
     Null or empty html, or a page of furniture alone, gives an empty text. Pages are read whole, in
     linear time, and broken markup is tolerated. Rows are independent, so repeated rows and nulls
@@ -33,31 +35,39 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> Da
 
     @F.arrow_udf("string")
     def extract(documents: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py() or "", window, surge) for html in documents), pa.string())
+        return pa.array((main_text(html.as_py() or "", window, surge, dive) for html in documents), pa.string())
 
     return pages.withColumn("text", extract("html"))
 
 
-def main_text(html: str, window: int = 3, surge: int = 120) -> str:
-    lines = _spaced(strip_markup(html), window)
+def main_text(html: str, window: int = 3, surge: int = 120, dive: int = 60) -> str:
+    lines = strip_markup(html)
     lengths = [line.plain_length if line else 0 for line in lines]
-    stretches = list(dense_stretches(lengths, window, surge))
+    stretches = list(dense_stretches(lengths, window, surge, dive))
+    if marked := [at for at, line in enumerate(lines) if line and line.is_marked]:
+        lines = [line if line and line.is_marked else None for line in lines]
+        stretches = [(start, end) for start, end in stretches if any(lines[start:end])] or [(marked[0], marked[-1] + 1)]
     if not stretches:
         return ""
     start, end = _article_span(lines, stretches, surge)
-    return "\n".join(line.text for line in lines[start:end] if line)
+    article = list(filter(None, lines[start:end]))
+    before, after = _tied(article[0], reversed(lines[:start]), surge), _tied(article[-1], lines[end:], surge)
+    return "\n".join(line.text for line in (*reversed(before), *article, *after))
 
 
-def dense_stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
-    """Each range of lines from where the window's sum rises towards a surge to where it dives to zero."""
+def dense_stretches(lengths: Sequence[int], window: int, surge: int, dive: int = 60) -> Iterator[tuple[int, int]]:
+    """Each range of lines between two dives in which the window's sum surges.
+
+    A dive needs a blank line, so a run of short lines, such as a dialogue or a list, is never torn.
+    """
     sums = [sum(lengths[max(at - window + 1, 0) : at + 1]) for at in range(len(lengths))]
     threshold = min(surge, max(sums, default=0))
-    start = 0
-    for has_text, run in groupby(sums, key=bool):
-        heights = list(run)
-        if has_text and max(heights) >= threshold:
-            yield start, start + len(heights)
-        start += len(heights)
+    # Where nothing surges, the dive sinks in proportion, so that a text of short lines stays whole.
+    floor = dive * threshold / max(surge, 1) if threshold > dive else 0
+    dives = [at for at in range(1, len(sums)) if sums[at] <= floor and 0 in (lengths[at - 1], lengths[at])]
+    for start, end in pairwise([0, *dives, len(sums)]):
+        if any(lengths[start:end]) and max(sums[start:end]) >= threshold:
+            yield start, end
 
 
 def _article_span(lines: Sequence[Line | None], stretches: list[tuple[int, int]], surge: int) -> tuple[int, int]:
@@ -92,11 +102,11 @@ def _are_remarks(part: Sequence[Line], headline: Line, article_length: int) -> b
     )
 
 
-def _spaced(lines: Sequence[Line], window: int) -> list[Line | None]:
-    """With a window of blank lines wherever the page moves on to another part of its layout."""
-    spaced: list[Line | None] = list(lines[:1])
-    for previous, line in zip(lines, lines[1:]):
-        if not continues(previous, line):
-            spaced += [None] * window
-        spaced.append(line)
-    return spaced
+def _tied(edge: Line, beyond: Iterable[Line | None], surge: int) -> list[Line]:
+    """The lines next to the article's `edge` that the markup ties to it, such as a closing table of short cells."""
+    lines, place = list(filter(None, beyond)), (edge.tag, edge.ancestors[:-1])
+    # Verses or a dialogue may have a bare box per line, and surge only when taken together.
+    alike = list(takewhile(lambda line: (line.tag, line.ancestors[:-1]) == place or belongs_with(edge, line), lines))
+    if sum(line.plain_length for line in alike) >= surge:
+        return alike
+    return list(takewhile(lambda line: belongs_with(edge, line), alike))

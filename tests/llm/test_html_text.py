@@ -67,6 +67,36 @@ def test_stretch_runs_from_surge_to_dive():
     assert list(dense_stretches(lengths, window=3, surge=120)) == [(4, 10)]
 
 
+def test_text_lengths_alone_part_the_article_from_menu_and_footer():
+    page = f"<body><div>Home | News</div><div>{FIRST}</div><div>(c) us</div></body>"
+    assert main_text(page) == FIRST
+    assert main_text(page, dive=0) == f"Home | News\n{FIRST}\n(c) us"
+    assert main_text(page.replace("body>", "main>")) == FIRST
+
+
+def test_dive_need_not_reach_zero():
+    assert list(dense_stretches([11, 0, 0, 300, 4, 4, 4, 4, 0, 0, 6], window=3, surge=120)) == [(2, 8)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><p>{FIRST}</p><table><tr><td>1<td>2</table></div>",
+        f"<table><tr><td>{FIRST}<td>1<tr><td>2</table>",
+        f"<article><div>{FIRST}</div><div>1</div><div>2</div></article>",
+        f"<section><p>{FIRST}</section><section><p>1<p>2</section>",
+    ],
+)
+def test_short_ending_outlasts_the_dive(page):
+    assert main_text(f"{page}<div>(c) us</div>") == f"{FIRST}\n1\n2"
+
+
+@pytest.mark.parametrize("opening", [[], [FIRST]])
+def test_text_of_short_boxes_is_whole(opening):
+    verses = [*opening, *(prose(2 + at % 4, at) for at in range(20))]
+    assert main_text("<div>" + "".join(f"<div>{verse}</div>" for verse in verses) + "</div>") == "\n".join(verses)
+
+
 @pytest.mark.parametrize("piece", ["<", "<a b='", "<div>x", "<!--", "<script>", "<b>x<p>", '<a b="c'])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
