@@ -35,7 +35,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secret_scan.scan_secrets(docs, model).select(
+    return secret_scan.scan_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

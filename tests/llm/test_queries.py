@@ -90,3 +90,14 @@ def test_every_stage_takes_effect(spark, benchmark_dir):
 def test_empty_corpus_passes_through(spark, benchmark_dir):
     documents(spark, []).write.parquet(f"{benchmark_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, benchmark_dir).count() == 0
+
+
+def test_secret_findings_span_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'sixsix' secret=short", "api_key:" + "a" * 24, None]
+    documents(spark, [(i, text, "s") for i, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 1, 0, "assign:2:17"), (1, 1, 1, "assign:0:32,hex:8:32"), (2, 0, 0, "")]
+    found = queries.secret_findings(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "n_assign", "n_hex", "spans", "base_sha256") == [
+        (*row, hashlib.sha256(row[-1].encode()).hexdigest()) for row in expected
+    ]
