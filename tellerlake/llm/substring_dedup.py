@@ -85,7 +85,8 @@ def _repeated_runs(texts: DataFrame, length: int, choices: int, max_segments: in
     """The `owner`, and the `first` and `last` start, of each run of repeated windows in the `bytes` of the texts."""
     segments = _shared_segments(texts, length, choices)
     segments = materialize(segments.withColumn("variant", corpus.content_key(F.col("bytes"))))
-    variants = materialize(segments.groupBy("bucket", "variant", "is_periodic").count())
+    final = (F.length("bytes") - length).alias("final")
+    variants = materialize(segments.groupBy("bucket", "variant", "is_periodic", final).count())
     buckets = variants.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or("is_periodic").alias("is_periodic"))
     is_crowded = ((F.col("n") > max_segments) & F.lit(choices > 1)).alias("is_crowded")
     to_sort = corpus.lookup_table(buckets.where("n > 1 OR is_periodic").select("bucket", is_crowded))
@@ -98,12 +99,13 @@ def _repeated_runs(texts: DataFrame, length: int, choices: int, max_segments: in
         pieces = materialize(pieces.withColumn("route", F.xxhash64("owner")))
         found = found.union(_repeated_runs(pieces, length, max(choices // 11, 1), max_segments))
 
-    # A null `last` stands for the whole of a segment that has identical copies.
-    copied = variants.where("count > 1").select("variant", F.lit(0), F.lit(None).cast("int"))
-    start, last = F.col("start"), F.coalesce("last", "final")
-    places = segments.select("variant", "owner", "start", (F.length("bytes") - length).alias("final"))
-    located = places.join(materialize(found.union(copied)), "variant")
-    return located.select("owner", (start + F.col("first")).alias("first"), (start + last).alias("last"))
+    # A segment with identical copies is one run from end to end, so no copy is paired with the runs inside it.
+    copied = variants.where("count > 1").select("variant", F.lit(0), "final")
+    windows = F.collect_set(_span(F.col("first"), F.col("last") + 1)).alias("runs")
+    runs = found.union(copied).groupBy("variant").agg(windows).withColumn("runs", _merged(F.col("runs")))
+    located = segments.join(materialize(runs), "variant").select("owner", "start", F.explode("runs").alias("run"))
+    start, run = F.col("start"), F.col("run")
+    return located.select("owner", (start + run["start"]).alias("first"), (start + run["end"] - 1).alias("last"))
 
 
 def cut_segments(texts: pa.Array, length: int, choices: int) -> tuple[np.ndarray, ...]:

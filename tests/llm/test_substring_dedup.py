@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tellerlake.llm.corpus import read_table
-from tellerlake.llm.substring_dedup import remove_repeats
+from tellerlake.llm.substring_dedup import _repeated_runs, remove_repeats
 from tellerlake.llm.suffix_array import suffix_arrays
 from tests.llm.support import documents, in_any_order, odd_rows, prose, records, with_clashing_columns
-from tests.support import shared_data, tuples
+from tests.support import frame, shared_data, tuples
 
 
 def brute_force(rows, length):
@@ -70,3 +70,13 @@ def test_sample_documents(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_copies_are_not_paired_with_the_runs_that_near_copies_share(spark):
+    passage = prose(120, "passage").encode()
+    near_copies = [passage[:at] + b"#" + passage[at + 1 :] for at in range(0, len(passage), 40)]
+    rows = [(i, bytes([i]), text) for i, text in enumerate([passage] * 20 + near_copies)]
+    runs = _repeated_runs(frame(spark, "route long, owner binary, bytes binary", rows), 200, 120, 48)
+    reported = Counter((owner, at) for owner, first, last in tuples(runs) for at in range(first, last + 1))
+    assert set(reported.values()) == {1}
+    assert all((bytes([copy]), at) in reported for copy in range(20) for at in range(len(passage) - 199))
