@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tellerlake.operators import joins
 from tellerlake.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,18 +99,8 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
-    """`rows` with `may_match`: true if a row of `wanted` has the same 64-bit `hashed`, and for a few others.
-
-    The sieve is a blocked Bloom filter of at most `SIEVE_CELLS` rows. It can be broadcast however much is
-    wanted, so `rows` are not shuffled.
-    """
-    cell = F.pmod(F.shiftright(hashed, 26), F.lit(SIEVE_CELLS))
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (8, 14, 20))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-    met = rows.withColumn("cell", cell).join(F.broadcast(sieve), "cell", "left")
-    return met.select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("may_match"))
+    """`joins.sifted` with a sieve of at most `SIEVE_CELLS` rows."""
+    return joins.sifted(rows, wanted, hashed, SIEVE_CELLS)
 
 
 def _filtered(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
