@@ -5,8 +5,16 @@ from __future__ import annotations
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pytest
+
+from tellerlake.clock import REPORTING_CLOCK
+from tellerlake.layers.feeds import FEEDS
+from tellerlake.layers.run_log import RunLog
 from tellerlake.sources.versioned import VersionedTable
-from tests.support import planning_for_large_tables, tuples
+from tellerlake.streaming.loads import lakehouse_of
+from tests.support import customer, planning_for_large_tables, transaction, tuples, write_inputs
+
+ROWS, OWNERS = 3000, 30
 
 
 @contextmanager
@@ -26,6 +34,12 @@ def shuffled_rows(spark):
     written += [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known]
 
 
+@pytest.fixture
+def data_dir(tmp_path):
+    rows = [transaction(key, customer_id=key % OWNERS) for key in range(ROWS)]
+    return write_inputs(tmp_path / "in", landing_customers=map(customer, range(OWNERS)), landing_transactions=rows)
+
+
 def test_lookup_of_scattered_keys_leaves_the_other_rows_where_they_are(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["id"])
     table.replace(spark.range(120_000))
@@ -33,3 +47,13 @@ def test_lookup_of_scattered_keys_leaves_the_other_rows_where_they_are(spark, tm
     with shuffled_rows(spark) as moved:
         assert tuples(table.read(among=wanted.union(wanted))) == [(key,) for key in range(0, 120_000, 100)]
     assert 0 < sum(moved) < 20_000
+
+
+def test_run_log_counts_gold_without_comparing_its_rows(spark, data_dir):
+    lake = lakehouse_of(spark, data_dir)
+    joined = lake.customer_transactions().store
+    joined.upsert(joined.read(), "again")
+    with shuffled_rows(spark) as moved:
+        entry = RunLog(lake).record(FEEDS, REPORTING_CLOCK, 0.0)
+    assert entry["tables"]["customer_transactions"]["total_rows"] == ROWS
+    assert 0 < sum(moved) < ROWS / 10
