@@ -10,6 +10,8 @@ import pytest
 from tellerlake.clock import REPORTING_CLOCK
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.run_log import RunLog
+from tellerlake.operators import joins
+from tellerlake.sources.scratch import materialize
 from tellerlake.sources.versioned import VersionedTable
 from tellerlake.streaming.loads import lakehouse_of
 from tests.support import customer, planning_for_large_tables, transaction, tuples, write_inputs
@@ -57,3 +59,15 @@ def test_run_log_counts_gold_without_comparing_its_rows(spark, data_dir):
         entry = RunLog(lake).record(FEEDS, REPORTING_CLOCK, 0.0)
     assert entry["tables"]["customer_transactions"]["total_rows"] == ROWS
     assert 0 < sum(moved) < ROWS / 10
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000], ids=["sieve", "broadcast"])
+def test_removing_keys_leaves_the_other_rows_where_they_are(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(20_000).selectExpr("nullif(id % 10000, 7) AS id", "nullif(id % 1000, 3) AS owner")
+    ids = materialize(spark.range(0, 10_000, 50).selectExpr("nullif(id, 0) AS id"))
+    owners = materialize(spark.range(10).selectExpr("CAST(id AS int) AS owner"))
+    with shuffled_rows(spark) as moved:
+        kept = tuples(joins.without_keys(rows, [ids, owners]))
+    assert kept == tuples(rows.join(ids, "id", "left_anti").join(owners, "owner", "left_anti"), "id", "owner")
+    assert sum(moved) < 4000
