@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -10,9 +11,12 @@ import pytest
 from tellerlake.clock import REPORTING_CLOCK
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.run_log import RunLog
+from tellerlake.layers.transactions import TRANSACTIONS
 from tellerlake.operators import joins
+from tellerlake.sources.change_tables import HistoryTable
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.versioned import VersionedTable
+from tellerlake.streaming import rollback
 from tellerlake.streaming.loads import lakehouse_of
 from tests.support import customer, planning_for_large_tables, transaction, tuples, write_inputs
 
@@ -71,3 +75,13 @@ def test_removing_keys_leaves_the_other_rows_where_they_are(spark, monkeypatch,
         kept = tuples(joins.without_keys(rows, [ids, owners]))
     assert kept == tuples(rows.join(ids, "id", "left_anti").join(owners, "owner", "left_anti"), "id", "owner")
     assert sum(moved) < 4000
+
+
+def test_rollback_finds_the_earlier_rows_without_moving_the_whole_log(spark, tmp_path, monkeypatch):
+    rows = [*map(transaction, range(ROWS)), transaction(1, -11.0, "2025-06-03")]
+    lake, rebuilt = lakehouse_of(spark, write_inputs(tmp_path, landing_transactions=rows)), []
+    monkeypatch.setattr(HistoryTable, "rebuild", lambda _table, _keys, changes: rebuilt.append(changes))
+    with shuffled_rows(spark) as moved:
+        rollback._withdraw(lake, TRANSACTIONS, [date(2025, 6, 3)])
+    assert tuples(*rebuilt, "txn_id", "txn_amount") == [(1, -10.0)]
+    assert 0 < sum(moved) < ROWS / 10
