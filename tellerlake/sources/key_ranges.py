@@ -6,10 +6,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_GREATEST = 2**63 - 1
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 _SAMPLES_PER_RANGE = 32
 
 
@@ -22,20 +22,30 @@ class KeyRange(NamedTuple):
     folders: Sequence[str] = ()
 
 
-def range_number(ranges: Sequence[KeyRange], key: Sequence[str]) -> Column:
-    """The range that holds the key, given as SQL expressions, by binary search."""
-    if len(ranges) == 1:
-        return F.lit(0)
-    lows = ", ".join(f"array({', '.join(f'{part:d}L' for part in each.low)})" for each in ranges[1:])
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(ranges).bit_length())))
-    passed = f"get(array({lows}), _found + _step - 1) <= CAST(array({', '.join(key)}) AS array<bigint>)"
-    return F.expr(f"aggregate(array({steps}), 0, (_found, _step) -> if({passed}, _found + _step, _found))")
+def with_range_number(rows: DataFrame, name: str, ranges: Sequence[KeyRange], key: Sequence[str]) -> DataFrame:
+    """Add the number of the range that holds the key, given as SQL expressions, as the column `name`.
+
+    It is a binary search, written out step by step so that it stays in generated code.
+    """
+    # One constant for each key column, which is much quicker to plan than one for each range.
+    listed = (" ".join(map(str, column)) for column in zip(*(each.low for each in ranges[1:])))
+    lows = [f"CAST(split('{text}', ' ') AS array<bigint>)" for text in listed]
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range((len(ranges) - 1).bit_length())):
+        bounds = [f"get({column}, {name} + {(1 << bit) - 1})" for column in lows]
+        passed = f"{bounds[-1]} <= {key[len(bounds) - 1]}"
+        for bound, value in reversed(list(zip(bounds[:-1], key))):
+            passed = f"{bound} < {value} OR {bound} = {value} AND ({passed})"
+        rows = rows.withColumn(name, F.expr(f"if({passed}, {name} + {1 << bit}, {name})"))
+    return rows
 
 
 def holding(ranges: Sequence[KeyRange], prefixes: DataFrame) -> tuple[list[KeyRange], int]:
     """The ranges that may have a key that starts like a row of `prefixes`, and the number of those rows."""
-    ends = (range_number(ranges, [*prefixes.columns, *rest]) for rest in ([], [str(_GREATEST)]))
-    spans = prefixes.select(*ends).toDF("first", "last").groupBy("first", "last").count().collect()
+    located, missing = prefixes, len(ranges[-1].low) - len(prefixes.columns)
+    for name, filler in (("_first", _LEAST), ("_last", _GREATEST)):
+        located = with_range_number(located, name, ranges, [*prefixes.columns, *[f"{filler}L"] * missing])
+    spans = located.groupBy("_first", "_last").count().collect()
     numbers = sorted({number for first, last, _ in spans for number in range(first, last + 1)})
     return [ranges[number] for number in numbers], sum(rows for *_, rows in spans)
 
@@ -45,13 +55,14 @@ def plan_write(ranges: Sequence[KeyRange], keys: DataFrame, version: int, least_
 
     Ranges grow with the square root of the table, which balances their number against the cost of rewriting one.
     """
-    numbered = keys.select(range_number(ranges, keys.columns).alias("number"), F.array(*keys.columns).alias("key"))
-    added = dict(numbered.groupBy("number").count().collect())
+    added = dict(with_range_number(keys, "_number", ranges, keys.columns).groupBy("_number").count().collect())
     limit = max(least_rows, 16 * math.isqrt(sum(each.rows for each in ranges) + sum(added.values())))
     samples = {}
     if full := [number for number, rows in added.items() if ranges[number].rows + rows > limit]:
-        drawn = numbered.where(F.pmod(F.xxhash64("key"), F.lit(limit)) < 2 * _SAMPLES_PER_RANGE)
-        samples = dict(drawn.groupBy("number").agg(F.sort_array(F.collect_set("key"))).collect())
+        key = F.array(*keys.columns)
+        drawn = keys.where(F.pmod(F.xxhash64(key), F.lit(limit)) < 2 * _SAMPLES_PER_RANGE)
+        drawn = with_range_number(drawn, "_number", ranges, keys.columns)
+        samples = dict(drawn.groupBy("_number").agg(F.sort_array(F.collect_set(key))).collect())
         samples = {number: samples.get(number, []) for number in full}
 
     planned = []

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import likely_matches
-from tellerlake.sources.key_ranges import KeyRange, holding, plan_write, range_number
+from tellerlake.sources.key_ranges import KeyRange, holding, plan_write, with_range_number
 from tellerlake.sources.scratch import persisted
 from tellerlake.sources.tables import Table
 
@@ -160,7 +160,7 @@ class VersionedTable(Table):
 
     def _rewritten(self, rows: DataFrame, ranges: list[KeyRange], touched: list[str]) -> DataFrame:
         """The new rows and the stored ones that they leave alone, in one shuffle and one sort."""
-        rows = rows.unionByName(self._scan(touched)).withColumn(_RANGE, range_number(ranges, self.keys))
+        rows = with_range_number(rows.unionByName(self._scan(touched)), _RANGE, ranges, self.keys)
         rows = rows.repartitionById(max(sum(not each.folders for each in ranges), 1), _RANGE)
         is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(_RANGE, *self.keys))
         return rows.withColumn("_newest", is_newest).where("_newest").drop("_newest") if touched else rows

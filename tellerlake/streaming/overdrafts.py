@@ -44,8 +44,7 @@ def stream_overdraft_episodes(
         latest = F.max(F.struct("weight", "txn_date", "balance")).alias("latest")
         moves = effect.groupBy(*_BALANCE_KEY).agg(latest).select(*_BALANCE_KEY, "latest.*")
         balances.upsert(moves.withColumn(DELETED, F.col("weight") < 0).drop("weight"), label, keys=effect)
-        accounts = effect.select("account_id")
-        episodes.upsert(_revisions(episodes.read(among=accounts), effect, balances.read(among=accounts)), label)
+        episodes.upsert(_revisions(episodes, effect, balances), label)
 
     for_each_batch(valid_batches(lake, data_dir, TRANSACTIONS, batches), episodes, update)
     return episodes.read().select(
@@ -65,13 +64,14 @@ def find_episodes(transactions: DataFrame) -> DataFrame:
     return episodes.withColumn("start_txn_id", F.col("start.txn_id"))
 
 
-def _revisions(stored: DataFrame, effect: DataFrame, current: DataFrame) -> DataFrame:
+def _revisions(episodes: VersionedTable, effect: DataFrame, balances: VersionedTable) -> DataFrame:
     """Deletions of the stored episodes that a batch's `effect` may have changed, and their successors.
 
     The per-account tables are stored before they are joined: adaptive execution splits a busy
     account only if the other side does not come straight from an aggregation.
     """
     first_changes = materialize(effect.groupBy("account_id").agg(F.min(F.struct(*_ORDER)).alias("first_change")))
+    stored, current = (table.read_around(first_changes.select("account_id")) for table in (episodes, balances))
     doubtful = stored.join(first_changes, "account_id").where("end IS NULL OR end >= first_change")
     restarts = first_changes.union(doubtful.select("account_id", "start"))
     restarts = materialize(restarts.groupBy("account_id").agg(F.min("first_change").alias("restart")))

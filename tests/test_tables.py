@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tellerlake.sources.change_tables import CurrentTable
+from tellerlake.sources.key_ranges import KeyRange, with_range_number
 from tellerlake.sources.scratch import scratch_dir
 from tellerlake.sources.versioned import DELETED, VersionedTable
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 SCHEMA = "id bigint, value string"
 
@@ -92,6 +95,16 @@ def test_leading_key_with_a_third_of_the_rows_spans_several_ranges(spark, tmp_pa
     assert len(quiet.inputFiles()) <= 2 and 4 <= len(busy.inputFiles()) <= 9
 
 
+@pytest.mark.parametrize("cuts", [0, 1, 4, 7])
+def test_range_search_is_exact_and_needs_no_interpreted_lambda(spark, cuts):
+    keys = list(product([-(2**63), -1, 0, 5, 2**63 - 1], repeat=2))
+    lows = keys[2::3][:cuts]
+    rows = frame(spark, "owner bigint, id bigint", keys).repartition(2)
+    numbered = with_range_number(rows, "number", [KeyRange(), *map(KeyRange, lows)], ["owner", "id"])
+    assert tuples(numbered) == [(*key, bisect_right(lows, key)) for key in keys]
+    assert "lambda" not in physical_plan(numbered)
+
+
 def session_with(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
