@@ -85,3 +85,18 @@ def test_rollback_finds_the_earlier_rows_without_moving_the_whole_log(spark, tmp
         rollback._withdraw(lake, TRANSACTIONS, [date(2025, 6, 3)])
     assert tuples(*rebuilt, "txn_id", "txn_amount") == [(1, -10.0)]
     assert 0 < sum(moved) < ROWS / 10
+
+
+def test_first_load_of_a_history_moves_each_change_once(spark, tmp_path):
+    history = HistoryTable(VersionedTable(spark, str(tmp_path), keys=["id"]), "seq")
+    with shuffled_rows(spark) as moved:
+        history.merge(spark.range(120_000).selectExpr("id DIV 3 AS id", "id % 3 AS seq", "id % 3 = 2 AS value"))
+    assert 120_000 <= sum(moved) < 125_000
+    assert tuples(history.read().groupBy("__START_AT", "__END_AT").count()) == [(0, 2, 40_000), (2, None, 40_000)]
+
+
+def test_very_frequent_change_is_reduced_before_it_is_moved(spark, tmp_path):
+    history = HistoryTable(VersionedTable(spark, str(tmp_path), keys=["id"]), "seq")
+    with shuffled_rows(spark) as moved:
+        history.merge(spark.range(1_000_000).selectExpr("least(id, 9) AS id", "1 AS seq", "'a' AS value"))
+    assert sum(moved) < 1000 and history.read().count() == 10
