@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 import pytest
 
 from tellerlake.clock import REPORTING_CLOCK
+from tellerlake.layers import gold
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.run_log import RunLog
 from tellerlake.layers.transactions import TRANSACTIONS
@@ -100,3 +102,14 @@ def test_very_frequent_change_is_reduced_before_it_is_moved(spark, tmp_path):
     with shuffled_rows(spark) as moved:
         history.merge(spark.range(1_000_000).selectExpr("least(id, 9) AS id", "1 AS seq", "'a' AS value"))
     assert sum(moved) < 1000 and history.read().count() == 10
+
+
+def test_gold_join_moves_each_transaction_once_and_spreads_a_busy_customer(spark, tmp_path):
+    transactions = spark.range(150_000).selectExpr("if(id % 2 = 0, 500, id % 1000) AS customer_id", "id AS txn_id")
+    sides = transactions, spark.range(100, 900).selectExpr("id AS customer_id", "-id AS profile")
+    table = VersionedTable(spark, str(tmp_path), keys=["customer_id", "txn_id"])
+    with shuffled_rows(spark) as moved:
+        table.replace(partial(gold.match_by_range, *sides), keys=gold.keys_to_match(*sides))
+    assert 150_000 <= sum(moved) < 155_000
+    assert tuples(table.read()) == tuples(gold.match_customers(*sides, joins.heavy_keys(transactions, "customer_id")))
+    assert max(spark.read.parquet(path).count() for path in table.current_paths()) < 50_000
