@@ -8,9 +8,10 @@ from functools import partial
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerlake.clock import REPORTING_CLOCK
-from tellerlake.layers import gold
+from tellerlake.layers import gold, gold_refresh
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.run_log import RunLog
 from tellerlake.layers.transactions import TRANSACTIONS
@@ -113,3 +114,13 @@ def test_gold_join_moves_each_transaction_once_and_spreads_a_busy_customer(spark
     assert 150_000 <= sum(moved) < 155_000
     assert tuples(table.read()) == tuples(gold.match_customers(*sides, joins.heavy_keys(transactions, "customer_id")))
     assert max(spark.read.parquet(path).count() for path in table.current_paths()) < 50_000
+
+
+def test_summary_refresh_moves_sums_rather_than_transactions(spark, data_dir):
+    lake = lakehouse_of(spark, data_dir)
+    joined, summary = lake.customer_transactions().store, lake.customer_summary()
+    joined.upsert(joined.read().where("txn_id = 1").withColumn("txn_amount", F.lit(-11.0)), "corrected")
+    with shuffled_rows(spark) as moved:
+        gold_refresh._refresh_summary(lake)
+    assert tuples(summary.read(since=1), "customer_id", "total_debit") == [(1, -1001.0)]
+    assert 0 < sum(moved) < ROWS / 5
