@@ -36,3 +36,10 @@ def test_rolling_flows_are_summed_in_bounded_tasks(spark, tmp_path):
     rows = all_jobs()["rolling_customer_flows"](spark, data_dir)
     assert re.search(r"\(customer_id#\w+, txn_date#\w+, \d+\), REPARTITION_BY_NUM", physical_plan(rows))
     assert_matches_spec(rows, data_dir, "rolling_customer_flows")
+
+
+def test_cash_flow_counts_customers_in_bounded_tasks(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, **odd_tables())
+    rows = all_jobs()["cash_flow_by_period"](spark, data_dir)
+    assert not re.search(r"hashpartitioning\(.*period_start.*customer_id", physical_plan(rows))
+    assert_matches_spec(rows, data_dir, "cash_flow_by_period")
