@@ -15,13 +15,14 @@ from tellerlake.layers import gold, gold_refresh
 from tellerlake.layers.feeds import FEEDS
 from tellerlake.layers.run_log import RunLog
 from tellerlake.layers.transactions import TRANSACTIONS
-from tellerlake.operators import joins
+from tellerlake.operators import joins, partitioning
+from tellerlake.plans.gold_tables import customer_transactions
 from tellerlake.sources.change_tables import HistoryTable
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.versioned import VersionedTable
 from tellerlake.streaming import rollback
 from tellerlake.streaming.loads import lakehouse_of
-from tests.support import customer, planning_for_large_tables, transaction, tuples, write_inputs
+from tests.support import assert_matches_spec, customer, planning_for_large_tables, transaction, tuples, write_inputs
 
 ROWS, OWNERS = 3000, 30
 
@@ -124,3 +125,11 @@ def test_summary_refresh_moves_sums_rather_than_transactions(spark, data_dir):
         gold_refresh._refresh_summary(lake)
     assert tuples(summary.read(since=1), "customer_id", "total_debit") == [(1, -1001.0)]
     assert 0 < sum(moved) < ROWS / 5
+
+
+def test_customer_transactions_moves_each_row_twice(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 500)
+    with shuffled_rows(spark) as moved:
+        rows = customer_transactions(spark, data_dir)
+    assert sum(moved) < 2.5 * ROWS
+    assert_matches_spec(rows, data_dir, "customer_transactions")
